@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from socialmart.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables
+from tests.support import land
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +28,30 @@ def spark(tmp_path_factory):
 def sample_dir() -> str:
     """Generated tables with some ten thousand comments, dirty in all the usual ways."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """A few hundred rows per table, most of them odd."""
+    return land(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """Tables without rows."""
+    return land(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    earlier = {}
+
+    def change(changes: dict[str, str]) -> None:
+        for key, value in changes.items():
+            earlier.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in earlier.items():
+        spark.conf.set(key, value)

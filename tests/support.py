@@ -1,15 +1,19 @@
-"""Comparing DataFrames with SQL, and building small input folders."""
+"""Building small inputs, comparing results with SQL or brute force, and interrupting jobs."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from socialmart.sources.folders import Folder
 from socialmart.sources.schemas import INPUT_SCHEMAS
 from socialmart.sql_specs import spec_sql
 
@@ -102,6 +106,44 @@ def files_of(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stop_before_commit(after: int = 0):
+    """Let `after` commits through, then stop with the next one written but not yet marked."""
+    add_marker, commits = Folder.add_marker, count()
+
+    def add_marker_or_stop(folder: Folder, name: str) -> None:
+        if name.endswith("_COMMITTED") and next(commits) >= after:
+            raise Stopped
+        add_marker(folder, name)
+
+    with patch.object(Folder, "add_marker", add_marker_or_stop):
+        yield
+
+
+def grouped(pairs) -> dict:
+    groups = defaultdict(list)
+    for key, value in pairs:
+        groups[key].append(value)
+    return groups
+
+
+def brute_force_page_rank(edges: set, iterations: int) -> dict:
+    nodes = {node for edge in edges for node in edge}
+    targets = grouped(edges)
+    scores = dict.fromkeys(nodes, 1 / len(nodes))
+    for _ in range(iterations):
+        received = Counter()
+        for node, score in scores.items():
+            receivers = targets.get(node, nodes)
+            received.update(dict.fromkeys(receivers, score / len(receivers)))
+        scores = {node: 0.15 / len(nodes) + 0.85 * received[node] for node in nodes}
+    return scores
+
+
 def _sort_key(row: tuple) -> list:
     return [(it is None, 0 if it is None else it) for it in row]
 
