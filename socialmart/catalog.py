@@ -21,10 +21,11 @@ from socialmart.plans.ingest import (
     targets,
 )
 from socialmart.plans.insights import audience, comments, posts, rules
-from socialmart.plans.sheets import csv_load, drift, explore, profiling, typed
+from socialmart.plans.sheets import csv_load, drift, explore, profiling, repairs, typed
 from socialmart.plans.star import build, dimensions, facts, integrity, reports
 from socialmart.streaming import comments as live_comments
 from socialmart.streaming import posts as live_posts
+from socialmart.streaming import reactions
 
 Job = Callable[..., DataFrame]
 
@@ -43,6 +44,7 @@ SUBJECTS: dict[str, list[Job]] = {
         flatten.ingest_ig_posts,
         flatten.ingest_ig_comments,
         inspection.payload_key_inventory,
+        inspection.payload_shapes,
         inspection.payload_faults,
         inspection.fetch_caps,
     ],
@@ -70,6 +72,8 @@ SUBJECTS: dict[str, list[Job]] = {
         profiling.sheet_profile,
         profiling.approx_sheet_profile,
         profiling.auto_type_report,
+        repairs.brand_name_variants,
+        repairs.recoverable_post_ids,
         explore.explore_fb_posts,
         explore.explore_ig_posts,
         explore.explore_fb_comments,
@@ -82,6 +86,7 @@ SUBJECTS: dict[str, list[Job]] = {
         facts.fact_posts,
         facts.dim_comments,
         facts.preview_fact,
+        facts.preview_comments,
         facts.star_dropped_rows,
         integrity.star_constraints_audit,
         integrity.audit_stored_star,
@@ -131,7 +136,7 @@ SUBJECTS: dict[str, list[Job]] = {
         live_posts.stream_brand_totals,
         live_comments.stream_dim_comments,
         live_comments.stream_daily_intents,
-        live_comments.stream_early_reactions,
+        reactions.stream_early_reactions,
         live_comments.stream_complaint_bursts,
     ],
     "Models": [

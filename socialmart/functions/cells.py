@@ -33,10 +33,12 @@ def text_as_count(cell: str) -> Column:
 
 def as_time(cell: str) -> Column:
     """An ISO date and clock time, read as UTC in any session. Fraction and offset are ignored."""
+    # Parsing a zone in every row is slow, so it is added only if the session has another.
+    zone = "if(current_timezone() IN ('UTC', 'Etc/UTC'), '', 'Z')"
     return F.expr(
         f"""
         CASE WHEN {cell} RLIKE r'^{DATE_PATTERN}[T ]{CLOCK_PATTERN}'
-        THEN try_cast(concat(left({cell}, 19), 'Z') AS TIMESTAMP) END"""
+        THEN try_cast(concat(left({cell}, 19), {zone}) AS TIMESTAMP) END"""
     )
 
 

@@ -3,23 +3,33 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from socialmart.functions.literals import sql_text
 
-def first_given(*fields: str, default: str | Column | None = "") -> Column:
-    """The text of the first of the VARIANT `fields` that holds a value, else `default`.
+# How the JSON values that mean "nothing" read once they are parsed as text.
+_BLANKS = "('', '0', '0.0', '[]', '{}')"
 
-    Scrapers say "nothing" with null, with something empty or with the number 0. The text "0" is
-    a value, which is why the fields must be parsed as VARIANT rather than as STRING.
+
+def first_given(*names: str, default: str | None = "") -> Column:
+    """The text of the first of the named fields of `item` that holds a value, else `default`.
+
+    Scrapers say "nothing" with null, with something empty or with the number 0, while the text
+    "0" is a value. `item` has both as text, so in that rare case the field's type is looked up in
+    the row's `payload`.
     """
-    candidates = [
-        F.expr(
+    fallback = "NULL" if default is None else sql_text(default)
+    branches = []
+    for position, name in enumerate(names):
+        text, later = f"item.{name}", names[position + 1 :]
+        same_either_way = [f"{text} <=> {fallback}", *(f"item.{it} IS NULL" for it in later)]
+        branches.append(
             f"""
-            CASE WHEN CAST({field} AS STRING) NOT IN ('', '0', '0.0', '[]', '{{}}')
-                   OR CAST({field} AS STRING) <> '' AND schema_of_variant({field}) = 'STRING'
-            THEN CAST({field} AS STRING) END"""
+            WHEN {text} IS NOT NULL AND (
+                {text} NOT IN {_BLANKS}
+                OR {text} <> '' AND NOT ({" AND ".join(same_either_way)})
+                   AND schema_of_variant(from_json(payload, '{name} VARIANT').{name}) = 'STRING')
+            THEN {text}"""
         )
-        for field in fields
-    ]
-    return F.coalesce(*candidates, F.lit(default))
+    return F.expr(f"CASE {''.join(branches)} ELSE {fallback} END")
 
 
 def text_or_empty(*fields: str) -> Column:

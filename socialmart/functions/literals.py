@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def sql_text(value: str) -> str:
@@ -21,6 +20,6 @@ def sql_name(column: str) -> str:
 
 def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A table of a few constant rows that lives in the plan and needs no Python worker."""
-    records = F.from_json(F.lit(json.dumps(rows)), f"ARRAY<STRUCT<{schema}>>")
-    table = spark.range(1, numPartitions=1).select(F.inline(records))
-    return table if rows else table.limit(0)
+    records = f"from_json({sql_text(json.dumps(rows))}, 'ARRAY<STRUCT<{schema}>>')"
+    # The limit tells Spark the size, and lets it drop joins with a table that has no rows.
+    return spark.sql(f"SELECT inline({records}) LIMIT {len(rows)}")

@@ -3,7 +3,7 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,29 +19,30 @@ SEGMENTS = 4
 # With fewer posts, a brand's mix says more about chance than about the brand.
 MIN_POSTS = 10
 
-TOPICS = 12
+TOPICS = 24
 NO_TOPIC = -1
 _VOCABULARY_SIZE = 2000
 # Words in a smaller share of the comments are mostly the names of tagged friends.
 _MIN_TERM_SHARE = 0.005
 _TERMS_PER_TOPIC = 6
 
-_RESTARTS = 3
 
+def cluster(points: DataFrame, k: int, distance: str = "euclidean", starts: int = 1) -> DataFrame:
+    """Add the `cluster` of each row's `features`, which count `weight` times.
 
-def cluster(points: DataFrame, k: int) -> DataFrame:
-    """Add the `cluster` of each of the distinct `features`, which count `weight` times.
-
-    k-means can settle in a poor optimum, so the best of a few starts is taken.
+    k-means can settle in a poor optimum or leave a cluster empty, so the best of several
+    `starts` is taken. With at most `k` distinct points, each is a cluster of its own.
     """
-    starts = {
-        str(seed): partial(
-            KMeans(k=k, seed=seed, weightCol="weight", predictionCol="cluster").fit, points
-        )
-        for seed in range(_RESTARTS)
-    }
-    models = run_together(points.sparkSession, starts).values()
-    return min(models, key=lambda model: model.summary.trainingCost).transform(points)
+    distinct = points.select("features").distinct().limit(k).count()
+    if distinct < 2:
+        return points.withColumn("cluster", F.lit(0))
+    learner = KMeans(
+        k=distinct, distanceMeasure=distance, weightCol="weight", predictionCol="cluster"
+    )
+    fits = {f"seed_{n}": partial(learner.fit, points, {learner.seed: n}) for n in range(starts)}
+    models = run_together(points.sparkSession, **fits).values()
+    best = min(models, key=lambda it: (it.summary.clusterSizes.count(0), it.summary.trainingCost))
+    return best.transform(points)
 
 
 def brand_segments(spark: SparkSession, input_dir: str, segments: int = SEGMENTS) -> DataFrame:
@@ -51,11 +52,9 @@ def brand_segments(spark: SparkSession, input_dir: str, segments: int = SEGMENTS
     posts = latest_posts(InputTables(spark, input_dir))
     brands = posts.groupBy("page").agg(*named(posts="count(*)", mix=f"array({shares})"))
     brands = materialize(brands.where(f"posts >= {MIN_POSTS}"), "campaign-mixes")
-    if brands.isEmpty():
-        return brands.selectExpr("page", "posts", "0 AS segment", "0D AS distance")
 
     points = brands.withColumns({"features": array_to_vector("mix"), "weight": F.lit(1)})
-    assigned = cluster(points, segments)
+    assigned = cluster(points, segments, starts=3)
     mean = ", ".join(f"avg(mix[{at}])" for at in range(len(labels)))
     centres = assigned.groupBy("cluster").agg(*named(centre=f"array({mean})"))
     squares = " + ".join(f"pow(mix[{at}] - centre[{at}], 2)" for at in range(len(labels)))
@@ -84,10 +83,9 @@ def general_comment_topics(spark: SparkSession, input_dir: str, topics: int = TO
 
     themed = wordings.where("size(terms) = 0").withColumn("cluster", F.lit(NO_TOPIC))
     if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "counts")
+        counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
         points = counter.transform(wordings.where("size(terms) > 0"))
-        points = Normalizer(inputCol="counts", outputCol="features").transform(points)
-        themed = themed.unionByName(cluster(points, topics).select(*themed.columns))
+        themed = themed.unionByName(cluster(points, topics, "cosine").select(*themed.columns))
     return _describe_topics(themed.withColumnRenamed("cluster", "topic"))
 
 

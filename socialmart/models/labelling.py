@@ -90,10 +90,8 @@ def _train_and_score(examples: DataFrame, model_dir: str, **baselines: str) -> D
     )
     stored = run_together(
         examples.sparkSession,
-        {
-            "model": lambda: classifier.save(model_dir),
-            "accuracy": lambda: overwrite(accuracy, f"{model_dir}_accuracy").first(),
-        },
+        model=lambda: classifier.save(model_dir),
+        accuracy=lambda: overwrite(accuracy, f"{model_dir}_accuracy").first(),
     )
     log.info("Saved %s: %s", model_dir, stored["accuracy"].asDict())
     return scored

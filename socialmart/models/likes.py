@@ -116,10 +116,8 @@ def likes_model(
     )
     stored = run_together(
         spark,
-        {
-            "model": lambda: model.save(model_dir),
-            "error": lambda: overwrite(error, f"{model_dir}_error").first(),
-        },
+        model=lambda: model.save(model_dir),
+        error=lambda: overwrite(error, f"{model_dir}_error").first(),
     )
     log.info("Saved %s: %s", model_dir, stored["error"].asDict())
     return scored.select(*result, "predicted")

@@ -33,14 +33,14 @@ _INTEGER, _DECIMAL, _DATE, _DATETIME, _LATIN_TEXT, _WIDE_TEXT = 1, 2, 4, 8, 16,
 
 # The cheap tests come first, so that prose never reaches a pattern meant for numbers.
 _SHAPE = rf"""
-    CASE WHEN octet_length(text) > length(text)
+    CASE WHEN octet_length(text) > characters
              THEN if(text RLIKE r'[^\x00-\xFF]', {_WIDE_TEXT}, {_LATIN_TEXT})
          WHEN text NOT BETWEEN '-' AND ':' THEN {_LATIN_TEXT}
          WHEN text RLIKE r'^{_INTEGER_PATTERN}(\.\d+)?\z'
              THEN if(contains(text, '.'), {_DECIMAL}, {_INTEGER})
-         WHEN length(text) = 10 AND text RLIKE r'^{DATE_PATTERN}'
+         WHEN characters = 10 AND text RLIKE r'^{DATE_PATTERN}'
               AND try_cast(text AS DATE) IS NOT NULL THEN {_DATE}
-         WHEN length(text) = 19 AND text RLIKE r'^{DATE_PATTERN} {CLOCK_PATTERN}'
+         WHEN characters = 19 AND text RLIKE r'^{DATE_PATTERN} {CLOCK_PATTERN}'
               AND try_cast(text AS TIMESTAMP_NTZ) IS NOT NULL THEN {_DATETIME}
          ELSE {_LATIN_TEXT} END"""
 
@@ -60,13 +60,14 @@ _CHOICE = f"""
 
 def choose_types(tables: Tables) -> DataFrame:
     """For every text column, the `chosen_type` that fits all of its nonempty values."""
-    cells = Cells(tables, keep=lambda field: isinstance(field.dataType, StringType))
-    shaped = cells.rows.where("text <> ''").withColumn("shape", F.expr(_SHAPE))
+    cells = Cells(tables, lambda cell, kind: {"text": cell} if kind == StringType() else None)
+    measured = cells.rows.where("text <> ''").selectExpr("*", "length(text) AS characters")
+    shaped = measured.withColumn("shape", F.expr(_SHAPE))
     whole = f"if(shape = {_INTEGER}, try_cast(text AS BIGINT), NULL)"
     evidence = shaped.groupBy("slot").agg(
         *named(
             filled="count(*)",
-            max_length="max(length(text))",
+            max_length="max(characters)",
             shapes="bit_or(shape)",
             lowest=f"min({whole})",
             highest=f"max({whole})",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from socialmart.functions.keywords import RuleSet
-from socialmart.operators.frames import named
+from socialmart.operators.frames import computed_once, named
 
 NO_TOPIC = "Other"
 
@@ -26,12 +26,8 @@ def classify(rows: DataFrame, text: str, whole_word: bool = False, **labels: Rul
 
 
 def having_label(rows: DataFrame, text: str, rules: RuleSet, label: str) -> DataFrame:
-    """The rows whose `text` gets `label` from `rules`.
-
-    A filter on a column made by `classify` is pushed below it and upper-cases the text again for
-    every keyword. The generator used here keeps that to once per row.
-    """
-    upper = rows.withColumn("_upper", F.expr(f"explode(array(upper({text})))"))
+    """The rows whose `text` gets `label` from `rules`. Cheaper than filtering after `classify`."""
+    upper = computed_once(rows, _upper=f"upper({text})")
     return upper.where(rules.label("_upper") == label).drop("_upper")
 
 

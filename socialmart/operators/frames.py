@@ -20,6 +20,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def computed_once(rows: DataFrame, /, **columns: Column | str) -> DataFrame:
+    """Add costly columns that are going to be filtered on.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, once for
+    every mention. It cannot push one below a generator, which is how these columns are made.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*named(**columns)))))
+
+
 def look_up(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,43 +1,59 @@
 """Graph algorithms over an edge table with the columns `source` and `target`.
 
 Every step is a join and a grouped sum or maximum, so no node's neighbours are ever gathered in
-one place, and steps are written to shared storage, so a lost executor costs at most one of them.
+one place, and steps are written to shared storage, so a lost executor costs only a few of them.
 """
 
-from pyspark.sql import DataFrame, Observation
+from itertools import batched
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialmart.operators.frames import look_up, named
-from socialmart.workspace import cached, materialize
+from socialmart.operators.frames import look_up, named, union_all
+from socialmart.workspace import materialize
+
+_STEPS_PER_TABLE = 4
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """The PageRank `score` and `in_degree` of every `node`; repeated edges count once.
 
-    All nodes start equal. A node without outgoing edges passes its score to every node.
+    All nodes start equal, and a node without outgoing edges passes its score to every node.
+
+    Each iteration gives all nodes one equal amount, and later iterations carry it on along the
+    edges. So it is enough to follow one unit from every node and to scale its steps by those
+    amounts afterwards. No step then has to wait for a total over the whole graph.
     """
     edges = edges.distinct()
-    out_degrees = edges.groupBy("source").agg(*named(out_degree="count(*)"))
-    links = materialize(look_up(edges, out_degrees, ["source"]), "links")
+    shares = edges.groupBy("source").agg(*named(share=f"{damping}D / count(*)"))
+    links = materialize(look_up(edges, shares, ["source"]), "links")
     ends = links.selectExpr("stack(2, source, 0, target, 1) AS (node, incoming)")
-    nodes = ends.groupBy("node").agg(*named(in_degree="sum(incoming)"))
-    size = max(nodes.count(), 1)
-
-    # A score is the `floor` that all nodes get plus what the node `received` along edges. Scores
-    # add up to 1, so the floor is whatever did not travel along edges, spread evenly.
-    floor = 1 / size
-    received = links.selectExpr("target AS node", "0D AS received").limit(0)
-    with cached(links.hint("rebalance", "source")) as links:
-        for _ in range(iterations):
-            scored = links.join(received.withColumnRenamed("node", "source"), "source", "left")
-            passed = f"{damping}D * sum(({floor}D + coalesce(received, 0)) / out_degree)"
-            sums = scored.groupBy(*named(node="target")).agg(*named(received=passed))
-            travelled = Observation()
-            received = materialize(sums.observe(travelled, *named(total="sum(received)")), "ranks")
-            floor = (1 - (travelled.get["total"] or 0)) / size
-    return nodes.join(received, "node", "left").selectExpr(
-        "node", "in_degree", f"{floor}D + coalesce(received, 0) AS score"
-    )
+    start = ends.groupBy("node").agg(*named(step="0", weight="1D", in_degree="sum(incoming)"))
+    steps = start.unionByName(_walk(links, start, iterations), allowMissingColumns=True)
+
+    # Scores add up to 1, so an iteration hands out what the earlier amounts no longer carry.
+    carried = dict(steps.groupBy("step").sum("weight").collect())
+    amounts: list[float] = []
+    for _ in range(iterations + 1):
+        under_way = sum(amount * carried.get(step, 0) for step, amount in enumerate(amounts, 1))
+        amounts.insert(0, (1 - under_way) / carried.get(0, 1))
+    score = F.sum(F.col("weight") * F.lit(amounts)[F.col("step")])
+    return steps.groupBy("node").agg(*named(in_degree="max(in_degree)", score=score))
+
+
+def _walk(links: DataFrame, start: DataFrame, length: int) -> DataFrame:
+    """The `weight` that each `node` holds after each `step` of passing `start` along the links."""
+    links = links.dropna()
+    weights, stretches = start, [start.select("node", "step", "weight").limit(0)]
+    for stretch in batched(range(1, length + 1), _STEPS_PER_TABLE):
+        steps = []
+        for step in stretch:
+            passed = look_up(links, weights.selectExpr("node AS source", "weight"), ["source"])
+            weights = passed.groupBy(*named(node="target")).agg(*named(weight="sum(weight * share)"))
+            steps.append(weights.selectExpr("*", f"{step} AS step"))
+        stretches.append(materialize(union_all(steps), "walks"))
+        weights = stretches[-1].where(f"step = {stretch[-1]}")
+    return union_all(stretches)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

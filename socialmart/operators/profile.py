@@ -1,38 +1,43 @@
 """Column profiles of any tables, exact or estimated, in one scan of each table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
+from pyspark.sql.types import DataType, DoubleType, NumericType, StringType
 
 from socialmart.functions.literals import literal_table, sql_name
 from socialmart.operators.frames import named, union_all
 from socialmart.sources.tables import Tables
 
-# 2**14 registers give a standard error of 0.8% at 16 KB per sketch.
+# 2**14 registers give a standard error of 0.8% at no more than 16 KB per sketch.
 SKETCH_BITS = 14
 
-_FINITE = "if(abs(number) < double('inf'), number, NULL)"
+_COUNTS = ["row_count", "nulls", "empties", "distinct_values"]
+_FINITE_NUMBER = "if(abs(number) < double('inf'), number, NULL)"
 
 
 class Cells:
     """The cells of several tables, one per row, so that one aggregate serves every column.
 
-    `rows` has a `slot` that stands for the table and column, the cell's `text` if it is a string,
-    its `number` if it is numeric, and `other`, an exact rendering of any other value.
+    `describe(cell, type)` gives the SQL expressions that stand for a cell in `rows`, or None to
+    leave its column out. A small number, the `slot`, stands for the table and column.
     """
 
-    def __init__(self, tables: Tables, keep: Callable[[StructField], bool] = lambda field: True):
+    def __init__(
+        self, tables: Tables, describe: Callable[[str, DataType], Mapping[str, str] | None]
+    ):
         columns, stacks = [], []
         for name, table in tables.items():
-            values = []
-            for field in filter(keep, table.schema.fields):
-                values.append(f"{len(columns)}, {_cell_values(field)}")
-                columns.append({"sheet": name, "column_name": field.name, "slot": len(columns)})
-            if values:
-                stacked = f"stack({len(values)}, {', '.join(values)})"
-                stacks.append(table.selectExpr(f"{stacked} AS (slot, text, number, other)"))
+            cells = []
+            for field in table.schema:
+                if values := describe(sql_name(field.name), field.dataType):
+                    slot = len(columns)
+                    fields = ", ".join(f"{sql} AS {alias}" for alias, sql in values.items())
+                    cells.append(f"struct({slot} AS slot, {fields})")
+                    columns.append({"sheet": name, "column_name": field.name, "slot": slot})
+            if cells:
+                stacks.append(table.selectExpr(f"inline(array({', '.join(cells)}))"))
         self.rows = union_all(stacks)
         self._columns = literal_table(
             self.rows.sparkSession, columns, "sheet STRING, column_name STRING, slot INT"
@@ -44,39 +49,18 @@ class Cells:
         return described.drop("slot").fillna(0, counts)
 
 
-def _cell_values(field: StructField) -> str:
-    cell, kind = sql_name(field.name), field.dataType
-    text = cell if isinstance(kind, StringType) else "NULL"
-    number = cell if isinstance(kind, NumericType) else "NULL"
-    other = "NULL" if isinstance(kind, (StringType, DoubleType, FloatType)) else cell
-    return f"CAST({text} AS STRING), CAST({number} AS DOUBLE), CAST({other} AS STRING)"
-
-
-def _measures(copies: str, distinct_values: str) -> dict[str, str]:
-    """The profile's aggregates over rows that each stand for `copies` equal cells."""
-    is_null = "text IS NULL AND number IS NULL AND other IS NULL"
-    return {
-        "row_count": f"sum({copies})",
-        "nulls": f"sum({copies}) FILTER (WHERE {is_null})",
-        "empties": f"sum({copies}) FILTER (WHERE text = '')",
-        "distinct_values": distinct_values.format(filled=f"NOT ({is_null})"),
-        "min_length": "min(length(text))",
-        "max_length": "max(length(text))",
-        "min_value": f"min({_FINITE})",
-        "max_value": f"max({_FINITE})",
-        "mean_value": f"sum({_FINITE} * {copies}) / sum(nvl2({_FINITE}, {copies}, NULL))",
-    }
-
-
-_COUNTS = ["row_count", "nulls", "empties", "distinct_values"]
-
-
 def exact_profile(tables: Tables) -> DataFrame:
     """For every column: rows, nulls, empties, distinct values, text lengths and numeric range."""
-    cells = Cells(tables)
+
+    def describe(cell: str, kind: DataType) -> dict[str, str]:
+        # Doubles are told apart by their number, under which the two zeros are one value.
+        text = "NULL" if isinstance(kind, DoubleType) else cell
+        return {**_size_of(cell, kind), "text": f"string({text})"}
+
+    cells = Cells(tables, describe)
     values = cells.rows.groupBy(*cells.rows.columns).agg(*named(copies="count(*)"))
-    measures = _measures("copies", "count_if({filled})")
-    return cells.by_column(values.groupBy("slot").agg(*named(**measures)), _COUNTS)
+    filled = values.selectExpr("*", "text IS NOT NULL OR number IS NOT NULL AS filled")
+    return cells.by_column(_measure(filled, distinct_values="count_if(filled)"), _COUNTS)
 
 
 def estimated_profile(tables: Tables) -> DataFrame:
@@ -84,8 +68,38 @@ def estimated_profile(tables: Tables) -> DataFrame:
 
     Only fixed-size sketches are shuffled, not the distinct values themselves.
     """
-    cells = Cells(tables)
-    sketch = f"hll_sketch_agg(if({{filled}}, xxhash64(text, number, other), NULL), {SKETCH_BITS})"
-    measures = _measures("1", f"hll_sketch_estimate({sketch})")
-    measures["median_value"] = f"approx_percentile({_FINITE}, 0.5, 1000)"
-    return cells.by_column(cells.rows.groupBy("slot").agg(*named(**measures)), _COUNTS)
+
+    def describe(cell: str, kind: DataType) -> dict[str, str]:
+        return {**_size_of(cell, kind), "fingerprint": f"nvl2({cell}, xxhash64({cell}), NULL)"}
+
+    cells = Cells(tables, describe)
+    measures = _measure(
+        cells.rows.selectExpr("*", "1 AS copies", "fingerprint IS NOT NULL AS filled"),
+        distinct_values=f"hll_sketch_estimate(hll_sketch_agg(fingerprint, {SKETCH_BITS}))",
+        median_value="approx_percentile(number, 0.5, 1000)",
+    )
+    return cells.by_column(measures, _COUNTS)
+
+
+def _size_of(cell: str, kind: DataType) -> dict[str, str]:
+    return {
+        "characters": f"length({cell})" if isinstance(kind, StringType) else "int(NULL)",
+        "number": f"double({cell})" if isinstance(kind, NumericType) else "double(NULL)",
+    }
+
+
+def _measure(cells: DataFrame, distinct_values: str, **further: str) -> DataFrame:
+    """Each slot's profile, from rows that stand for `copies` equal cells."""
+    measures = named(
+        row_count="sum(copies)",
+        nulls="sum(if(filled, 0, copies))",
+        empties="sum(if(characters = 0, copies, 0))",
+        distinct_values=distinct_values,
+        min_length="min(characters)",
+        max_length="max(characters)",
+        min_value="min(number)",
+        max_value="max(number)",
+        mean_value="sum(number * copies) / sum(nvl2(number, copies, NULL))",
+        **further,
+    )
+    return cells.withColumn("number", F.expr(_FINITE_NUMBER)).groupBy("slot").agg(*measures)

@@ -3,38 +3,33 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from socialmart.operators.frames import named
 from socialmart.workspace import materialize
 
 # monotonically_increasing_id() counts a partition's rows in its lowest 33 bits.
 _ROW_BITS = 33
 
 
-def newest(rows: DataFrame, keys: Sequence[str], order: str, **totals: Column | str) -> DataFrame:
-    """For each key, the row with the highest `order`, whole and with its nulls.
-
-    `order` is a SQL expression that differs between the rows of a key. `totals` are aggregates
-    over all of them. Rows are reduced before the shuffle, so a key with many versions is cheap,
-    and columns that the caller leaves unused are never read.
-    """
-    winner = {
-        column: f"max_by({column}, {order})" for column in rows.columns if column not in keys
-    }
-    return rows.groupBy(*keys).agg(*named(**{**winner, **totals}))
-
-
 def top_rows(rows: DataFrame, keys: Sequence[str], order_by: str, limit: int) -> DataFrame:
     """The first `limit` rows of each group by the SQL ordering `order_by`, with their `place`.
 
-    Spark applies the limit in every input partition first, so no group is shuffled whole.
+    Spark applies the limit in every input partition before the shuffle (a partial
+    WindowGroupLimit), so even a huge group sends on only `limit` rows from each.
     """
     place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order_by})"
     return rows.withColumn("place", F.expr(place)).where(f"place <= {limit}")
 
 
+def newest(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """For each key, the row that is highest by the `order` columns, whole and with its nulls.
+
+    As in `top_rows`, superseded rows are dropped before the shuffle, so a hot key is harmless.
+    """
+    return top_rows(rows, keys, ", ".join(f"{column} DESC" for column in order), 1).drop("place")
+
+
 def number_values(values: DataFrame, into: str, start: int = 1) -> DataFrame:
     """Give the distinct values of a one-column frame consecutive keys, in ascending order.
 

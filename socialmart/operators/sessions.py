@@ -10,7 +10,7 @@ from socialmart.operators.frames import named
 
 
 def time_spans(
-    events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, **totals: str
+    events: DataFrame, keys: Sequence[str], time: str, gap: timedelta, /, **totals: str
 ) -> DataFrame:
     """Reduce events to spans (`started_at`, `ended_at`, `totals`), one per key and time slot.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from socialmart.functions.cells import month_of
+from socialmart.operators.frames import named, union_all
 from socialmart.operators.ranking import newest
 from socialmart.operators.upsert import merge_into, replace_by_key, same_key
 from socialmart.plans.sheets.typed import BARE_COMMENT_ID, unite_comments, unite_posts
@@ -42,8 +43,8 @@ def identified_comments(sheets: Tables) -> DataFrame:
 
 
 def latest_posts(sheets: Tables) -> DataFrame:
-    """The last sheet row of each post, with the number of its `versions`."""
-    return newest(identified_posts(sheets), POST_KEY, "sheet_row", versions="count(*)")
+    """The last sheet row of each post."""
+    return newest(identified_posts(sheets), POST_KEY, "sheet_row")
 
 
 def latest_comments(sheets: Tables) -> DataFrame:
@@ -68,17 +69,20 @@ def upsert_posts(spark: SparkSession, sheets: Tables, output_dir: str) -> DataFr
     version = table.next_version()
     applied = ledger.read(through=version - 1)
     fresh = identified_posts(sheets).join(applied, ["platform", "sheet_row"], "left_anti")
-
-    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return newest(stored.unionByName(changes), POST_KEY, "sheet_row", versions="sum(versions)")
-
     if version == 1 or not fresh.isEmpty():
         ledger.write(fresh, version)
-        changes = newest(fresh, POST_KEY, "sheet_row", versions="count(*)")
-        merge_into(table, by_month(changes, _POSTS), merge, same_key(*POST_KEY))
+        changes = _merge_versions(by_month(fresh.withColumn("versions", F.lit(1)), _POSTS))
+        merge_into(table, changes, _merge_versions, same_key(*POST_KEY))
     return table.read().drop("month_key")
 
 
+def _merge_versions(*posts: DataFrame) -> DataFrame:
+    """The newest row of each post, with the `versions` of all its rows added up."""
+    details = (column for column in column_names(_POSTS) if column not in POST_KEY)
+    merged = {column: f"max_by({column}, sheet_row)" for column in details}
+    return union_all(posts).groupBy(*POST_KEY).agg(*named(**merged | {"versions": "sum(versions)"}))
+
+
 def upsert_comments(spark: SparkSession, sheets: Tables, output_dir: str) -> DataFrame:
     """Apply any portion of the comment sheets to the stored table, and return the table."""
     table = VersionedTable(spark, f"{output_dir}/current_comments", _COMMENTS, "month_key")

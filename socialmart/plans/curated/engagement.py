@@ -24,9 +24,9 @@ _MERGED_POSTS = """
 
 def fetched_posts(items: DataFrame) -> DataFrame:
     """Both platforms' landed posts that have a numeric id, with their counts."""
-    columns = ["item_id", "run_no", *POST_KEY, "page", "posted_at", *_COUNTS, "scraped_at"]
+    facebook = flatten_fb_posts(items).drop("post_text")
     instagram = flatten_ig_posts(items).withColumn("shares", F.expr("0L"))
-    posts = flatten_fb_posts(items).select(*columns).union(instagram.select(*columns))
+    posts = facebook.union(instagram.select(*facebook.columns))
     typed = posts.withColumns({"post_id": as_id("post_id"), "date_key": as_date_key("posted_at")})
     return typed.where("post_id IS NOT NULL")
 
@@ -70,7 +70,7 @@ def posts_merge_fetched(
     if table.latest_version() is None:
         table.commit(by_month(latest_posts(tables), _MERGED_POSTS))
 
-    fetched = newest(fetched_posts(tables["post_payloads"]), POST_KEY, "struct(run_no, item_id)")
+    fetched = newest(fetched_posts(tables["post_payloads"]), POST_KEY, "run_no", "item_id")
     actions = merge_counts(table, by_month(fetched, _MERGED_POSTS))
     return table.read().join(actions, POST_KEY, "left").selectExpr(
         *POST_KEY,
@@ -112,5 +112,5 @@ def post_engagement_history(spark: SparkSession, input_dir: str) -> DataFrame:
     stored = unite_posts(tables).selectExpr(*snapshot, "false AS landed", "sheet_row AS arrival")
     landed = fetched_posts(tables["post_payloads"]).selectExpr(*snapshot, "true", "item_id")
     scrapes = stored.union(landed).where("post_id IS NOT NULL AND second IS NOT NULL")
-    snapshots = newest(scrapes, [*POST_KEY, "second"], "struct(landed, arrival)")
+    snapshots = newest(scrapes, [*POST_KEY, "second"], "landed", "arrival")
     return engagement_versions(materialize(snapshots.drop("landed", "arrival"), "snapshots"))

@@ -9,9 +9,9 @@ from socialmart.functions.cells import utc_text
 from socialmart.functions.json_fields import first_given
 from socialmart.operators.frames import look_up, named
 from socialmart.operators.running import with_position
+from socialmart.plans.ingest.flatten import UNKNOWN_AUTHOR
 from socialmart.plans.ingest.keys import PAGE
 from socialmart.plans.ingest.store import IngestStore, with_blank_pages
-from socialmart.plans.ingest.flatten import UNKNOWN_AUTHOR
 from socialmart.sources.json_objects import readable_objects
 from socialmart.sources.schemas import FACEBOOK, PAYLOAD_FIELDS
 from socialmart.sources.tables import InputTables
@@ -37,16 +37,17 @@ def backfill_rows(posts: DataFrame, comment_items: DataFrame) -> DataFrame:
     newest_runs = comment_items.groupBy("post_url").agg(*named(run_no="max(run_no)"))
     wanted = newest_runs.join(posts, "post_url", "left_semi")
     items = look_up(comment_items, wanted, ["post_url", "run_no"], "left_semi")
+    written = first_given("date", "timestamp", default=None)
     comments = readable_objects(items, "payload", PAYLOAD_FIELDS["fb_comment"]).select(
         "item_id",
         "run_no",
         "post_url",
         *named(
-            comment_id=first_given("item.commentId", "item.id", default=None),
-            comment_author=first_given("item.profileName", "item.author", default=UNKNOWN_AUTHOR),
-            comment_date=first_given("item.date", "item.timestamp", default=utc_text("fetched_at")),
-            comment_text=first_given("item.text"),
-            comment_likes=first_given("item.likesCount", default="0"),
+            comment_id=first_given("commentId", "id", default=None),
+            comment_author=first_given("profileName", "author", default=UNKNOWN_AUTHOR),
+            comment_date=F.coalesce(written, utc_text("fetched_at")),
+            comment_text=first_given("text"),
+            comment_likes=first_given("likesCount", default="0"),
             scraped_at="fetched_at",
         ),
     )
@@ -80,10 +81,8 @@ def resume_comment_backfill(
     posts = remaining_posts(tables["fb_posts"], pages, offset)
     prepared = run_together(
         spark,
-        {
-            "store": lambda: IngestStore.open(spark, tables, output_dir, state_dir),
-            "rows": lambda: materialize(backfill_rows(posts, tables["comment_payloads"]), "backfill"),
-        },
+        store=lambda: IngestStore.open(spark, tables, output_dir, state_dir),
+        rows=lambda: materialize(backfill_rows(posts, tables["comment_payloads"]), "backfill"),
     )
     _append_missing(prepared["store"], prepared["rows"])
     return prepared["rows"].select(

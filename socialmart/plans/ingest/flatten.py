@@ -38,10 +38,10 @@ def flatten_fb_posts(items: DataFrame) -> DataFrame:
     return readable_objects(facebook, "payload", PAYLOAD_FIELDS["fb_post"]).select(
         *_ITEM,
         *named(
-            post_url=first_given("item.url"),
-            post_id=first_given("item.postId", "item.id"),
-            posted_at=first_given("item.time", "item.timestamp"),
-            post_text=first_given("item.text").substr(1, FACEBOOK_TEXT_LENGTH),
+            post_url=first_given("url"),
+            post_id=first_given("postId", "id"),
+            posted_at=first_given("time", "timestamp"),
+            post_text=first_given("text").substr(1, FACEBOOK_TEXT_LENGTH),
             likes=count_or_zero("item.likes"),
             shares=count_or_zero("item.shares"),
             comments_count=count_or_zero("item.comments"),
@@ -62,11 +62,11 @@ def flatten_fb_comments(posts: DataFrame, comment_items: DataFrame) -> DataFrame
         *_ITEM,
         "post_id",
         *named(
-            comment_id=first_given("item.commentId", "item.id"),
-            comment_author=first_given("item.profileName", "item.author", default=UNKNOWN_AUTHOR),
-            comment_date=first_given("item.date"),
-            comment_text=first_given("item.text").substr(1, FACEBOOK_TEXT_LENGTH),
-            comment_likes=first_given("item.likesCount", "item.likes", default="0"),
+            comment_id=first_given("commentId", "id"),
+            comment_author=first_given("profileName", "author", default=UNKNOWN_AUTHOR),
+            comment_date=first_given("date"),
+            comment_text=first_given("text").substr(1, FACEBOOK_TEXT_LENGTH),
+            comment_likes=first_given("likesCount", "likes", default="0"),
             scraped_at="fetched_at",
         ),
     )

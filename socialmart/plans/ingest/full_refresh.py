@@ -62,10 +62,8 @@ def _load_pages(
     items = tables["post_payloads"].join(pending, FETCH, "left_semi")
     stored = run_together(
         spark,
-        {
-            "rows": lambda: store.stage(flatten_items(items, tables["comment_payloads"])),
-            "unreadable": lambda: store.set_aside_unreadable(tables, runs),
-        },
+        rows=lambda: store.stage(flatten_items(items, tables["comment_payloads"])),
+        unreadable=lambda: store.set_aside_unreadable(tables, runs),
     )["rows"]
     pages = with_blank_pages(store.pages(), pending).join(pending, PAGE, "left")
     counted = pages.join(rows_per_fetch(stored).drop("run_no"), PAGE, "left")

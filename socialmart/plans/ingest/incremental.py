@@ -120,39 +120,40 @@ def plan_increment(
 
 def ingest_new_runs(spark: SparkSession, tables: Tables, store: IngestStore) -> None:
     """Apply every landed run that the tracked pages have not seen yet, committing run by run."""
-    targets = tables["page_targets"]
-    unseeded = targets.join(store.pages().where("seeded"), PAGE, "left_anti")
-    if not unseeded.isEmpty():
-        seed_store(store, tables, unseeded)
+    targets, items = tables["page_targets"], tables["post_payloads"]
+    landed = items.select(*FETCH).distinct().join(targets, PAGE, "left_semi")
+    runs = _run_numbers(landed.join(store.pages(), PAGE, "left").where(_PENDING))
+
+    def seed_new_targets() -> None:
+        unseeded = targets.join(store.pages().where("seeded"), PAGE, "left_anti")
+        if not unseeded.isEmpty():
+            seed_store(store, tables, unseeded)
 
-    pages = store.pages().join(targets, PAGE, "left_semi")
-    pending = tables["post_payloads"].select(*FETCH).distinct().join(pages, PAGE).where(_PENDING)
-    runs = sorted(run_no for (run_no,) in pending.select("run_no").distinct().collect())
     if not runs:
+        seed_new_targets()
         return
-    items = tables["post_payloads"].where(F.col("run_no").isin(runs))
     keyed = run_together(
         spark,
-        {
-            "keyed": lambda: keyed_items(items),
-            "unreadable": lambda: store.set_aside_unreadable(tables, runs),
-        },
+        seed=seed_new_targets,
+        keyed=lambda: keyed_items(items.where(F.col("run_no").isin(runs))),
+        unreadable=lambda: store.set_aside_unreadable(tables, runs),
     )["keyed"]
 
+    pages = store.pages().join(targets, PAGE, "left_semi")
     increment = plan_increment(tables, keyed, pages, store.read("known_keys"))
-    misses = increment.fetches.groupBy("run_no").agg(F.expr("count_if(NOT boundary_found)"))
-    for run_no, missed in sorted(misses.collect()):
+    _warn_of_missed_boundaries(increment.fetches)
+    for run_no in _run_numbers(increment.fetches):
         _commit_run(store, increment, run_no)
-        if missed:
-            _warn_of_missed_boundaries(increment.fetches, run_no, missed)
+
+
+def _run_numbers(fetches: DataFrame) -> list[int]:
+    return sorted(run_no for (run_no,) in fetches.select("run_no").distinct().collect())
 
 
 def _commit_run(store: IngestStore, increment: Increment, run_no: int) -> None:
     of_run = f"run_no = {run_no}"
-    rows = {**increment.raw_rows, "known_keys": increment.learned_keys}
-    stored = store.stage({name: frame.where(of_run) for name, frame in rows.items()})
-    fetches = store.stage({"fetch_log": _counted(increment.fetches.where(of_run), stored)})
-    pages = store.pages().join(fetches["fetch_log"], PAGE, "left")
+    stored = store.stage({name: rows.where(of_run) for name, rows in increment.raw_rows.items()})
+    fetches = _counted(increment.fetches.where(of_run), stored)
     advanced = {
         "completed": F.expr("completed AND run_no IS NULL"),
         "posts_scraped": F.expr("posts_scraped + coalesce(posts, 0)"),
@@ -161,7 +162,11 @@ def _commit_run(store: IngestStore, increment: Increment, run_no: int) -> None:
         "last_scraped_at": F.coalesce(utc_text("fetched_at"), "last_scraped_at"),
         "last_run_no": F.coalesce("run_no", "last_run_no"),
     }
-    store.commit(pages.withColumns(advanced))
+    store.commit(
+        store.pages().join(fetches, PAGE, "left").withColumns(advanced),
+        known_keys=increment.learned_keys.where(of_run),
+        fetch_log=fetches,
+    )
 
 
 def _counted(fetches: DataFrame, raw_rows: Tables) -> DataFrame:
@@ -169,15 +174,14 @@ def _counted(fetches: DataFrame, raw_rows: Tables) -> DataFrame:
     return fetches.join(rows_per_fetch(raw_rows), FETCH, "left").fillna(0, ["posts", "comments"])
 
 
-def _warn_of_missed_boundaries(fetches: DataFrame, run_no: int, missed: int) -> None:
-    pages = fetches.where(f"run_no = {run_no} AND NOT boundary_found").select(*PAGE)
-    log.warning(
-        "Run %d did not reach the last-seen post of %d pages, so older new posts may be missing: "
-        "%s. The fetch log lists them all.",
-        run_no,
-        missed,
-        ", ".join("/".join(page) for page in pages.take(_PAGES_NAMED_IN_A_WARNING)),
-    )
+def _warn_of_missed_boundaries(fetches: DataFrame) -> None:
+    missed = fetches.where("NOT boundary_found").select(*FETCH)
+    if examples := missed.orderBy(*FETCH).take(_PAGES_NAMED_IN_A_WARNING):
+        log.warning(
+            "Older new posts may be missing where a fetch did not reach the last-seen post: %s. "
+            "The fetch log in the state folder lists every such fetch.",
+            ", ".join(f"{platform}/{page} in run {run_no}" for run_no, platform, page in examples),
+        )
 
 
 def summarize_runs(fetch_log: DataFrame, runs: DataFrame) -> DataFrame:
@@ -233,7 +237,7 @@ def run_summary(spark: SparkSession, input_dir: str) -> DataFrame:
         return materialize(seed.pages.where("seeded"), "pages"), known.union(seed.learned_keys)
 
     prepared = run_together(
-        spark, {"state": seeded_state, "keyed": lambda: keyed_items(tables["post_payloads"])}
+        spark, state=seeded_state, keyed=lambda: keyed_items(tables["post_payloads"])
     )
     increment = plan_increment(tables, prepared["keyed"], *prepared["state"])
     runs = tables["post_payloads"].select("run_no").distinct()

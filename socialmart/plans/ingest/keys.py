@@ -19,8 +19,8 @@ POST = [*PAGE, "post_key"]
 
 def payload_post_key() -> Column:
     """The key of a parsed post item: its id, failing that its short code or address, else ''."""
-    facebook = first_given("item.postId", "item.id", "item.url")
-    instagram = first_given("item.id", "item.shortCode", "item.url")
+    facebook = first_given("postId", "id", "url")
+    instagram = first_given("id", "shortCode", "url")
     return F.when(F.col("platform") == FACEBOOK, facebook).otherwise(instagram)
 
 

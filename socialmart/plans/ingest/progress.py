@@ -29,7 +29,7 @@ def saved_pages(files: DataFrame) -> DataFrame:
     records = buckets.selectExpr(
         "file_id", "platform", "posexplode(records) AS (position, page, record)"
     )
-    latest = newest(records, PAGE, "struct(file_id, position)")
+    latest = newest(records, PAGE, "file_id", "position")
     keys = "filter(coalesce(item.scraped_post_ids, array()), key -> key <> '')"
     return parse_objects(latest, "record", PAYLOAD_FIELDS["progress_record"]).select(
         *PAGE,

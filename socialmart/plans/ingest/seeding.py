@@ -55,8 +55,7 @@ def seed_store(store: IngestStore, sheets: Tables, chosen: DataFrame) -> None:
     stored = stored.union(loaded.selectExpr(*POST, "struct(1, first_row)"))
     pages = with_blank_pages(store.pages(), chosen)
     seed = plan_seed(pages, store.read("known_keys"), stored, chosen)
-    store.stage({"known_keys": seed.learned_keys})
-    store.commit(seed.pages)
+    store.commit(seed.pages, known_keys=seed.learned_keys)
 
 
 def tracked_state(store: IngestStore, targets: DataFrame) -> DataFrame:

@@ -86,10 +86,8 @@ def _keys_and_state(spark: SparkSession, tables: Tables) -> tuple[DataFrame, Dat
     """The keyed items and the saved pages, each parsed once."""
     parsed = run_together(
         spark,
-        {
-            "keys": lambda: keyed_items(tables["post_payloads"]),
-            "pages": lambda: materialize(saved_pages(tables["progress_files"]), "saved-pages"),
-        },
+        keys=lambda: keyed_items(tables["post_payloads"]),
+        pages=lambda: materialize(saved_pages(tables["progress_files"]), "saved-pages"),
     )
     return parsed["keys"], parsed["pages"]
 

@@ -87,7 +87,7 @@ class IngestStore:
         if fresh_start:
             requests.add_marker(request)
         if requests.has(request):
-            run_together(spark, {name: table.clear for name, table in store._tables.items()})
+            run_together(spark, **{name: table.clear for name, table in store._tables.items()})
             store.commit(store.pages().limit(0))
         return store
 
@@ -108,20 +108,27 @@ class IngestStore:
         """Write `rows` to the named tables as part of the next load; return them as stored."""
         load_id = self._next_load()
         writes = {name: partial(self._tables[name].write, rows[name], load_id) for name in rows}
-        stored = run_together(self._spark, writes)
+        stored = run_together(self._spark, **writes)
         self._staged.update(stored)
         return stored
 
-    def commit(self, pages: DataFrame) -> None:
-        """Save the state of all pages, which makes the staged rows count.
+    def commit(self, pages: DataFrame, /, **rows: DataFrame) -> None:
+        """Stage any further `rows` and save the state of all pages, which makes the load count.
 
-        Whatever an interrupted job left under this load's number in other tables is emptied first.
+        Whatever an interrupted job left under this load's number in other tables is emptied.
         """
         load_id = self._next_load()
-        for name, table in self._tables.items():
-            if name not in self._staged and table.has_load(load_id):
-                table.write(table.empty(), load_id)
-        self._pages.commit(pages, load_id)
+        leftovers = {
+            name: table.empty()
+            for name, table in self._tables.items()
+            if name not in self._staged and table.has_load(load_id)
+        }
+        run_together(
+            self._spark,
+            rows=lambda: self.stage(leftovers | rows),
+            pages=lambda: self._pages.prepare(pages, load_id),
+        )
+        self._pages.publish(load_id)
         self._staged.clear()
 
     def set_aside_unreadable(self, tables: Tables, runs: Collection[int]) -> None:
@@ -138,12 +145,9 @@ class IngestStore:
         pages = saved_pages(files)
         run_together(
             self._spark,
-            {
-                "keys": lambda: self.stage({"known_keys": saved_keys(pages)}),
-                "faults": lambda: report_unreadable_files(files, self.output_dir),
-            },
+            state=lambda: self.commit(imported_state(pages), known_keys=saved_keys(pages)),
+            faults=lambda: report_unreadable_files(files, self.output_dir),
         )
-        self.commit(imported_state(pages))
 
     def _next_load(self) -> int:
         if (last_load := self.last_load) is not None:

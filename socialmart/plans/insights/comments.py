@@ -113,7 +113,7 @@ def request_waits(comments: DataFrame) -> DataFrame:
 def complaint_response_time(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report how often and how fast each brand replies after complaints and sales inquiries."""
     group = ["platform", "page", "customer_intent"]
-    waits = request_waits(latest_comments(InputTables(spark, input_dir)))
+    waits = materialize(request_waits(latest_comments(InputTables(spark, input_dir))), "waits")
     counts = waits.groupBy(*group).agg(
         *named(
             requests="sum(requests)",

@@ -69,7 +69,8 @@ def audit_keywords(rows: DataFrame, text: str, rules: RuleSet) -> DataFrame:
         "given",
         "rows",
         f"size(array_remove(states, {_ABSENT}Y)) = 1 AS alone",
-        "posexplode(states) AS (position, state)",
+        # From a plain posexplode Spark infers a filter that computes the states all over again.
+        "posexplode_outer(states) AS (position, state)",
     ).where(f"state <> {_ABSENT}")
     keywords = literal_table(
         rows.sparkSession,

@@ -35,10 +35,8 @@ def end_to_end_refresh(
     star = publish_star(spark, enlarged_sheets(tables, store), f"{output_dir}/star")
     run_together(
         spark,
-        {
-            "audit": lambda: check_star(star, f"{output_dir}/reports"),
-            "reports": lambda: overwrite_all(spark, standard_reports(star), f"{output_dir}/reports"),
-        },
+        audit=lambda: check_star(star, f"{output_dir}/reports"),
+        reports=lambda: overwrite_all(spark, standard_reports(star), f"{output_dir}/reports"),
     )
 
     published = Folder(spark, f"{state_dir}/published")

@@ -23,7 +23,7 @@ _FRAGILE_COLUMNS = {
 def export_sheets(spark: SparkSession, sheets: Tables, csv_dir: str) -> None:
     """Write each sheet to the CSV folder `<csv_dir>/<sheet>`."""
     run_together(
-        spark, {name: partial(write_csv, sheets[name], f"{csv_dir}/{name}") for name in SHEETS}
+        spark, **{name: partial(write_csv, sheets[name], f"{csv_dir}/{name}") for name in SHEETS}
     )
 
 
@@ -41,7 +41,7 @@ def load_csv_sheets(
         rows = read_csv(spark, f"{input_dir}/{name}", INPUT_SCHEMAS[name])
         return _row_listing(name, overwrite(rows, f"{output_dir}/{name}.parquet"))
 
-    return union_all(run_together(spark, {name: partial(load, name) for name in SHEETS}).values())
+    return union_all(run_together(spark, **{name: partial(load, name) for name in SHEETS}).values())
 
 
 def sheet_csv_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -40,7 +40,7 @@ def comments_drift_append(
         return _fill_levels(name, stored, origins)
 
     merges = {name: partial(merge, name) for name in COMMENT_SHEETS}
-    return union_all(run_together(spark, merges).values())
+    return union_all(run_together(spark, **merges).values())
 
 
 def _fill_levels(name: str, table: DataFrame, origins: dict[str, str]) -> DataFrame:

@@ -42,7 +42,7 @@ def auto_type_report(
         chosen = {row.column_name: row.chosen_type for row in choices if row.sheet == name}
         overwrite(apply_types(sheets[name], chosen), f"{output_dir}/{name}")
 
-    run_together(spark, {name: partial(store_retyped, name) for name in SHEETS})
+    run_together(spark, **{name: partial(store_retyped, name) for name in SHEETS})
     return report
 
 

@@ -44,7 +44,7 @@ def plan_star(spark: SparkSession, sheets: Tables, traced: bool = False) -> dict
 def overwrite_all(spark: SparkSession, tables: Tables, output_dir: str) -> dict[str, DataFrame]:
     """Replace the folder `<output_dir>/<name>` of each table and return the stored tables."""
     writes = {name: partial(overwrite, rows, f"{output_dir}/{name}") for name, rows in tables.items()}
-    return run_together(spark, writes)
+    return run_together(spark, **writes)
 
 
 def publish_star(spark: SparkSession, sheets: Tables, output_dir: str) -> dict[str, DataFrame]:

@@ -83,6 +83,11 @@ def preview_fact(spark: SparkSession, input_dir: str, rows: int = PREVIEW_ROWS)
     return preview(fact_posts(spark, input_dir), rows)
 
 
+def preview_comments(spark: SparkSession, input_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """Show the first rows of the star's comment table, to check a load by eye."""
+    return preview(dim_comments(spark, input_dir), rows)
+
+
 def star_dropped_rows(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -96,4 +101,4 @@ def star_dropped_rows(
         return stored.selectExpr(f"'{name}' AS sheet", "sheet_row", "page", "reason")
 
     writes = {name: partial(quarantine, name) for name in _DROP_REASONS}
-    return union_all(run_together(spark, writes).values())
+    return union_all(run_together(spark, **writes).values())

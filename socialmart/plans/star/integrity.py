@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from socialmart.operators.constraints import (
     audit,
@@ -13,7 +12,6 @@ from socialmart.operators.constraints import (
     primary_key,
 )
 from socialmart.operators.frames import look_up, named, union_all
-from socialmart.operators.ranking import newest
 from socialmart.plans.star.build import overwrite_all, plan_star, read_star
 from socialmart.sources.schemas import FACEBOOK
 from socialmart.sources.sinks import overwrite
@@ -50,6 +48,8 @@ CONSTRAINTS = [
     COMMENT_POST,
 ]
 
+_LOADED = "outcome = 'loaded'"
+
 
 class ConstraintError(RuntimeError):
     """A star that must satisfy its constraints does not."""
@@ -129,28 +129,25 @@ def star_enforced_load(
     )
 
 
-_LOADED = "outcome = 'loaded'"
-
-
 def _judge(rows: DataFrame, key: str, parent_key: str, parents: DataFrame) -> DataFrame:
     """Add the `outcome` of loading `rows` under a primary and a foreign key.
 
     `parents` must be unique by `parent_key`. Of the sound rows with one key, the last of the
     sheets wins, and Facebook's on a tie.
     """
-    known = parents.selectExpr(parent_key, "true AS has_parent")
-    checked = look_up(rows, known, [parent_key], "left")
-    sound = checked.where(f"{key} IS NOT NULL AND has_parent").select(key, "platform", "sheet_row")
-    winners = newest(sound, [key], f"struct(sheet_row, platform = '{FACEBOOK}')")
-    # Winners are matched by their place in the sheets, which unlike the key is never hot.
-    ranked = checked.join(
-        winners.select("platform", "sheet_row", *named(wins="true")),
-        ["platform", "sheet_row"],
-        "left",
+    checked = look_up(rows, parents.selectExpr(parent_key, "true AS sound"), [parent_key], "left")
+    on_facebook = f"platform = '{FACEBOOK}'"
+    tallies = named(
+        rivals="count(*)",
+        last_row="max(sheet_row)",
+        last_facebook_row=f"max(if({on_facebook}, sheet_row, NULL))",
     )
+    contests = checked.where("sound").groupBy(key).agg(*tallies).where("rivals > 1")
     outcome = f"""
         CASE WHEN {key} IS NULL OR {parent_key} IS NULL THEN 'null_key'
-             WHEN has_parent IS NULL THEN 'orphan'
-             WHEN wins IS NULL THEN 'duplicate'
+             WHEN sound IS NULL THEN 'orphan'
+             WHEN sheet_row < last_row THEN 'duplicate'
+             WHEN sheet_row = last_facebook_row AND NOT {on_facebook} THEN 'duplicate'
              ELSE 'loaded' END"""
-    return materialize(ranked.select(*rows.columns, F.expr(outcome).alias("outcome")), "outcomes")
+    judged = checked.join(materialize(contests, "repeated-keys"), key, "left")
+    return materialize(judged.select(*rows.columns, *named(outcome=outcome)), "outcomes")

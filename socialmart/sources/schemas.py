@@ -44,15 +44,15 @@ INPUT_SCHEMAS = {
     "topic_rules": "rule_id BIGINT, rule_set STRING, priority INT, topic STRING, keyword STRING",
 }
 
-# The payload fields that are read. VARIANT keeps a missing field apart from a null one, and the
-# number 0 apart from the text "0".
+# The payload fields that are read. STRING takes any JSON value, numbers with all their digits.
+# VARIANT keeps a missing field apart from a null one.
 PAYLOAD_FIELDS = {
     "fb_post": """
-        url VARIANT, postId VARIANT, id VARIANT, time VARIANT, timestamp VARIANT, text VARIANT,
+        url STRING, postId STRING, id STRING, time STRING, timestamp STRING, text STRING,
         likes BIGINT, shares BIGINT, comments BIGINT""",
     "fb_comment": """
-        commentId VARIANT, id VARIANT, profileName VARIANT, author VARIANT, date VARIANT,
-        timestamp VARIANT, text VARIANT, likesCount VARIANT, likes VARIANT""",
+        commentId STRING, id STRING, profileName STRING, author STRING, date STRING,
+        timestamp STRING, text STRING, likesCount STRING, likes STRING""",
     "ig_post": """
         id STRING, url STRING, shortCode STRING, type STRING, caption STRING,
         hashtags ARRAY<STRING>, mentions ARRAY<STRING>, timestamp STRING, likesCount BIGINT,
@@ -65,7 +65,7 @@ PAYLOAD_FIELDS = {
         ownerId STRING, ownerProfilePicUrl STRING, likesCount BIGINT, repliesCount BIGINT,
         owner STRUCT<id STRING, username STRING, full_name STRING, fbid_v2 STRING,
                      profile_pic_url STRING, is_verified BOOLEAN, is_private BOOLEAN>""",
-    "post_identity": "postId VARIANT, id VARIANT, shortCode VARIANT, url VARIANT, error VARIANT",
+    "post_identity": "postId STRING, id STRING, shortCode STRING, url STRING, error STRING",
     "progress_file": "facebook_pages MAP<STRING, STRING>, instagram_pages MAP<STRING, STRING>",
     "progress_record": """
         completed BOOLEAN, posts_scraped BIGINT, comments_scraped BIGINT, last_seen_post_id STRING,

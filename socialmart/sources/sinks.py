@@ -1,15 +1,19 @@
 """Parquet sinks whose writes can be repeated after a stop without losing or doubling rows."""
 
 from collections.abc import Collection
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from socialmart.functions.literals import literal_table
 from socialmart.sources.folders import Folder
 
 _COMMITTED = "_COMMITTED"
 
+_struct = cache(StructType.fromDDL)
+
 
 def overwrite(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` with `rows` and return what was stored."""
@@ -42,11 +46,11 @@ class AppendTable:
 
     def write(self, rows: DataFrame, load_id: int) -> DataFrame:
         """Store `rows` as one load, creating the table if it is absent, and return that load."""
-        return overwrite(rows.to(self.empty().schema), f"{self._folder.path}/load_id={load_id}")
+        return overwrite(rows.to(_struct(self._schema)), f"{self._folder.path}/load_id={load_id}")
 
     def replace(self, rows: DataFrame, load_id: int) -> DataFrame:
         """Make `rows` the table's only load and return it."""
-        load = rows.to(self.empty().schema).withColumn("load_id", F.lit(load_id))
+        load = rows.to(_struct(self._schema)).withColumn("load_id", F.lit(load_id))
         writer = load.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy("load_id").parquet(self._folder.path)
         return self.read().drop("load_id")
@@ -96,12 +100,11 @@ class VersionedTable:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows of the whole table, or of the given partitions."""
-        empty = literal_table(self._spark, [], self._schema)
         paths = [f"{self._folder.path}/{name}" for name in self._current_folders(partitions)]
         if not paths:
-            return empty
+            return literal_table(self._spark, [], self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path)
-        return reader.parquet(*paths).select(*empty.columns)
+        return reader.parquet(*paths).to(_struct(self._schema))
 
     def commit(
         self, rows: DataFrame, version: int | None = None, replaces: Collection[int] = ()
@@ -112,10 +115,15 @@ class VersionedTable:
         `replaces` even if no row is left for them.
         """
         version = self.next_version() if version is None else version
+        self.prepare(rows, version, replaces)
+        self.publish(version)
+
+    def prepare(self, rows: DataFrame, version: int, replaces: Collection[int] = ()) -> None:
+        """The first half of `commit`: write the version, which readers still ignore."""
         if version < self.next_version():
             raise ValueError(f"{self._folder.path} is already past version {version}.")
         name = f"version={version}"
-        rows = rows.to(literal_table(self._spark, [], self._schema).schema)
+        rows = rows.to(_struct(self._schema))
         if self.partition_by:
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
         else:
@@ -124,7 +132,10 @@ class VersionedTable:
         writer.parquet(f"{self._folder.path}/{name}")
         for partition in replaces:
             self._folder.add_subfolder(f"{name}/{self.partition_by}={partition}")
-        self._folder.add_marker(f"{name}/{_COMMITTED}")
+
+    def publish(self, version: int) -> None:
+        """The second half of `commit`: make a prepared version count, in one atomic step."""
+        self._folder.add_marker(f"version={version}/{_COMMITTED}")
 
     def _current_folders(self, partitions: Collection[int] | None) -> list[str]:
         if not self.partition_by:

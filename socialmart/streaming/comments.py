@@ -2,19 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from socialmart.functions.cells import month_of_day, utc_day
 from socialmart.operators.classify import having_label
 from socialmart.operators.frames import named
 from socialmart.operators.sessions import merge_spans, time_spans
 from socialmart.operators.upsert import merge_into
-from socialmart.plans.curated.current import COMMENT_KEY, POST_KEY, identified_comments
-from socialmart.plans.sheets.typed import BARE_COMMENT_ID, unite_comments, unite_posts
+from socialmart.plans.curated.current import COMMENT_KEY, identified_comments
+from socialmart.plans.sheets.typed import BARE_COMMENT_ID, unite_comments
 from socialmart.plans.star.facts import DIM_COMMENTS_COLUMNS, star_comments
 from socialmart.plans.vocabulary import COMPLAINT, STAR_INTENTS
-from socialmart.sources.schemas import COMMENT_SHEETS, SHEETS
+from socialmart.sources.schemas import COMMENT_SHEETS
 from socialmart.sources.sinks import VersionedTable
 from socialmart.streaming.runner import FILES_PER_BATCH, append_stream, run_stream, stream_tables
 from socialmart.workspace import scratch_folder
@@ -22,10 +21,6 @@ from socialmart.workspace import scratch_folder
 BURST_GAP = timedelta(hours=6)
 BURST_ALERT_SIZE = 3
 
-EARLY_SECONDS = 3600
-# Posts and comments meet by time slot, which spreads a busy post's comments over many tasks.
-_SLOT_SECONDS = 900
-
 
 def stream_dim_comments(
     spark: SparkSession,
@@ -143,42 +138,3 @@ def _is_replay(batch: DataFrame, batch_id: int, table: VersionedTable) -> bool:
         return False
     batch.write.format("noop").mode("overwrite").save()
     return True
-
-
-def stream_early_reactions(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    files_per_batch: int = FILES_PER_BATCH,
-    poll_seconds: int | None = None,
-) -> DataFrame:
-    """Collect the comments of each post's first hour, whichever of the two arrives first."""
-    output_dir = output_dir or scratch_folder(spark, "stream")
-    sheets = stream_tables(spark, input_dir, SHEETS, files_per_batch)
-
-    first_slot = f"floor(posted / {_SLOT_SECONDS})"
-    last_slot = f"floor((posted + {EARLY_SECONDS - 1}) / {_SLOT_SECONDS})"
-    posts = (
-        unite_posts(sheets)
-        .selectExpr(*POST_KEY, "campaign_category", "unix_seconds(posted_at) AS posted")
-        .where("post_id IS NOT NULL AND posted IS NOT NULL")
-        .dropDuplicates()
-        .selectExpr("*", f"explode(sequence({first_slot}, {last_slot})) AS slot")
-    )
-    comments = identified_comments(sheets).selectExpr(
-        *POST_KEY, "comment_id", "customer_intent", "unix_seconds(commented_at) AS commented"
-    )
-    reactions = (
-        comments.selectExpr("*", f"floor(commented / {_SLOT_SECONDS}) AS slot")
-        .join(posts, [*POST_KEY, "slot"])
-        .selectExpr(
-            *POST_KEY,
-            "comment_id",
-            "campaign_category",
-            "customer_intent",
-            "commented - posted AS delay_seconds",
-        )
-        .where(f"delay_seconds >= 0 AND delay_seconds < {EARLY_SECONDS}")
-        .dropDuplicates()
-    )
-    return append_stream(reactions, f"{output_dir}/early_reactions", poll_seconds)

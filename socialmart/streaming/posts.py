@@ -59,16 +59,14 @@ def stream_incremental_ingest(
             name: partial(raw[name].write, flatten(items), load_id)
             for name, flatten in _FLATTENERS.items()
         }
-        run_together(spark, appends)
+        run_together(spark, **appends)
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         unreadable = unreadable_objects(batch, "payload")
         run_together(
             spark,
-            {
-                "posts": partial(append_new_posts, batch, batch_id + 1),
-                "unreadable": partial(quarantine.write, unreadable, batch_id + 1),
-            },
+            posts=partial(append_new_posts, batch, batch_id + 1),
+            unreadable=partial(quarantine.write, unreadable, batch_id + 1),
         )
 
     items = stream_tables(spark, input_dir, ["post_payloads"], files_per_batch)["post_payloads"]

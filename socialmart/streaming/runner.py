@@ -4,8 +4,9 @@ Every streaming job takes the same options. `files_per_batch` bounds a micro-bat
 `poll_seconds` the job takes what has landed and returns its table, and a later call with the same
 `output_dir` carries on from there. With it, the job keeps looking for files until it is stopped.
 
-Rows arrive months late and must still count, so no job sets a watermark. Their state is therefore
-kept in RocksDB, on the executors' disks, and holds only keys and counts.
+Rows arrive months late and must still count, so no job sets a watermark. What a job must
+remember is therefore kept out of the heap: in Parquet tables, or in RocksDB unless the session
+has chosen another state store.
 """
 
 from collections.abc import Iterable
@@ -17,8 +18,16 @@ from socialmart.sources.schemas import INPUT_SCHEMAS
 
 FILES_PER_BATCH = 1000
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_DEFAULTS = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch saves its changes, not a snapshot of the whole state.
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the metrics costs a read before every write.
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def stream_tables(
@@ -44,15 +53,9 @@ def run_stream(
     else:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
 
-    # A stream copies the session's settings as it starts, so the session can be left as it was.
-    chosen_by_user = spark.conf.get(_STATE_STORE_SETTING, None)
-    spark.conf.set(_STATE_STORE_SETTING, chosen_by_user or _ROCKSDB)
-    try:
-        query = writer.option("checkpointLocation", f"{table_dir}_checkpoint").start()
-    finally:
-        if not chosen_by_user:
-            spark.conf.unset(_STATE_STORE_SETTING)
-    query.awaitTermination()
+    for setting, default in _STATE_DEFAULTS.items():
+        spark.conf.set(setting, spark.conf.get(setting, default))
+    writer.option("checkpointLocation", f"{table_dir}_checkpoint").start().awaitTermination()
 
 
 def append_stream(rows: DataFrame, table_dir: str, poll_seconds: int | None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -55,7 +55,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Any]]) -> dict[str, Any]:
+def run_together(spark: SparkSession, /, **actions: Callable[[], Any]) -> dict[str, Any]:
     """Run independent Spark actions side by side, so that small ones don't leave the cluster idle.
 
     All actions have ended before a failure is raised, so no write is still going on afterwards.

@@ -85,7 +85,7 @@ def test_incremental_ingest_appends_new_posts_once(spark, landed, tmp_path, capl
     assert stored(spark, out, "fb_comments", "comment_text") == ["on 3", "on 4", "on 4"]
     assert stored(spark, out, "ig_comments", "comment_id") == ["a", "b"]
     assert stored(spark, out, "quarantine/payloads", "payload") == ['{"id": "7']
-    assert "Run 2 did not reach the last-seen post of 1 pages" in caplog.text
+    assert "did not reach the last-seen post: Facebook/Alpha in run 2." in caplog.text
     assert "1 state files are unreadable" in caplog.text
     pages = IngestStore(spark, str(out), str(state)).pages()
     assert values(pages.where("platform = 'Facebook'"), "page", "completed", "last_scraped_at") == [

@@ -94,7 +94,9 @@ def appended_rows(input_dir: str, sheet: str) -> list[dict]:
     rows = []
     for row in spec_rows(input_dir, f"ingest_{sheet}"):
         if row.get("post_item_id", row.get("item_id")) in new_items:
-            row |= {"scraped_at": str(row["scraped_at"]), "comment_id_treated": row.get("comment_id")}
+            row["sheet_row"] = 10**9 + len(rows)
+            row["scraped_at"] = str(row["scraped_at"])
+            row["comment_id_treated"] = row.get("comment_id")
             if sheet == "fb_comments" and not row["post_id"].isdigit():
                 del row["post_id"]
             rows.append({name: float(it) if name in doubles else it for name, it in row.items()})
