@@ -46,7 +46,7 @@ def cluster(points: DataFrame, k: int, distance: str = "euclidean", starts: int
 
 
 def brand_segments(spark: SparkSession, input_dir: str, segments: int = SEGMENTS) -> DataFrame:
-    """Cluster brands by their posts' shares per campaign, and tell how far each is from its mean."""
+    """Cluster brands by their mix of campaigns, and tell how far each is from its group's mean."""
     labels = STAR_CAMPAIGNS.labels
     shares = ", ".join(f"count_if(campaign_category = '{label}') / count(*)" for label in labels)
     posts = latest_posts(InputTables(spark, input_dir))
@@ -70,7 +70,8 @@ def general_comment_topics(spark: SparkSession, input_dir: str, topics: int = TO
     comments, its typical words and its most frequent comment. Topic -1 holds the comments without
     any common word, so that every unmatched comment is counted.
     """
-    comments = latest_comments(InputTables(spark, input_dir)).where(f"customer_intent = '{GENERAL}'")
+    comments = latest_comments(InputTables(spark, input_dir))
+    comments = comments.where(F.col("customer_intent") == GENERAL)
     texts = comments.groupBy("comment_text").agg(*named(weight="count(*)"))
     words = r"array_distinct(regexp_extract_all(lower(comment_text), r'[\p{L}\p{M}]{3,}', 0))"
     texts = materialize(texts.withColumn("words", F.expr(words)), "unmatched-texts")
@@ -90,10 +91,12 @@ def general_comment_topics(spark: SparkSession, input_dir: str, topics: int = TO
 
 
 def _common_words(texts: DataFrame) -> list[str]:
-    """The model's vocabulary: the most frequent words that are no stop words, at most a few thousand."""
+    """The model's vocabulary: a fixed number of the most frequent words, less the stop words."""
     total = texts.agg(F.sum("weight")).first()[0] or 0
     uses = texts.selectExpr("explode(words) AS word", "weight").groupBy("word")
-    common = uses.agg(*named(uses="sum(weight)")).where(f"uses >= {max(2, _MIN_TERM_SHARE * total)}")
+    common = uses.agg(*named(uses="sum(weight)")).where(
+        F.col("uses") >= max(2, _MIN_TERM_SHARE * total)
+    )
     frequent = common.orderBy(F.desc("uses"), "word").take(_VOCABULARY_SIZE)
     stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
     return [row.word for row in frequent if row.word not in stop_words]

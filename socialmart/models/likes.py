@@ -1,4 +1,4 @@
-"""A benchmark for new posts: the likes to expect from brand, platform, campaign, format and time."""
+"""A benchmark for new posts: the likes to expect from their brand, campaign, format and time."""
 
 import logging
 from dataclasses import dataclass
@@ -89,7 +89,7 @@ def likes_model(
     output_dir: str | None = None,
     cutoff: datetime = TRAINING_CUTOFF,
 ) -> DataFrame:
-    """Learn likes from the posts before `cutoff` and predict those of the later ones, as logarithms.
+    """Learn from the posts before `cutoff` to predict the logarithm of later posts' likes.
 
     The model goes to `<output_dir>/likes_model`, and its error, beside that of always predicting
     the mean, to `<output_dir>/likes_model_error`.

@@ -33,7 +33,9 @@ class TextClassifier:
         indexer = StringIndexer(inputCol="label", outputCol="target").fit(examples)
         if not indexer.labels:
             return None
-        hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True)
+        hasher = HashingTF(
+            inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True
+        )
         learner = NaiveBayes(labelCol="target", smoothing=_SMOOTHING)
         model = learner.fit(hasher.transform(_with_terms(indexer.transform(examples))))
         namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)

@@ -60,6 +60,7 @@ def audit(tables: Tables, constraints: Sequence[Constraint]) -> DataFrame:
     violations = """
         coalesce(CASE kind WHEN 'not_null' THEN not_null WHEN 'primary_key' THEN primary_key
                            ELSE foreign_key END, 0)"""
+    # There is at most one row of findings for each constraint.
     return declared.join(F.broadcast(findings), "_slot", "left").select(
         *declared.drop("_slot").columns, *named(violations=violations)
     )

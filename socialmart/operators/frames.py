@@ -39,4 +39,5 @@ def look_up(
     which a lookup that was just aggregated by `keys` does not. Passing the lookup through a
     generator hides its partitioning and so keeps the split available.
     """
-    return rows.join(lookup.selectExpr("inline(array(struct(*)))"), list(keys), how)
+    matchable = lookup.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    return rows.join(matchable.selectExpr("inline(array(struct(*)))"), list(keys), how)

@@ -49,7 +49,8 @@ def _walk(links: DataFrame, start: DataFrame, length: int) -> DataFrame:
         steps = []
         for step in stretch:
             passed = look_up(links, weights.selectExpr("node AS source", "weight"), ["source"])
-            weights = passed.groupBy(*named(node="target")).agg(*named(weight="sum(weight * share)"))
+            receivers = passed.groupBy(*named(node="target"))
+            weights = receivers.agg(*named(weight="sum(weight * share)"))
             steps.append(weights.selectExpr("*", f"{step} AS step"))
         stretches.append(materialize(union_all(steps), "walks"))
         weights = stretches[-1].where(f"step = {stretch[-1]}")

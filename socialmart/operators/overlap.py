@@ -53,12 +53,16 @@ def closest_sets(
         best = top_rows(found.where("owner <> other"), ["owner"], _CLOSEST_FIRST, limit)
 
     return _with_sizes(best, links).selectExpr(
-        "owner", "place", "other", "shared", "shared / (owner_size + other_size - shared) AS jaccard"
+        "owner",
+        "place",
+        "other",
+        "shared",
+        "shared / (owner_size + other_size - shared) AS jaccard",
     )
 
 
 def _count_shared(seeking: DataFrame, tier: DataFrame, wider: DataFrame | None) -> DataFrame:
-    """The sets that the links in `seeking` meet in `tier`, with all they share from that tier up."""
+    """The sets that the links in `seeking` meet in `tier`, with all they share from there up."""
     met = seeking.join(tier.selectExpr("member", "owner AS other"), "member")
     pairs = met.groupBy("owner", "other").agg(*named(shared="count(*)"))
     if wider is None:
@@ -78,7 +82,7 @@ def _count_shared(seeking: DataFrame, tier: DataFrame, wider: DataFrame | None)
 
 
 def _unsettled(remaining: DataFrame, last_places: DataFrame) -> DataFrame:
-    """The owners whose list can still change, with a 128-bit `profile` of their remaining members."""
+    """The owners whose list can still change, with a 128-bit `profile` of the members left."""
     profiles = remaining.groupBy("owner").agg(
         *named(
             left="count(*)",

@@ -44,7 +44,7 @@ class Cells:
         )
 
     def by_column(self, per_slot: DataFrame, counts: list[str]) -> DataFrame:
-        """Name the rows of `per_slot`. Columns without a row get one, with 0 in `counts`."""
+        """Name `per_slot`, which has at most a row per column; the others get 0 in `counts`."""
         described = self._columns.join(F.broadcast(per_slot), "slot", "left")
         return described.drop("slot").fillna(0, counts)
 

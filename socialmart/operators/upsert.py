@@ -41,7 +41,11 @@ def same_key(*keys: str) -> Combine:
 
 def replace_by_key(*keys: str) -> Combine:
     """For `merge`: each change takes the place of the stored row with its key, if there is one."""
-    return lambda stored, changes: stored.join(changes, list(keys), "left_anti").unionByName(changes)
+
+    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.join(changes, list(keys), "left_anti").unionByName(changes)
+
+    return merge
 
 
 def _partitions(rows: DataFrame, table: VersionedTable) -> set[int]:

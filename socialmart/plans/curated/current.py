@@ -53,7 +53,7 @@ def latest_comments(sheets: Tables) -> DataFrame:
 
 
 def by_month(rows: DataFrame, schema: str) -> DataFrame:
-    """The columns of a stored table whose partition is the month of `date_key`, or 0 without one."""
+    """The columns of a table partitioned by the month of `date_key`, or by 0 without a date."""
     partitioned = rows.withColumn("month_key", month_of("coalesce(date_key, 0)"))
     return partitioned.select(*column_names(schema))
 

@@ -29,7 +29,7 @@ def brand_keys_table(spark: SparkSession, output_dir: str) -> VersionedTable:
 
 
 def add_brands(table: VersionedTable, posts: DataFrame) -> int:
-    """Number the pages of `posts` that the table lacks after its highest key, and return that key."""
+    """Number the pages that the table lacks after its highest key, and return that key."""
     stored = table.read()
     highest = stored.agg(F.max("brand_id")).first()[0] or 0
     unknown = brand_names(posts).distinct().join(stored, "brand_name", "left_anti")
@@ -65,7 +65,9 @@ def add_to_monthly_totals(table: VersionedTable, posts: DataFrame, load_no: int)
     def add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
         sums = {total: f"sum({total})" for total in ("post_rows", "likes", "comments")}
         together = stored.unionByName(changes).groupBy("page", "month_key")
-        return together.agg(*named(**sums, first_load="min(first_load)", last_load="max(last_load)"))
+        return together.agg(
+            *named(**sums, first_load="min(first_load)", last_load="max(last_load)")
+        )
 
     merge_into(table, totals, add_up, version=load_no)
 
@@ -96,7 +98,9 @@ def monthly_totals_refresh(
     add_to_monthly_totals(table, posts.where(_scraped_before(cutoff)), load_no=1)
     add_to_monthly_totals(table, posts.where(~_scraped_before(cutoff)), load_no=2)
     change = """
-        CASE WHEN last_load = 1 THEN 'kept' WHEN first_load = 1 THEN 'updated' ELSE 'inserted' END"""
+        CASE WHEN last_load = 1 THEN 'kept'
+             WHEN first_load = 1 THEN 'updated'
+             ELSE 'inserted' END"""
     return table.read().withColumn("change", F.expr(change)).drop("first_load", "last_load")
 
 

@@ -3,7 +3,8 @@
 WITH source AS (
     SELECT * REPLACE (if(likes >= 0, likes, NULL) AS likes)
     FROM fetched_posts
-    QUALIFY row_number() OVER (PARTITION BY platform, post_id ORDER BY run_no DESC, item_id DESC) = 1
+    WINDOW post AS (PARTITION BY platform, post_id ORDER BY run_no DESC, item_id DESC)
+    QUALIFY row_number() OVER post = 1
 )
 SELECT platform, post_id, coalesce(t.page, s.page) AS page, coalesce(s.likes, t.likes) AS likes,
        coalesce(s.shares, t.shares) AS shares,

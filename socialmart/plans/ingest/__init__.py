@@ -1 +1 @@
-"""From landed scraper payloads to the four raw tables, with the state that makes loads resumable."""
+"""From landed payloads to the four raw tables, with the state that makes loads resumable."""

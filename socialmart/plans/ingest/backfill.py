@@ -34,11 +34,8 @@ def backfill_rows(posts: DataFrame, comment_items: DataFrame) -> DataFrame:
     A comment without an id gets one from its post and position, and without a date, the time of
     the fetch.
     """
-    newest_runs = comment_items.groupBy("post_url").agg(*named(run_no="max(run_no)"))
-    wanted = newest_runs.join(posts, "post_url", "left_semi")
-    items = look_up(comment_items, wanted, ["post_url", "run_no"], "left_semi")
     written = first_given("date", "timestamp", default=None)
-    comments = readable_objects(items, "payload", PAYLOAD_FIELDS["fb_comment"]).select(
+    comments = readable_objects(comment_items, "payload", PAYLOAD_FIELDS["fb_comment"]).select(
         "item_id",
         "run_no",
         "post_url",
@@ -51,7 +48,9 @@ def backfill_rows(posts: DataFrame, comment_items: DataFrame) -> DataFrame:
             scraped_at="fetched_at",
         ),
     )
-    numbered = with_position(materialize(comments, "comments"), ["post_url"], "item_id", "idx")
+    newest_runs = comment_items.groupBy("post_url").agg(*named(run_no="max(run_no)"))
+    current = materialize(look_up(comments, newest_runs, ["post_url", "run_no"]), "comments")
+    numbered = with_position(current, ["post_url"], "item_id", "idx")
     stand_in = "concat_ws('_', nullif(post_id, ''), 'comment', idx)"
     return look_up(numbered, posts, ["post_url"]).withColumns(
         {

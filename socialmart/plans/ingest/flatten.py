@@ -55,12 +55,11 @@ def flatten_fb_comments(posts: DataFrame, comment_items: DataFrame) -> DataFrame
     parents = posts.where("post_url <> ''").selectExpr(
         "item_id AS post_item_id", "run_no", "platform", "page", "post_id", "post_url"
     )
-    # Joining first means that the comments of other posts are never parsed.
-    matched = comment_items.join(parents, ["run_no", "post_url"])
-    return readable_objects(matched, "payload", PAYLOAD_FIELDS["fb_comment"]).select(
-        "post_item_id",
-        *_ITEM,
-        "post_id",
+    # Parsing comes first, so that it is spread evenly however many comments one address has.
+    comments = readable_objects(comment_items, "payload", PAYLOAD_FIELDS["fb_comment"]).select(
+        "item_id",
+        "run_no",
+        "post_url",
         *named(
             comment_id=first_given("commentId", "id"),
             comment_author=first_given("profileName", "author", default=UNKNOWN_AUTHOR),
@@ -70,6 +69,7 @@ def flatten_fb_comments(posts: DataFrame, comment_items: DataFrame) -> DataFrame
             scraped_at="fetched_at",
         ),
     )
+    return as_raw_table(comments.join(parents, ["run_no", "post_url"]), "fb_comments")
 
 
 def flatten_ig_posts(items: DataFrame) -> DataFrame:
@@ -117,7 +117,7 @@ def ig_threads(items: DataFrame) -> DataFrame:
 
 
 def unnest_ig_comments(threads: DataFrame) -> DataFrame:
-    """A row per embedded comment, with the columns that all loads read alike and the parsed `item`."""
+    """A row per embedded comment, with its parsed `item` and the columns all loads read alike."""
     elements = threads.selectExpr("*", "posexplode(comments) AS (idx, comment)").drop("comments")
     return parse_objects(elements, "comment", PAYLOAD_FIELDS["ig_comment"]).withColumns(
         {

@@ -1,6 +1,8 @@
 -- Each tracked page's status and counters after the full load.
 -- uses: progress_rows, post_keys, flattened_comments
-WITH first_fetches AS (SELECT platform, page, min(run_no) AS run_no FROM post_payloads GROUP BY ALL),
+WITH first_fetches AS (
+    SELECT platform, page, min(run_no) AS run_no FROM post_payloads GROUP BY ALL
+),
 loaded AS (
     SELECT platform, page, count(DISTINCT item_id) AS posts, count(post_item_id) AS comments
     FROM post_keys

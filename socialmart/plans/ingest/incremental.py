@@ -79,7 +79,7 @@ def trace_boundaries(keyed: DataFrame, pages: DataFrame) -> DataFrame:
             "fetched_at",
             *named(
                 first_item="marks[0].item_id",
-                boundary_item="get(filter(marks, m -> m.post_key = seen AND seen <> ''), 0).item_id",
+                boundary_item="get(filter(marks, it -> it.post_key = nullif(seen, '')), 0).item_id",
                 boundary_found=_BOUNDARY_FOUND,
                 seen_after=_SEEN_AFTER,
             ),

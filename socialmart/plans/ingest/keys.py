@@ -32,7 +32,7 @@ def with_post_keys(items: DataFrame) -> DataFrame:
 
 
 def keyed_items(items: DataFrame) -> DataFrame:
-    """`with_post_keys`, stored so that the several steps which need the keys parse the JSON once."""
+    """`with_post_keys`, stored so that the steps which need the keys parse the JSON just once."""
     return materialize(with_post_keys(items), "post-keys")
 
 

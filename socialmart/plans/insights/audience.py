@@ -25,7 +25,8 @@ def audience_overlap(spark: SparkSession, input_dir: str, limit: int = 5) -> Dat
     comments = latest_comments(InputTables(spark, input_dir))
     customers = comments.where(f"customer_intent <> '{BRAND_REPLY}' AND {HAS_AUTHOR}")
     audiences = customers.select(*named(owner="page", member=_ACCOUNT))
-    return closest_sets(audiences, limit).toDF("page", "place", "rival", "shared_authors", "jaccard")
+    rivals = closest_sets(audiences, limit)
+    return rivals.toDF("page", "place", "rival", "shared_authors", "jaccard")
 
 
 def audience_sketches(sheets: Tables) -> DataFrame:

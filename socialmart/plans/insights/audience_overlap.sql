@@ -5,7 +5,8 @@ WITH audiences AS (
     FROM (SELECT DISTINCT page, platform, author_username FROM current_comments
           WHERE customer_intent <> 'Brand Reply' AND author_username NOT IN ('', 'unknown'))
 )
-SELECT a.page, (row_number() OVER (PARTITION BY a.page ORDER BY count(*) DESC, b.page))::INT AS place,
+SELECT a.page,
+       (row_number() OVER (PARTITION BY a.page ORDER BY count(*) DESC, b.page))::INT AS place,
        b.page AS rival, count(*) AS shared_authors,
        count(*) / (a.size + b.size - count(*)) AS jaccard
 FROM audiences a JOIN audiences b USING (platform, author_username)

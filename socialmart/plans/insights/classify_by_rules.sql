@@ -5,7 +5,9 @@ WITH texts AS (
     UNION ALL SELECT 'fb_comments', page, comment_text FROM fb_comments
     UNION ALL SELECT 'ig_comments', page, comment_text FROM ig_comments
 ),
-trials AS (SELECT *, unnest((SELECT list(DISTINCT rule_set) FROM topic_rules)) AS rule_set FROM texts),
+trials AS (
+    SELECT *, unnest((SELECT list(DISTINCT rule_set) FROM topic_rules)) AS rule_set FROM texts
+),
 verdicts AS (
     SELECT rule_set, sheet, coalesce(page, '') AS page, coalesce((
         SELECT first(topic ORDER BY priority, rule_id)

@@ -55,7 +55,7 @@ def restock_demand(spark: SparkSession, input_dir: str, limit: int = 5) -> DataF
     demand = (
         latest_comments(tables)
         .where(F.col("customer_intent").isin(RESTOCK_REQUEST, SALES_INQUIRY))
-        .withColumn("requester", F.expr(f"if({is_request} AND {HAS_AUTHOR}, author_username, NULL)"))
+        .selectExpr("*", f"if({is_request} AND {HAS_AUTHOR}, author_username, NULL) AS requester")
         .groupBy(*POST_KEY)
         .agg(
             *named(
@@ -74,7 +74,7 @@ def restock_demand(spark: SparkSession, input_dir: str, limit: int = 5) -> DataF
 
 
 def brand_intent_monthly(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Report each brand's monthly mix of intents, and the complaints' share of customer comments."""
+    """Report each brand's monthly mix of intents, and the share of complaints among customers'."""
     comments = latest_comments(InputTables(spark, input_dir)).where("commented_at IS NOT NULL")
     intents = {name: f"count_if(customer_intent = '{it}')" for name, it in _INTENT_COLUMNS.items()}
     months = comments.groupBy("page", *named(month_key=month_of_day(utc_day("commented_at"))))
@@ -84,7 +84,7 @@ def brand_intent_monthly(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def request_waits(comments: DataFrame) -> DataFrame:
-    """Complaints and sales inquiries, counted by their `wait` for the brand's next reply on the post.
+    """Complaints and sales inquiries, counted by their `wait` for the next reply on their post.
 
     Requests are never paired with replies. Both are put on the post's timeline, at most a few rows
     per second, and each request reads the earliest reply that follows it there.

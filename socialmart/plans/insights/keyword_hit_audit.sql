@@ -15,7 +15,7 @@ matches AS (
         ON contains(text, keyword)
 )
 SELECT keyword, label AS customer_intent, count(text) AS hits,
-       count(text) FILTER (regexp_matches(text, '(^|[^A-Za-z0-9])' || keyword || '($|[^A-Za-z0-9])'))
+       count(text) FILTER (regexp_matches(text, '(^|[^A-Z0-9])' || keyword || '($|[^A-Z0-9])'))
            AS whole_word_hits,
        count(text) FILTER (matches.customer_intent <> label) AS overridden,
        count(text) FILTER (keywords_in_row = 1) AS sole_hits

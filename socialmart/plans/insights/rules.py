@@ -37,7 +37,7 @@ def classify_by_rules(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def intent_rule_sets_compared(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Cross-tabulate the star's and the exploration's intent labels, with an example row of each."""
+    """Cross-tabulate the star's and the exploration's intent labels, each with an example row."""
     labelled = classify(
         unite_comments(InputTables(spark, input_dir)),
         "comment_text",
@@ -134,9 +134,9 @@ def approx_unmatched_terms(spark: SparkSession, input_dir: str) -> DataFrame:
     unmatched = having_label(comments, "comment_text", STAR_INTENTS, GENERAL)
     # Every comment also holds the empty term, so the same pass counts the comments themselves.
     terms = r"array_union(regexp_extract_all(lower(comment_text), r'\p{L}{3,}', 0), array(''))"
-    counts = unmatched.selectExpr("platform", f"explode({terms}) AS term").groupBy("platform", "term")
-    counts = counts.agg(*named(estimate="count(*)"))
-    totals = counts.groupBy("platform").agg(*named(comments="max(estimate)"))
-    return counts.join(F.broadcast(totals), "platform").where(
+    uses = unmatched.selectExpr("platform", f"explode({terms}) AS term")
+    counts = uses.groupBy("platform", "term").agg(*named(estimate="count(*)"))
+    two_totals = counts.groupBy("platform").agg(*named(comments="max(estimate)"))
+    return counts.join(F.broadcast(two_totals), "platform").where(
         f"if(term = '', 0, estimate) * {FREQUENT_ONE_IN} >= comments"
     )

@@ -47,8 +47,10 @@ def end_to_end_refresh(
 
 
 def enlarged_sheets(sheets: Tables, store: IngestStore) -> dict[str, DataFrame]:
-    """Each sheet followed by the rows that ingest has appended, in the sheet's columns and types."""
-    raw = {name: store.read(name).withColumn("scraped_at", utc_text("scraped_at")) for name in SHEETS}
+    """Each sheet followed by the rows that ingest appended, in the sheet's columns and types."""
+    raw = {
+        name: store.read(name).withColumn("scraped_at", utc_text("scraped_at")) for name in SHEETS
+    }
     raw["fb_comments"] = raw["fb_comments"].withColumns(
         {
             "comment_id_treated": F.col("comment_id"),
@@ -65,12 +67,13 @@ def enlarged_sheets(sheets: Tables, store: IngestStore) -> dict[str, DataFrame]:
 
 
 def _brand_summary(star: Tables, new_posts: DataFrame) -> DataFrame:
+    """Each brand's rows in the star. Both sides of the join are reduced to one row per post."""
     posts = star["fact_posts"].groupBy("post_id", "brand_id")
     comments = star["dim_comments"].groupBy("post_id")
-    complaints = f"count_if(customer_intent = '{COMPLAINT}')"
+    counts = named(comment_rows="count(*)", complaints=f"count_if(customer_intent = '{COMPLAINT}')")
     totals = (
         posts.agg(*named(post_rows="count(*)", likes="sum(likes)"))
-        .join(comments.agg(*named(comment_rows="count(*)", complaints=complaints)), "post_id", "left")
+        .join(comments.agg(*counts), "post_id", "left")
         .groupBy("brand_id")
         .agg(
             *named(

@@ -63,7 +63,7 @@ def explore_fb_comments(
 def explore_ig_comments(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Repair and type the Instagram comments, label their intent including spam and profile them."""
+    """Repair and type the Instagram comments, label intent including spam and profile them."""
     sheet = InputTables(spark, input_dir)["ig_comments"]
     tidy = sheet.drop("comment_id_old", "comment_id_new", "f18", "f19", "f20")
     comments = convert_columns(

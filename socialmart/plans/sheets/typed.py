@@ -26,7 +26,7 @@ POST_TYPE = """
          WHEN contains(lower(post_url), 'reel') THEN 'reel' END"""
 
 # Editors put an apostrophe before long ids to stop the spreadsheet from rounding them.
-BARE_COMMENT_ID = """replace(comment_id, "'", '')"""
+BARE_COMMENT_ID = r"replace(comment_id, '\'', '')"
 
 # The scraper writes 'Unknown' where it got no name.
 HAS_AUTHOR = "author_username NOT IN ('', 'unknown')"
@@ -125,7 +125,7 @@ def unite_comments(sheets: Tables) -> DataFrame:
 
 
 def _typed(sheets: Tables, name: str, columns: Iterable[str], **derived: str) -> DataFrame:
-    """One converted sheet with `columns`, which the SQL expressions in `derived` add to or replace."""
+    """One converted sheet's `columns`, which the expressions in `derived` add to or replace."""
     expressions = {column: column for column in columns} | derived
     converted = convert_columns(sheets[name], CONVERSIONS[name])
     return converted.selectExpr(*(f"{sql} AS {column}" for column, sql in expressions.items()))
@@ -146,7 +146,7 @@ def warn_of_failures(failures: DataFrame) -> None:
 
 
 def typed_posts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Unite both post sheets under one typed schema; cells that don't convert are null and logged."""
+    """Unite both post sheets under one typed schema, logging the cells that don't convert."""
     sheets = InputTables(spark, input_dir)
     warn_of_failures(failed_conversions(sheets, POST_SHEETS))
     return unite_posts(sheets).select("platform", *POST_COLUMNS)

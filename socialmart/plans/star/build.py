@@ -43,7 +43,7 @@ def plan_star(spark: SparkSession, sheets: Tables, traced: bool = False) -> dict
 
 def overwrite_all(spark: SparkSession, tables: Tables, output_dir: str) -> dict[str, DataFrame]:
     """Replace the folder `<output_dir>/<name>` of each table and return the stored tables."""
-    writes = {name: partial(overwrite, rows, f"{output_dir}/{name}") for name, rows in tables.items()}
+    writes = {name: partial(overwrite, tables[name], f"{output_dir}/{name}") for name in tables}
     return run_together(spark, **writes)
 
 
@@ -61,7 +61,7 @@ def read_star(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
 
 
 def measure_star(star: Tables) -> DataFrame:
-    """For each star table its rows, the distinct values of its key and, if it has any, its likes."""
+    """For each star table its rows, the distinct values of its key and any likes that it has."""
 
     def measure(name: str) -> DataFrame:
         likes = f"coalesce(sum({_LIKES_COLUMNS[name]}), 0)" if name in _LIKES_COLUMNS else "NULL"

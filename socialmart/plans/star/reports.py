@@ -54,7 +54,9 @@ def campaign_performance(facts: DataFrame, comments: DataFrame, per_comment: boo
     as summing over a plain join does. Both sides are reduced to one row per post first, so those
     pairs are multiplied out rather than produced, however many comments a giveaway has.
     """
-    intents = {name: f"count_if(customer_intent = '{it}')" for name, it in _REPORTED_INTENTS.items()}
+    intents = {
+        name: f"count_if(customer_intent = '{label}')" for name, label in _REPORTED_INTENTS.items()
+    }
     reactions = comments.groupBy("post_id").agg(*named(comment_rows="count(*)", **intents))
     posts = facts.groupBy("post_id", "campaign_category").agg(
         *named(fact_rows="count(*)", likes="sum(likes)", comments_count="sum(comments_count)")

@@ -26,7 +26,7 @@ def readable_objects(rows: DataFrame, column: str, fields: str = "") -> DataFram
 
 
 def readable_maps(rows: DataFrame, column: str) -> DataFrame:
-    """The rows whose `column` is one complete JSON object, with all its fields in the map `item`."""
+    """The rows whose `column` is one complete JSON object, with its fields as the map `item`."""
     return _parse(rows, column, "MAP<STRING, STRING>").where("readable").drop("readable")
 
 

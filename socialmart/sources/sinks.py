@@ -84,6 +84,7 @@ class VersionedTable:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
+        self._partitions_by_version: dict[int, list[int]] = {}
 
     def latest_version(self) -> int | None:
         """The newest committed version, or None before the first commit."""
@@ -141,11 +142,12 @@ class VersionedTable:
         if not self.partition_by:
             latest = self.latest_version()
             return [] if latest is None else [f"version={latest}"]
-        newest = {
-            partition: version
-            for version in filter(self.has_version, self._folder.partitions("version"))
-            for partition in self._folder.partitions(self.partition_by, f"version={version}")
-        }
+        # A committed version never changes, so a long-running stream lists each of them once.
+        listed = self._partitions_by_version
+        for version in self._folder.partitions("version"):
+            if version not in listed and self.has_version(version):
+                listed[version] = self._folder.partitions(self.partition_by, f"version={version}")
+        newest = {partition: version for version in sorted(listed) for partition in listed[version]}
         return [
             f"version={version}/{self.partition_by}={partition}"
             for partition, version in newest.items()

@@ -67,7 +67,8 @@ def stream_daily_intents(
             cells = batch.groupBy(*cell, *named(month_key=month_of_day("comment_day")))
             merge_into(table, cells.agg(*named(comments="count(*)")), add_up, version=batch_id + 1)
 
-    run_stream(spark, first_sightings.writeStream.foreachBatch(count_batch), table_dir, poll_seconds)
+    writer = first_sightings.writeStream.foreachBatch(count_batch)
+    run_stream(spark, writer, table_dir, poll_seconds)
     return table.read().drop("month_key")
 
 

@@ -23,7 +23,8 @@ _FLATTENERS = {
     "ig_comments": flatten_ig_comments,
 }
 
-_TOTALS = "page STRING, posts BIGINT, total_likes BIGINT, total_shares BIGINT, total_comments BIGINT"
+_TOTALS = """
+    page STRING, posts BIGINT, total_likes BIGINT, total_shares BIGINT, total_comments BIGINT"""
 
 
 def stream_incremental_ingest(
@@ -51,9 +52,11 @@ def stream_incremental_ingest(
     known.write(baseline.selectExpr("*", "bigint(NULL) AS item_id"), load_id=0)
 
     def append_new_posts(batch: DataFrame, load_id: int) -> None:
-        firsts = with_post_keys(batch).where("post_key <> ''").groupBy(*POST)
-        firsts = firsts.agg(*named(item_id="min(item_id)"))
-        new = known.write(firsts.join(known.read(through=load_id - 1), POST, "left_anti"), load_id)
+        keys = with_post_keys(batch).where("post_key <> ''").groupBy(*POST)
+        with cached(keys.agg(*named(item_id="min(item_id)"))) as firsts:
+            # Narrowed to a small batch's keys first, the known keys are scanned but not shuffled.
+            repeats = known.read(through=load_id - 1).join(firsts, POST, "left_semi")
+            new = known.write(firsts.join(repeats, POST, "left_anti"), load_id)
         items = batch.join(new, "item_id", "left_semi")
         appends = {
             name: partial(raw[name].write, flatten(items), load_id)
@@ -117,7 +120,8 @@ def _superseding(arrived: DataFrame, log: DataFrame) -> DataFrame:
     """The arrived posts that are newer than the log's, each with the contribution it `replaces`."""
     current = newest(log.join(arrived, POST_KEY, "left_semi"), POST_KEY, "sheet_row")
     logged = current.selectExpr(*POST_KEY, "sheet_row AS logged_row", "adds AS replaces")
-    return arrived.join(logged, POST_KEY, "left").where("logged_row IS NULL OR sheet_row > logged_row")
+    compared = arrived.join(logged, POST_KEY, "left")
+    return compared.where("logged_row IS NULL OR sheet_row > logged_row")
 
 
 def _moved_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:

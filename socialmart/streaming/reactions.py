@@ -55,14 +55,15 @@ def stream_early_reactions(
 
 
 def _match_batch(log: AppendTable, reactions: AppendTable, batch: DataFrame, batch_id: int) -> None:
-    """Log a batch and append its new matches. A replay finds the same ones and writes them again."""
+    """Log a batch and append its new matches. A replay writes the same two loads again."""
     new = log.write(batch.where("post_id IS NOT NULL AND second IS NOT NULL"), batch_id)
     matches = _early_reactions(new, new)
     if batch_id > 0:
         old = _within_reach(log.read(through=batch_id - 1), new)
         matches = matches.union(_early_reactions(new, old)).union(_early_reactions(old, new))
-    stored = reactions.read(through=batch_id - 1)
-    reactions.write(matches.distinct().join(stored, column_names(_REACTIONS), "left_anti"), batch_id)
+    stored = reactions.read(through=batch_id - 1).join(new, POST_KEY, "left_semi")
+    unseen = matches.distinct().join(stored, column_names(_REACTIONS), "left_anti")
+    reactions.write(unseen, batch_id)
 
 
 def _within_reach(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def _within_reach(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _early_reactions(post_events: DataFrame, comment_events: DataFrame) -> DataFrame:
-    """Match by post and hour, so that a post listed at many times meets only the nearby comments."""
+    """Match by post and hour, so that a post listed with many times meets only nearby comments."""
     hour = f"floor(second / {EARLY_SECONDS})"
     posts = post_events.where(_IS_POST).selectExpr(
         *POST_KEY,

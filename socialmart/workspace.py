@@ -48,9 +48,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached for the several actions of a block."""
+    """Keep `rows` cached for the several actions of a block.
+
+    They are computed at once, so that joins in the block are planned with their real size.
+    """
     try:
-        yield rows.persist()
+        rows.persist().write.format("noop").mode("overwrite").save()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -32,13 +32,14 @@ POST_TEXTS = [
     'He said "summer",\r\nthen \\ left\n', "# spring", "iftar", "Eid",
 ]
 COMMENT_TEXTS = [
-    None, "", "  ", "chocolate", "late late", "Worst. Price?", "refund", "scam", "pp", "admin", "DM",
+    None, "", "  ", "chocolate", "late late", "Worst. Price?", "refund", "scam",
+    "pp", "admin", "DM",
     "Please inbox us", "inbox us", "thank you for reaching out", "restock pls", "sold out", "❤",
     "❤️", "love it 🔥", "Follow my page", "follow my PAGE", "follow my page 2", "vines.store",
     "ac service", "vinesXstore", "قیمت بتا دیں", "@A.b. and @c_d,@@e @... x@Unknown", "@b @c @d",
     "100% (xl) ${user} it's \\ ok", "ok\rthen",
 ]
-BROKEN_PAYLOADS = ['{"id": "5', "<html>busy</html>", "[]", "", "null", '{"id": 1} tail', '[{"id": 1}]']
+BROKEN_PAYLOADS = ['{"id": "5', "<html>", "[]", "", "null", '{"id": 1} tail', '[{"id": 1}]']
 
 _MISSING = object()
 
@@ -55,7 +56,8 @@ class _Maker:
         return [{column: number, **make()} for number in numbers]
 
     def time(self) -> str | None:
-        day = self.pick(["2026-03-08"], ["2025-12-31", "2026-01-01", "2026-03-22", "2026-10-01"], 0.5)
+        other_days = ["2025-12-31", "2026-01-01", "2026-03-22", "2026-10-01"]
+        day = self.pick(["2026-03-08"], other_days, 0.5)
         moment = datetime.fromisoformat(day) + timedelta(
             hours=self.pick([0, 0, 1, 6, 12, 24]), seconds=self.pick([0, 0, 1, 3599])
         )
@@ -72,7 +74,7 @@ class _Maker:
         }
 
     def url(self) -> str | None:
-        usual = [f"https://fb.example/{kind}/{n}" for kind in ("Posts", "reel", "v") for n in (1, 2)]
+        usual = [f"https://fb.example/{it}/{n}" for it in ("Posts", "reel", "v") for n in (1, 2)]
         return self.pick(usual, [None, ""])
 
     def post(self, platform: str) -> dict:
@@ -115,7 +117,9 @@ class _Maker:
                 "replies_count": self.pick(COUNTS, BAD_COUNTS),
             }
         return row | {
-            "post_id": self.pick([float(self.pick(POST_IDS[:1], POST_IDS, 0.6))], [None, *BAD_COUNTS]),
+            "post_id": self.pick(
+                [float(self.pick(POST_IDS[:1], POST_IDS, 0.6))], [None, *BAD_COUNTS]
+            ),
             "comment_id_treated": comment_id,
             "comment_author": author,
             "comment_date": written,
@@ -129,7 +133,8 @@ class _Maker:
         return {name: value for name, value in spoiled.items() if value is not _MISSING}
 
     def payload(self, item: dict) -> str:
-        return self.pick([json.dumps(item, ensure_ascii=self.pick([True, False]))], BROKEN_PAYLOADS, 0.08)
+        text = json.dumps(item, ensure_ascii=self.pick([True, False]))
+        return self.pick([text], BROKEN_PAYLOADS, 0.08)
 
     def json_count(self):
         return self.pick([0, 3, -1, 2**63 - 2**62], ["12", 1.5, 2**64, True, [1]])
@@ -148,13 +153,16 @@ class _Maker:
         comment = self.json_object(
             id=self.comment_id(), text=self.json_text(), commentUrl="c", timestamp=self.time(),
             ownerUsername="mira_2", ownerId=81, ownerProfilePicUrl="q.jpg",
-            likesCount=self.json_count(), repliesCount=1, owner=self.pick([owner], ["mira", [owner]]),
+            likesCount=self.json_count(), repliesCount=1,
+            owner=self.pick([owner], ["mira", [owner]]),
         )
         return self.pick([comment], [None, 7, {}], 0.1)
 
     def post_item(self) -> dict:
         platform = self.pick(PLATFORMS, ["facebook"], 0.03)
-        item = self.json_object(id=self.json_key(), url=self.url(), likes=self.pick([0, 7, -1, "9"]))
+        item = self.json_object(
+            id=self.json_key(), url=self.url(), likes=self.pick([0, 7, -1, "9"])
+        )
         if platform == "Instagram":
             item |= self.json_object(
                 shortCode="Ab1", type="Image", caption=self.json_text(), timestamp=self.time(),
@@ -169,7 +177,8 @@ class _Maker:
                 postId=self.json_key(), time=self.time(), timestamp=self.pick([0, 1772978709]),
                 text=self.json_text(), shares=self.pick([0, 1, 1.5, 2**64]), comments=2, URL="x",
             )
-        item = self.pick([item], [{"url": "https://fb.example/alpha", "error": "no_items"}, {}], 0.08)
+        error_item = {"url": "https://fb.example/alpha", "error": "no_items"}
+        item = self.pick([item], [error_item, {}], 0.08)
         return {
             **self.fetch(),
             "platform": platform,
@@ -208,7 +217,11 @@ class _Maker:
 
     def target(self) -> dict:
         urls = ["https://fb.example/Alpha/", "https://fb.example/alpha", "//", "zed"]
-        return {"platform": self.pick(PLATFORMS), "page": self.pick(PAGES), "page_url": self.pick(urls)}
+        return {
+            "platform": self.pick(PLATFORMS),
+            "page": self.pick(PAGES),
+            "page_url": self.pick(urls),
+        }
 
     def label(self) -> dict:
         intents = ["Sales Inquiry", "General Comment", "Spam / Bot", "Customer Complaint", None]

@@ -71,10 +71,11 @@ def spec_rows(input_dir: str, name: str) -> list[dict]:
 
 def records(rows: DataFrame) -> list[dict]:
     """The rows as dictionaries, with times in UTC and without a zone."""
-    return [
-        {name: it.replace(tzinfo=None) if isinstance(it, datetime) else it for name, it in row.items()}
-        for row in rows.toArrow().to_pylist()
-    ]
+
+    def plain(cell):
+        return cell.replace(tzinfo=None) if isinstance(cell, datetime) else cell
+
+    return [{name: plain(cell) for name, cell in row.items()} for row in rows.toArrow().to_pylist()]
 
 
 def values(rows: DataFrame, *columns: str) -> list[tuple]:

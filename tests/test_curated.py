@@ -18,7 +18,7 @@ from tests.support import Stopped, assert_matches_spec, files_of, frame, stop_be
 @pytest.mark.parametrize(
     ("upsert", "name"), [(upsert_posts, "current_posts"), (upsert_comments, "current_comments")]
 )
-def test_overlapping_portions_in_any_order_give_one_table(spark, awkward_dir, tmp_path, upsert, name):
+def test_overlapping_portions_give_one_table(spark, awkward_dir, tmp_path, upsert, name):
     tables = InputTables(spark, awkward_dir)
 
     def apply(rows: str):
@@ -36,7 +36,8 @@ def test_overlapping_portions_in_any_order_give_one_table(spark, awkward_dir, tm
 
 
 def test_merging_the_same_fetches_again_changes_no_post(spark, awkward_dir, tmp_path):
-    merged = values(posts_merge_fetched(spark, awkward_dir, str(tmp_path)).drop("action", "likes_gained"))
+    first = posts_merge_fetched(spark, awkward_dir, str(tmp_path))
+    merged = values(first.drop("action", "likes_gained"))
     before = files_of(tmp_path)
     again = posts_merge_fetched(spark, awkward_dir, str(tmp_path))
     assert values(again.drop("action", "likes_gained")) == merged

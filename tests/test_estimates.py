@@ -65,7 +65,7 @@ def test_estimated_audiences(spark, input_dir):
 
 def test_estimated_quantiles_of_likes(spark, input_dir):
     posts = [post for post in spec_rows(input_dir, "current_posts") if post["likes"] is not None]
-    groups = grouped(((post["platform"], post["campaign_category"]), post["likes"]) for post in posts)
+    groups = grouped(((it["platform"], it["campaign_category"]), it["likes"]) for it in posts)
     benchmarks = values(approx_likes_quantiles(spark, input_dir))
     assert [row[:2] for row in benchmarks] == sorted(groups)
     for platform, campaign, size, *quantiles, highest in benchmarks:

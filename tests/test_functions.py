@@ -57,7 +57,8 @@ def test_times_are_utc_in_any_session(spark, settings, zone):
     good = ["2026-03-08T02:30:09.999Z", "2026-03-08 02:30:09", "2026-03-08T02:30:09+05:00"]
     bad = ["2026-03-08", "1772978709", "2026-02-30T10:00:00", "2026-03-08T24:00:00", "", None]
     bad += ["2026-03-08T23:59:60", "0000-01-01T00:00:00"]
-    check(spark, "STRING", cells.as_time, [(it, moment) for it in good] + [(it, None) for it in bad])
+    cases = [(cell, moment) for cell in good] + [(cell, None) for cell in bad]
+    check(spark, "STRING", cells.as_time, cases)
 
     rows = frame(spark, "cell STRING", [(good[0],)]).select(cells.as_time("cell").alias("time"))
     rendered = rows.select(cells.utc_day("time"), cells.utc_text("time"))
@@ -97,9 +98,10 @@ def test_a_wrongly_typed_field_spoils_no_other(spark):
 def test_first_given_tells_the_text_zero_from_the_number(spark):
     cases = {'"0"': "0", "0": "next", '""': "next", "null": "next", "[]": "next", '" "': " "}
     cases["7000000000000000001"] = "7000000000000000001"
-    rows = frame(spark, "a STRING, body STRING", [(a, f'{{"a": {a}, "b": "next"}}') for a in cases])
-    parsed = parse_objects(rows, "body", "a VARIANT, b VARIANT")
-    assert dict(values(parsed.select("a", first_given("item.a", "item.b")))) == cases
+    payloads = [(a, f'{{"inner": {{"a": "0"}}, "a": {a}, "b": "next"}}') for a in cases]
+    rows = frame(spark, "a STRING, payload STRING", payloads)
+    parsed = parse_objects(rows, "payload", "a STRING, b STRING")
+    assert dict(values(parsed.select("a", first_given("a", "b")))) == cases
 
 
 @pytest.mark.parametrize(
@@ -116,7 +118,8 @@ def test_the_earliest_rule_wins_for_every_pair_of_keywords(spark, rules):
     texts = [f"x{a} {b}".lower() for a, _ in rules.keywords for b, _ in rules.keywords]
     rows = frame(spark, "text STRING", [(text,) for text in [*texts, "", None]])
     for row in records(classify(rows, "text", label=rules)):
-        hits = (label for keyword, label in rules.keywords if keyword in (row["text"] or "").upper())
+        text = (row["text"] or "").upper()
+        hits = (label for keyword, label in rules.keywords if keyword in text)
         assert row["label"] == next(hits, rules.default), row
 
 

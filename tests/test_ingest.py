@@ -26,14 +26,16 @@ def item(item_id: int, run_no: int, payload: dict | str, **columns) -> dict:
 
 
 def facebook_fetch(run_no: int, *keys: str) -> list[dict]:
+    page = {"platform": "Facebook", "page": "Alpha"}
     return [
-        item(100 * run_no + n, run_no, {"postId": key, "url": key}, platform="Facebook", page="Alpha")
+        item(100 * run_no + n, run_no, {"postId": key, "url": key}, **page)
         for n, key in enumerate(keys)
     ]
 
 
 def instagram_post(item_id: int, post_id: str, *comments: str) -> dict:
-    post = {"id": post_id, "url": "u", "latestComments": [{"id": it, "text": it} for it in comments]}
+    embedded = [{"id": comment, "text": comment} for comment in comments]
+    post = {"id": post_id, "url": "u", "latestComments": embedded}
     return item(item_id, 1, post, platform="Instagram", page="Alpha")
 
 
@@ -54,7 +56,7 @@ def landed(tmp_path) -> str:
         ],
         progress_files=[{"file_id": 1, "body": json.dumps(state)}, {"file_id": 2, "body": '{"fa'}],
         fb_posts=[
-            {"sheet_row": n, "platform": "Facebook", "page": "Alpha", "post_id": key, "post_url": key}
+            dict(sheet_row=n, platform="Facebook", page="Alpha", post_id=key, post_url=key)
             for n, key in enumerate(["1", "2"])
         ],
         post_payloads=[
@@ -75,7 +77,10 @@ def stored(spark, folder, table: str, column: str) -> list:
     return [value for (value,) in values(spark.read.parquet(f"{folder}/{table}"), column)]
 
 
-AFTER_BOTH_RUNS = [("Facebook", "Alpha", "3", 5, 6, 8, 4, 3, 1), ("Instagram", "Alpha", "70", 1, 1, 2, 1, 2, 0)]
+AFTER_BOTH_RUNS = [
+    ("Facebook", "Alpha", "3", 5, 6, 8, 4, 3, 1),
+    ("Instagram", "Alpha", "70", 1, 1, 2, 1, 2, 0),
+]
 
 
 def test_incremental_ingest_appends_new_posts_once(spark, landed, tmp_path, caplog):
@@ -173,14 +178,19 @@ def test_seeding_again_changes_nothing(spark, landed, tmp_path):
 
 
 def test_reload_replaces_the_table_unless_there_are_no_comments(spark, tmp_path):
-    posts = [instagram_post(1, "70", "old"), instagram_post(2, "70", "new"), instagram_post(3, "71")]
+    posts = [
+        instagram_post(1, "70", "old"),
+        instagram_post(2, "70", "new"),
+        instagram_post(3, "71"),
+    ]
     landed = land(tmp_path / "in", post_payloads=[*posts, instagram_post(4, "72", "other")])
     out = str(tmp_path / "out")
     ig_comments_reload(spark, landed, out)
     assert stored(spark, out, "ig_comments", "comment_id") == ["new", "other"]
     ig_comments_reload(spark, landed, out, post_ids=["70"], site="https://site.example/")
     assert ig_comments_reload(spark, landed, out, post_ids=["71"]).isEmpty()
-    assert stored(spark, out, "ig_comments", "comment_url") == ["https://site.example/p/70#comment_new"]
+    [link] = stored(spark, out, "ig_comments", "comment_url")
+    assert link == "https://site.example/p/70#comment_new"
 
 
 def test_faulty_payloads_are_quarantined_untouched(spark, landed, tmp_path):

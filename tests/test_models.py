@@ -40,7 +40,9 @@ def test_the_intent_model_beats_the_rules(spark, sample_dir, tmp_path):
         split = "unlabelled" if label is None else "train" if label["label_id"] % 5 else "test"
         assert row["split"] == split
         if split == "test":
-            right.update(all=1, **{by: row[f"{by}_intent"] == label["intent"] for by in ("rule", "predicted")})
+            right["all"] += 1
+            right["rule"] += row["rule_intent"] == label["intent"]
+            right["predicted"] += row["predicted_intent"] == label["intent"]
     assert (right["predicted"] - right["rule"]) / right["all"] >= 0.2
 
     report = spark.read.parquet(str(tmp_path / "intent_model_accuracy")).first()
@@ -71,7 +73,7 @@ def test_the_likes_model_beats_the_mean(spark, sample_dir, tmp_path):
 
     saved = LikesModel.load(spark, str(tmp_path / "likes_model"))
     rescored = saved.predict(with_traits(latest_posts(InputTables(spark, sample_dir))))
-    assert set(values(result, "post_id", "predicted")) <= set(values(rescored, "post_id", "predicted"))
+    assert set(values(result)) <= set(values(rescored, *result.columns))
 
 
 def test_a_page_unseen_in_training_gets_the_common_level(spark, tmp_path):
@@ -79,7 +81,8 @@ def test_a_page_unseen_in_training_gets_the_common_level(spark, tmp_path):
         {"posted_at": "2026-01-01 10:00:00", "likes": 9.0},
         {"posted_at": "2026-09-01 00:00:00", "likes": 5000.0, "page": "new"},
     )
-    [(page, predicted)] = values(likes_model(spark, land(tmp_path, fb_posts=rows)), "page", "predicted")
+    result = likes_model(spark, land(tmp_path, fb_posts=rows))
+    [(page, predicted)] = values(result, "page", "predicted")
     assert (page, predicted) == ("new", pytest.approx(math.log(10)))
 
 
@@ -121,13 +124,15 @@ def test_campaigns_are_suggested_from_wording_other_than_keywords(spark, tmp_pat
 
 def test_campaign_suggestions_beat_the_commonest_campaign(spark, sample_dir, tmp_path):
     sizes = Counter(post["campaign_category"] for post in spec_rows(sample_dir, "current_posts"))
-    assert campaign_suggestions(spark, sample_dir, str(tmp_path)).count() == sizes.pop(CORE_CAMPAIGN)
+    suggestions = campaign_suggestions(spark, sample_dir, str(tmp_path))
+    assert suggestions.count() == sizes.pop(CORE_CAMPAIGN)
     report = spark.read.parquet(str(tmp_path / "campaign_model_accuracy")).first()
     assert report.model_accuracy >= max(sizes.values()) / sizes.total() + 0.3
 
 
 def test_topics_separate_themes_and_count_every_comment(spark, tmp_path):
-    texts = ["count me in, giveaway"] * 6 + ["size chart please"] * 4 + ["which size chart", "👍", "scam"]
+    texts = ["count me in, giveaway"] * 6 + ["size chart please"] * 4
+    texts += ["which size chart", "👍", "scam"]
     topics = general_comment_topics(spark, land(tmp_path, ig_comments=comments(*texts)), topics=2)
     assert values(topics, "comments", "top_terms", "example") == [
         (1, "", "👍"),

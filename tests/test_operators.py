@@ -1,4 +1,4 @@
-"""The generic operators against brute-force versions, mostly with one group far larger than the rest."""
+"""The generic operators against brute force, mostly with one group far larger than the rest."""
 
 import random
 import statistics

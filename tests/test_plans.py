@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from socialmart.catalog import JOBS
 from socialmart.operators.frames import look_up
@@ -30,7 +31,7 @@ def test_a_hot_key_is_split_even_against_a_freshly_aggregated_lookup(spark, sett
 def test_one_huge_group_is_numbered_by_many_tasks(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(1_000_000).selectExpr("'hot' AS key", "id")
-    placed = with_position(rows, ["key"], "id", "pos").selectExpr("*", "spark_partition_id() AS task")
+    placed = with_position(rows, ["key"], "id", "pos").withColumn("task", F.spark_partition_id())
     tasks, misplaced = placed.selectExpr("count(DISTINCT task)", "count_if(pos <> id)").first()
     assert tasks >= 4
     assert misplaced == 0
@@ -38,7 +39,8 @@ def test_one_huge_group_is_numbered_by_many_tasks(spark, settings):
 
 def test_reports_read_only_the_columns_they_need(spark, settings, sample_dir):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
-    schemas = re.findall(r"ReadSchema: struct<(.*)>", final_plan(JOBS["top_brands"](spark, sample_dir)))
+    plan = final_plan(JOBS["top_brands"](spark, sample_dir))
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
     columns = {column.split(":")[0] for schema in schemas for column in schema.split(",")}
     assert columns == {"page", "post_id", "likes", "shares", "comments_count"}
 
@@ -46,11 +48,15 @@ def test_reports_read_only_the_columns_they_need(spark, settings, sample_dir):
 def test_payloads_are_filtered_in_the_scan_and_parsed_once(spark, sample_dir):
     plan = final_plan(JOBS["ingest_fb_posts"](spark, sample_dir))
     assert "EqualTo(platform,Facebook)" in plan
-    assert plan.count("from_json(") == 1
+    # Any other parse looks up the type of one field, and only in rows where that is in doubt.
+    type_lookups = len(re.findall(r"AND \(.{0,120}schemaOfVariant\(from_json\(", plan))
+    assert plan.count("from_json(") - type_lookups == 1
 
 
-def test_top_rows_are_limited_before_the_shuffle(spark, sample_dir):
-    assert re.search(r"WindowGroupLimit .*Partial", final_plan(JOBS["restock_demand"](spark, sample_dir)))
+@pytest.mark.parametrize(("job", "limits"), [("brand_intent_monthly", 1), ("restock_demand", 3)])
+def test_newest_and_top_rows_are_limited_before_the_shuffle(spark, sample_dir, job, limits):
+    plan = final_plan(JOBS[job](spark, sample_dir))
+    assert len(re.findall(r"WindowGroupLimit .*Partial", plan)) == limits
 
 
 @pytest.mark.parametrize(

@@ -89,7 +89,8 @@ def test_dropped_rows_are_kept_whole(spark, awkward_dir, tmp_path):
 
 def appended_rows(input_dir: str, sheet: str) -> list[dict]:
     """The rows that the SQL statement of incremental ingest adds to a sheet, in its cell types."""
-    new_items = {it for fetch in spec_rows(input_dir, "applied_fetches") for it in fetch["new_items"]}
+    fetches = spec_rows(input_dir, "applied_fetches")
+    new_items = {item_id for fetch in fetches for item_id in fetch["new_items"]}
     doubles = {field.name for field in arrow_schema(INPUT_SCHEMAS[sheet]) if field.type == "double"}
     rows = []
     for row in spec_rows(input_dir, f"ingest_{sheet}"):
@@ -113,7 +114,8 @@ def brand_summary(sheets_dir: str, appended: Counter) -> list[tuple]:
         ids = {post["post_id"] for post in posts} - {None}
         intents = [comment["customer_intent"] for comment in comments if comment["post_id"] in ids]
         counts = (len(intents), intents.count("Customer Complaint"))
-        summary.append((name, key, len(posts), appended[name], sum(likes) if likes else None, *counts))
+        total_likes = sum(likes) if likes else None
+        summary.append((name, key, len(posts), appended[name], total_likes, *counts))
     return sorted(summary)
 
 

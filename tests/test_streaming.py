@@ -68,7 +68,7 @@ def test_streamed_posts_and_their_comments_are_appended_once(spark, awkward_dir,
 def test_a_late_complaint_joins_bursts_across_the_turn_of_a_month(spark, tmp_path):
     def complain(*times: str):
         rows = [
-            {"sheet_row": 1, "page": "a", "comment_id": at, "comment_text": "scam", "comment_posted_at": at}
+            dict(sheet_row=1, page="a", comment_id=at, comment_text="scam", comment_posted_at=at)
             for at in times
         ]
         input_dir = land(tmp_path / "in", ig_comments=rows)
