@@ -58,19 +58,29 @@ def by_month(rows: DataFrame, schema: str) -> DataFrame:
     return partitioned.select(*column_names(schema))
 
 
+def claim_new_rows(table: VersionedTable, posts: DataFrame) -> DataFrame | None:
+    """The sheet rows of `posts` that `table` has not absorbed yet, or None if there are none.
+
+    They are noted in a ledger under the table's next version, so they count as absorbed exactly
+    when that version is committed. This keeps a row from being added to a total twice.
+    """
+    identity = "platform STRING, sheet_row BIGINT"
+    ledger = AppendTable(posts.sparkSession, f"{table.path}_ledger", identity)
+    version = table.next_version()
+    fresh = posts.join(ledger.read(through=version - 1), column_names(identity), "left_anti")
+    if version > 1 and fresh.isEmpty():
+        return None
+    ledger.write(fresh, version)
+    return fresh
+
+
 def upsert_posts(spark: SparkSession, sheets: Tables, output_dir: str) -> DataFrame:
     """Apply any portion of the post sheets to the stored table, and return the table.
 
-    Portions may overlap and come in any order: a ledger of the sheet rows that were applied keeps
-    each from being counted as a version twice.
+    Portions may overlap and come in any order.
     """
     table = VersionedTable(spark, f"{output_dir}/current_posts", _POSTS, "month_key")
-    ledger = AppendTable(spark, f"{output_dir}/applied_posts", "platform STRING, sheet_row BIGINT")
-    version = table.next_version()
-    applied = ledger.read(through=version - 1)
-    fresh = identified_posts(sheets).join(applied, ["platform", "sheet_row"], "left_anti")
-    if version == 1 or not fresh.isEmpty():
-        ledger.write(fresh, version)
+    if (fresh := claim_new_rows(table, identified_posts(sheets))) is not None:
         changes = _merge_versions(by_month(fresh.withColumn("versions", F.lit(1)), _POSTS))
         merge_into(table, changes, _merge_versions, same_key(*POST_KEY))
     return table.read().drop("month_key")

@@ -1,7 +1,8 @@
 """Tables that are brought up to date load by load: brand keys and monthly totals.
 
 `add_brands` and `add_to_monthly_totals` take one load each. The two jobs build the tables from the
-sheets' history as two loads, split at the time that the rows were scraped.
+sheets' history as two loads, split at the time that the rows were scraped. Run again on sheets
+that have grown, they add just what is new.
 """
 
 from datetime import UTC, datetime
@@ -13,6 +14,7 @@ from socialmart.functions.cells import month_of
 from socialmart.operators.frames import named
 from socialmart.operators.ranking import number_values
 from socialmart.operators.upsert import merge_into
+from socialmart.plans.curated.current import claim_new_rows
 from socialmart.plans.sheets.typed import unite_posts
 from socialmart.plans.star.dimensions import brand_names
 from socialmart.sources.sinks import VersionedTable
@@ -47,12 +49,13 @@ def monthly_totals_table(spark: SparkSession, output_dir: str) -> VersionedTable
     return VersionedTable(spark, f"{output_dir}/monthly_totals", schema, "month_key")
 
 
-def add_to_monthly_totals(table: VersionedTable, posts: DataFrame, load_no: int) -> None:
-    """Add a load's posts to the months that they fall in. A load that is replayed is skipped."""
-    if table.has_version(load_no):
+def add_to_monthly_totals(table: VersionedTable, posts: DataFrame) -> None:
+    """Add posts to the months that they fall in. Rows that were added before are skipped."""
+    fresh = claim_new_rows(table, posts.where("page IS NOT NULL AND date_key IS NOT NULL"))
+    if fresh is None:
         return
-    dated = posts.where("page IS NOT NULL AND date_key IS NOT NULL")
-    totals = dated.groupBy("page", *named(month_key=month_of("date_key"))).agg(
+    load_no = table.next_version()
+    totals = fresh.groupBy("page", *named(month_key=month_of("date_key"))).agg(
         *named(
             post_rows="count(*)",
             likes="coalesce(sum(likes), 0)",
@@ -69,7 +72,7 @@ def add_to_monthly_totals(table: VersionedTable, posts: DataFrame, load_no: int)
             *named(**sums, first_load="min(first_load)", last_load="max(last_load)")
         )
 
-    merge_into(table, totals, add_up, version=load_no)
+    merge_into(table, totals, add_up)
 
 
 def dim_brand_stable_keys(
@@ -95,11 +98,12 @@ def monthly_totals_refresh(
     """Total the posts scraped before `cutoff` by page and month, then merge in the later ones."""
     table = monthly_totals_table(spark, output_dir or scratch_folder(spark, "curated"))
     posts = unite_posts(InputTables(spark, input_dir))
-    add_to_monthly_totals(table, posts.where(_scraped_before(cutoff)), load_no=1)
-    add_to_monthly_totals(table, posts.where(~_scraped_before(cutoff)), load_no=2)
-    change = """
-        CASE WHEN last_load = 1 THEN 'kept'
-             WHEN first_load = 1 THEN 'updated'
+    add_to_monthly_totals(table, posts.where(_scraped_before(cutoff)))
+    later_load = table.next_version()
+    add_to_monthly_totals(table, posts.where(~_scraped_before(cutoff)))
+    change = f"""
+        CASE WHEN last_load < {later_load} THEN 'kept'
+             WHEN first_load < {later_load} THEN 'updated'
              ELSE 'inserted' END"""
     return table.read().withColumn("change", F.expr(change)).drop("first_load", "last_load")
 

@@ -20,7 +20,7 @@ from socialmart.plans.star.facts import (
 )
 from socialmart.sources.sinks import overwrite
 from socialmart.sources.tables import InputTables, Tables
-from socialmart.workspace import run_together, scratch_folder
+from socialmart.workspace import materialize, run_together, scratch_folder
 
 STAR_TABLES = ("dim_date", "dim_brand", "dim_campaign", "fact_posts", "dim_comments")
 
@@ -30,7 +30,12 @@ _LIKES_COLUMNS = {"fact_posts": "likes", "dim_comments": "comment_likes"}
 def plan_star(spark: SparkSession, sheets: Tables, traced: bool = False) -> dict[str, DataFrame]:
     """The five star tables by name, not yet stored. `traced` keeps each large row's `sheet_row`."""
     posts = unite_posts(sheets)
-    brands, campaigns = brand_dimension(posts), campaign_dimension(posts)
+    brands, campaigns = run_together(
+        spark,
+        brands=lambda: brand_dimension(posts),
+        # Finding the campaigns reads every post's text, which its two users should not repeat.
+        campaigns=lambda: materialize(campaign_dimension(posts), "campaigns"),
+    ).values()
     trace = ["sheet_row"] if traced else []
     return {
         "dim_date": date_dimension(spark),

@@ -80,6 +80,7 @@ class VersionedTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
     ):
+        self.path = path
         self.partition_by = partition_by
         self._spark = spark
         self._folder = Folder(spark, path)

@@ -46,7 +46,9 @@ def land(folder: Path, **tables: list[dict]) -> str:
         if name in tables or not table_dir.exists():
             table_dir.mkdir(parents=True, exist_ok=True)
             rows = pa.Table.from_pylist(tables.get(name, []), arrow_schema(schema))
-            pq.write_table(rows, table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet")
+            # A stream may be watching, and Spark ignores names that start with an underscore.
+            pq.write_table(rows, draft := table_dir / "_landing")
+            draft.rename(table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet")
     return str(folder)
 
 

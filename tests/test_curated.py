@@ -54,11 +54,11 @@ def test_new_brands_never_renumber_old_ones(spark, tmp_path):
 
 def test_a_load_rewrites_only_its_months_and_only_once(spark, tmp_path):
     table = monthly_totals_table(spark, str(tmp_path))
-    schema = "page STRING, date_key INT, likes BIGINT, comments_count BIGINT"
-    first = frame(spark, schema, [("a", 20260105, 1, None), ("a", 20260205, 2, 1)])
-    late = frame(spark, schema, [("a", 20260228, 10, 1)])
-    for posts, load_no in [(first, 1), (late, 2), (late, 2), (first, 1)]:
-        add_to_monthly_totals(table, posts, load_no)
+    schema = "sheet_row BIGINT, date_key INT, likes BIGINT, comments_count BIGINT"
+    rows = frame(spark, schema, [(1, 20260105, 1, None), (2, 20260205, 2, 1), (3, 20260228, 10, 1)])
+    posts = rows.selectExpr("*", "'Facebook' AS platform", "'a' AS page")
+    for load in ("sheet_row < 3", "sheet_row = 3", "sheet_row = 3", "true"):
+        add_to_monthly_totals(table, posts.where(load))
     assert values(table.read(), "month_key", "post_rows", "likes", "comments") == [
         (202601, 1, 1, 0),
         (202602, 2, 12, 2),

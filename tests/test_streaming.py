@@ -1,6 +1,8 @@
 """Streams end with the batch result, whatever the order, batch size and restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,6 +10,7 @@ import pytest
 from socialmart.catalog import JOBS
 from socialmart.sources.schemas import COMMENT_SHEETS, INPUT_SCHEMAS, POST_SHEETS, SHEETS
 from socialmart.streaming.comments import stream_complaint_bursts
+from socialmart.streaming.posts import stream_brand_totals
 from tests.support import assert_matches_spec, input_rows, land, spec_rows, values
 
 
@@ -78,3 +81,23 @@ def test_a_late_complaint_joins_bursts_across_the_turn_of_a_month(spark, tmp_pat
     assert values(early, "complaints") == [(3,)]
     [(_, started_at, _, complaints)] = values(complain("2026-02-01 02:00:00"))
     assert (str(started_at), complaints) == ("2026-01-31 20:00:00", 5)
+
+
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
+    def land_post(sheet_row: int, page: str) -> str:
+        post = {"sheet_row": sheet_row, "page": page, "post_id": "1", "likes": 10.0 * sheet_row}
+        return land(tmp_path / "in", fb_posts=[post])
+
+    input_dir = land_post(1, "first")
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        job = pool.submit(stream_brand_totals, spark, input_dir, poll_seconds=1)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            land_post(2, "moved")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values(job.result()) == [("moved", 1, 20, 0, 0)]
