@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from socialmart.functions.literals import sql_text
 
 # How the JSON values that mean "nothing" read once they are parsed as text.
-_BLANKS = "('', '0', '0.0', '[]', '{}')"
+_BLANKS = "('', '0', '0.0', '-0.0', '[]', '{}')"
 
 
 def first_given(*names: str, default: str | None = "") -> Column:

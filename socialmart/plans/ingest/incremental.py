@@ -1,11 +1,13 @@
 """Incremental ingest: run after run, append each tracked page's new posts and their comments.
 
 What is new in one run depends on the runs before it, but only through the page's last-seen key.
-So that key is followed first, on one row per fetch, and after that the items of all pending runs
-are judged together. A backlog of runs costs the same shuffles as a single one.
+So that key is followed first, on one row per fetch, and after that the items of many pending runs
+are judged together. A month's backlog costs the same shuffles as a single run.
 """
 
 import logging
+from collections.abc import Sequence
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,9 @@ from socialmart.workspace import materialize, run_together
 
 log = logging.getLogger(__name__)
 
+# The runs that are judged together. It bounds the lists that `trace_boundaries` builds per page.
+RUNS_PER_PASS = 32
+
 _PENDING = "last_run_no IS NULL OR run_no > last_run_no"
 _PAGES_NAMED_IN_A_WARNING = 10
 
@@ -120,26 +125,29 @@ def plan_increment(
 
 def ingest_new_runs(spark: SparkSession, tables: Tables, store: IngestStore) -> None:
     """Apply every landed run that the tracked pages have not seen yet, committing run by run."""
-    targets, items = tables["page_targets"], tables["post_payloads"]
-    landed = items.select(*FETCH).distinct().join(targets, PAGE, "left_semi")
-    runs = _run_numbers(landed.join(store.pages(), PAGE, "left").where(_PENDING))
+    targets, state = tables["page_targets"], store.pages()
 
     def seed_new_targets() -> None:
-        unseeded = targets.join(store.pages().where("seeded"), PAGE, "left_anti")
+        unseeded = targets.join(state.where("seeded"), PAGE, "left_anti")
         if not unseeded.isEmpty():
             seed_store(store, tables, unseeded)
 
-    if not runs:
-        seed_new_targets()
-        return
+    landed = tables["post_payloads"].select(*FETCH).distinct().join(targets, PAGE, "left_semi")
+    pending = landed.join(state, PAGE, "left").where(_PENDING)
+    runs = run_together(spark, seed=seed_new_targets, runs=lambda: _run_numbers(pending))["runs"]
+    for some_runs in batched(runs, RUNS_PER_PASS):
+        _apply_runs(spark, tables, store, some_runs)
+
+
+def _apply_runs(
+    spark: SparkSession, tables: Tables, store: IngestStore, runs: Sequence[int]
+) -> None:
     keyed = run_together(
         spark,
-        seed=seed_new_targets,
-        keyed=lambda: keyed_items(items.where(F.col("run_no").isin(runs))),
+        keyed=lambda: keyed_items(tables["post_payloads"].where(F.col("run_no").isin(*runs))),
         unreadable=lambda: store.set_aside_unreadable(tables, runs),
     )["keyed"]
-
-    pages = store.pages().join(targets, PAGE, "left_semi")
+    pages = store.pages().join(tables["page_targets"], PAGE, "left_semi")
     increment = plan_increment(tables, keyed, pages, store.read("known_keys"))
     _warn_of_missed_boundaries(increment.fetches)
     for run_no in _run_numbers(increment.fetches):

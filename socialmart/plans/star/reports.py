@@ -84,7 +84,8 @@ def monthly_likes_trend(facts: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     last_three = "(PARTITION BY brand_name ORDER BY year, month_num ROWS 2 PRECEDING)"
     mean = f"sum(monthly_likes) OVER {last_three} DIV count(monthly_likes) OVER {last_three}"
-    return months.withColumn("rolling_3month_avg_likes", F.expr(mean))
+    trend = months.withColumn("rolling_3month_avg_likes", F.expr(mean))
+    return trend.orderBy("brand_name", "year", "month_num")
 
 
 def engagement_cube(facts: DataFrame, calendar: DataFrame) -> DataFrame:

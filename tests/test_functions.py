@@ -97,6 +97,7 @@ def test_a_wrongly_typed_field_spoils_no_other(spark):
 
 def test_first_given_tells_the_text_zero_from_the_number(spark):
     cases = {'"0"': "0", "0": "next", '""': "next", "null": "next", "[]": "next", '" "': " "}
+    cases |= dict.fromkeys(["-0", "0.00", "-0.0", "0e0", "{ }"], "next")
     cases["7000000000000000001"] = "7000000000000000001"
     payloads = [(a, f'{{"inner": {{"a": "0"}}, "a": {a}, "b": "next"}}') for a in cases]
     rows = frame(spark, "a STRING, payload STRING", payloads)

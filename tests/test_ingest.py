@@ -117,6 +117,11 @@ def test_incremental_ingest_survives_a_stop_before_every_commit(spark, landed, t
     assert stored(spark, out, "ig_comments", "comment_id") == ["a", "b"]
 
 
+def test_a_backlog_taken_in_several_passes_gives_the_same_state(spark, landed, monkeypatch):
+    monkeypatch.setattr("socialmart.plans.ingest.incremental.RUNS_PER_PASS", 1)
+    assert values(incremental_ingest(spark, landed)) == AFTER_BOTH_RUNS
+
+
 def test_lost_state_is_recovered_from_the_raw_tables(spark, landed, tmp_path):
     out = str(tmp_path / "out")
     full_refresh_ingest(spark, landed, out, str(tmp_path / "lost"))
