@@ -29,6 +29,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     links = materialize(look_up(edges, shares, ["source"]), "links")
     ends = links.selectExpr("stack(2, source, 0, target, 1) AS (node, incoming)")
     start = ends.groupBy("node").agg(*named(step="0", weight="1D", in_degree="sum(incoming)"))
+    start = materialize(start, "nodes")
     steps = start.unionByName(_walk(links, start, iterations), allowMissingColumns=True)
 
     # Scores add up to 1, so an iteration hands out what the earlier amounts no longer carry.
@@ -43,7 +44,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
 def _walk(links: DataFrame, start: DataFrame, length: int) -> DataFrame:
     """The `weight` that each `node` holds after each `step` of passing `start` along the links."""
-    links = links.dropna()
+    # The next step's join would add this filter. Stated first, it lets the steps share shuffles.
+    links = links.where("target IS NOT NULL")
     weights, stretches = start, [start.select("node", "step", "weight").limit(0)]
     for stretch in batched(range(1, length + 1), _STEPS_PER_TABLE):
         steps = []

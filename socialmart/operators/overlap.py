@@ -31,11 +31,9 @@ def closest_sets(
 
     Ties go to the smaller name. Rows have `owner`, `place`, `other`, `shared` and `jaccard`.
     """
-    memberships = memberships.distinct()
-    tier = f"CAST(greatest(ceil(log({_TIER_GROWTH}, count(*) / {first_tier_reach})), 0) AS INT)"
-    members = memberships.groupBy("member").agg(*named(tier=f"if(count(*) > 1, {tier}, NULL)"))
-    links = materialize(look_up(memberships, members, ["member"]), "memberships")
-    tiers = [0, *sorted(row.tier for row in links.where("tier > 0")[["tier"]].distinct().collect())]
+    links = materialize(_with_tiers(memberships.distinct(), first_tier_reach), "memberships")
+    later_tiers = links.where("tier > 0").select("tier").distinct()
+    tiers = [0, *sorted(tier for (tier,) in later_tiers.collect())]
 
     best = None
     for tier in tiers:
@@ -61,6 +59,16 @@ def closest_sets(
     )
 
 
+def _with_tiers(memberships: DataFrame, first_tier_reach: int) -> DataFrame:
+    """Add each member's `tier`, which grows with the logarithm of its reach, so there are few.
+
+    A member of just one set links nothing and has no tier.
+    """
+    tier = f"int(greatest(ceil(log({_TIER_GROWTH}, count(*) / {first_tier_reach})), 0))"
+    members = memberships.groupBy("member").agg(*named(tier=f"if(count(*) > 1, {tier}, NULL)"))
+    return look_up(memberships, members, ["member"])
+
+
 def _count_shared(seeking: DataFrame, tier: DataFrame, wider: DataFrame | None) -> DataFrame:
     """The sets that the links in `seeking` meet in `tier`, with all they share from there up."""
     met = seeking.join(tier.selectExpr("member", "owner AS other"), "member")

@@ -1,12 +1,13 @@
 """Tables that follow the comment sheets as rows arrive."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from socialmart.functions.cells import month_of_day, utc_day
 from socialmart.operators.classify import having_label
-from socialmart.operators.frames import named
+from socialmart.operators.frames import named, union_all
 from socialmart.operators.sessions import merge_spans, time_spans
 from socialmart.operators.upsert import merge_into
 from socialmart.plans.curated.current import COMMENT_KEY, identified_comments
@@ -14,13 +15,25 @@ from socialmart.plans.sheets.typed import BARE_COMMENT_ID, unite_comments
 from socialmart.plans.star.facts import DIM_COMMENTS_COLUMNS, star_comments
 from socialmart.plans.vocabulary import COMPLAINT, STAR_INTENTS
 from socialmart.sources.schemas import COMMENT_SHEETS
-from socialmart.sources.sinks import VersionedTable
+from socialmart.sources.sinks import AppendTable, VersionedTable
 from socialmart.streaming.runner import FILES_PER_BATCH, append_stream, run_stream, stream_tables
+from socialmart.streaming.sightings import append_unseen
 from socialmart.workspace import scratch_folder
 
 BURST_GAP = timedelta(hours=6)
 BURST_ALERT_SIZE = 3
 
+_DAILY_CELL = ["page", "comment_day", "customer_intent"]
+_DAILY_COUNTS = """
+    page STRING, comment_day DATE, customer_intent STRING, comments BIGINT, month_key INT"""
+_COUNTED_COMMENTS = """
+    page STRING, comment_day DATE, customer_intent STRING, platform STRING, comment_id STRING"""
+
+_BURST = ["page", "started_at", "ended_at", "complaints"]
+_BURSTS = """
+    page STRING, started_at TIMESTAMP, ended_at TIMESTAMP, complaints BIGINT, alert BOOLEAN,
+    month_key INT"""
+
 
 def stream_dim_comments(
     spark: SparkSession,
@@ -45,31 +58,36 @@ def stream_daily_intents(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep each brand's daily counts of comment intents, ignoring repeats but not late arrivals."""
-    table_dir = f"{output_dir or scratch_folder(spark, 'stream')}/daily_intents"
-    schema = "page STRING, comment_day DATE, customer_intent STRING, comments BIGINT, month_key INT"
-    table = VersionedTable(spark, table_dir, schema, "month_key")
-    cell = ["page", "comment_day", "customer_intent"]
+    folder = f"{output_dir or scratch_folder(spark, 'stream')}/daily_intents"
+    counted = AppendTable(spark, f"{folder}/counted_comments", _COUNTED_COMMENTS)
+    counts = VersionedTable(spark, f"{folder}/counts", _DAILY_COUNTS, "month_key")
 
-    first_sightings = (
+    comments = (
         identified_comments(stream_tables(spark, input_dir, COMMENT_SHEETS, files_per_batch))
         .where("page IS NOT NULL AND commented_at IS NOT NULL")
         .withColumn("comment_day", utc_day("commented_at"))
-        .select(*cell, *COMMENT_KEY)
-        .dropDuplicates()
+        .select(*_DAILY_CELL, *COMMENT_KEY)
     )
+    writer = comments.writeStream.foreachBatch(partial(_count_batch, counted, counts))
+    run_stream(spark, writer, folder, poll_seconds)
+    return counts.read().drop("month_key")
 
-    def add_up(stored: DataFrame, added: DataFrame) -> DataFrame:
-        together = stored.unionByName(added).groupBy(*cell, "month_key")
-        return together.agg(*named(comments="sum(comments)"))
 
-    def count_batch(batch: DataFrame, batch_id: int) -> None:
-        if not _is_replay(batch, batch_id, table):
-            cells = batch.groupBy(*cell, *named(month_key=month_of_day("comment_day")))
-            merge_into(table, cells.agg(*named(comments="count(*)")), add_up, version=batch_id + 1)
+def _count_batch(
+    counted: AppendTable, counts: VersionedTable, batch: DataFrame, batch_id: int
+) -> None:
+    """Add a batch's unseen comments to the counts, unless the job stopped just after doing so."""
+    version = batch_id + 1
+    if counts.has_version(version):
+        return
+    unseen = append_unseen(counted, batch.distinct(), batch.columns, version, day="comment_day")
+    ones = unseen.select(*_DAILY_CELL, *named(comments="1L", month_key=month_of_day("comment_day")))
+    merge_into(counts, _add_up(ones), _add_up, version=version)
 
-    writer = first_sightings.writeStream.foreachBatch(count_batch)
-    run_stream(spark, writer, table_dir, poll_seconds)
-    return table.read().drop("month_key")
+
+def _add_up(*counts: DataFrame) -> DataFrame:
+    cells = union_all(counts).groupBy(*_DAILY_CELL, "month_key")
+    return cells.agg(*named(comments="sum(comments)"))
 
 
 def stream_complaint_bursts(
@@ -85,11 +103,7 @@ def stream_complaint_bursts(
     extend one or join two. The result lists the alerts.
     """
     table_dir = f"{output_dir or scratch_folder(spark, 'stream')}/complaint_bursts"
-    schema = """
-        page STRING, started_at TIMESTAMP, ended_at TIMESTAMP, complaints BIGINT, alert BOOLEAN,
-        month_key INT"""
-    table = VersionedTable(spark, table_dir, schema, "month_key")
-    burst = ["page", "started_at", "ended_at", "complaints"]
+    bursts = VersionedTable(spark, table_dir, _BURSTS, "month_key")
 
     comments = unite_comments(stream_tables(spark, input_dir, COMMENT_SHEETS, files_per_batch))
     complaints = (
@@ -98,26 +112,30 @@ def stream_complaint_bursts(
         .dropna()
         .dropDuplicates()
     )
+    writer = complaints.writeStream.foreachBatch(partial(_add_complaints, bursts))
+    run_stream(spark, writer, table_dir, poll_seconds)
+    return bursts.read().where("alert").select(*_BURST)
 
-    def bursts_of(spans: DataFrame) -> DataFrame:
-        marks = named(
-            alert=f"complaints >= {BURST_ALERT_SIZE}", month_key=month_of_day(utc_day("started_at"))
-        )
-        return merge_spans(spans.select(*burst), ["page"], BURST_GAP).select(*burst, *marks)
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        if not _is_replay(batch, batch_id, table):
-            spans = time_spans(batch, ["page"], "commented_at", BURST_GAP, complaints="count(*)")
-            merge_into(
-                table,
-                bursts_of(spans),
-                lambda stored, added: bursts_of(stored.unionByName(added)),
-                affected=_bursts_nearby,
-                version=batch_id + 1,
-            )
+def _add_complaints(bursts: VersionedTable, batch: DataFrame, batch_id: int) -> None:
+    """Merge a batch's complaints into the bursts, unless the job stopped just after doing so."""
+    version = batch_id + 1
+    if bursts.has_version(version):
+        # The batch must still be run to its end, or the deduplication's state would miss it.
+        batch.write.format("noop").mode("overwrite").save()
+        return
+    spans = time_spans(batch, ["page"], "commented_at", BURST_GAP, complaints="count(*)")
+    merge_into(bursts, _bursts_of(spans), _bursts_of, _bursts_nearby, version)
 
-    run_stream(spark, complaints.writeStream.foreachBatch(add_batch), table_dir, poll_seconds)
-    return table.read().where("alert").select(*burst)
+
+def _bursts_of(*spans: DataFrame) -> DataFrame:
+    merged = merge_spans(union_all(spans).select(*_BURST), ["page"], BURST_GAP)
+    return merged.select(
+        *_BURST,
+        *named(
+            alert=f"complaints >= {BURST_ALERT_SIZE}", month_key=month_of_day(utc_day("started_at"))
+        ),
+    )
 
 
 def _bursts_nearby(stored: DataFrame, added: DataFrame) -> DataFrame:
@@ -128,14 +146,3 @@ def _bursts_nearby(stored: DataFrame, added: DataFrame) -> DataFrame:
         f"""unix_seconds(ended_at) >= unix_seconds(first) - {gap}
             AND unix_seconds(started_at) <= unix_seconds(last) + {gap}"""
     )
-
-
-def _is_replay(batch: DataFrame, batch_id: int, table: VersionedTable) -> bool:
-    """Whether the table already has this batch, because the job stopped just after adding it.
-
-    A replayed batch is still run to its end, or the stream's own state would miss it.
-    """
-    if not table.has_version(batch_id + 1):
-        return False
-    batch.write.format("noop").mode("overwrite").save()
-    return True

@@ -15,6 +15,7 @@ from socialmart.sources.schemas import INPUT_SCHEMAS, POST_SHEETS, RAW_SCHEMAS
 from socialmart.sources.sinks import AppendTable, VersionedTable
 from socialmart.sources.tables import InputTables
 from socialmart.streaming.runner import FILES_PER_BATCH, run_stream, stream_tables
+from socialmart.streaming.sightings import append_unseen
 from socialmart.workspace import cached, run_together, scratch_folder
 
 _FLATTENERS = {
@@ -53,10 +54,7 @@ def stream_incremental_ingest(
 
     def append_new_posts(batch: DataFrame, load_id: int) -> None:
         keys = with_post_keys(batch).where("post_key <> ''").groupBy(*POST)
-        with cached(keys.agg(*named(item_id="min(item_id)"))) as firsts:
-            # Narrowed to a small batch's keys first, the known keys are scanned but not shuffled.
-            repeats = known.read(through=load_id - 1).join(firsts, POST, "left_semi")
-            new = known.write(firsts.join(repeats, POST, "left_anti"), load_id)
+        new = append_unseen(known, keys.agg(*named(item_id="min(item_id)")), POST, load_id)
         items = batch.join(new, "item_id", "left_semi")
         appends = {
             name: partial(raw[name].write, flatten(items), load_id)

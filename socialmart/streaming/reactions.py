@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from socialmart.operators.frames import look_up
 from socialmart.plans.curated.current import POST_KEY, identified_comments
 from socialmart.plans.sheets.typed import unite_posts
-from socialmart.sources.schemas import SHEETS, column_names
+from socialmart.sources.schemas import SHEETS
 from socialmart.sources.sinks import AppendTable
 from socialmart.streaming.runner import FILES_PER_BATCH, run_stream, stream_tables
+from socialmart.streaming.sightings import append_unseen
 from socialmart.workspace import scratch_folder
 
 EARLY_SECONDS = 3600
@@ -61,9 +62,7 @@ def _match_batch(log: AppendTable, reactions: AppendTable, batch: DataFrame, bat
     if batch_id > 0:
         old = _within_reach(log.read(through=batch_id - 1), new)
         matches = matches.union(_early_reactions(new, old)).union(_early_reactions(old, new))
-    stored = reactions.read(through=batch_id - 1).join(new, POST_KEY, "left_semi")
-    unseen = matches.distinct().join(stored, column_names(_REACTIONS), "left_anti")
-    reactions.write(unseen, batch_id)
+    append_unseen(reactions, matches.distinct(), matches.columns, batch_id)
 
 
 def _within_reach(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from socialmart.catalog import JOBS
 from socialmart.sources.schemas import COMMENT_SHEETS, INPUT_SCHEMAS, POST_SHEETS, SHEETS
+from socialmart.sources.sinks import VersionedTable
 from socialmart.streaming.comments import stream_complaint_bursts
 from socialmart.streaming.posts import stream_brand_totals
 from tests.support import assert_matches_spec, input_rows, land, spec_rows, values
@@ -88,16 +89,22 @@ def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
         post = {"sheet_row": sheet_row, "page": page, "post_id": "1", "likes": 10.0 * sheet_row}
         return land(tmp_path / "in", fb_posts=[post])
 
-    input_dir = land_post(1, "first")
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        job = pool.submit(stream_brand_totals, spark, input_dir, poll_seconds=1)
-        while not spark.streams.active and not job.done():
+    def wait_for_totals(version: int) -> None:
+        deadline = time.monotonic() + 120
+        while not totals.has_version(version):
+            assert time.monotonic() < deadline and not job.done()
             time.sleep(0.1)
-        [query] = spark.streams.active
+
+    input_dir, output_dir = land_post(1, "first"), str(tmp_path / "out")
+    totals = VersionedTable(spark, f"{output_dir}/brand_totals/totals", "page STRING")
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        job = pool.submit(stream_brand_totals, spark, input_dir, output_dir, poll_seconds=1)
         try:
-            query.processAllAvailable()
+            wait_for_totals(version=1)
             land_post(2, "moved")
-            query.processAllAvailable()
+            wait_for_totals(version=2)
         finally:
-            query.stop()
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
     assert values(job.result()) == [("moved", 1, 20, 0, 0)]
