@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from socialmart.functions.literals import sql_name
+
 
 def named(**columns: Column | str) -> list[Column]:
     """Columns or SQL expressions under the names of their keywords, for `select` and `agg`."""
@@ -35,9 +37,14 @@ def look_up(
     """Join `rows`, in which one key may be hot, to a `lookup` with few rows per key.
 
     Spark broadcasts the lookup if it measures small, and otherwise splits the hot partition of
-    `rows` over several tasks. It splits only joins whose two sides come straight from a shuffle,
-    which a lookup that was just aggregated by `keys` does not. Passing the lookup through a
-    generator hides its partitioning and so keeps the split available.
+    `rows` over several tasks. But it will not split a join that shares its partitioning with an
+    aggregation by the same keys just before or after it. So that sharing is ruled out here.
     """
     matchable = lookup.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    return rows.join(matchable.selectExpr("inline(array(struct(*)))"), list(keys), how)
+    return _unpartitioned(rows.join(_unpartitioned(matchable, keys), list(keys), how), keys)
+
+
+def _unpartitioned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows. Made by a generator, the keys no longer tell Spark how they are spread."""
+    others = (sql_name(column) for column in rows.columns if column not in keys)
+    return rows.selectExpr(f"inline(array(struct({', '.join(keys)})))", *others)

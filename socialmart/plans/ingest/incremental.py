@@ -59,7 +59,7 @@ def trace_boundaries(keyed: DataFrame, pages: DataFrame) -> DataFrame:
     heads = keyed.groupBy(*FETCH).agg(*named(post_key="min_by(post_key, item_id)"))
     candidates = heads.select(*POST).union(pages.select(*PAGE, "last_seen_post_id"))
     marked = (
-        keyed.join(candidates, POST, "left_semi")
+        look_up(keyed, candidates, POST, "left_semi")
         .groupBy(*FETCH, "post_key")
         .agg(*named(item_id="min(item_id)", fetched_at="max(fetched_at)"))
         .groupBy(*FETCH)

@@ -30,8 +30,8 @@ def plan_seed(pages: DataFrame, known: DataFrame, stored: DataFrame, chosen: Dat
     sightings = stored.selectExpr(*POST, "first_row", "false AS known").unionByName(
         known.selectExpr(*POST, "true AS known"), allowMissingColumns=True
     )
-    keys = look_up(sightings, chosen, PAGE, "left_semi").groupBy(*POST)
-    keys = materialize(keys.agg(*named(first_row="min(first_row)", known="bool_or(known)")), "keys")
+    keys = sightings.groupBy(*POST).agg(*named(first_row="min(first_row)", known="bool_or(known)"))
+    keys = materialize(look_up(keys, chosen, PAGE, "left_semi"), "keys")
     evidence = keys.groupBy(*PAGE).agg(
         *named(key_count="count(*)", first_key="min_by(post_key, first_row)")
     )

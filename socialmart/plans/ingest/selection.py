@@ -18,10 +18,10 @@ from socialmart.workspace import materialize, run_together
 def incremental_posts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Select the posts of each fetch that are ahead of the last-seen post and not yet known."""
     keyed, pages = _keys_and_state(spark, InputTables(spark, input_dir))
-    ahead = _with_boundary(keyed, pages).where("boundary_item IS NULL OR item_id < boundary_item")
-    # Only items after these were dropped, so their positions are those in the whole fetch.
-    placed = positioned(ahead).where("post_key <> ''")
-    return placed.join(saved_keys(pages), POST, "left_anti").select(*placed.columns)
+    placed = positioned(keyed).where("post_key <> ''")
+    bounded = look_up(placed, _boundaries(keyed, pages), FETCH, "left")
+    ahead = bounded.where("boundary_item IS NULL OR item_id < boundary_item")
+    return ahead.join(saved_keys(pages), POST, "left_anti").select(*placed.columns)
 
 
 def incremental_comments(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def boundary_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     keyed, pages = _keys_and_state(spark, InputTables(spark, input_dir))
     per_key = (
-        _with_boundary(keyed, pages)
+        look_up(keyed, _boundaries(keyed, pages), FETCH, "left")
         .groupBy(*FETCH, "boundary_item", "post_key")
         .agg(
             *named(
@@ -92,10 +92,10 @@ def _keys_and_state(spark: SparkSession, tables: Tables) -> tuple[DataFrame, Dat
     return parsed["keys"], parsed["pages"]
 
 
-def _with_boundary(keyed: DataFrame, pages: DataFrame) -> DataFrame:
-    """Add `boundary_item`, the id of the item at each fetch's boundary, if it has one."""
+def _boundaries(keyed: DataFrame, pages: DataFrame) -> DataFrame:
+    """The fetches that have a boundary, with the id of the `boundary_item`."""
     last_seen = pages.where("last_seen_post_id <> ''").selectExpr(
         *PAGE, "last_seen_post_id AS post_key"
     )
-    boundaries = keyed.join(last_seen, POST, "left_semi").groupBy(*FETCH)
-    return look_up(keyed, boundaries.agg(*named(boundary_item="min(item_id)")), FETCH, "left")
+    sightings = keyed.join(last_seen, POST, "left_semi")
+    return sightings.groupBy(*FETCH).agg(*named(boundary_item="min(item_id)"))

@@ -27,9 +27,9 @@ _CUBE_DIMENSIONS = ["platform", "campaign_category", "season", "is_weekend"]
 
 
 def name_facts(star: Tables) -> DataFrame:
-    """The named facts of a published star."""
+    """The named facts of a published star. Campaigns are one row per label; brands can be many."""
     branded = star["fact_posts"].join(star["dim_brand"], "brand_id")
-    return branded.join(star["dim_campaign"], "campaign_id")
+    return branded.join(F.broadcast(star["dim_campaign"]), "campaign_id")
 
 
 def rank_brands(facts: DataFrame, limit: int = TOP_BRANDS) -> DataFrame:

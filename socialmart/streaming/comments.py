@@ -16,7 +16,13 @@ from socialmart.plans.star.facts import DIM_COMMENTS_COLUMNS, star_comments
 from socialmart.plans.vocabulary import COMPLAINT, STAR_INTENTS
 from socialmart.sources.schemas import COMMENT_SHEETS
 from socialmart.sources.sinks import AppendTable, VersionedTable
-from socialmart.streaming.runner import FILES_PER_BATCH, append_stream, run_stream, stream_tables
+from socialmart.streaming.runner import (
+    FILES_PER_BATCH,
+    append_stream,
+    keep_state_on_disk,
+    run_stream,
+    stream_tables,
+)
 from socialmart.streaming.sightings import append_unseen
 from socialmart.workspace import scratch_folder
 
@@ -112,6 +118,7 @@ def stream_complaint_bursts(
         .dropna()
         .dropDuplicates()
     )
+    keep_state_on_disk(spark)
     writer = complaints.writeStream.foreachBatch(partial(_add_complaints, bursts))
     run_stream(spark, writer, table_dir, poll_seconds)
     return bursts.read().where("alert").select(*_BURST)

@@ -5,8 +5,7 @@ Every streaming job takes the same options. `files_per_batch` bounds a micro-bat
 `output_dir` carries on from there. With it, the job keeps looking for files until it is stopped.
 
 Rows arrive months late and must still count, so no job sets a watermark. What a job must
-remember is therefore kept out of the heap: in Parquet tables, or in RocksDB unless the session
-has chosen another state store.
+remember is therefore kept out of the heap: in Parquet tables or in RocksDB.
 """
 
 from collections.abc import Iterable
@@ -44,6 +43,12 @@ def stream_tables(
     return {name: stream(name) for name in names}
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Have stateful streams use RocksDB rather than the heap, unless the session says otherwise."""
+    for setting, default in _STATE_DEFAULTS.items():
+        spark.conf.set(setting, spark.conf.get(setting, default))
+
+
 def run_stream(
     spark: SparkSession, writer: DataStreamWriter, table_dir: str, poll_seconds: int | None
 ) -> None:
@@ -52,9 +57,6 @@ def run_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{poll_seconds} seconds")
-
-    for setting, default in _STATE_DEFAULTS.items():
-        spark.conf.set(setting, spark.conf.get(setting, default))
     writer.option("checkpointLocation", f"{table_dir}_checkpoint").start().awaitTermination()
 
 

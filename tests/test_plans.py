@@ -16,16 +16,19 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def test_a_hot_key_is_split_even_against_a_freshly_aggregated_lookup(spark, settings):
+def test_a_hot_key_is_split_even_between_two_aggregations_by_it(spark, settings):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB",
         }
     )
     rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 50 = 0, id, 1) AS key", "id")
-    assert "skew=true" in final_plan(look_up(rows, rows.groupBy("key").count(), ["key"], "left"))
+    sizes = rows.groupBy("key").count()
+    for joined, split in [(look_up(rows, sizes, ["key"]), True), (rows.join(sizes, "key"), False)]:
+        assert ("skew=true" in final_plan(joined.groupBy("key").max("id", "count"))) == split
 
 
 def test_one_huge_group_is_numbered_by_many_tasks(spark, settings):
