@@ -16,6 +16,7 @@ from socialmart.plans.ingest import (
     keys,
     progress,
     reload,
+    scraper_files,
     seeding,
     selection,
     targets,
@@ -49,6 +50,7 @@ SUBJECTS: dict[str, list[Job]] = {
         inspection.fetch_caps,
     ],
     "Ingest state": [
+        scraper_files.load_scraper_files,
         progress.progress_rows,
         progress.pending_pages,
         progress.state_reconciliation,

@@ -16,6 +16,14 @@ from socialmart.session import build_session
 
 _SHOWN_ROWS = 50
 
+# Help for the options that many jobs share. A job's own are explained in its description.
+_SHARED_OPTIONS = {
+    "output_dir": "where the job keeps its tables; without it, this is a trial run",
+    "state_dir": "where the ingest state is kept; default: the folder 'state' of the output",
+    "files_per_batch": "the most files per table in one micro-batch; default: %(default)s",
+    "poll_seconds": "keep running and look for new files this often",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, then store its result or show its first rows."""
@@ -64,9 +72,11 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
         kind = get_args(kind)[0]
     if kind is bool:
         return {"action": "store_true"}
-    option = {"default": parameter.default}
-    if parameter.default is not None:
-        option["help"] = "default: %(default)s"
+    default_help = None if parameter.default is None else "default: %(default)s"
+    option = {
+        "default": parameter.default,
+        "help": _SHARED_OPTIONS.get(parameter.name, default_help),
+    }
     if get_origin(kind) is Sequence:
         return {**option, "nargs": "+"}
     return {**option, "type": _utc_time if kind is datetime else kind}

@@ -26,6 +26,10 @@ _VOCABULARY_SIZE = 2000
 _MIN_TERM_SHARE = 0.005
 _TERMS_PER_TOPIC = 6
 
+# A seeding step samples the points that are far from the seeds so far. Spark's default of two can
+# end with fewer seeds than clusters when most points are copies and the rest lie close to them.
+_SEEDING_STEPS = 5
+
 
 def cluster(points: DataFrame, k: int, distance: str = "euclidean", starts: int = 1) -> DataFrame:
     """Add the `cluster` of each row's `features`, which count `weight` times.
@@ -37,12 +41,15 @@ def cluster(points: DataFrame, k: int, distance: str = "euclidean", starts: int
     if distinct < 2:
         return points.withColumn("cluster", F.lit(0))
     learner = KMeans(
-        k=distinct, distanceMeasure=distance, weightCol="weight", predictionCol="cluster"
+        k=distinct,
+        initSteps=_SEEDING_STEPS,
+        distanceMeasure=distance,
+        weightCol="weight",
+        predictionCol="cluster",
     )
     fits = {f"seed_{n}": partial(learner.fit, points, {learner.seed: n}) for n in range(starts)}
     models = run_together(points.sparkSession, **fits).values()
-    best = min(models, key=lambda it: (it.summary.clusterSizes.count(0), it.summary.trainingCost))
-    return best.transform(points)
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
 
 def brand_segments(spark: SparkSession, input_dir: str, segments: int = SEGMENTS) -> DataFrame:

@@ -74,7 +74,7 @@ def restock_demand(spark: SparkSession, input_dir: str, limit: int = 5) -> DataF
 
 
 def brand_intent_monthly(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Report each brand's monthly mix of intents, and the share of complaints among customers'."""
+    """Report each brand's monthly mix of intents, and its rate of complaints."""
     comments = latest_comments(InputTables(spark, input_dir)).where("commented_at IS NOT NULL")
     intents = {name: f"count_if(customer_intent = '{it}')" for name, it in _INTENT_COLUMNS.items()}
     months = comments.groupBy("page", *named(month_key=month_of_day(utc_day("commented_at"))))

@@ -114,6 +114,22 @@ def test_brands_with_equal_mixes_share_a_segment(spark, tmp_path):
     assert a[3] == b[3] == c[3] == 0
 
 
+def test_four_mixes_give_four_segments_however_close_two_of_them_are(spark, tmp_path):
+    texts = {f"sale {n}": ["sale"] * 10 for n in range(60)}
+    texts |= {f"eid {n}": ["eid"] * 10 for n in range(60)}
+    texts |= {"mostly sale": ["sale"] * 8 + ["lawn"] * 2, "nearly eid": ["eid"] * 400 + ["lawn"]}
+    rows = posts(*({"page": page, "post_text": text} for page in texts for text in texts[page]))
+    segments = brand_segments(spark, land(tmp_path, fb_posts=rows)).groupBy("segment").count()
+    assert values(segments, "count") == [(1,), (1,), (60,), (60,)]
+
+
+def test_without_training_rows_there_are_no_predictions(spark, tmp_path):
+    late_post = {"posted_at": "2026-10-01 10:00:00", "likes": 9.0}
+    input_dir = land(tmp_path, fb_posts=posts(late_post), ig_comments=comments("unlabelled"))
+    assert values(likes_model(spark, input_dir), "predicted") == [(None,)]
+    assert values(intent_model(spark, input_dir), "predicted_intent") == [(None,)]
+
+
 def test_campaigns_are_suggested_from_wording_other_than_keywords(spark, tmp_path):
     texts = ["Cosy shawls for winter"] * 9 + ["Prices slashed, wholesale"] * 9 + ["So cosy", None]
     input_dir = land(tmp_path, fb_posts=posts(*({"post_text": text} for text in texts)))

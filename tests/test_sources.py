@@ -1,4 +1,4 @@
-"""Sinks, CSV files and scratch space."""
+"""Sinks, CSV and JSON files, and scratch space."""
 
 import json
 import os
@@ -8,9 +8,10 @@ from types import SimpleNamespace
 import pytest
 
 from socialmart.operators.upsert import merge_into, replace_by_key, same_key
-from socialmart.plans.ingest.progress import saved_pages
+from socialmart.plans.ingest.progress import pending_pages
+from socialmart.plans.ingest.scraper_files import load_scraper_files
+from socialmart.plans.ingest.targets import competitor_handles
 from socialmart.sources.csv_files import read_csv, write_csv
-from socialmart.sources.json_files import read_registry, read_state_documents, read_target_list
 from socialmart.sources.sinks import AppendTable, VersionedTable
 from socialmart.workspace import scratch_folder, shared_folder
 from tests.support import frame, values
@@ -81,17 +82,18 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_the_newest_state_file_wins(spark, tmp_path):
-    for changed_at, name in [(2000, "a.json"), (1000, "b.json")]:
-        state = {"facebook_pages": {"Alpha": {"posts_scraped": changed_at}}}
-        (tmp_path / name).write_text(json.dumps(state, indent=2))
-        os.utime(tmp_path / name, (changed_at, changed_at))
-    pages = saved_pages(read_state_documents(spark, str(tmp_path)))
-    assert values(pages, "page", "posts_scraped") == [("Alpha", 2000)]
-
-
-def test_hand_kept_json_lists_are_read_as_input_tables(spark, tmp_path):
-    path = tmp_path / "list.json"
-    path.write_text(json.dumps([{"name": "Alpha", "url": "u", "ig_handle": "alpha"}], indent=2))
-    assert values(read_target_list(spark, str(path), "Facebook")) == [("Facebook", "Alpha", "u")]
-    assert values(read_registry(spark, str(path)), "company", "ig_handle") == [("Alpha", "alpha")]
+def test_the_scrapers_files_become_input_tables(spark, tmp_path):
+    (tmp_path / "state").mkdir()
+    for name, changed_at, completed in [("newer", 2000, True), ("older", 1000, False)]:
+        path = tmp_path / "state" / f"{name}.json"
+        state = {"facebook_pages": {"Alpha": {"completed": completed}}}
+        path.write_text(json.dumps(state, indent=2))
+        os.utime(path, (changed_at, changed_at))
+    entries = [{"name": "Alpha", "url": "https://site.example/alpha", "ig_handle": "alpha"}]
+    for name in ("facebook_pages", "instagram_pages", "competitors"):
+        (tmp_path / f"{name}.json").write_text(json.dumps(entries, indent=2))
+
+    tables = str(tmp_path / "tables")
+    load_scraper_files(spark, str(tmp_path), tables)
+    assert values(pending_pages(spark, tables), "platform", "page") == [("Instagram", "Alpha")]
+    assert values(competitor_handles(spark, tables)) == [("Alpha", "instagram", "alpha", True)]

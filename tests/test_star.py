@@ -58,6 +58,16 @@ def test_only_the_published_campaign_report_multiplies_likes_by_comments(spark):
         assert values(report, "total_posts", "total_likes", "sales_inquiries") == [(2, likes, 3)]
 
 
+def test_empty_sheets_give_empty_tables_and_a_full_calendar(spark, empty_dir):
+    assert values(star_build(spark, empty_dir)) == [
+        ("dim_brand", 0, 0, None),
+        ("dim_campaign", 0, 0, None),
+        ("dim_comments", 0, 0, 0),
+        ("dim_date", 1826, 1826, None),
+        ("fact_posts", 0, 0, 0),
+    ]
+
+
 def test_a_rebuild_leaves_no_row_of_the_earlier_star(spark, sample_dir, awkward_dir, tmp_path):
     for input_dir in (sample_dir, awkward_dir):
         star_build(spark, input_dir, str(tmp_path))
