@@ -6,6 +6,8 @@ _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this is the NUL character, which then vanishes from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

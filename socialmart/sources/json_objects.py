@@ -36,14 +36,15 @@ def unreadable_objects(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _parse(rows: DataFrame, column: str, item_type: str) -> DataFrame:
-    # from_json stops after the first value and keeps what it read of a broken one. Inside an
-    # envelope, the closing field is reached only if the text is whole and nothing trails it.
-    envelope = F.concat(F.lit('{"item":'), F.col(column), F.lit(',"_closed":true}'))
-    schema = f"item {item_type}, _closed BOOLEAN, _irregular STRING"
+    # from_json stops after the first value and keeps what it read of a broken one. So the text is
+    # put in a list inside an envelope: it is one whole value only if the list then has one element
+    # and the envelope's closing field is reached.
+    envelope = F.concat(F.lit('{"_values":['), F.col(column), F.lit('],"_closed":true}'))
+    schema = f"_values ARRAY<{item_type}>, _closed BOOLEAN, _irregular STRING"
     # Behind a generator the text is parsed once; filters on its fields would repeat the parse.
     parsed = rows.select("*", F.inline(F.array(F.from_json(envelope, schema, _STRICT))))
     # An irregular text has a wrongly typed field or bad syntax. Only those get a second look.
     readable = f"""
-        _closed IS NOT NULL AND item IS NOT NULL
+        _closed IS NOT NULL AND get(_values, 0) IS NOT NULL AND size(_values) = 1
         AND (_irregular IS NULL OR json_object_keys({column}) IS NOT NULL)"""
-    return parsed.withColumn("readable", F.expr(readable)).drop("_closed", "_irregular")
+    return parsed.selectExpr(*rows.columns, "get(_values, 0) AS item", f"{readable} AS readable")

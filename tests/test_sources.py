@@ -51,7 +51,7 @@ def test_a_merge_can_move_the_last_row_out_of_a_partition(spark, tmp_path):
 
 def test_csv_keeps_every_character(spark, tmp_path):
     texts = ["a,b", '"', '""', "\\", '\\"', "a\r\nb", "a\rb", "\n", " x ", "'12", "#", "😍", "null"]
-    texts += ["a\x00b", "\t", "\ufeffa", "a\u2028b"]
+    texts += ["a\x00b", '"\x00,\x00', "\t", "\ufeffa", "a\u2028b"]
     numbers = [5000001345799310.0, float("inf"), float("-inf"), 0.1, None]
     rows = [(text, n, numbers[n % 5], text) for n, text in enumerate(texts)]
     schema = "first STRING, n INT, number DOUBLE, last STRING"
