@@ -12,7 +12,7 @@ from socialmart.operators.running import Running, medians, with_running
 from socialmart.operators.sessions import merge_spans, time_spans
 from socialmart.plans.curated.current import latest_posts
 from socialmart.plans.vocabulary import CORE_CAMPAIGN
-from socialmart.sources.schemas import FACEBOOK, INSTAGRAM
+from socialmart.sources.schemas import FACEBOOK
 from socialmart.sources.tables import InputTables
 
 WAVE_GAP = timedelta(days=14)
@@ -90,13 +90,9 @@ def post_format_performance(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def hashtag_performance(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report how widely each Instagram hashtag is used, its average likes and its main user."""
-    tables = InputTables(spark, input_dir, only=["ig_posts"])
-    tags = "transform(split(hashtags, ','), tag -> lower(trim(tag)))"
-    tagged = (
-        latest_posts(tables)
-        .where(f"platform = '{INSTAGRAM}'")
-        .selectExpr("page", "likes", f"explode(array_except({tags}, array(''))) AS hashtag")
-    )
+    posts = latest_posts(InputTables(spark, input_dir, only=["ig_posts"]))
+    tags = "array_except(transform(split(hashtags, ','), tag -> lower(trim(tag))), array(''))"
+    tagged = posts.selectExpr("page", "likes", f"explode({tags}) AS hashtag")
     by_brand = tagged.groupBy("hashtag", "page").agg(
         *named(posts="count(*)", liked_posts="count(likes)", likes="sum(double(likes))")
     )

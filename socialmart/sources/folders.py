@@ -1,5 +1,7 @@
 """Folder access through Hadoop's file system API, which covers local disks, HDFS and buckets."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -9,6 +11,8 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_text = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def has(self, name: str) -> bool:
@@ -19,9 +23,10 @@ class Folder:
         """The numbers of the `column=<number>` subfolders, in ascending order."""
         if not self.has(below):
             return []
-        prefix = f"{column}="
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._inside(below)))
-        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+        # The listing comes over as one text, {first,second}. Asking the JVM for entry after entry
+        # would take seconds once a stream has written some thousand batches.
+        paths = self._paths_of(self._files.listStatus(self._inside(below)))
+        return sorted(map(int, re.findall(rf"/{column}=(-?\d+)[,}}]", self._as_text(paths))))
 
     def add_marker(self, name: str) -> None:
         """Create the empty file `name`, whose presence records that a step was reached."""

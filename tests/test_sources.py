@@ -12,6 +12,7 @@ from socialmart.plans.ingest.progress import pending_pages
 from socialmart.plans.ingest.scraper_files import load_scraper_files
 from socialmart.plans.ingest.targets import competitor_handles
 from socialmart.sources.csv_files import read_csv, write_csv
+from socialmart.sources.folders import Folder
 from socialmart.sources.sinks import AppendTable, VersionedTable
 from socialmart.workspace import scratch_folder, shared_folder
 from tests.support import frame, values
@@ -28,6 +29,13 @@ def test_writing_a_load_again_replaces_only_that_load(spark, tmp_path):
     assert values(table.read(through=1)) == [("a", 1)]
 
 
+def test_only_a_folders_own_partitions_are_listed_and_in_numeric_order(spark, tmp_path):
+    table = tmp_path / "load_id=7" / "a table"
+    for name in ("load_id=10", "load_id=9", "_temporary", "old_load_id=3"):
+        (table / name).mkdir(parents=True)
+    assert Folder(spark, str(table)).partitions("load_id") == [9, 10]
+
+
 def test_a_version_without_its_commit_marker_is_ignored(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), MONTHLY, "month_key")
     table.commit(frame(spark, MONTHLY, [("a", 1)]))
