@@ -25,7 +25,7 @@ from socialmart.plans.ingest.store import (
     rows_per_fetch,
     with_blank_pages,
 )
-from socialmart.sources.schemas import FACEBOOK, INSTAGRAM
+from socialmart.sources.schemas import FACEBOOK, INSTAGRAM, PAYLOAD_TABLES
 from socialmart.sources.tables import InputTables, Tables
 from socialmart.workspace import materialize, run_together
 
@@ -110,16 +110,17 @@ def judge_items(keyed: DataFrame, fetches: DataFrame, known: DataFrame) -> DataF
 
 
 def plan_increment(
-    tables: Tables, keyed: DataFrame, pages: DataFrame, known: DataFrame
+    landed: Tables, keyed: DataFrame, pages: DataFrame, known: DataFrame
 ) -> Increment:
     """Work out what the `keyed` items add to `pages`, the seeded state of the tracked pages."""
     fetches = materialize(trace_boundaries(keyed, pages), "fetches")
-    judged = materialize(judge_items(keyed, fetches, known), "judged-items")
-    new_items = tables["post_payloads"].join(judged.where("is_new"), "item_id", "left_semi")
+    # Most fetched posts are known, so the few others' payloads are picked out once for all tables.
+    payloads = landed["post_payloads"].select("item_id", "fetched_at", "payload")
+    judged = materialize(judge_items(keyed, fetches, known).join(payloads, "item_id"), "new-items")
     return Increment(
         fetches,
         judged.select("run_no", *POST).distinct(),
-        flatten_items(new_items, tables["comment_payloads"]),
+        flatten_items(judged.where("is_new"), landed["comment_payloads"]),
     )
 
 
@@ -142,13 +143,14 @@ def ingest_new_runs(spark: SparkSession, tables: Tables, store: IngestStore) ->
 def _apply_runs(
     spark: SparkSession, tables: Tables, store: IngestStore, runs: Sequence[int]
 ) -> None:
+    landed = {name: tables[name].where(F.col("run_no").isin(*runs)) for name in PAYLOAD_TABLES}
     keyed = run_together(
         spark,
-        keyed=lambda: keyed_items(tables["post_payloads"].where(F.col("run_no").isin(*runs))),
+        keyed=lambda: keyed_items(landed["post_payloads"]),
         unreadable=lambda: store.set_aside_unreadable(tables, runs),
     )["keyed"]
     pages = store.pages().join(tables["page_targets"], PAGE, "left_semi")
-    increment = plan_increment(tables, keyed, pages, store.read("known_keys"))
+    increment = plan_increment(landed, keyed, pages, store.read("known_keys"))
     _warn_of_missed_boundaries(increment.fetches)
     for run_no in _run_numbers(increment.fetches):
         _commit_run(store, increment, run_no)

@@ -27,9 +27,9 @@ def incremental_posts(spark: SparkSession, input_dir: str) -> DataFrame:
 def incremental_comments(spark: SparkSession, input_dir: str) -> DataFrame:
     """Collect both platforms' comments for just the posts that are new against the saved state."""
     tables = InputTables(spark, input_dir)
-    new_posts = materialize(incremental_posts(spark, input_dir).drop("pos"), "new-posts")
-    new_items = tables["post_payloads"].join(new_posts, "item_id", "left_semi")
-    raw = flatten_items(new_items, tables["comment_payloads"])
+    payloads = tables["post_payloads"].select("item_id", "fetched_at", "payload")
+    new_posts = materialize(incremental_posts(spark, input_dir).join(payloads, "item_id"), "posts")
+    raw = flatten_items(new_posts, tables["comment_payloads"])
 
     shared = ["post_item_id", "int(idx) AS idx", "comment_id", "comment_text"]
     facebook = materialize(raw["fb_comments"], "new-comments")

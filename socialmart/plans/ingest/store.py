@@ -17,7 +17,7 @@ from socialmart.plans.ingest.keys import FETCH, PAGE
 from socialmart.plans.ingest.progress import report_unreadable_files, saved_keys, saved_pages
 from socialmart.sources.folders import Folder
 from socialmart.sources.json_objects import unreadable_objects
-from socialmart.sources.schemas import POST_SHEETS, RAW_SCHEMAS
+from socialmart.sources.schemas import PAYLOAD_TABLES, POST_SHEETS, RAW_SCHEMAS
 from socialmart.sources.sinks import AppendTable, VersionedTable
 from socialmart.sources.tables import Tables
 from socialmart.workspace import run_together, scratch_folder
@@ -135,7 +135,7 @@ class IngestStore:
         """Keep the payloads of `runs` that are no JSON object in the quarantine table, by run."""
         landed = union_all(
             tables[name].selectExpr(f"'{name}' AS source", "item_id", "payload", "run_no")
-            for name in ("post_payloads", "comment_payloads")
+            for name in PAYLOAD_TABLES
         )
         unreadable = unreadable_objects(landed.where(F.col("run_no").isin(*runs)), "payload")
         writer = unreadable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

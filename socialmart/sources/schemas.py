@@ -7,6 +7,7 @@ PLATFORMS = (FACEBOOK, INSTAGRAM)
 POST_SHEETS = ("fb_posts", "ig_posts")
 COMMENT_SHEETS = ("fb_comments", "ig_comments")
 SHEETS = POST_SHEETS + COMMENT_SHEETS
+PAYLOAD_TABLES = ("post_payloads", "comment_payloads")
 
 INPUT_SCHEMAS = {
     "fb_posts": """
