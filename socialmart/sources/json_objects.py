@@ -1,8 +1,13 @@
 """Strict parsing of a text column that should hold exactly one JSON object."""
 
+import secrets
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A field name that no text can know, and so cannot forge.
+_SEAL = f"_{secrets.token_hex(8)}"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -17,7 +22,10 @@ def parse_objects(rows: DataFrame, column: str, fields: str = "") -> DataFrame:
     spoil the others. Declare lists and maps of objects with STRING elements and parse those one
     by one, so that an odd element cannot spoil its neighbours either.
     """
-    return _parse(rows, column, f"STRUCT<{fields}>")
+    if not fields:
+        return _parse(rows, column, f"STRUCT<{_SEAL} STRING>").withColumn("item", F.struct())
+    parsed = _parse(rows, column, f"STRUCT<{fields}, {_SEAL} STRING>")
+    return parsed.withColumn("item", F.col("item").dropFields(_SEAL))
 
 
 def readable_objects(rows: DataFrame, column: str, fields: str = "") -> DataFrame:
@@ -37,14 +45,14 @@ def unreadable_objects(rows: DataFrame, column: str) -> DataFrame:
 
 def _parse(rows: DataFrame, column: str, item_type: str) -> DataFrame:
     # from_json stops after the first value and keeps what it read of a broken one. So the text is
-    # put in a list inside an envelope: it is one whole value only if the list then has one element
-    # and the envelope's closing field is reached.
-    envelope = F.concat(F.lit('{"_values":['), F.col(column), F.lit('],"_closed":true}'))
-    schema = f"_values ARRAY<{item_type}>, _closed BOOLEAN, _irregular STRING"
+    # put in a list, ahead of a seal: it is one whole value only if the seal is then the second.
+    opening, closing = f'{{"{_SEAL}":[', f',{{"{_SEAL}":"end"}}]}}'
+    envelope = F.concat(F.lit(opening), F.col(column), F.lit(closing))
+    schema = f"{_SEAL} ARRAY<{item_type}>, _irregular STRING"
     # Behind a generator the text is parsed once; filters on its fields would repeat the parse.
     parsed = rows.select("*", F.inline(F.array(F.from_json(envelope, schema, _STRICT))))
     # An irregular text has a wrongly typed field or bad syntax. Only those get a second look.
     readable = f"""
-        _closed IS NOT NULL AND get(_values, 0) IS NOT NULL AND size(_values) = 1
+        get({_SEAL}, 0) IS NOT NULL AND get({_SEAL}, 1)['{_SEAL}'] IS NOT NULL
         AND (_irregular IS NULL OR json_object_keys({column}) IS NOT NULL)"""
-    return parsed.selectExpr(*rows.columns, "get(_values, 0) AS item", f"{readable} AS readable")
+    return parsed.selectExpr(*rows.columns, f"get({_SEAL}, 0) AS item", f"{readable} AS readable")

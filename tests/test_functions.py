@@ -84,6 +84,8 @@ def test_only_one_whole_object_is_readable(spark):
         "", "null", "5", "[]", '[{"n": 1}]', "<html>", '{"n": 1', '{"n": 1} x', '{"n": 1}}',
         '{"n": 1}{"n": 2}', "{'n': 1}", '{"n": NaN}', '{"n": 1,}', '{"o": {"a": 1,}, "n": 1}',
         '{"n": 1}, "m": 2', '{"n": 1}, "o": {}', '{"n": 1}, {"n": 2}', '{"n": 1}, 5', "{}, null",
+        '{"postId":"7","url":"u"}],"images":["a"', '{"postId":"8"}],"_closed":true}<html>',
+        '{"n": 1}],"_values":[{"n": 2}', '{"n": 1}]}', '{"n": "x"}],"o":[1',
     ]
     rows = frame(spark, "body STRING", [(text,) for text in whole + broken])
     parsed = parse_objects(rows, "body", "n BIGINT, o STRUCT<a STRING>")
