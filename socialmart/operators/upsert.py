@@ -1,52 +1,69 @@
-"""Merging changes into a partitioned table, rewriting only the partitions that they touch."""
+"""Merging changes into a partitioned table, reading and rewriting only what they touch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from socialmart.sources.sinks import VersionedTable
+from socialmart.functions.partitions import bucket_of
+from socialmart.sources.sinks import MergedTable, PartitionedLog
 from socialmart.workspace import cached
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def merge_into(
-    table: VersionedTable,
+    table: MergedTable,
     changes: DataFrame,
-    merge: Combine,
-    affected: Combine | None = None,
+    merge: Merge,
+    moved_from: DataFrame | None = None,
     version: int | None = None,
 ) -> None:
     """Commit `merge(stored, changes)` in place of the partitions that `changes` fall into.
 
-    If a change can concern a stored row in another partition, `affected(stored, changes)` must
-    select those rows, and their partitions are rewritten too. Changes to a new table are stored
-    as they are, and without changes nothing is written.
+    If a change can concern a stored row in another partition, `moved_from` must name those
+    partitions in the table's partition column. Without changes nothing is written.
     """
-    if table.latest_version() is None:
-        table.commit(changes, version)
+    if table.next_version() == 1:
+        table.commit(merge(table.read(), changes), version)
         return
     with cached(changes):
-        touched = _partitions(changes, table)
-        if touched and affected:
-            touched |= _partitions(affected(table.read(), changes), table)
-        if touched:
+        places = changes.select(table.partition_by)
+        if moved_from is not None:
+            places = places.union(moved_from.select(table.partition_by))
+        if touched := {partition for (partition,) in places.dropna().distinct().collect()}:
             table.commit(merge(table.read(touched), changes), version, replaces=touched)
 
 
-def same_key(*keys: str) -> Combine:
-    """For `affected`: the stored rows that share their key with a change."""
-    return lambda stored, changes: stored.join(changes, list(keys), "left_semi")
+def merge_once(table: MergedTable, rows: DataFrame, keys: Sequence[str], merge: Merge) -> None:
+    """Merge into `table` those `rows` whose key and `sheet_row` it has not absorbed yet.
+
+    A ledger, bucketed by `keys`, notes each absorbed row and its partition under the table's next
+    version, so the note counts exactly when that version is committed. One lookup in it tells both
+    which rows are new and in which partitions earlier rows of their keys lie.
+    """
+    noted = rows.select(*keys, "sheet_row", table.partition_by).dtypes
+    schema = ", ".join(dict.fromkeys(f"{name} {kind}" for name, kind in noted))
+    ledger = PartitionedLog(rows.sparkSession, f"{table.path}_ledger", schema, bucket_of(*keys))
+    version = table.next_version()
+    if version == 1:
+        ledger.write(rows, version)
+        merge_into(table, rows, merge)
+        return
+    # Narrowed to a small portion's keys first, the ledger's buckets are scanned but not shuffled.
+    with cached(rows):
+        buckets = ledger.read(version - 1, ledger.parts_of(rows))
+        earlier = buckets.join(rows, list(keys), "left_semi")
+        with cached(earlier):
+            fresh = rows.join(earlier, sorted({*keys, "sheet_row"}), "left_anti")
+            if not fresh.isEmpty():
+                added = ledger.write(fresh, version)
+                merge_into(table, fresh, merge, earlier.join(added, list(keys), "left_semi"))
 
 
-def replace_by_key(*keys: str) -> Combine:
+def replace_by_key(*keys: str) -> Merge:
     """For `merge`: each change takes the place of the stored row with its key, if there is one."""
 
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return stored.join(changes, list(keys), "left_anti").unionByName(changes)
 
     return merge
-
-
-def _partitions(rows: DataFrame, table: VersionedTable) -> set[int]:
-    return {value for (value,) in rows.select(table.partition_by).distinct().collect()}

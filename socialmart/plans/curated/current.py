@@ -1,19 +1,19 @@
 """The newest version of each post and comment, out of sheets that only ever append.
 
 Analyses call `latest_posts` and `latest_comments` directly. The two jobs keep the same rows in
-stored tables, partitioned by month so that new rows rewrite only the months that they concern.
+stored tables, partitioned by week so that new rows rewrite only the weeks that they concern.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialmart.functions.cells import month_of
+from socialmart.functions.partitions import week_of
 from socialmart.operators.frames import named, union_all
 from socialmart.operators.ranking import newest
-from socialmart.operators.upsert import merge_into, replace_by_key, same_key
+from socialmart.operators.upsert import merge_once
 from socialmart.plans.sheets.typed import BARE_COMMENT_ID, unite_comments, unite_posts
 from socialmart.sources.schemas import column_names
-from socialmart.sources.sinks import AppendTable, VersionedTable
+from socialmart.sources.sinks import MergedTable
 from socialmart.sources.tables import InputTables, Tables
 from socialmart.workspace import scratch_folder
 
@@ -23,11 +23,11 @@ COMMENT_KEY = ["platform", "comment_id"]
 _POSTS = """
     platform STRING, post_id BIGINT, sheet_row BIGINT, page STRING, posted_at TIMESTAMP,
     date_key INT, campaign_category STRING, likes BIGINT, shares BIGINT, comments_count BIGINT,
-    versions BIGINT, month_key INT"""
+    versions BIGINT, week INT"""
 _COMMENTS = """
     platform STRING, comment_id STRING, sheet_row BIGINT, page STRING, post_id BIGINT,
     commented_at TIMESTAMP, author_username STRING, comment_text STRING, customer_intent STRING,
-    comment_likes INT, month_key INT"""
+    comment_likes INT, week INT"""
 
 
 def identified_posts(sheets: Tables) -> DataFrame:
@@ -52,38 +52,21 @@ def latest_comments(sheets: Tables) -> DataFrame:
     return newest(identified_comments(sheets).where("page IS NOT NULL"), COMMENT_KEY, "sheet_row")
 
 
-def by_month(rows: DataFrame, schema: str) -> DataFrame:
-    """The columns of a table partitioned by the month of `date_key`, or by 0 without a date."""
-    partitioned = rows.withColumn("month_key", month_of("coalesce(date_key, 0)"))
+def by_week(rows: DataFrame, time: str, schema: str) -> DataFrame:
+    """The columns of a table that is partitioned by the `week` of the timestamp `time`."""
+    partitioned = rows.withColumn("week", F.expr(week_of(f"unix_seconds({time})")))
     return partitioned.select(*column_names(schema))
 
 
-def claim_new_rows(table: VersionedTable, posts: DataFrame) -> DataFrame | None:
-    """The sheet rows of `posts` that `table` has not absorbed yet, or None if there are none.
-
-    They are noted in a ledger under the table's next version, so they count as absorbed exactly
-    when that version is committed. This keeps a row from being added to a total twice.
-    """
-    identity = "platform STRING, sheet_row BIGINT"
-    ledger = AppendTable(posts.sparkSession, f"{table.path}_ledger", identity)
-    version = table.next_version()
-    fresh = posts.join(ledger.read(through=version - 1), column_names(identity), "left_anti")
-    if version > 1 and fresh.isEmpty():
-        return None
-    ledger.write(fresh, version)
-    return fresh
-
-
 def upsert_posts(spark: SparkSession, sheets: Tables, output_dir: str) -> DataFrame:
     """Apply any portion of the post sheets to the stored table, and return the table.
 
     Portions may overlap and come in any order.
     """
-    table = VersionedTable(spark, f"{output_dir}/current_posts", _POSTS, "month_key")
-    if (fresh := claim_new_rows(table, identified_posts(sheets))) is not None:
-        changes = _merge_versions(by_month(fresh.withColumn("versions", F.lit(1)), _POSTS))
-        merge_into(table, changes, _merge_versions, same_key(*POST_KEY))
-    return table.read().drop("month_key")
+    table = MergedTable(spark, f"{output_dir}/current_posts", _POSTS, "week")
+    posts = identified_posts(sheets).withColumn("versions", F.lit(1))
+    merge_once(table, by_week(posts, "posted_at", _POSTS), POST_KEY, _merge_versions)
+    return table.read().drop("week")
 
 
 def _merge_versions(*posts: DataFrame) -> DataFrame:
@@ -95,12 +78,14 @@ def _merge_versions(*posts: DataFrame) -> DataFrame:
 
 def upsert_comments(spark: SparkSession, sheets: Tables, output_dir: str) -> DataFrame:
     """Apply any portion of the comment sheets to the stored table, and return the table."""
-    table = VersionedTable(spark, f"{output_dir}/current_comments", _COMMENTS, "month_key")
-    stored_rows = table.read().selectExpr(*COMMENT_KEY, "sheet_row AS stored_row")
-    compared = latest_comments(sheets).join(stored_rows, COMMENT_KEY, "left")
-    changes = by_month(compared.where("stored_row IS NULL OR sheet_row > stored_row"), _COMMENTS)
-    merge_into(table, changes, replace_by_key(*COMMENT_KEY), same_key(*COMMENT_KEY))
-    return table.read().drop("month_key")
+    table = MergedTable(spark, f"{output_dir}/current_comments", _COMMENTS, "week")
+    comments = identified_comments(sheets).where("page IS NOT NULL")
+    merge_once(table, by_week(comments, "commented_at", _COMMENTS), COMMENT_KEY, _newest_comments)
+    return table.read().drop("week")
+
+
+def _newest_comments(*comments: DataFrame) -> DataFrame:
+    return newest(union_all(comments), COMMENT_KEY, "sheet_row")
 
 
 def current_posts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

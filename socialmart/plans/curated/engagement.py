@@ -3,23 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialmart.functions.cells import as_date_key, as_id
+from socialmart.functions.cells import as_id, as_time
 from socialmart.operators.frames import named
 from socialmart.operators.ranking import newest
 from socialmart.operators.running import Running, with_running
 from socialmart.operators.upsert import merge_into, replace_by_key
-from socialmart.plans.curated.current import POST_KEY, by_month, latest_posts
+from socialmart.plans.curated.current import POST_KEY, by_week, latest_posts
 from socialmart.plans.ingest.flatten import flatten_fb_posts, flatten_ig_posts
 from socialmart.plans.sheets.typed import unite_posts
-from socialmart.sources.sinks import VersionedTable
+from socialmart.sources.sinks import MergedTable
 from socialmart.sources.tables import InputTables
-from socialmart.workspace import materialize, scratch_folder
+from socialmart.workspace import cached, materialize, scratch_folder
 
 _COUNTS = ["likes", "shares", "comments_count"]
 
+# `sheet_row` is the newest sheet row that a post has absorbed, or null if it was only fetched.
 _MERGED_POSTS = """
     platform STRING, post_id BIGINT, page STRING, likes BIGINT, shares BIGINT,
-    comments_count BIGINT, month_key INT"""
+    comments_count BIGINT, sheet_row BIGINT, week INT"""
 
 
 def fetched_posts(items: DataFrame) -> DataFrame:
@@ -27,11 +28,20 @@ def fetched_posts(items: DataFrame) -> DataFrame:
     facebook = flatten_fb_posts(items).drop("post_text")
     instagram = flatten_ig_posts(items).withColumn("shares", F.expr("0L"))
     posts = facebook.union(instagram.select(*facebook.columns))
-    typed = posts.withColumns({"post_id": as_id("post_id"), "date_key": as_date_key("posted_at")})
+    typed = posts.withColumns({"post_id": as_id("post_id"), "posted_at": as_time("posted_at")})
     return typed.where("post_id IS NOT NULL")
 
 
-def merge_counts(table: VersionedTable, fetched: DataFrame) -> DataFrame:
+def absorb_sheets(table: MergedTable, posts: DataFrame) -> None:
+    """Store the `posts` that `table` lacks, or has only from an earlier sheet row or a fetch."""
+    stored = table.read().selectExpr(*POST_KEY, "sheet_row AS stored_row", "week AS stored_week")
+    newer = posts.join(stored, POST_KEY, "left").where("coalesce(sheet_row > stored_row, true)")
+    with cached(newer):
+        changes, moved_from = newer.select(*posts.columns), newer.selectExpr("stored_week AS week")
+        merge_into(table, changes, replace_by_key(*POST_KEY), moved_from)
+
+
+def merge_counts(table: MergedTable, fetched: DataFrame) -> DataFrame:
     """Merge one fetched row per post into `table`, and return the `action` taken for each.
 
     A stored post keeps its page, and its likes if the fetch hides them.
@@ -40,7 +50,8 @@ def merge_counts(table: VersionedTable, fetched: DataFrame) -> DataFrame:
     merged = fetched.join(stored, POST_KEY, "left").withColumns(
         {
             "page": F.expr("coalesce(old.page, page)"),
-            "month_key": F.expr("coalesce(old.month_key, month_key)"),
+            "sheet_row": F.col("old.sheet_row"),
+            "week": F.expr("coalesce(old.week, week)"),
             "likes": F.expr("if(likes < 0, old.likes, likes)"),
         }
     )
@@ -61,17 +72,17 @@ def posts_merge_fetched(
 ) -> DataFrame:
     """Merge the landed fetches into the stored posts: insert new ones, refresh known ones' counts.
 
-    The first run starts the table from the sheets. The result is the table, with what this merge
+    Every run first absorbs what is new in the sheets. The result is the table, with what this merge
     did to each post.
     """
     output_dir = output_dir or scratch_folder(spark, "curated")
     tables = InputTables(spark, input_dir)
-    table = VersionedTable(spark, f"{output_dir}/merged_posts", _MERGED_POSTS, "month_key")
-    if table.latest_version() is None:
-        table.commit(by_month(latest_posts(tables), _MERGED_POSTS))
+    table = MergedTable(spark, f"{output_dir}/merged_posts", _MERGED_POSTS, "week")
+    absorb_sheets(table, by_week(latest_posts(tables), "posted_at", _MERGED_POSTS))
 
     fetched = newest(fetched_posts(tables["post_payloads"]), POST_KEY, "run_no", "item_id")
-    actions = merge_counts(table, by_month(fetched, _MERGED_POSTS))
+    fetched = fetched.withColumn("sheet_row", F.expr("bigint(NULL)"))
+    actions = merge_counts(table, by_week(fetched, "posted_at", _MERGED_POSTS))
     return table.read().join(actions, POST_KEY, "left").selectExpr(
         *POST_KEY,
         "page",

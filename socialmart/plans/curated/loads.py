@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from socialmart.functions.cells import month_of
 from socialmart.operators.frames import named
 from socialmart.operators.ranking import number_values
-from socialmart.operators.upsert import merge_into
-from socialmart.plans.curated.current import claim_new_rows
+from socialmart.operators.upsert import merge_into, merge_once, replace_by_key
 from socialmart.plans.sheets.typed import unite_posts
 from socialmart.plans.star.dimensions import brand_names
-from socialmart.sources.sinks import VersionedTable
+from socialmart.sources.sinks import MergedTable
 from socialmart.sources.tables import InputTables
 from socialmart.workspace import scratch_folder
 
@@ -25,54 +24,53 @@ BRAND_KEYS_CUTOFF = datetime(2026, 4, 1, tzinfo=UTC)
 MONTHLY_TOTALS_CUTOFF = datetime(2026, 10, 1, tzinfo=UTC)
 
 
-def brand_keys_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    """The brand dimension whose keys never change."""
-    return VersionedTable(spark, f"{output_dir}/brand_keys", "brand_id INT, brand_name STRING")
+def brand_keys_table(spark: SparkSession, output_dir: str) -> MergedTable:
+    """The brand dimension whose keys never change, with the load that added each brand."""
+    schema = "brand_id INT, brand_name STRING, load_no INT"
+    return MergedTable(spark, f"{output_dir}/brand_keys", schema, "load_no")
 
 
-def add_brands(table: VersionedTable, posts: DataFrame) -> int:
-    """Number the pages that the table lacks after its highest key, and return that key."""
+def add_brands(table: MergedTable, posts: DataFrame, load_no: int) -> None:
+    """Number the pages that the table lacks after its highest key."""
     stored = table.read()
     highest = stored.agg(F.max("brand_id")).first()[0] or 0
     unknown = brand_names(posts).distinct().join(stored, "brand_name", "left_anti")
     added = number_values(unknown, "brand_id", start=highest + 1)
-    if not added.isEmpty():
-        table.commit(stored.unionByName(added))
-    return highest
+    merge_into(table, added.withColumn("load_no", F.lit(load_no)), replace_by_key("brand_id"))
 
 
-def monthly_totals_table(spark: SparkSession, output_dir: str) -> VersionedTable:
+def monthly_totals_table(spark: SparkSession, output_dir: str) -> MergedTable:
     """Each page's totals by month, with the first and the last load that added to them."""
     schema = """
         page STRING, month_key INT, post_rows BIGINT, likes BIGINT, comments BIGINT,
         first_load INT, last_load INT"""
-    return VersionedTable(spark, f"{output_dir}/monthly_totals", schema, "month_key")
+    return MergedTable(spark, f"{output_dir}/monthly_totals", schema, "month_key")
 
 
-def add_to_monthly_totals(table: VersionedTable, posts: DataFrame) -> None:
+def add_to_monthly_totals(table: MergedTable, posts: DataFrame, load_no: int) -> None:
     """Add posts to the months that they fall in. Rows that were added before are skipped."""
-    fresh = claim_new_rows(table, posts.where("page IS NOT NULL AND date_key IS NOT NULL"))
-    if fresh is None:
-        return
-    load_no = table.next_version()
-    totals = fresh.groupBy("page", *named(month_key=month_of("date_key"))).agg(
+    shares = posts.where("page IS NOT NULL AND date_key IS NOT NULL").select(
+        "platform",
+        "sheet_row",
+        "page",
         *named(
-            post_rows="count(*)",
-            likes="coalesce(sum(likes), 0)",
-            comments="coalesce(sum(comments_count), 0)",
+            month_key=month_of("date_key"),
+            post_rows="1L",
+            likes="coalesce(likes, 0)",
+            comments="coalesce(comments_count, 0)",
             first_load=F.lit(load_no),
             last_load=F.lit(load_no),
-        )
+        ),
     )
 
     def add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
         sums = {total: f"sum({total})" for total in ("post_rows", "likes", "comments")}
-        together = stored.unionByName(changes).groupBy("page", "month_key")
+        together = stored.union(changes.select(*stored.columns)).groupBy("page", "month_key")
         return together.agg(
             *named(**sums, first_load="min(first_load)", last_load="max(last_load)")
         )
 
-    merge_into(table, totals, add_up)
+    merge_once(table, shares, ["platform", "sheet_row"], add_up)
 
 
 def dim_brand_stable_keys(
@@ -84,9 +82,9 @@ def dim_brand_stable_keys(
     """Number the brands scraped before `cutoff`, then add the rest without renumbering any."""
     table = brand_keys_table(spark, output_dir or scratch_folder(spark, "curated"))
     posts = unite_posts(InputTables(spark, input_dir))
-    add_brands(table, posts.where(_scraped_before(cutoff)))
-    highest_old_key = add_brands(table, posts)
-    return table.read().withColumn("is_new", F.col("brand_id") > highest_old_key)
+    add_brands(table, posts.where(_scraped_before(cutoff)), load_no=1)
+    add_brands(table, posts, load_no=2)
+    return table.read().selectExpr("brand_id", "brand_name", "load_no = 2 AS is_new")
 
 
 def monthly_totals_refresh(
@@ -98,12 +96,11 @@ def monthly_totals_refresh(
     """Total the posts scraped before `cutoff` by page and month, then merge in the later ones."""
     table = monthly_totals_table(spark, output_dir or scratch_folder(spark, "curated"))
     posts = unite_posts(InputTables(spark, input_dir))
-    add_to_monthly_totals(table, posts.where(_scraped_before(cutoff)))
-    later_load = table.next_version()
-    add_to_monthly_totals(table, posts.where(~_scraped_before(cutoff)))
-    change = f"""
-        CASE WHEN last_load < {later_load} THEN 'kept'
-             WHEN first_load < {later_load} THEN 'updated'
+    add_to_monthly_totals(table, posts.where(_scraped_before(cutoff)), load_no=1)
+    add_to_monthly_totals(table, posts.where(~_scraped_before(cutoff)), load_no=2)
+    change = """
+        CASE WHEN last_load = 1 THEN 'kept'
+             WHEN first_load = 1 THEN 'updated'
              ELSE 'inserted' END"""
     return table.read().withColumn("change", F.expr(change)).drop("first_load", "last_load")
 

@@ -1,6 +1,8 @@
 """Folder access through Hadoop's file system API, which covers local disks, HDFS and buckets."""
 
 import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +12,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
         self._as_text = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString
@@ -36,12 +39,25 @@ class Folder:
         """Create the subfolder `name` unless it exists."""
         self._files.mkdirs(self._inside(name))
 
-    def create_temporary(self) -> None:
-        """Create this folder, which must be new, and have it removed when the process ends."""
+    def create_temporary(self) -> Callable[[], None]:
+        """Create this folder, which must be new, and have it removed when the process ends.
+
+        Returns a function that removes it sooner.
+        """
         if self.has("."):
             raise FileExistsError(self.path)
         self.add_subfolder(".")
         self._files.deleteOnExit(self._inside("."))
+        return lambda: self._files.delete(self._inside("."), True)
+
+    @contextmanager
+    def interim_subfolder(self, name: str) -> Iterator["Folder"]:
+        """Create the subfolder `name`, which must be new, and remove it if the block ends well."""
+        if self.has(name):
+            raise FileExistsError(f"{self.path}/{name}")
+        self.add_subfolder(name)
+        yield Folder(self._spark, f"{self.path}/{name}")
+        self._files.delete(self._inside(name), True)
 
     def _inside(self, name: str):
         return self._hadoop_path(self.path, name)

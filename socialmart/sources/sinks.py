@@ -1,6 +1,6 @@
 """Parquet sinks whose writes can be repeated after a stop without losing or doubling rows."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,8 @@ from socialmart.functions.literals import literal_table
 from socialmart.sources.folders import Folder
 
 _COMMITTED = "_COMMITTED"
+_APPLIED = "_APPLIED"
+_LOADS_PER_MERGE = 16
 
 _struct = cache(StructType.fromDDL)
 
@@ -48,6 +50,19 @@ class AppendTable:
         """Store `rows` as one load, creating the table if it is absent, and return that load."""
         return overwrite(rows.to(_struct(self._schema)), f"{self._folder.path}/load_id={load_id}")
 
+    def write_from(self, rows: DataFrame, first_load: int) -> DataFrame:
+        """Make `rows`, which have a `load_id`, all the loads from `first_load` on; return them."""
+        self.empty_from(first_load)
+        loads = rows.to(_struct(f"{self._schema}, load_id BIGINT"))
+        loads.write.mode("append").partitionBy("load_id").parquet(self._folder.path)
+        return self.read().where(f"load_id >= {first_load}")
+
+    def empty_from(self, first_load: int) -> None:
+        """Overwrite with no rows what an interrupted job left in the loads from `first_load` on."""
+        for load_id in self.loads():
+            if load_id >= first_load:
+                self.write(self.empty(), load_id)
+
     def replace(self, rows: DataFrame, load_id: int) -> DataFrame:
         """Make `rows` the table's only load and return it."""
         load = rows.to(_struct(self._schema)).withColumn("load_id", F.lit(load_id))
@@ -70,87 +85,187 @@ class AppendTable:
 
 
 class VersionedTable:
-    """A table that is updated from its own rows.
+    """A small table that is updated from its own rows and keeps each state that it has had.
 
     Parquet cannot safely replace the files it is reading, so each update goes to a new `version`
-    folder, which counts only once its commit marker is there. With `partition_by` (an integer
-    column, never null) a version holds just the partitions that changed.
+    folder, which counts only once its commit marker is there.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
-    ):
-        self.path = path
-        self.partition_by = partition_by
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
-        self._partitions_by_version: dict[int, list[int]] = {}
 
     def latest_version(self) -> int | None:
         """The newest committed version, or None before the first commit."""
-        newest_first = reversed(self._folder.partitions("version"))
-        return next(filter(self.has_version, newest_first), None)
+        return _latest_version(self._folder)
+
+    def read(self) -> DataFrame:
+        """The rows of the newest committed version."""
+        if (version := self.latest_version()) is None:
+            return literal_table(self._spark, [], self._schema)
+        reader = self._spark.read.schema(self._schema)
+        return reader.parquet(f"{self._folder.path}/version={version}")
+
+    def prepare(self, rows: DataFrame, version: int) -> None:
+        """Write a version, which readers ignore until it is published."""
+        _require_unused(self._folder, version)
+        overwrite(rows.to(_struct(self._schema)), f"{self._folder.path}/version={version}")
+
+    def publish(self, version: int) -> None:
+        """Make a prepared version count, in one atomic step."""
+        self._folder.add_marker(f"version={version}/{_COMMITTED}")
+
+
+class MergedTable:
+    """A plain partitioned Parquet table whose partitions are replaced from their own rows.
+
+    The new partitions are drafted beside the table, marked as committed, and only then written over
+    the old ones. If that is interrupted, the next read or commit finishes it. So any reader finds
+    each row once, and no superseded copy is kept. `partition_by` is an integer column, never null.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str):
+        self.path = path
+        self.partition_by = partition_by
+        self._spark = spark
+        self._schema = schema
+        self._journal = Folder(spark, f"{path}_journal")
 
     def next_version(self) -> int:
-        """The number that follows the newest committed version."""
-        return (self.latest_version() or 0) + 1
+        """The number that follows the newest committed version; 1 for a new table."""
+        return (_latest_version(self._journal) or 0) + 1
 
     def has_version(self, version: int) -> bool:
         """Whether `version` was committed."""
-        return self._folder.has(f"version={version}/{_COMMITTED}")
+        return self._journal.has(f"version={version}/{_COMMITTED}")
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The current rows of the whole table, or of the given partitions."""
-        paths = [f"{self._folder.path}/{name}" for name in self._current_folders(partitions)]
-        if not paths:
-            return literal_table(self._spark, [], self._schema)
-        reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path)
-        return reader.parquet(*paths).to(_struct(self._schema))
+        """The rows of the whole table, or of the given partitions, until the next commit."""
+        folders = [Folder(self._spark, self.path)] if self._finish_last_commit() else []
+        return _read_partitions(self._spark, folders, self._schema, self.partition_by, partitions)
 
     def commit(
         self, rows: DataFrame, version: int | None = None, replaces: Collection[int] = ()
     ) -> None:
-        """Store `rows` as a new version.
-
-        In a partitioned table they replace the partitions that they fall into, and those in
-        `replaces` even if no row is left for them.
-        """
+        """Replace the partitions that `rows` fall into, and those in `replaces` even by no rows."""
         version = self.next_version() if version is None else version
-        self.prepare(rows, version, replaces)
-        self.publish(version)
-
-    def prepare(self, rows: DataFrame, version: int, replaces: Collection[int] = ()) -> None:
-        """The first half of `commit`: write the version, which readers still ignore."""
-        if version < self.next_version():
-            raise ValueError(f"{self._folder.path} is already past version {version}.")
-        name = f"version={version}"
+        _require_unused(self._journal, version)
+        entry = Folder(self._spark, f"{self._journal.path}/version={version}")
         rows = rows.to(_struct(self._schema))
-        if self.partition_by:
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        else:
-            writer = rows.write
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self._folder.path}/{name}")
-        for partition in replaces:
-            self._folder.add_subfolder(f"{name}/{self.partition_by}={partition}")
+        if not self._finish_last_commit():
+            _write_partitions(rows, self.path, self.partition_by)
+            entry.add_marker(_APPLIED)
+            entry.add_marker(_COMMITTED)
+            return
+        with entry.interim_subfolder(f"draft={len(entry.partitions('draft'))}") as draft:
+            _write_partitions(rows, draft.path, self.partition_by)
+            for partition in replaces:
+                draft.add_subfolder(f"{self.partition_by}={partition}")
+            entry.add_marker(_COMMITTED)
+            self._finish_last_commit()
+
+    def _finish_last_commit(self) -> bool:
+        """Apply the newest committed draft unless that was done; false if nothing is committed."""
+        if (version := _latest_version(self._journal)) is None:
+            return False
+        entry = Folder(self._spark, f"{self._journal.path}/version={version}")
+        if not entry.has(_APPLIED):
+            draft = Folder(self._spark, f"{entry.path}/draft={entry.partitions('draft')[-1]}")
+            rows = _read_partitions(self._spark, [draft], self._schema, self.partition_by)
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(self.partition_by).parquet(self.path)
+            filled = {file.split("/")[-2] for file in rows.inputFiles()}
+            for partition in draft.partitions(self.partition_by):
+                if (name := f"{self.partition_by}={partition}") not in filled:
+                    overwrite(rows.drop(self.partition_by).limit(0), f"{self.path}/{name}")
+            entry.add_marker(_APPLIED)
+        return True
+
+
+class PartitionedLog:
+    """A log that is searched one partition at a time, so that a lookup costs what it touches.
+
+    `part` is the SQL expression of a row's partition number. Loads are numbered from 1 without
+    gaps, and writing one again replaces it. Every 16th load absorbs the 15 before it, every 256th
+    the 255 before it, and so on, which keeps the folders to read few however long a stream runs.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, part: str):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._schema = schema
+        self._part = part
+
+    def parts_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that `rows` would be logged in."""
+        return {part for (part,) in rows.selectExpr(self._part).distinct().collect()}
+
+    def write(self, rows: DataFrame, load_id: int) -> DataFrame:
+        """Store `rows` as one load and return them as stored."""
+        load = rows.to(_struct(self._schema)).selectExpr("*", f"{load_id}L AS load_id")
+        absorbed = [it for it in _covering_loads(load_id - 1) if it > load_id - _span(load_id)]
+        merged = load.union(self._read(absorbed)).withColumn("part", F.expr(self._part))
+        _write_partitions(merged, f"{self._folder.path}/through={load_id}", "part")
+        return self._read([load_id]).where(f"load_id = {load_id}").drop("load_id")
+
+    def read(self, through: int | None = None, parts: Collection[int] | None = None) -> DataFrame:
+        """The rows of the loads up to `through` in the given partitions; by default, of all."""
+        if through is None:
+            through = max(self._folder.partitions("through"), default=0)
+        return self._read(_covering_loads(through), parts).drop("load_id")
+
+    def _read(self, loads: Iterable[int], parts: Collection[int] | None = None) -> DataFrame:
+        folders = [Folder(self._spark, f"{self._folder.path}/through={load}") for load in loads]
+        schema = f"{self._schema}, load_id BIGINT"
+        return _read_partitions(self._spark, folders, schema, "part", parts, self._folder.path)
+
+
+def _span(load_id: int) -> int:
+    """How many loads the folder of `load_id` holds."""
+    merges, remainder = divmod(load_id, _LOADS_PER_MERGE)
+    return 1 if remainder else _LOADS_PER_MERGE * _span(merges)
+
+
+def _covering_loads(through: int) -> Iterator[int]:
+    while through > 0:
+        yield through
+        through -= _span(through)
+
+
+def _latest_version(folder: Folder) -> int | None:
+    newest_first = reversed(folder.partitions("version"))
+    return next((it for it in newest_first if folder.has(f"version={it}/{_COMMITTED}")), None)
+
+
+def _require_unused(folder: Folder, version: int) -> None:
+    if version <= (_latest_version(folder) or 0):
+        raise ValueError(f"{folder.path} is already past version {version}.")
+
+
+def _write_partitions(rows: DataFrame, path: str, column: str) -> None:
+    writer = rows.hint("rebalance", column).write.partitionBy(column)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
 
-    def publish(self, version: int) -> None:
-        """The second half of `commit`: make a prepared version count, in one atomic step."""
-        self._folder.add_marker(f"version={version}/{_COMMITTED}")
 
-    def _current_folders(self, partitions: Collection[int] | None) -> list[str]:
-        if not self.partition_by:
-            latest = self.latest_version()
-            return [] if latest is None else [f"version={latest}"]
-        # A committed version never changes, so a long-running stream lists each of them once.
-        listed = self._partitions_by_version
-        for version in self._folder.partitions("version"):
-            if version not in listed and self.has_version(version):
-                listed[version] = self._folder.partitions(self.partition_by, f"version={version}")
-        newest = {partition: version for version in sorted(listed) for partition in listed[version]}
-        return [
-            f"version={version}/{self.partition_by}={partition}"
-            for partition, version in newest.items()
-            if partitions is None or partition in partitions
-        ]
+def _read_partitions(
+    spark: SparkSession,
+    folders: Sequence[Folder],
+    schema: str,
+    column: str,
+    wanted: Collection[int] | None = None,
+    base_path: str | None = None,
+) -> DataFrame:
+    """The rows in the `wanted` partitions of `folders`. No other partition's files are listed."""
+    paths = [
+        f"{folder.path}/{column}={partition}"
+        for folder in folders
+        for partition in folder.partitions(column)
+        if wanted is None or partition in wanted
+    ]
+    if not paths:
+        return literal_table(spark, [], schema)
+    if wanted is None:
+        paths = [folder.path for folder in folders]
+    reader = spark.read.schema(schema).option("basePath", base_path or folders[0].path)
+    return reader.parquet(*paths).to(_struct(schema))

@@ -4,8 +4,10 @@ from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from socialmart.functions.cells import month_of_day, utc_day
+from socialmart.functions.cells import utc_day
+from socialmart.functions.partitions import week_of
 from socialmart.operators.classify import having_label
 from socialmart.operators.frames import named, union_all
 from socialmart.operators.sessions import merge_spans, time_spans
@@ -15,30 +17,25 @@ from socialmart.plans.sheets.typed import BARE_COMMENT_ID, unite_comments
 from socialmart.plans.star.facts import DIM_COMMENTS_COLUMNS, star_comments
 from socialmart.plans.vocabulary import COMPLAINT, STAR_INTENTS
 from socialmart.sources.schemas import COMMENT_SHEETS
-from socialmart.sources.sinks import AppendTable, VersionedTable
-from socialmart.streaming.runner import (
-    FILES_PER_BATCH,
-    append_stream,
-    keep_state_on_disk,
-    run_stream,
-    stream_tables,
-)
+from socialmart.sources.sinks import MergedTable, PartitionedLog
+from socialmart.streaming.runner import FILES_PER_BATCH, append_stream, run_stream, stream_tables
 from socialmart.streaming.sightings import append_unseen
-from socialmart.workspace import scratch_folder
+from socialmart.workspace import cached, scratch_folder
 
 BURST_GAP = timedelta(hours=6)
 BURST_ALERT_SIZE = 3
 
 _DAILY_CELL = ["page", "comment_day", "customer_intent"]
-_DAILY_COUNTS = """
-    page STRING, comment_day DATE, customer_intent STRING, comments BIGINT, month_key INT"""
+_DAILY_COUNTS = "page STRING, comment_day DATE, customer_intent STRING, comments BIGINT, week INT"
+_WEEK_OF_DAY = week_of("86400L * unix_date(comment_day)")
 _COUNTED_COMMENTS = """
     page STRING, comment_day DATE, customer_intent STRING, platform STRING, comment_id STRING"""
 
 _BURST = ["page", "started_at", "ended_at", "complaints"]
 _BURSTS = """
     page STRING, started_at TIMESTAMP, ended_at TIMESTAMP, complaints BIGINT, alert BOOLEAN,
-    month_key INT"""
+    week INT"""
+_COMPLAINTS = "page STRING, platform STRING, comment_id STRING, commented_at TIMESTAMP"
 
 
 def stream_dim_comments(
@@ -65,8 +62,8 @@ def stream_daily_intents(
 ) -> DataFrame:
     """Keep each brand's daily counts of comment intents, ignoring repeats but not late arrivals."""
     folder = f"{output_dir or scratch_folder(spark, 'stream')}/daily_intents"
-    counted = AppendTable(spark, f"{folder}/counted_comments", _COUNTED_COMMENTS)
-    counts = VersionedTable(spark, f"{folder}/counts", _DAILY_COUNTS, "month_key")
+    counted = PartitionedLog(spark, f"{folder}/counted_comments", _COUNTED_COMMENTS, _WEEK_OF_DAY)
+    counts = MergedTable(spark, f"{folder}/counts", _DAILY_COUNTS, "week")
 
     comments = (
         identified_comments(stream_tables(spark, input_dir, COMMENT_SHEETS, files_per_batch))
@@ -76,23 +73,23 @@ def stream_daily_intents(
     )
     writer = comments.writeStream.foreachBatch(partial(_count_batch, counted, counts))
     run_stream(spark, writer, folder, poll_seconds)
-    return counts.read().drop("month_key")
+    return counts.read().drop("week")
 
 
 def _count_batch(
-    counted: AppendTable, counts: VersionedTable, batch: DataFrame, batch_id: int
+    counted: PartitionedLog, counts: MergedTable, batch: DataFrame, batch_id: int
 ) -> None:
     """Add a batch's unseen comments to the counts, unless the job stopped just after doing so."""
     version = batch_id + 1
     if counts.has_version(version):
         return
-    unseen = append_unseen(counted, batch.distinct(), batch.columns, version, day="comment_day")
-    ones = unseen.select(*_DAILY_CELL, *named(comments="1L", month_key=month_of_day("comment_day")))
-    merge_into(counts, _add_up(ones), _add_up, version=version)
+    unseen = append_unseen(counted, batch.distinct(), batch.columns, version)
+    ones = unseen.select(*_DAILY_CELL, *named(comments="1L", week=_WEEK_OF_DAY))
+    merge_into(counts, ones, _add_up, version=version)
 
 
 def _add_up(*counts: DataFrame) -> DataFrame:
-    cells = union_all(counts).groupBy(*_DAILY_CELL, "month_key")
+    cells = union_all(counts).groupBy(*_DAILY_CELL, "week")
     return cells.agg(*named(comments="sum(comments)"))
 
 
@@ -105,51 +102,54 @@ def stream_complaint_bursts(
 ) -> DataFrame:
     """Keep alerts of three or more complaints about a brand with at most six hours between them.
 
-    The table holds shorter bursts too, without the `alert` flag, since a late complaint can
-    extend one or join two. The result lists the alerts.
+    A late complaint can extend a burst or join two, so the table holds shorter bursts too, and
+    holds each burst in every week that it spans. Only an alert's first row has the `alert` flag.
+    The result lists those rows.
     """
-    table_dir = f"{output_dir or scratch_folder(spark, 'stream')}/complaint_bursts"
-    bursts = VersionedTable(spark, table_dir, _BURSTS, "month_key")
+    folder = f"{output_dir or scratch_folder(spark, 'stream')}/complaint_bursts"
+    week = week_of("unix_seconds(commented_at)")
+    counted = PartitionedLog(spark, f"{folder}/counted_complaints", _COMPLAINTS, week)
+    bursts = MergedTable(spark, f"{folder}/bursts", _BURSTS, "week")
 
     comments = unite_comments(stream_tables(spark, input_dir, COMMENT_SHEETS, files_per_batch))
     complaints = (
         having_label(comments, "comment_text", STAR_INTENTS, COMPLAINT)
         .selectExpr("page", "platform", f"{BARE_COMMENT_ID} AS comment_id", "commented_at")
         .dropna()
-        .dropDuplicates()
     )
-    keep_state_on_disk(spark)
-    writer = complaints.writeStream.foreachBatch(partial(_add_complaints, bursts))
-    run_stream(spark, writer, table_dir, poll_seconds)
+    writer = complaints.writeStream.foreachBatch(partial(_add_complaints, counted, bursts))
+    run_stream(spark, writer, folder, poll_seconds)
     return bursts.read().where("alert").select(*_BURST)
 
 
-def _add_complaints(bursts: VersionedTable, batch: DataFrame, batch_id: int) -> None:
-    """Merge a batch's complaints into the bursts, unless the job stopped just after doing so."""
+def _add_complaints(
+    counted: PartitionedLog, bursts: MergedTable, batch: DataFrame, batch_id: int
+) -> None:
+    """Merge a batch's unseen complaints into the bursts, unless the job stopped after doing so."""
     version = batch_id + 1
     if bursts.has_version(version):
-        # The batch must still be run to its end, or the deduplication's state would miss it.
-        batch.write.format("noop").mode("overwrite").save()
         return
-    spans = time_spans(batch, ["page"], "commented_at", BURST_GAP, complaints="count(*)")
-    merge_into(bursts, _bursts_of(spans), _bursts_of, _bursts_nearby, version)
-
-
-def _bursts_of(*spans: DataFrame) -> DataFrame:
-    merged = merge_spans(union_all(spans).select(*_BURST), ["page"], BURST_GAP)
-    return merged.select(
-        *_BURST,
-        *named(
-            alert=f"complaints >= {BURST_ALERT_SIZE}", month_key=month_of_day(utc_day("started_at"))
-        ),
-    )
-
-
-def _bursts_nearby(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """The stored bursts within a gap of the period in which their page had new complaints."""
-    periods = added.groupBy("page").agg(*named(first="min(started_at)", last="max(ended_at)"))
-    gap = int(BURST_GAP.total_seconds())
-    return stored.join(periods, "page").where(
-        f"""unix_seconds(ended_at) >= unix_seconds(first) - {gap}
-            AND unix_seconds(started_at) <= unix_seconds(last) + {gap}"""
-    )
+    unseen = append_unseen(counted, batch.distinct(), batch.columns, version)
+    spans = time_spans(unseen, ["page"], "commented_at", BURST_GAP, complaints="count(*)")
+    with cached(spans):
+        within_reach = _in_each_week(spans, margin=BURST_GAP)
+        if not (weeks := _weeks(within_reach)):
+            return
+        neighbours = bursts.read(weeks).join(within_reach, ["page", "week"], "left_semi")
+        weeks |= _weeks(_in_each_week(neighbours))
+        stored = bursts.read(weeks).select(*_BURST).distinct()
+        merged = _in_each_week(merge_spans(stored.unionByName(spans), ["page"], BURST_GAP))
+        alert = f"complaints >= {BURST_ALERT_SIZE} AND week = {week_of('unix_seconds(started_at)')}"
+        rows = merged.where(F.col("week").isin(weeks)).withColumn("alert", F.expr(alert))
+        bursts.commit(rows, version, replaces=weeks)
+
+
+def _in_each_week(bursts: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
+    """A copy of each burst for every `week` that it spans or comes within `margin` of."""
+    first = week_of(f"unix_seconds(started_at) - {margin.total_seconds()}")
+    last = week_of(f"unix_seconds(ended_at) + {margin.total_seconds()}")
+    return bursts.selectExpr(*_BURST, f"explode(sequence({first}, {last})) AS week")
+
+
+def _weeks(rows: DataFrame) -> set[int]:
+    return {week for (week,) in rows.select("week").distinct().collect()}

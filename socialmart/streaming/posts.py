@@ -4,18 +4,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from socialmart.functions.partitions import bucket_of
 from socialmart.operators.frames import named
 from socialmart.operators.ranking import newest
+from socialmart.operators.upsert import merge_into
 from socialmart.plans.curated.current import POST_KEY, identified_posts
 from socialmart.plans.ingest.flatten import flatten_fb_posts, flatten_ig_comments, flatten_ig_posts
 from socialmart.plans.ingest.keys import POST, stored_keys, with_post_keys
 from socialmart.plans.ingest.progress import saved_keys, saved_pages
 from socialmart.sources.json_objects import unreadable_objects
 from socialmart.sources.schemas import INPUT_SCHEMAS, POST_SHEETS, RAW_SCHEMAS
-from socialmart.sources.sinks import AppendTable, VersionedTable
+from socialmart.sources.sinks import AppendTable, MergedTable, PartitionedLog
 from socialmart.sources.tables import InputTables
 from socialmart.streaming.runner import FILES_PER_BATCH, run_stream, stream_tables
-from socialmart.streaming.sightings import append_unseen
+from socialmart.streaming.sightings import append_unseen, logged_like
 from socialmart.workspace import cached, run_together, scratch_folder
 
 _FLATTENERS = {
@@ -24,6 +26,9 @@ _FLATTENERS = {
     "ig_comments": flatten_ig_comments,
 }
 
+_KEYS = "platform STRING, page STRING, post_key STRING"
+_STREAMED_KEYS = f"{_KEYS}, item_id BIGINT"
+
 _TOTALS = """
     page STRING, posts BIGINT, total_likes BIGINT, total_shares BIGINT, total_comments BIGINT"""
 
@@ -37,24 +42,25 @@ def stream_incremental_ingest(
 ) -> DataFrame:
     """Append every landed post whose key is not yet known, exactly once, and list those keys.
 
-    No last-seen boundary applies, so a pinned post hides nothing. Load 0 of the known keys holds
-    those of the saved state and the sheets, and each batch writes the next load of every table.
+    No last-seen boundary applies, so a pinned post hides nothing. The keys of the saved state and
+    the sheets are stored anew at every start, and each batch writes the next load of every table.
     A replayed batch is judged against the loads before its own, and so writes the same rows again.
     """
     folder = f"{output_dir or scratch_folder(spark, 'stream')}/live_ingest"
-    key_schema = "platform STRING, page STRING, post_key STRING, item_id BIGINT"
-    known = AppendTable(spark, f"{folder}/known_keys", key_schema)
+    seeded = PartitionedLog(spark, f"{folder}/seeded_keys", _KEYS, bucket_of(*POST))
+    known = PartitionedLog(spark, f"{folder}/known_keys", _STREAMED_KEYS, bucket_of(*POST))
     quarantine = AppendTable(spark, f"{folder}/quarantine", INPUT_SCHEMAS["post_payloads"])
     raw = {name: AppendTable(spark, f"{folder}/{name}", RAW_SCHEMAS[name]) for name in _FLATTENERS}
 
     tables = InputTables(spark, input_dir)
     saved = saved_keys(saved_pages(tables["progress_files"]))
-    baseline = saved.union(stored_keys(tables).select(*POST)).distinct()
-    known.write(baseline.selectExpr("*", "bigint(NULL) AS item_id"), load_id=0)
+    seeded.write(saved.union(stored_keys(tables).select(*POST)), load_id=1)
 
     def append_new_posts(batch: DataFrame, load_id: int) -> None:
         keys = with_post_keys(batch).where("post_key <> ''").groupBy(*POST)
-        new = append_unseen(known, keys.agg(*named(item_id="min(item_id)")), POST, load_id)
+        with cached(keys.agg(*named(item_id="min(item_id)"))) as fetched:
+            unseeded = fetched.join(logged_like(seeded, fetched, POST, 1), POST, "left_anti")
+            new = append_unseen(known, unseeded, POST, load_id)
         items = batch.join(new, "item_id", "left_semi")
         appends = {
             name: partial(raw[name].write, flatten(items), load_id)
@@ -72,7 +78,7 @@ def stream_incremental_ingest(
 
     items = stream_tables(spark, input_dir, ["post_payloads"], files_per_batch)["post_payloads"]
     run_stream(spark, items.writeStream.foreachBatch(ingest_batch), folder, poll_seconds)
-    return known.read().where("load_id > 0").drop("load_id")
+    return known.read()
 
 
 def stream_brand_totals(
@@ -88,20 +94,22 @@ def stream_brand_totals(
     the contribution that it replaces, and moves the totals by the difference.
     """
     folder = f"{output_dir or scratch_folder(spark, 'stream')}/brand_totals"
-    totals = VersionedTable(spark, f"{folder}/totals", _TOTALS)
-    log = AppendTable(
+    totals = MergedTable(spark, f"{folder}/totals", f"{_TOTALS}, bucket INT", "bucket")
+    log = PartitionedLog(
         spark,
         f"{folder}/contributions",
         f"""platform STRING, post_id BIGINT, sheet_row BIGINT, adds STRUCT<{_TOTALS}>,
             replaces STRUCT<{_TOTALS}>""",
+        bucket_of(*POST_KEY),
     )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if totals.has_version(batch_id + 1):
             return
         with cached(newest(batch, POST_KEY, "sheet_row")) as arrived:
-            changes = log.write(_superseding(arrived, log.read(through=batch_id)), batch_id + 1)
-        totals.commit(_moved_totals(totals.read(), changes), batch_id + 1)
+            logged = logged_like(log, arrived, POST_KEY, batch_id)
+            changes = log.write(_superseding(arrived, logged), batch_id + 1)
+        merge_into(totals, _signed_entries(changes), _moved_totals, version=batch_id + 1)
 
     posts = identified_posts(stream_tables(spark, input_dir, POST_SHEETS, files_per_batch))
     contributions = posts.selectExpr(
@@ -111,20 +119,24 @@ def stream_brand_totals(
                   nvl(comments_count, 0) AS total_comments) AS adds""",
     )
     run_stream(spark, contributions.writeStream.foreachBatch(apply_batch), folder, poll_seconds)
-    return totals.read()
+    return totals.read().drop("bucket")
 
 
-def _superseding(arrived: DataFrame, log: DataFrame) -> DataFrame:
+def _superseding(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """The arrived posts that are newer than the log's, each with the contribution it `replaces`."""
-    current = newest(log.join(arrived, POST_KEY, "left_semi"), POST_KEY, "sheet_row")
+    current = newest(earlier, POST_KEY, "sheet_row")
     logged = current.selectExpr(*POST_KEY, "sheet_row AS logged_row", "adds AS replaces")
     compared = arrived.join(logged, POST_KEY, "left")
     return compared.where("logged_row IS NULL OR sheet_row > logged_row")
 
 
-def _moved_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
+def _signed_entries(changes: DataFrame) -> DataFrame:
     entries = changes.selectExpr("stack(2, 1, adds, -1, replaces) AS (sign, entry)")
     signed = entries.where("entry IS NOT NULL").select("entry.*", "sign")
-    sums = {total: f"sum(sign * {total})" for total in totals.columns if total != "page"}
-    moved = totals.selectExpr("*", "1 AS sign").unionByName(signed).groupBy("page")
+    return signed.select("*", *named(bucket=bucket_of("page")))
+
+
+def _moved_totals(totals: DataFrame, signed: DataFrame) -> DataFrame:
+    sums = {total: f"sum(sign * {total})" for total in totals.drop("page", "bucket").columns}
+    moved = totals.selectExpr("*", "1 AS sign").unionByName(signed).groupBy("page", "bucket")
     return moved.agg(*named(**sums)).where("posts > 0")

@@ -2,19 +2,17 @@
 
 Either side can be months late, so a stream-stream join would hold every comment in its state for
 good. Instead both sides are logged to narrow Parquet tables, and each batch is joined with just
-the stretch of time in the other side's log that it can match.
+the weeks of the other side's log that it can match.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from socialmart.functions.partitions import bucket_of, week_of
 from socialmart.operators.frames import look_up
 from socialmart.plans.curated.current import POST_KEY, identified_comments
 from socialmart.plans.sheets.typed import unite_posts
 from socialmart.sources.schemas import SHEETS
-from socialmart.sources.sinks import AppendTable
+from socialmart.sources.sinks import AppendTable, PartitionedLog
 from socialmart.streaming.runner import FILES_PER_BATCH, run_stream, stream_tables
 from socialmart.streaming.sightings import append_unseen
 from socialmart.workspace import scratch_folder
@@ -40,9 +38,15 @@ def stream_early_reactions(
 ) -> DataFrame:
     """Collect the comments of each post's first hour, with the post's campaign and their intent."""
     folder = f"{output_dir or scratch_folder(spark, 'stream')}/early_reactions"
-    log = AppendTable(spark, f"{folder}/events", _EVENTS)
+    log = PartitionedLog(spark, f"{folder}/events", _EVENTS, week_of("second"))
+    matched = PartitionedLog(spark, f"{folder}/matched", _REACTIONS, bucket_of("comment_id"))
     reactions = AppendTable(spark, f"{folder}/reactions", _REACTIONS)
 
+    def match_batch(batch: DataFrame, batch_id: int) -> None:
+        load_id = batch_id + 1
+        matches = _log_and_match(log, batch, load_id)
+        reactions.write(append_unseen(matched, matches, matches.columns, load_id), load_id)
+
     sheets = stream_tables(spark, input_dir, SHEETS, files_per_batch)
     comments = identified_comments(sheets).selectExpr(
         *POST_KEY, "comment_id", "customer_intent AS label", "unix_seconds(commented_at) AS second"
@@ -50,27 +54,20 @@ def stream_early_reactions(
     posts = unite_posts(sheets).selectExpr(
         *POST_KEY, "NULL", "campaign_category", "unix_seconds(posted_at)"
     )
-    writer = comments.union(posts).writeStream.foreachBatch(partial(_match_batch, log, reactions))
+    writer = comments.union(posts).writeStream.foreachBatch(match_batch)
     run_stream(spark, writer, folder, poll_seconds)
     return reactions.read().drop("load_id")
 
 
-def _match_batch(log: AppendTable, reactions: AppendTable, batch: DataFrame, batch_id: int) -> None:
-    """Log a batch and append its new matches. A replay writes the same two loads again."""
-    new = log.write(batch.where("post_id IS NOT NULL AND second IS NOT NULL"), batch_id)
+def _log_and_match(log: PartitionedLog, batch: DataFrame, load_id: int) -> DataFrame:
+    """Log a batch and return the matches that it takes part in. A replay gives the same again."""
+    new = log.write(batch.where("post_id IS NOT NULL AND second IS NOT NULL"), load_id)
     matches = _early_reactions(new, new)
-    if batch_id > 0:
-        old = _within_reach(log.read(through=batch_id - 1), new)
+    if load_id > 1:
+        ends = f"explode(array(second - {EARLY_SECONDS}, second + {EARLY_SECONDS})) AS second"
+        old = log.read(load_id - 1, log.parts_of(new.selectExpr(ends)))
         matches = matches.union(_early_reactions(new, old)).union(_early_reactions(old, new))
-    append_unseen(reactions, matches.distinct(), matches.columns, batch_id)
-
-
-def _within_reach(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The old events near the period of the new ones. Parquet's statistics skip the others."""
-    first, last = new.agg(F.min("second"), F.max("second")).first()
-    if first is None:
-        return old.limit(0)
-    return old.where(f"second BETWEEN {first - EARLY_SECONDS} AND {last + EARLY_SECONDS}")
+    return matches.distinct()
 
 
 def _early_reactions(post_events: DataFrame, comment_events: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ Every streaming job takes the same options. `files_per_batch` bounds a micro-bat
 `output_dir` carries on from there. With it, the job keeps looking for files until it is stopped.
 
 Rows arrive months late and must still count, so no job sets a watermark. What a job must
-remember is therefore kept out of the heap: in Parquet tables or in RocksDB.
+remember is therefore kept in partitioned Parquet logs rather than in a state store, and a batch
+reads only the partitions that its rows fall into.
 """
 
 from collections.abc import Iterable
@@ -17,17 +18,6 @@ from socialmart.sources.schemas import INPUT_SCHEMAS
 
 FILES_PER_BATCH = 1000
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_DEFAULTS = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    # A batch saves its changes, not a snapshot of the whole state.
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the state's rows for the metrics costs a read before every write.
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def stream_tables(
     spark: SparkSession, input_dir: str, names: Iterable[str], files_per_batch: int
@@ -43,12 +33,6 @@ def stream_tables(
     return {name: stream(name) for name in names}
 
 
-def keep_state_on_disk(spark: SparkSession) -> None:
-    """Have stateful streams use RocksDB rather than the heap, unless the session says otherwise."""
-    for setting, default in _STATE_DEFAULTS.items():
-        spark.conf.set(setting, spark.conf.get(setting, default))
-
-
 def run_stream(
     spark: SparkSession, writer: DataStreamWriter, table_dir: str, poll_seconds: int | None
 ) -> None:

@@ -3,28 +3,33 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from socialmart.sources.sinks import AppendTable
+from socialmart.sources.sinks import PartitionedLog
 from socialmart.workspace import cached
 
 
+def logged_like(
+    log: PartitionedLog, rows: DataFrame, keys: Sequence[str], through: int
+) -> DataFrame:
+    """The entries up to the load `through` that share a key with `rows`, which should be cached.
+
+    `keys` must determine a row's partition. Only the partitions of `rows` are read, and narrowed to
+    a small batch's keys they are not shuffled.
+    """
+    parts = log.parts_of(rows) if through else ()
+    return log.read(through, parts).join(rows, list(keys), "left_semi")
+
+
 def append_unseen(
-    log: AppendTable, rows: DataFrame, keys: Sequence[str], load_id: int, day: str | None = None
+    log: PartitionedLog, rows: DataFrame, keys: Sequence[str], load_id: int
 ) -> DataFrame:
     """Append the `rows` whose key is in no earlier load of `log`, and return those rows.
 
-    `rows` must be unique by `keys`. If the key includes a `day`, Parquet's statistics skip the
-    parts of the log outside the rows' period. A replayed load is compared with the same earlier
-    ones, and so comes out the same.
+    `rows` must be unique by `keys`. A replayed load is compared with the same earlier ones, and so
+    comes out the same.
     """
-    if not any(load < load_id for load in log.loads()):
+    if load_id == 1:
         return log.write(rows, load_id)
-    earlier = log.read(through=load_id - 1)
     with cached(rows):
-        if day:
-            first, last = rows.agg(F.min(day), F.max(day)).first()
-            earlier = earlier.where(F.col(day).between(first, last))
-        # Narrowed to a small batch's keys first, the log is scanned but not shuffled.
-        repeats = earlier.join(rows, list(keys), "left_semi")
+        repeats = logged_like(log, rows, keys, load_id - 1)
         return log.write(rows.join(repeats, list(keys), "left_anti"), load_id)

@@ -4,7 +4,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from socialmart.sources.folders import Folder
 from socialmart.sources.sinks import overwrite
 
+_CLEANUP: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
@@ -24,19 +28,36 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="socialmart-"))
-    return context.getCheckpointDir()
+    return _temporary_folder()
+
+
+@cache
+def _temporary_folder() -> str:
+    return tempfile.mkdtemp(prefix="socialmart-")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new, uniquely named folder on shared storage that lasts until the process ends."""
+    """Make a new, uniquely named folder on shared storage.
+
+    It lasts until the process ends, or the surrounding block of `interim_scratch` does.
+    """
     folder = Folder(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
-    folder.create_temporary()
+    remove = folder.create_temporary()
+    if cleanup := _CLEANUP.get():
+        cleanup.callback(remove)
     return folder.path
 
 
+@contextmanager
+def interim_scratch() -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends. Its result must lie elsewhere."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_CLEANUP.reset, _CLEANUP.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
@@ -66,7 +87,7 @@ def run_together(spark: SparkSession, /, **actions: Callable[[], Any]) -> dict[s
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in actions.items()
         }
     return {name: future.result() for name, future in running.items()}

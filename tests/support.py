@@ -1,5 +1,6 @@
 """Building small inputs, comparing results with SQL or brute force, and interrupting jobs."""
 
+import json
 import math
 from collections import Counter, defaultdict
 from contextlib import contextmanager
@@ -87,12 +88,20 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
-    """The same columns and the same rows, in any order; doubles may differ in their last digits."""
+    """The same columns and the same rows, in any order.
+
+    Doubles may differ in their last digits, and columns named `..._json` in their layout.
+    """
+
+    def cells(row: dict) -> tuple:
+        return tuple(
+            json.dumps(json.loads(cell)) if name.endswith("_json") and cell else cell
+            for name, cell in row.items()
+        )
+
     if actual and expected:
         assert list(actual[0]) == list(expected[0])
-    ours, theirs = (
-        sorted((tuple(row.values()) for row in rows), key=_sort_key) for rows in (actual, expected)
-    )
+    ours, theirs = (sorted(map(cells, rows), key=_sort_key) for rows in (actual, expected))
     if len(ours) != len(theirs) or not all(map(_alike, ours, theirs)):
         ours, theirs = Counter(map(repr, ours)), Counter(map(repr, theirs))
         raise AssertionError(
@@ -109,6 +118,25 @@ def files_of(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
+def column_of(file: Path, name: str) -> list:
+    """The values of a column in one Parquet file; none if the file lacks it."""
+    table = pq.ParquetFile(file).read()
+    return table[name].to_pylist() if name in table.column_names else []
+
+
+@contextmanager
+def unreadable(files):
+    """Spoil these files for a block, so that any job that opens one fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        assert file.exists(), "the file was replaced"
+        file.write_bytes(content)
+
+
 class Stopped(Exception):
     """Stands for the process being killed."""
 

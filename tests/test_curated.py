@@ -2,17 +2,29 @@
 
 import pytest
 
-from socialmart.plans.curated.current import upsert_comments, upsert_posts
+from socialmart.plans.curated.current import current_comments, upsert_comments, upsert_posts
 from socialmart.plans.curated.engagement import posts_merge_fetched
 from socialmart.plans.curated.loads import (
     add_brands,
     add_to_monthly_totals,
     brand_keys_table,
+    dim_brand_stable_keys,
+    monthly_totals_refresh,
     monthly_totals_table,
 )
 from socialmart.sources.schemas import SHEETS
 from socialmart.sources.tables import InputTables
-from tests.support import Stopped, assert_matches_spec, files_of, frame, stop_before_commit, values
+from tests.support import (
+    Stopped,
+    assert_matches_spec,
+    column_of,
+    files_of,
+    frame,
+    land,
+    stop_before_commit,
+    unreadable,
+    values,
+)
 
 
 @pytest.mark.parametrize(
@@ -33,6 +45,39 @@ def test_overlapping_portions_give_one_table(spark, awkward_dir, tmp_path, upser
     before = files_of(tmp_path)
     assert_matches_spec(apply("true"), awkward_dir, name)
     assert files_of(tmp_path) == before
+    assert_matches_spec(spark.read.parquet(str(tmp_path / name)).drop("week"), awkward_dir, name)
+
+
+def test_a_small_portion_opens_only_its_own_partitions(spark, tmp_path):
+    def comment(sheet_row: int, comment_id: str, month: int) -> dict:
+        cells = dict(sheet_row=sheet_row, page="a", comment_id=comment_id, comment_text="text")
+        return {**cells, "comment_posted_at": f"2026-{month:02}-01 10:00:00"}
+
+    out = tmp_path / "out"
+    history = [comment(month, f"c{month}", month) for month in range(1, 10)]
+    current_comments(spark, land(tmp_path / "first", ig_comments=history), str(out))
+    portion = land(tmp_path / "second", ig_comments=[comment(20, "c2", 11), comment(21, "c9", 9)])
+    untouched = [it for it in files_of(out) if {"c2", "c9"}.isdisjoint(column_of(it, "comment_id"))]
+    with unreadable(untouched):
+        table = current_comments(spark, portion, str(out))
+    assert values(table, "sheet_row") == [(row,) for row in (1, 3, 4, 5, 6, 7, 8, 20, 21)]
+
+
+@pytest.mark.parametrize("job", [dim_brand_stable_keys, monthly_totals_refresh])
+def test_a_replayed_job_gives_the_same_answer(spark, awkward_dir, tmp_path, job):
+    for _ in range(2):
+        assert_matches_spec(job(spark, awkward_dir, str(tmp_path)), awkward_dir, job.__name__)
+
+
+def test_a_later_merge_absorbs_new_sheet_rows(spark, tmp_path):
+    def merge(*rows: tuple):
+        columns = ["sheet_row", "post_id", "likes", "posted_at"]
+        posts = [dict(zip(columns, row), page="a") for row in rows]
+        merged = posts_merge_fetched(spark, land(tmp_path / "in", fb_posts=posts), str(tmp_path))
+        return values(merged, "post_id", "likes")
+
+    assert merge((1, "10", 1.0, "2026-01-01 10:00:00")) == [(10, 1)]
+    assert merge((2, "10", 7.0, "2026-05-01 10:00:00"), (3, "11", 2.0, None)) == [(10, 7), (11, 2)]
 
 
 def test_merging_the_same_fetches_again_changes_no_post(spark, awkward_dir, tmp_path):
@@ -48,8 +93,8 @@ def test_merging_the_same_fetches_again_changes_no_post(spark, awkward_dir, tmp_
 def test_new_brands_never_renumber_old_ones(spark, tmp_path):
     table = brand_keys_table(spark, str(tmp_path))
     for pages in (["m", "z", None], ["z", "b", "a"], ["z", "b", "a"]):
-        add_brands(table, frame(spark, "page STRING", [(page,) for page in pages]))
-    assert values(table.read()) == [(1, "m"), (2, "z"), (3, "a"), (4, "b")]
+        add_brands(table, frame(spark, "page STRING", [(page,) for page in pages]), load_no=1)
+    assert values(table.read().drop("load_no")) == [(1, "m"), (2, "z"), (3, "a"), (4, "b")]
 
 
 def test_a_load_rewrites_only_its_months_and_only_once(spark, tmp_path):
@@ -57,11 +102,11 @@ def test_a_load_rewrites_only_its_months_and_only_once(spark, tmp_path):
     schema = "sheet_row BIGINT, date_key INT, likes BIGINT, comments_count BIGINT"
     rows = frame(spark, schema, [(1, 20260105, 1, None), (2, 20260205, 2, 1), (3, 20260228, 10, 1)])
     posts = rows.selectExpr("*", "'Facebook' AS platform", "'a' AS page")
-    for load in ("sheet_row < 3", "sheet_row = 3", "sheet_row = 3", "true"):
-        add_to_monthly_totals(table, posts.where(load))
+    add_to_monthly_totals(table, posts.where("sheet_row < 3"), load_no=1)
+    with unreadable(files_of(tmp_path / "monthly_totals" / "month_key=202601")):
+        for load in ("sheet_row = 3", "sheet_row = 3", "true"):
+            add_to_monthly_totals(table, posts.where(load), load_no=2)
     assert values(table.read(), "month_key", "post_rows", "likes", "comments") == [
         (202601, 1, 1, 0),
         (202602, 2, 12, 2),
     ]
-    rewritten = (tmp_path / "monthly_totals" / "version=2").glob("month_key=*")
-    assert [folder.name for folder in rewritten] == ["month_key=202602"]

@@ -7,15 +7,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from socialmart.operators.upsert import merge_into, replace_by_key, same_key
+from socialmart.operators.upsert import merge_into, replace_by_key
 from socialmart.plans.ingest.progress import pending_pages
 from socialmart.plans.ingest.scraper_files import load_scraper_files
 from socialmart.plans.ingest.targets import competitor_handles
 from socialmart.sources.csv_files import read_csv, write_csv
 from socialmart.sources.folders import Folder
-from socialmart.sources.sinks import AppendTable, VersionedTable
-from socialmart.workspace import scratch_folder, shared_folder
-from tests.support import frame, values
+from socialmart.sources.sinks import AppendTable, MergedTable, PartitionedLog, VersionedTable
+from socialmart.workspace import interim_scratch, run_together, scratch_folder, shared_folder
+from tests.support import Stopped, files_of, frame, stop_before_commit, unreadable, values
 
 MONTHLY = "key STRING, month_key INT"
 
@@ -37,24 +37,53 @@ def test_only_a_folders_own_partitions_are_listed_and_in_numeric_order(spark, tm
 
 
 def test_a_version_without_its_commit_marker_is_ignored(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), MONTHLY, "month_key")
+    table = VersionedTable(spark, str(tmp_path), MONTHLY)
+    for version, key in [(1, "a"), (2, "half done")]:
+        table.prepare(frame(spark, MONTHLY, [(key, 1)]), version)
+        table.publish(1)
+    assert values(table.read()) == [("a", 1)]
+
+    table.prepare(frame(spark, MONTHLY, [("b", 2)]), 2)
+    table.publish(2)
+    assert values(table.read()) == [("b", 2)]
+    with pytest.raises(ValueError, match="already past"):
+        table.prepare(table.read(), version=2)
+
+
+def test_a_merge_counts_from_its_commit_marker_on(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path / "table"), MONTHLY, "month_key")
     table.commit(frame(spark, MONTHLY, [("a", 1)]))
-    unfinished = frame(spark, MONTHLY, [("half done", 1), ("half done", 3)])
-    unfinished.write.partitionBy("month_key").parquet(str(tmp_path / "version=2"))
+    with stop_before_commit(), pytest.raises(Stopped):
+        table.commit(frame(spark, MONTHLY, [("half done", 1), ("half done", 3)]))
     assert values(table.read()) == [("a", 1)]
 
-    table.commit(frame(spark, MONTHLY, [("b", 2)]))
+    with stop_before_commit(), pytest.raises(Stopped):
+        table.commit(frame(spark, MONTHLY, [("b", 2)]))
+    (tmp_path / "table_journal" / "version=2" / "_COMMITTED").touch()
     assert values(table.read()) == [("a", 1), ("b", 2)]
     with pytest.raises(ValueError, match="already past"):
         table.commit(table.read(), version=2)
 
 
 def test_a_merge_can_move_the_last_row_out_of_a_partition(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), MONTHLY, "month_key")
+    table = MergedTable(spark, str(tmp_path / "table"), MONTHLY, "month_key")
     table.commit(frame(spark, MONTHLY, [("moves", 1), ("stays", 2)]))
-    merge_into(table, frame(spark, MONTHLY, [("moves", 3)]), replace_by_key("key"), same_key("key"))
+    moved, moved_from = (frame(spark, MONTHLY, [("moves", month)]) for month in (3, 1))
+    with unreadable(files_of(tmp_path / "table" / "month_key=2")):
+        merge_into(table, moved, replace_by_key("key"), moved_from)
     assert values(table.read()) == [("moves", 3), ("stays", 2)]
-    assert not (tmp_path / "version=2" / "month_key=2").exists()
+    assert values(spark.read.parquet(table.path)) == values(table.read())
+    assert not files_of(tmp_path / "table_journal")
+
+
+def test_a_long_log_is_read_from_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("socialmart.sources.sinks._LOADS_PER_MERGE", 2)
+    log = PartitionedLog(spark, str(tmp_path), "key INT", "key % 2")
+    for load_id in (1, 2, 3, 4, 4, 5, 6):
+        assert values(log.write(frame(spark, "key INT", [(load_id,)]), load_id)) == [(load_id,)]
+    assert values(log.read()) == [(key,) for key in range(1, 7)]
+    assert values(log.read(through=3, parts=[1, 7])) == [(1,), (3,)]
+    assert len(log.read(parts=[0]).inputFiles()) == 2
 
 
 def test_csv_keeps_every_character(spark, tmp_path):
@@ -84,6 +113,14 @@ def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     assert folder.parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_block_removes_just_the_scratch_folders_that_it_made(spark):
+    earlier = scratch_folder(spark, "test")
+    with interim_scratch():
+        [interim] = run_together(spark, folder=lambda: scratch_folder(spark, "test")).values()
+        assert Path(interim).is_dir()
+    assert Path(earlier).is_dir() and not Path(interim).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,16 +3,26 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from socialmart.catalog import JOBS
 from socialmart.sources.schemas import COMMENT_SHEETS, INPUT_SCHEMAS, POST_SHEETS, SHEETS
-from socialmart.sources.sinks import VersionedTable
+from socialmart.sources.sinks import MergedTable
 from socialmart.streaming.comments import stream_complaint_bursts
 from socialmart.streaming.posts import stream_brand_totals
-from tests.support import assert_matches_spec, input_rows, land, spec_rows, values
+from tests.support import (
+    assert_matches_spec,
+    column_of,
+    files_of,
+    input_rows,
+    land,
+    spec_rows,
+    unreadable,
+    values,
+)
 
 
 def forget_last_commit(output_dir: Path) -> None:
@@ -84,6 +94,46 @@ def test_a_late_complaint_joins_bursts_across_the_turn_of_a_month(spark, tmp_pat
     assert (str(started_at), complaints) == ("2026-01-31 20:00:00", 5)
 
 
+def monthly_rows(months, sheet_row: int) -> dict[str, list[dict]]:
+    """For each month a page of that name with one post, three early complaints and a payload."""
+    tables = {"ig_posts": [], "ig_comments": [], "post_payloads": []}
+    for month in months:
+        page, hour = {"platform": "Instagram", "page": str(month)}, f"2026-{month:02}-10 12"
+        post = {**page, "sheet_row": sheet_row + 10 * month, "post_id": str(month)}
+        tables["ig_posts"].append({**post, "posted_at": f"{hour}:00:00", "likes": 1.0 + sheet_row})
+        for n in (1, 2, sheet_row + 3):
+            comment = {"sheet_row": post["sheet_row"] + n, "comment_id": f"{month}-{min(n, 3)}"}
+            written = {"comment_text": "scam", "comment_posted_at": f"{hour}:{n % 60:02}:00"}
+            tables["ig_comments"].append({**post, **comment, **written})
+        item = {"item_id": post["sheet_row"], "run_no": 1, "fetched_at": datetime(2026, 12, 1)}
+        tables["post_payloads"].append({**page, **item, "payload": f'{{"id": "new {month}"}}'})
+    return tables
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "stream_daily_intents",
+        "stream_complaint_bursts",
+        "stream_brand_totals",
+        "stream_early_reactions",
+        "stream_incremental_ingest",
+    ],
+)
+def test_a_batch_with_a_late_row_opens_only_its_own_partitions(spark, tmp_path, job):
+    def months_in(file: Path) -> set[int]:
+        posts = filter(str.isdigit, map(str, column_of(file, "post_id")))
+        return set(map(int, [*column_of(file, "page"), *posts]))
+
+    input_dir, out = land(tmp_path / "in", **monthly_rows(range(1, 10), 0)), tmp_path / "out"
+    JOBS[job](spark, input_dir, str(out))
+    land(tmp_path / "in", **monthly_rows([1, 9], 1000))
+    kept = [file for file in files_of(out) if "seeded_keys" not in file.parts]
+    with unreadable(file for file in kept if months_in(file).isdisjoint([1, 9])):
+        result = JOBS[job](spark, input_dir, str(out))
+    assert_matches_spec(result, input_dir, job)
+
+
 def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
     def land_post(sheet_row: int, page: str) -> str:
         post = {"sheet_row": sheet_row, "page": page, "post_id": "1", "likes": 10.0 * sheet_row}
@@ -96,7 +146,7 @@ def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
             time.sleep(0.1)
 
     input_dir, output_dir = land_post(1, "first"), str(tmp_path / "out")
-    totals = VersionedTable(spark, f"{output_dir}/brand_totals/totals", "page STRING")
+    totals = MergedTable(spark, f"{output_dir}/brand_totals/totals", "page STRING", "bucket")
     with ThreadPoolExecutor(max_workers=1) as pool:
         job = pool.submit(stream_brand_totals, spark, input_dir, output_dir, poll_seconds=1)
         try:
