@@ -2,8 +2,9 @@
 
 from functools import partial
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import IDF, HashingTF, StopWordsRemover
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,6 @@ MIN_POSTS = 10
 
 TOPICS = 24
 NO_TOPIC = -1
-_VOCABULARY_SIZE = 2000
-# Words in a smaller share of the comments are mostly the names of tagged friends.
-_MIN_TERM_SHARE = 0.005
 _TERMS_PER_TOPIC = 6
 
 # A seeding step samples the points that are far from the seeds so far. Spark's default of two can
@@ -70,55 +68,49 @@ def brand_segments(spark: SparkSession, input_dir: str, segments: int = SEGMENTS
     )
 
 
-def general_comment_topics(spark: SparkSession, input_dir: str, topics: int = TOPICS) -> DataFrame:
+def general_comment_topics(
+    spark: SparkSession, input_dir: str, topics: int = TOPICS, hash_bits: int = 16
+) -> DataFrame:
     """Find themes among the comments that no rule matches, as candidates for new intents.
 
-    Comments are clustered by the common words that they use. Each theme comes with its number of
-    comments, its typical words and its most frequent comment. Topic -1 holds the comments without
-    any common word, so that every unmatched comment is counted.
+    Comments are clustered by all their words but the stop words, hashed to 2^`hash_bits` features
+    and weighted by rarity. A repeated wording counts by the square root of its comments, so that a
+    small theme can stand beside a giveaway. Each theme comes with its number of comments, its
+    typical words and its most frequent comment. Topic -1 holds the comments without such a word.
     """
     comments = latest_comments(InputTables(spark, input_dir))
     comments = comments.where(F.col("customer_intent") == GENERAL)
-    texts = comments.groupBy("comment_text").agg(*named(weight="count(*)"))
-    words = r"array_distinct(regexp_extract_all(lower(comment_text), r'[\p{L}\p{M}]{3,}', 0))"
-    texts = materialize(texts.withColumn("words", F.expr(words)), "unmatched-texts")
-
-    vocabulary = _common_words(texts)
-    wordings = texts.groupBy(
-        *named(terms=F.sort_array(F.filter("words", lambda word: word.isin(vocabulary))))
-    ).agg(*named(weight="sum(weight)", example="max(struct(weight, comment_text))"))
+    texts = comments.groupBy("comment_text").agg(*named(comments="count(*)"))
+    # Whom a comment tags says nothing of its theme, but that it tags somebody does.
+    untagged = F.regexp_replace(F.lower("comment_text"), r"@[\w.]+", " @friend ")
+    words = F.regexp_extract_all(untagged, F.lit(r"@?[\p{L}\p{M}]+"), 0)
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    wordings = texts.groupBy(*named(terms=F.sort_array(F.array_except(words, stop_words)))).agg(
+        *named(comments="sum(comments)", example="max(struct(comments, comment_text))")
+    )
     wordings = materialize(wordings, "wordings")
 
     themed = wordings.where("size(terms) = 0").withColumn("cluster", F.lit(NO_TOPIC))
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-        points = counter.transform(wordings.where("size(terms) > 0"))
+    worded = wordings.where("size(terms) > 0").withColumn("weight", F.sqrt("comments"))
+    if not worded.isEmpty():
+        hasher = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=2**hash_bits)
+        vectoriser = Pipeline(stages=[hasher, IDF(inputCol="hashed", outputCol="features")])
+        # With one more text that has no words, no word is in all texts and no vector is zero.
+        blank = spark.sql("SELECT CAST(array() AS ARRAY<STRING>) AS terms")
+        points = vectoriser.fit(worded.select("terms").union(blank)).transform(worded)
         themed = themed.unionByName(cluster(points, topics, "cosine").select(*themed.columns))
-    return _describe_topics(themed.withColumnRenamed("cluster", "topic"))
-
-
-def _common_words(texts: DataFrame) -> list[str]:
-    """The model's vocabulary: a fixed number of the most frequent words, less the stop words."""
-    total = texts.agg(F.sum("weight")).first()[0] or 0
-    uses = texts.selectExpr("explode(words) AS word", "weight").groupBy("word")
-    common = uses.agg(*named(uses="sum(weight)")).where(
-        F.col("uses") >= max(2, _MIN_TERM_SHARE * total)
-    )
-    frequent = common.orderBy(F.desc("uses"), "word").take(_VOCABULARY_SIZE)
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    return [row.word for row in frequent if row.word not in stop_words]
+    return _describe_topics(materialize(themed.withColumnRenamed("cluster", "topic"), "themes"))
 
 
 def _describe_topics(wordings: DataFrame) -> DataFrame:
-    uses = wordings.selectExpr("topic", "explode(terms) AS term", "weight").groupBy("topic", "term")
-    typical = top_rows(
-        uses.agg(*named(uses="sum(weight)")), ["topic"], "uses DESC, term", _TERMS_PER_TOPIC
-    )
+    terms = wordings.selectExpr("topic", "explode(terms) AS term", "comments")
+    uses = terms.groupBy("topic", "term").agg(*named(uses="sum(comments)"))
+    typical = top_rows(uses, ["topic"], "uses DESC, term", _TERMS_PER_TOPIC)
     top_terms = typical.groupBy("topic").agg(
         *named(top_terms="array_join(sort_array(collect_list(struct(place, term))).term, ', ')")
     )
     sizes = wordings.groupBy("topic").agg(
-        *named(comments="sum(weight)", example="max(example).comment_text")
+        *named(comments="sum(comments)", example="max(example).comment_text")
     )
     return sizes.join(top_terms, "topic", "left").selectExpr(
         "topic", "comments", "coalesce(top_terms, '') AS top_terms", "example"

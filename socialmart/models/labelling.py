@@ -49,13 +49,14 @@ def intent_model(spark: SparkSession, input_dir: str, output_dir: str | None = N
 
 
 def campaign_suggestions(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, min_confidence: float = 0.5
 ) -> DataFrame:
     """Suggest a campaign for each post of the catch-all category, with a confidence from 0 to 1.
 
     The teachers are the posts that a keyword labelled. The words holding a keyword are taken out
     of them, so the model has to learn from the wording that catch-all posts can share. It goes to
-    `<output_dir>/campaign_model`, with its held-out accuracy beside it.
+    `<output_dir>/campaign_model`, with its held-out accuracy beside it. The suggestion is null for
+    a post without text, and where the confidence is below `min_confidence`.
     """
     output_dir = output_dir or scratch_folder(spark, "models")
     keywords = "|".join(re.escape(keyword) for keyword, _ in STAR_CAMPAIGNS.keywords)
@@ -72,8 +73,10 @@ def campaign_suggestions(
         ),
     )
     scored = _train_and_score(materialize(posts, "examples"), f"{output_dir}/campaign_model")
-    return scored.where("split = 'unlabelled'").selectExpr(
-        *POST_KEY, "page", "predicted AS suggested_campaign", "confidence"
+    is_founded = F.col("text").rlike(r"\S") & (F.col("confidence") >= min_confidence)
+    suggestion = F.when(is_founded, F.col("predicted"))
+    return scored.where("split = 'unlabelled'").select(
+        *POST_KEY, "page", *named(suggested_campaign=suggestion), "confidence"
     )
 
 

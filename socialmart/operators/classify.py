@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from socialmart.functions.keywords import RuleSet
@@ -11,12 +11,6 @@ from socialmart.operators.frames import computed_once, named
 
 NO_TOPIC = "Other"
 
-# Rule tables up to this size are compiled into the plan; larger ones are joined.
-COMPILED_RULES_LIMIT = 300
-
-# A joined rule is looked up by this many leading characters of its keyword.
-_ANCHOR_LENGTH = 4
-
 
 def classify(rows: DataFrame, text: str, whole_word: bool = False, **labels: RuleSet) -> DataFrame:
     """Add one column per rule set in `labels`, holding its label for the expression `text`."""
@@ -31,65 +25,28 @@ def having_label(rows: DataFrame, text: str, rules: RuleSet, label: str) -> Data
     return upper.where(rules.label("_upper") == label).drop("_upper")
 
 
-def count_topics(
-    texts: DataFrame,
-    rules: DataFrame,
-    groups: Sequence[str],
-    compiled_limit: int = COMPILED_RULES_LIMIT,
-) -> DataFrame:
+def count_topics(texts: DataFrame, rules: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Count the rows of each group by the topic that each rule set gives to their `text`.
 
     `rules` has one keyword per row (rule_set, priority, rule_id, topic, keyword). The matching
     rule with the lowest priority, then the lowest id, decides. Case is ignored, blank keywords
     never match, and a row that no rule of a set matches counts as `NO_TOPIC`.
-    """
-    rules = rules.withColumn("keyword", F.expr("upper(nullif(keyword, ''))"))
-    texts = texts.select(*groups, *named(_upper="upper(coalesce(text, ''))"))
-    few_rules = rules.limit(compiled_limit + 1).collect()
-    if 0 < len(few_rules) <= compiled_limit:
-        topics = _compiled_topics(texts, few_rules, groups)
-    else:
-        topics = _joined_topics(texts, rules, groups)
-    return topics.groupBy("rule_set", *groups, "topic").agg(*named(row_count="sum(_rows)"))
 
-
-def _compiled_topics(texts: DataFrame, rules: Sequence[Row], groups: Sequence[str]) -> DataFrame:
-    """Label in the scan itself, with one CASE expression per rule set."""
+    Rules are written by hand and don't grow with the texts. They become one CASE expression per
+    rule set, so the texts are labelled in the scan itself and only their counts are shuffled.
+    """
     rule_sets = defaultdict(list)
-    for rule in sorted(rules, key=lambda rule: (rule.priority, rule.rule_id)):
+    listed = rules.withColumn("keyword", F.upper("keyword")).collect()
+    for rule in sorted(listed, key=lambda rule: (rule.priority, rule.rule_id)):
         rule_sets[rule.rule_set].append((rule.topic, [rule.keyword] if rule.keyword else []))
-    verdicts = [
-        F.struct(*named(rule_set=F.lit(name), topic=RuleSet(ordered, NO_TOPIC).label("_upper")))
-        for name, ordered in rule_sets.items()
-    ]
-    return texts.select(*groups, F.inline(F.array(*verdicts)), *named(_rows="1"))
-
-
-def _joined_topics(texts: DataFrame, rules: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Label by an equi-join of every short substring of a text with the keywords that start so.
-
-    Each rule set gets a last rule with the empty keyword, which every text contains.
-    """
-    keyword_rules = rules.where("keyword IS NOT NULL").selectExpr(
-        "rule_set", "keyword", "struct(false AS last, priority, rule_id, topic) AS _rule"
-    )
-    last_rules = rules.select("rule_set").distinct().select(
-        "rule_set",
-        *named(
-            keyword="''",
-            _rule=f"struct(true AS last, 0 AS priority, 0L AS rule_id, '{NO_TOPIC}' AS topic)",
-        ),
-    )
-    anchored = keyword_rules.unionByName(last_rules).withColumn(
-        "_anchor", F.expr(f"left(keyword, {_ANCHOR_LENGTH})")
-    )
-    substrings = f"""
-        explode(array_distinct(flatten(transform(sequence(0, {_ANCHOR_LENGTH}), width ->
-            transform(sequence(0, length(_upper)), at -> substring(_upper, at + 1, width))))))"""
-    distinct_texts = texts.groupBy(*groups, "_upper").agg(*named(_rows="count(*)"))
-    matches = distinct_texts.withColumn("_anchor", F.expr(substrings)).join(anchored, "_anchor")
-    return (
-        matches.where("contains(_upper, keyword)")
-        .groupBy("rule_set", *groups, "_upper", "_rows")
-        .agg(*named(topic="min(_rule).topic"))
+    topics = [RuleSet(ordered, NO_TOPIC).label("_upper") for ordered in rule_sets.values()]
+    upper = computed_once(texts, _upper="upper(coalesce(text, ''))")
+    # With a lambda in it, the step stays out of whole-stage code generation. Only there can Spark
+    # split a CASE of thousands of branches into methods that are short enough to compile.
+    verdicts = F.zip_with(
+        F.lit(list(rule_sets)).cast("ARRAY<STRING>"),
+        F.array(topics).cast("ARRAY<STRING>"),
+        lambda name, topic: F.struct(*named(rule_set=name, topic=topic)),
     )
+    labelled = upper.withColumn("_verdicts", verdicts).select(*groups, F.inline("_verdicts"))
+    return labelled.groupBy("rule_set", *groups, "topic").agg(*named(row_count="count(*)"))

@@ -1,4 +1,4 @@
-"""For each set, the few other sets that share most of its members: exact, without all pairs.
+"""For each set, the few other sets that share most of its members, exactly.
 
 Pairing up the sets of every member is quadratic in the member's *reach*, the number of sets it
 is in, and one bot can be in all of them. Members are therefore taken in tiers of rising reach:
@@ -9,19 +9,27 @@ is in, and one bot can be in all of them. Members are therefore taken in tiers o
   reach its current last place. For most sets they are not.
 * Sets that are left with the same remaining members have the same strangers, so one searches for
   all. A member that is in every set then costs one search instead of one for each set.
+* That search is cut into tiles of two blocks of sets, so no task expands a whole member, and the
+  last tier keeps only each tile's best rows. Members that are in a large share of all sets are
+  compared 64 at a time, as the bits of one *word*; any other member is a word of its own.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from socialmart.operators.frames import look_up, named
-from socialmart.operators.ranking import top_rows
+from socialmart.operators.ranking import number_values, top_rows
 from socialmart.workspace import materialize
 
 FIRST_TIER_REACH = 64
+SETS_PER_BLOCK = 256
 _TIER_GROWTH = 8
+# Packing 64 members pays once each is in an eighth of the sets. They make up the last tier.
+_PACKED_SHARE = 1 / 8
+_PACKED_TIER = 99
 
 _CLOSEST_FIRST = "shared DESC, other"
+_SHARED = "sum(bit_count(mask & other_mask))"
 
 
 def closest_sets(
@@ -31,7 +39,9 @@ def closest_sets(
 
     Ties go to the smaller name. Rows have `owner`, `place`, `other`, `shared` and `jaccard`.
     """
-    links = materialize(_with_tiers(memberships.distinct(), first_tier_reach), "memberships")
+    memberships = materialize(memberships.distinct(), "memberships")
+    owners = memberships.select("owner").distinct().count()
+    links = materialize(_as_words(memberships, owners, first_tier_reach), "member-words")
     later_tiers = links.where("tier > 0").select("tier").distinct()
     tiers = [0, *sorted(tier for (tier,) in later_tiers.collect())]
 
@@ -40,17 +50,19 @@ def closest_sets(
         wider = links.where(f"tier > {tier}") if tier < tiers[-1] else None
         own = links.where(f"tier = {tier}")
         if best is None:
-            found = _count_shared(own, own, wider)
+            met = own.join(own.selectExpr("word", "owner AS other", "mask AS other_mask"), "word")
+            found = _add_wider(met.groupBy("owner", "other").agg(*named(shared=_SHARED)), wider)
         else:
             best = materialize(best, "closest-sets")
             seekers = _unsettled(links.where(f"tier >= {tier}"), best.where(f"place = {limit}"))
-            strangers = _search_once_per_profile(seekers, own, wider, limit)
+            blocks = owners // SETS_PER_BLOCK + 1
+            strangers = _search_once_per_profile(seekers, own, wider, limit, blocks)
             # A pair that met in an earlier tier was counted in full there, and only in part here.
             both = strangers.unionByName(best.drop("place"))
             found = both.groupBy("owner", "other").agg(*named(shared="max(shared)"))
         best = top_rows(found.where("owner <> other"), ["owner"], _CLOSEST_FIRST, limit)
 
-    return _with_sizes(best, links).selectExpr(
+    return _with_sizes(best, memberships).selectExpr(
         "owner",
         "place",
         "other",
@@ -59,42 +71,73 @@ def closest_sets(
     )
 
 
-def _with_tiers(memberships: DataFrame, first_tier_reach: int) -> DataFrame:
-    """Add each member's `tier`, which grows with the logarithm of its reach, so there are few.
+def count_in_tiles(seeking: DataFrame, sought: DataFrame, blocks: int) -> DataFrame:
+    """What each `owner` in `seeking` has `shared` with each `other` in `sought`, if anything.
 
-    A member of just one set links nothing and has no tier.
+    Both have `owner`, `word` and `mask`. A pair of sets lies in one tile and is added up there, so
+    the pairs are never shuffled, and tiles without a common word cost nothing.
     """
-    tier = f"int(greatest(ceil(log({_TIER_GROWTH}, count(*) / {first_tier_reach})), 0))"
-    members = memberships.groupBy("member").agg(*named(tier=f"if(count(*) > 1, {tier}, NULL)"))
-    return look_up(memberships, members, ["member"])
+    tile, block = ["block", "other_block"], F.pmod(F.xxhash64("owner"), F.lit(blocks))
+    sides = [links.withColumn(name, block) for links, name in zip((seeking, sought), tile)]
+    rows, columns = (side.select("word", name).distinct() for side, name in zip(sides, tile))
+    tiles = rows.join(columns, "word")
+    seekers, others = (side.join(tiles, ["word", name]) for side, name in zip(sides, tile))
+    placed = seekers.selectExpr(*tile, "word", "struct(owner, mask) AS seeker").unionByName(
+        others.selectExpr(*tile, "word", "struct(owner AS other, mask AS other_mask) AS sought"),
+        allowMissingColumns=True,
+    )
+    # Few rows turn into many here, so the number of tasks must not follow their size.
+    tasks = int(seeking.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lists = placed.repartition(tasks, *tile).groupBy(*tile, "word")
+    lists = lists.agg(*named(seekers="collect_list(seeker)", others="collect_list(sought)"))
+    met = lists.selectExpr("*", "inline(seekers)").selectExpr("*", "inline(others)")
+    pairs = met.groupBy(*tile, "owner", "other").agg(*named(shared=_SHARED))
+    return pairs.where("shared > 0").drop(*tile)
+
+
+def _as_words(memberships: DataFrame, owners: int, first_tier_reach: int) -> DataFrame:
+    """Each `owner`'s members as the `mask` of a `word`, with that word's `tier`.
+
+    The tier grows with the logarithm of the reach, so there are few. A member of just one set links
+    nothing and is left out.
+    """
+    members = memberships.groupBy("member").agg(*named(reach="count(*)")).where("reach > 1")
+    dense = members.where(F.col("reach") > max(first_tier_reach, _PACKED_SHARE * owners))
+    numbered = members.join(number_values(dense.select("member"), "bit", start=0), "member", "left")
+    tier = f"int(greatest(ceil(log({_TIER_GROWTH}, reach / {first_tier_reach})), 0))"
+    places = named(
+        tier=f"nvl2(bit, {_PACKED_TIER}, {tier})",
+        word="nvl2(bit, string(bit DIV 64), concat(':', member))",
+        mask="shiftleft(1L, nvl(bit, 0) % 64)",
+    )
+    links = look_up(memberships, numbered.select("member", *places), ["member"])
+    return links.groupBy("owner", "tier", "word").agg(*named(mask="bit_or(mask)"))
 
 
-def _count_shared(seeking: DataFrame, tier: DataFrame, wider: DataFrame | None) -> DataFrame:
-    """The sets that the links in `seeking` meet in `tier`, with all they share from there up."""
-    met = seeking.join(tier.selectExpr("member", "owner AS other"), "member")
-    pairs = met.groupBy("owner", "other").agg(*named(shared="count(*)"))
+def _add_wider(pairs: DataFrame, wider: DataFrame | None) -> DataFrame:
+    """The pairs with what they share in the `wider` tiers added to `shared`."""
     if wider is None:
         return pairs
-    # Walk the wider members of whichever set has fewer, and probe the other set for each.
+    # Walk the wider words of whichever set has fewer, and probe the other set for each.
     sides = _with_sizes(pairs, wider).selectExpr(
         "owner",
         "other",
         "if(owner_size <= other_size, owner, other) AS walked",
         "if(owner_size <= other_size, other, owner) AS probed",
     )
-    common = sides.join(wider.selectExpr("owner AS walked", "member"), "walked").join(
-        wider.selectExpr("owner AS probed", "member"), ["probed", "member"], "left_semi"
+    common = sides.join(wider.selectExpr("owner AS walked", "word", "mask"), "walked").join(
+        wider.selectExpr("owner AS probed", "word", "mask AS other_mask"), ["probed", "word"]
     )
-    together = pairs.unionByName(common.selectExpr("owner", "other", "1L AS shared"))
-    return together.groupBy("owner", "other").agg(*named(shared="sum(shared)"))
+    more = common.selectExpr("owner", "other", "bit_count(mask & other_mask) AS shared")
+    return pairs.unionByName(more).groupBy("owner", "other").agg(*named(shared="sum(shared)"))
 
 
 def _unsettled(remaining: DataFrame, last_places: DataFrame) -> DataFrame:
     """The owners whose list can still change, with a 128-bit `profile` of the members left."""
     profiles = remaining.groupBy("owner").agg(
         *named(
-            left="count(*)",
-            profile="struct(bit_xor(xxhash64(0, member)), bit_xor(xxhash64(1, member)))",
+            left="sum(bit_count(mask))",
+            profile="struct(bit_xor(xxhash64(0, word, mask)), bit_xor(xxhash64(1, word, mask)))",
         )
     )
     contested = profiles.join(last_places, "owner", "left").where("left >= coalesce(shared, 0)")
@@ -102,13 +145,14 @@ def _unsettled(remaining: DataFrame, last_places: DataFrame) -> DataFrame:
 
 
 def _search_once_per_profile(
-    seekers: DataFrame, tier: DataFrame, wider: DataFrame | None, limit: int
+    seekers: DataFrame, tier: DataFrame, wider: DataFrame | None, limit: int, blocks: int
 ) -> DataFrame:
     scouts = seekers.groupBy("profile").agg(F.min("owner").alias("owner"))
-    met = _count_shared(look_up(tier, scouts, ["owner"], "left_semi"), tier, wider)
+    met = count_in_tiles(look_up(tier, scouts, ["owner"], "left_semi"), tier, blocks)
     # One more than the limit, as each seeker may find itself on its scout's list.
-    lists = top_rows(met, ["owner"], _CLOSEST_FIRST, limit + 1).join(scouts, "owner")
-    return look_up(seekers, lists.select("profile", "other", "shared"), ["profile"]).drop("profile")
+    lists = top_rows(_add_wider(met, wider), ["owner"], _CLOSEST_FIRST, limit + 1)
+    lists = lists.join(scouts, "owner").select("profile", "other", "shared")
+    return look_up(seekers, lists, ["profile"]).drop("profile")
 
 
 def _with_sizes(pairs: DataFrame, links: DataFrame) -> DataFrame:

@@ -135,6 +135,7 @@ def test_campaigns_are_suggested_from_wording_other_than_keywords(spark, tmp_pat
     input_dir = land(tmp_path, fb_posts=posts(*({"post_text": text} for text in texts)))
     cosy, blank = values(campaign_suggestions(spark, input_dir))
     assert cosy[3] == "Winter Collection"
+    assert blank[3] is None
     assert blank[4] < 0.8 < cosy[4]
 
 
@@ -157,6 +158,16 @@ def test_topics_separate_themes_and_count_every_comment(spark, tmp_path):
     ]
 
 
+def test_a_theme_of_one_comment_in_a_thousand_is_found(spark, tmp_path):
+    common = ["count me in giveaway", "size chart needed", "store opening hours", "thin fabric"]
+    endings = ["", "please", "today", "thanks", "friends"]
+    texts = [f"{theme} {ending}" for theme in common for ending in endings] * 250
+    texts += [f"wheelchair ramp entrance {ending}" for ending in endings]
+    topics = general_comment_topics(spark, land(tmp_path, ig_comments=comments(*texts)), topics=8)
+    its_own = topics.where("contains(top_terms, 'wheelchair')")
+    assert values(its_own.selectExpr("sum(comments)")) == [(len(endings),)]
+
+
 @pytest.mark.parametrize("job", [job.__name__ for job in SUBJECTS["Models"]])
 def test_models_accept_empty_tables(spark, empty_dir, job):
     assert JOBS[job](spark, empty_dir).collect() == []

@@ -1,5 +1,6 @@
 """The generic operators against brute force, mostly with one group far larger than the rest."""
 
+import heapq
 import random
 import statistics
 from collections import Counter
@@ -7,17 +8,18 @@ from datetime import datetime, timedelta
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from socialmart.operators.auto_type import apply_types, choose_types
 from socialmart.operators.classify import count_topics
 from socialmart.operators.drift import append_drifted
 from socialmart.operators.graph import connected_components, page_rank
-from socialmart.operators.overlap import closest_sets
+from socialmart.operators.overlap import closest_sets, count_in_tiles
 from socialmart.operators.profile import estimated_profile, exact_profile
 from socialmart.operators.ranking import newest, number_values
 from socialmart.operators.running import BLOCK_BITS, Running, medians, with_running
 from socialmart.operators.sessions import merge_spans, time_spans
-from socialmart.sources.tables import InputTables
+from socialmart.sources.schemas import INPUT_SCHEMAS
 from tests.support import brute_force_page_rank, frame, grouped, records, values
 
 
@@ -124,12 +126,47 @@ def test_closest_sets_are_exact_however_far_members_reach(spark, first_tier_reac
     assert values(closest_sets(memberships, 3, first_tier_reach)) == sorted(expected)
 
 
-def test_large_rule_tables_give_the_same_topics_by_a_join(spark, awkward_dir):
-    tables = InputTables(spark, awkward_dir)
-    texts = tables["fb_comments"].selectExpr("nvl(page, '') AS page", "comment_text AS text")
-    compiled = count_topics(texts, tables["topic_rules"], ["page"])
-    joined = count_topics(texts, tables["topic_rules"], ["page"], compiled_limit=3)
-    assert values(joined) == values(compiled)
+def test_members_in_half_of_all_sets_give_the_exact_closest_sets(spark):
+    draw = random.Random(5)
+    masks = [draw.getrandbits(20) for _ in range(2000)]
+    rows = [(n, str(bit)) for n, mask in enumerate(masks) for bit in range(20) if mask >> bit & 1]
+    expected = []
+    for owner, own in enumerate(masks):
+        rivals = ((-(own & mask).bit_count(), n) for n, mask in enumerate(masks) if n != owner)
+        expected += [(owner, other, -shared) for shared, other in heapq.nsmallest(5, rivals)]
+    closest = closest_sets(frame(spark, "owner INT, member STRING", rows), 5)
+    assert values(closest, "owner", "other", "shared") == sorted(expected)
+
+
+def test_one_members_pairs_are_spread_over_the_tasks(spark):
+    links = spark.range(2000).selectExpr("id AS owner", "'bot' AS word", "1L AS mask")
+    per_task = count_in_tiles(links, links, blocks=8).groupBy(F.spark_partition_id()).count()
+    pairs = [count for _, count in per_task.collect()]
+    assert sum(pairs) == 2000**2
+    assert max(pairs) < sum(pairs) / 4
+
+
+@pytest.mark.parametrize("size", [0, 53, 1000])
+def test_the_first_matching_rule_decides_in_a_table_of_any_size(spark, size):
+    draw = random.Random(size)
+
+    def letters(count: int) -> str:
+        return "".join(draw.choices("abcDE ", k=count))
+
+    rules = [(n, draw.choice("xxxy"), draw.randrange(9), str(n), letters(4)) for n in range(size)]
+    texts = [letters(draw.randrange(12)) for _ in range(300)]
+    ranked = grouped((rule[1], rule[3:]) for rule in sorted(rules, key=lambda rule: rule[2]))
+    expected = Counter(
+        (name, next((topic for topic, word in its if word.upper() in text.upper()), "Other"))
+        for name, its in ranked.items()
+        for text in texts
+    )
+    counted = count_topics(
+        frame(spark, "text STRING", zip(texts)),
+        frame(spark, INPUT_SCHEMAS["topic_rules"], rules),
+        groups=[],
+    )
+    assert {(name, topic): rows for name, topic, rows in values(counted)} == expected
 
 
 def test_the_narrowest_type_is_chosen_and_loses_no_value(spark):
