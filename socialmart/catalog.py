@@ -9,11 +9,13 @@ from socialmart.plans import refresh
 from socialmart.plans.curated import current, engagement, loads
 from socialmart.plans.ingest import (
     backfill,
+    catch_up,
     flatten,
     full_refresh,
     incremental,
     inspection,
     keys,
+    limits,
     progress,
     reload,
     scraper_files,
@@ -21,9 +23,9 @@ from socialmart.plans.ingest import (
     selection,
     targets,
 )
-from socialmart.plans.insights import audience, comments, posts, rules
+from socialmart.plans.insights import audience, comments, cross_posts, posts, rules
 from socialmart.plans.sheets import csv_load, drift, explore, profiling, repairs, typed
-from socialmart.plans.star import build, dimensions, facts, integrity, reports
+from socialmart.plans.star import build, calendar, dimensions, facts, integrity, publishing, reports
 from socialmart.streaming import comments as live_comments
 from socialmart.streaming import posts as live_posts
 from socialmart.streaming import reactions
@@ -36,6 +38,7 @@ SUBJECTS: dict[str, list[Job]] = {
         incremental.incremental_ingest,
         full_refresh.full_refresh_ingest,
         backfill.resume_comment_backfill,
+        catch_up.comment_catch_up,
         reload.ig_comments_reload,
         seeding.seed_progress,
     ],
@@ -46,8 +49,10 @@ SUBJECTS: dict[str, list[Job]] = {
         flatten.ingest_ig_comments,
         inspection.payload_key_inventory,
         inspection.payload_shapes,
+        inspection.ig_post_inspection,
         inspection.payload_faults,
         inspection.fetch_caps,
+        limits.fetch_limit_advice,
     ],
     "Ingest state": [
         scraper_files.load_scraper_files,
@@ -76,6 +81,7 @@ SUBJECTS: dict[str, list[Job]] = {
         profiling.auto_type_report,
         repairs.brand_name_variants,
         repairs.recoverable_post_ids,
+        repairs.shifted_comments_repaired,
         explore.explore_fb_posts,
         explore.explore_ig_posts,
         explore.explore_fb_comments,
@@ -83,6 +89,8 @@ SUBJECTS: dict[str, list[Job]] = {
     ],
     "Star schema": [
         build.star_build,
+        publishing.published_star_reports,
+        calendar.calendar_extension,
         dimensions.dim_brand,
         dimensions.dim_campaign,
         facts.fact_posts,
@@ -101,6 +109,7 @@ SUBJECTS: dict[str, list[Job]] = {
         reports.campaign_sentiment_dedup,
         reports.monthly_trend,
         reports.calendar_engagement_cube,
+        publishing.stored_star_reports,
     ],
     "Curated tables": [
         current.current_posts,
@@ -116,12 +125,14 @@ SUBJECTS: dict[str, list[Job]] = {
         posts.post_format_performance,
         posts.hashtag_performance,
         posts.campaign_waves,
+        cross_posts.cross_posted_content,
         posts.approx_likes_quantiles,
         comments.comment_coverage,
         comments.restock_demand,
         comments.brand_intent_monthly,
         comments.complaint_response_time,
         audience.audience_overlap,
+        audience.commenter_retention,
         audience.approx_audience_size,
         audience.mention_rank,
         audience.spam_rings,

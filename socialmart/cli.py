@@ -8,7 +8,7 @@ import inspect
 import logging
 import types
 from collections.abc import Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from typing import Any, get_args, get_origin
 
 from socialmart.catalog import JOBS, SUBJECTS, Job
@@ -20,6 +20,8 @@ _SHOWN_ROWS = 50
 _SHARED_OPTIONS = {
     "output_dir": "where the job keeps its tables; without it, this is a trial run",
     "state_dir": "where the ingest state is kept; default: the folder 'state' of the output",
+    "first_day": "the first day of the calendar; default: %(default)s",
+    "last_day": "the last day of the calendar; default: %(default)s",
     "files_per_batch": "the most files per table in one micro-batch; default: %(default)s",
     "poll_seconds": "keep running and look for new files this often",
 }
@@ -79,7 +81,7 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
     }
     if get_origin(kind) is Sequence:
         return {**option, "nargs": "+"}
-    return {**option, "type": _utc_time if kind is datetime else kind}
+    return {**option, "type": {datetime: _utc_time, date: date.fromisoformat}.get(kind, kind)}
 
 
 def _utc_time(text: str) -> datetime:

@@ -9,6 +9,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from socialmart.functions.literals import literal_table
 from socialmart.operators.frames import named, union_all
@@ -103,8 +104,12 @@ def _tally_values(
         sides = [(constraint.table_name, constraint.column_name, False)]
         if constraint.referenced_table:
             sides.append((constraint.referenced_table, constraint.referenced_column, True))
+        kinds = (tables[table].schema[column].dataType for table, column, _ in sides)
+        is_integer = all(isinstance(kind, IntegralType) for kind in kinds)
         for table, column, is_parent in sides:
-            cells.setdefault(table, set()).add(f"{slot}, CAST({column} AS STRING), {is_parent}")
+            # Whole numbers, which most keys are, are cheaper to shuffle than their text.
+            value = f"bigint({column}), ''" if is_integer else f"0L, string({column})"
+            cells.setdefault(table, set()).add(f"{slot}, {value}, {is_parent}, {is_integer}")
 
     def key_cells(name: str) -> DataFrame:
         table = tables[name]
@@ -112,18 +117,20 @@ def _tally_values(
             table = table.groupBy(*table.columns).agg(*named(_copies="count(*)"))
         stacked = f"stack({len(cells[name])}, {', '.join(sorted(cells[name]))})"
         return table.selectExpr(
-            f"{stacked} AS (_slot, key_value, _parent)",
+            f"{stacked} AS (_slot, _number, _text, _parent, _is_integer)",
             "_copies" if tell_copies else "1 AS _copies",
         )
 
     return (
         union_all(map(key_cells, cells))
-        .groupBy("_slot", "key_value")
+        .groupBy("_slot", "_is_integer", "_number", "_text")
         .agg(
             *named(
+                key_value="if(_is_integer, string(_number), _text)",
                 row_count="sum(if(_parent, 0, _copies))",
                 distinct_rows="count_if(NOT _parent)",
                 in_parent="bool_or(_parent)",
             )
         )
+        .drop("_is_integer", "_number", "_text")
     )

@@ -10,8 +10,7 @@ from socialmart.functions.json_fields import first_given
 from socialmart.operators.frames import look_up, named
 from socialmart.operators.running import with_position
 from socialmart.plans.ingest.flatten import UNKNOWN_AUTHOR
-from socialmart.plans.ingest.keys import PAGE
-from socialmart.plans.ingest.store import IngestStore, with_blank_pages
+from socialmart.plans.ingest.store import IngestStore, with_added_comments
 from socialmart.sources.json_objects import readable_objects
 from socialmart.sources.schemas import FACEBOOK, PAYLOAD_FIELDS
 from socialmart.sources.tables import InputTables
@@ -98,6 +97,4 @@ def _append_missing(store: IngestStore, rows: DataFrame) -> None:
     stored = store.stage(
         {"fb_comments": missing, "backfilled_posts": missing.select(*filled).distinct()}
     )
-    added = stored["fb_comments"].groupBy(*PAGE).agg(*named(added="count(*)"))
-    state = with_blank_pages(store.pages(), added).join(added, PAGE, "left")
-    store.commit(state.withColumn("comments_scraped", F.expr("comments_scraped + nvl(added, 0)")))
+    store.commit(with_added_comments(store.pages(), stored["fb_comments"]))

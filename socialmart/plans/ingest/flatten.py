@@ -12,7 +12,7 @@ from socialmart.functions.json_fields import (
     flag_or_false,
     text_or_empty,
 )
-from socialmart.operators.frames import named
+from socialmart.operators.frames import look_up, named
 from socialmart.sources.json_objects import parse_objects, readable_objects
 from socialmart.sources.schemas import (
     FACEBOOK,
@@ -50,16 +50,10 @@ def flatten_fb_posts(items: DataFrame) -> DataFrame:
     )
 
 
-def flatten_fb_comments(posts: DataFrame, comment_items: DataFrame) -> DataFrame:
-    """A raw comment row for each raw post and readable comment item of its run and address."""
-    parents = posts.where("post_url <> ''").selectExpr(
-        "item_id AS post_item_id", "run_no", "platform", "page", "post_id", "post_url"
-    )
-    # Parsing comes first, so that it is spread evenly however many comments one address has.
-    comments = readable_objects(comment_items, "payload", PAYLOAD_FIELDS["fb_comment"]).select(
-        "item_id",
-        "run_no",
-        "post_url",
+def read_fb_comments(comment_items: DataFrame) -> DataFrame:
+    """The readable comment items, with their fields in place of the payload."""
+    return readable_objects(comment_items, "payload", PAYLOAD_FIELDS["fb_comment"]).select(
+        *comment_items.drop("payload", "fetched_at").columns,
         *named(
             comment_id=first_given("commentId", "id"),
             comment_author=first_given("profileName", "author", default=UNKNOWN_AUTHOR),
@@ -69,7 +63,16 @@ def flatten_fb_comments(posts: DataFrame, comment_items: DataFrame) -> DataFrame
             scraped_at="fetched_at",
         ),
     )
-    return as_raw_table(comments.join(parents, ["run_no", "post_url"]), "fb_comments")
+
+
+def flatten_fb_comments(posts: DataFrame, comment_items: DataFrame) -> DataFrame:
+    """A raw comment row for each raw post and readable comment item of its run and address."""
+    parents = posts.where("post_url <> ''").selectExpr(
+        "item_id AS post_item_id", "run_no", "platform", "page", "post_id", "post_url"
+    )
+    # Only comments that have a post are parsed. The lookup splits a giveaway's over many tasks.
+    wanted = look_up(comment_items, parents, ["run_no", "post_url"])
+    return as_raw_table(read_fb_comments(wanted), "fb_comments")
 
 
 def flatten_ig_posts(items: DataFrame) -> DataFrame:

@@ -72,6 +72,6 @@ def _load_pages(
         "posts_scraped": F.expr("if(loaded, coalesce(posts, 0), posts_scraped)"),
         "comments_scraped": F.expr("comments_scraped + coalesce(comments, 0)"),
         # Incremental ingest has yet to learn the keys of the posts loaded here.
-        "seeded": F.expr("if(loaded, false, seeded)"),
+        "seeded_from": F.expr("if(loaded, NULL, seeded_from)"),
     }
     store.commit(counted.withColumns(completed))

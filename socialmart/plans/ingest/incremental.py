@@ -2,12 +2,14 @@
 
 What is new in one run depends on the runs before it, but only through the page's last-seen key.
 So that key is followed first, on one row per fetch, and after that the items of many pending runs
-are judged together. A month's backlog costs the same shuffles as a single run.
+are judged together. A month's backlog costs the same shuffles and writes as a single run.
+
+A run may land in several portions. A fetch that has grown is judged again, with the page's later
+fetches, and only the rows that are still missing are appended. No row is ever taken back.
 """
 
 import logging
 from collections.abc import Sequence
-from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,29 +18,39 @@ from pyspark.sql import functions as F
 from socialmart.functions.cells import utc_text
 from socialmart.operators.frames import look_up, named
 from socialmart.plans.ingest.flatten import flatten_items
-from socialmart.plans.ingest.keys import FETCH, PAGE, POST, keyed_items, stored_keys
+from socialmart.plans.ingest.keys import FETCH, PAGE, POST, keyed_items, keyed_rows, sort_out_items
 from socialmart.plans.ingest.progress import saved_keys, saved_pages
-from socialmart.plans.ingest.seeding import plan_seed, seed_store, tracked_state
+from socialmart.plans.ingest.seeding import plan_seed, seed_store, sheet_digests, tracked_state
 from socialmart.plans.ingest.store import (
+    INGEST_COUNTERS,
     IngestStore,
     imported_state,
     rows_per_fetch,
-    with_blank_pages,
 )
 from socialmart.sources.schemas import FACEBOOK, INSTAGRAM, PAYLOAD_TABLES
 from socialmart.sources.tables import InputTables, Tables
-from socialmart.workspace import materialize, run_together
+from socialmart.workspace import interim_scratch, materialize, run_together
 
 log = logging.getLogger(__name__)
 
 # The runs that are judged together. It bounds the lists that `trace_boundaries` builds per page.
 RUNS_PER_PASS = 32
 
-_PENDING = "last_run_no IS NULL OR run_no > last_run_no"
 _PAGES_NAMED_IN_A_WARNING = 10
 
+# What tells the rows of each raw table apart.
+_ROW_KEYS = {
+    "fb_posts": ["item_id"],
+    "ig_posts": ["item_id"],
+    "fb_comments": ["post_item_id", "item_id"],
+    "ig_comments": ["post_item_id", "idx"],
+}
+
+_BY_RUN = "PARTITION BY platform, page ORDER BY run_no"
+_EARLIER_RUNS = f"{_BY_RUN} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 # In both, `marks` is a fetch's list of possible boundaries and `seen` the last-seen key before it.
-_BOUNDARY_FOUND = "(seen = '' OR array_contains(marks.post_key, seen))"
+_BOUNDARY_FOUND = "(marks IS NULL OR seen = '' OR array_contains(marks.post_key, seen))"
 _SEEN_AFTER = f"if({_BOUNDARY_FOUND} AND marks[0].post_key <> '', marks[0].post_key, seen)"
 
 
@@ -50,14 +62,48 @@ class Increment(NamedTuple):
     raw_rows: dict[str, DataFrame]
 
 
-def trace_boundaries(keyed: DataFrame, pages: DataFrame) -> DataFrame:
-    """One row per pending fetch of `pages`: its boundary, and the last-seen key that it leaves.
+def pending_fetches(landed: Tables, targets: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """The tracked fetches that are new or have grown, and all that follow one on its page.
 
-    Only the stored last-seen key and the keys that head a fetch can ever be a boundary. A fetch's
-    `marks` are the first items with those keys, so there are no more of them than runs, plus one.
+    Each has its `post_items` and its run's `comment_items`. `found_before` tells whether it reached
+    its boundary when last judged. `resume_from` is the last-seen key before it, if the log has one.
+    """
+    sizes = landed["post_payloads"].selectExpr(*FETCH, "1 AS item")
+    entries = fetch_log.selectExpr(*FETCH, "load_id", "struct(*) AS entry")
+    fetches = sizes.unionByName(entries, allowMissingColumns=True).groupBy(*FETCH)
+    fetches = fetches.agg(*named(post_items="count(item)", logged="max_by(entry, load_id)"))
+    comments = landed["comment_payloads"].groupBy("run_no")
+    comments = comments.agg(*named(platform=f"'{FACEBOOK}'", comment_items="count(*)"))
+    traced = fetches.join(targets, PAGE, "left_semi").join(comments, ["run_no", "platform"], "left")
+    traced = traced.fillna(0, "comment_items").select(
+        "*",
+        *named(
+            left_at=f"nullif(last(logged.seen_after, true) OVER ({_EARLIER_RUNS}), '')",
+            started_at=f"last(logged.seen_before, true) OVER ({_BY_RUN} DESC)",
+        ),
+    )
+    outdated = """
+        logged IS NULL OR left_at <> logged.seen_before
+        OR post_items > logged.post_items OR comment_items > logged.comment_items"""
+    marked = traced.withColumn("pending", F.expr(f"bool_or({outdated}) OVER ({_BY_RUN})"))
+    return marked.where("pending AND post_items > 0").selectExpr(
+        *FETCH,
+        "post_items",
+        "comment_items",
+        "logged.boundary_found AS found_before",
+        "coalesce(left_at, started_at) AS resume_from",
+    )
+
+
+def trace_boundaries(keyed: DataFrame, pending: DataFrame) -> DataFrame:
+    """Add to each `pending` fetch its boundary, and the last-seen keys before and after it.
+
+    A page starts at the `resume_from` of its first fetch. Only that key and those that head a fetch
+    can ever be a boundary. A fetch's `marks` are the first items with those keys, so there are no
+    more of them than twice the runs. A fetch without a readable item has none and changes nothing.
     """
     heads = keyed.groupBy(*FETCH).agg(*named(post_key="min_by(post_key, item_id)"))
-    candidates = heads.select(*POST).union(pages.select(*PAGE, "last_seen_post_id"))
+    candidates = heads.select(*POST).union(pending.select(*PAGE, "resume_from"))
     marked = (
         look_up(keyed, candidates, POST, "left_semi")
         .groupBy(*FETCH, "post_key")
@@ -70,22 +116,22 @@ def trace_boundaries(keyed: DataFrame, pages: DataFrame) -> DataFrame:
             )
         )
     )
-    earlier = """
-        collect_list(marks) OVER (PARTITION BY platform, page ORDER BY run_no
-                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
-    seen = f"aggregate(earlier, last_seen_post_id, (seen, marks) -> {_SEEN_AFTER})"
+    history = named(
+        start=f"first(resume_from) OVER ({_BY_RUN})",
+        earlier=f"collect_list(marks) OVER ({_EARLIER_RUNS})",
+    )
     return (
-        marked.join(pages, PAGE)
-        .where(_PENDING)
-        .withColumn("earlier", F.expr(earlier))
-        .withColumn("seen", F.expr(seen))
+        pending.join(marked, FETCH, "left")
+        .select("*", *history)
+        .withColumn("seen", F.expr(f"aggregate(earlier, start, (seen, marks) -> {_SEEN_AFTER})"))
         .select(
-            *FETCH,
+            *pending.columns,
             "fetched_at",
             *named(
                 first_item="marks[0].item_id",
                 boundary_item="get(filter(marks, it -> it.post_key = nullif(seen, '')), 0).item_id",
                 boundary_found=_BOUNDARY_FOUND,
+                seen_before="seen",
                 seen_after=_SEEN_AFTER,
             ),
         )
@@ -93,9 +139,10 @@ def trace_boundaries(keyed: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def judge_items(keyed: DataFrame, fetches: DataFrame, known: DataFrame) -> DataFrame:
-    """The items that make an unknown key known, and whether each `is_new` and is to be loaded.
+    """The items that make a key known, whether each `is_new`, and whether the key `is_unsaved`.
 
     A key becomes known in the first run that lists it ahead of the boundary or at the very top.
+    If `known` already has the key, only the run that it was learned from counts, if any.
     """
     reached = (
         keyed.where("post_key <> ''")
@@ -103,85 +150,111 @@ def judge_items(keyed: DataFrame, fetches: DataFrame, known: DataFrame) -> DataF
         .withColumn("is_new", F.expr("boundary_item IS NULL OR item_id < boundary_item"))
         .where("is_new OR item_id = first_item")
     )
-    first_runs = reached.groupBy(*POST).agg(*named(run_no="min(run_no)"))
-    unknown = first_runs.join(known, POST, "left_anti")
-    learning = look_up(reached, unknown, ["run_no", *POST], "left_semi")
-    return learning.select("item_id", "run_no", *POST, "is_new")
+    # Narrowed to the fetched keys first, the known ones are scanned but not shuffled.
+    saved = known.join(keyed, POST, "left_semi").selectExpr(*POST, "run_no", "false AS is_unsaved")
+    claims = saved.union(reached.selectExpr(*POST, "run_no", "true")).groupBy(*POST)
+    learned = claims.agg(*named(claim="min(struct(is_unsaved, run_no))")).select(*POST, "claim.*")
+    learning = look_up(reached, learned, ["run_no", *POST])
+    return learning.select("item_id", "run_no", *POST, "is_new", "is_unsaved")
 
 
 def plan_increment(
-    landed: Tables, keyed: DataFrame, pages: DataFrame, known: DataFrame
+    landed: Tables, keyed: DataFrame, pending: DataFrame, known: DataFrame
 ) -> Increment:
-    """Work out what the `keyed` items add to `pages`, the seeded state of the tracked pages."""
-    fetches = materialize(trace_boundaries(keyed, pages), "fetches")
+    """Work out which rows and keys the `keyed` items of the `pending` fetches bring."""
+    fetches = materialize(trace_boundaries(keyed, pending), "fetches")
     # Most fetched posts are known, so the few others' payloads are picked out once for all tables.
     payloads = landed["post_payloads"].select("item_id", "fetched_at", "payload")
     judged = materialize(judge_items(keyed, fetches, known).join(payloads, "item_id"), "new-items")
     return Increment(
         fetches,
-        judged.select("run_no", *POST).distinct(),
+        judged.where("is_unsaved").select("run_no", *POST).distinct(),
         flatten_items(judged.where("is_new"), landed["comment_payloads"]),
     )
 
 
-def ingest_new_runs(spark: SparkSession, tables: Tables, store: IngestStore) -> None:
-    """Apply every landed run that the tracked pages have not seen yet, committing run by run."""
-    targets, state = tables["page_targets"], store.pages()
+def ingest_new_runs(
+    spark: SparkSession, tables: Tables, store: IngestStore, first_run: int | None = None
+) -> None:
+    """Seed the state, then apply all that has landed for the tracked pages, committing run by run.
+
+    With `first_run`, the items of earlier runs are not even counted.
+    """
+    landed = {name: tables[name] for name in PAYLOAD_TABLES}
+    if first_run is not None:
+        landed = {name: items.where(f"run_no >= {first_run}") for name, items in landed.items()}
 
-    def seed_new_targets() -> None:
-        unseeded = targets.join(state.where("seeded"), PAGE, "left_anti")
-        if not unseeded.isEmpty():
-            seed_store(store, tables, unseeded)
+    def find_work() -> tuple[DataFrame, list[int]]:
+        pending = pending_fetches(landed, tables["page_targets"], store.read("fetch_log"))
+        pending = materialize(pending, "pending-fetches")
+        return pending, sorted(run for (run,) in pending.select("run_no").distinct().collect())
 
-    landed = tables["post_payloads"].select(*FETCH).distinct().join(targets, PAGE, "left_semi")
-    pending = landed.join(state, PAGE, "left").where(_PENDING)
-    runs = run_together(spark, seed=seed_new_targets, runs=lambda: _run_numbers(pending))["runs"]
-    for some_runs in batched(runs, RUNS_PER_PASS):
-        _apply_runs(spark, tables, store, some_runs)
+    first_steps = run_together(spark, seed=lambda: seed_store(store, tables), work=find_work)
+    pending, runs = first_steps["work"]
+    while runs:
+        with interim_scratch():
+            _apply_runs(spark, landed, store, pending, runs[:RUNS_PER_PASS])
+        pending, runs = find_work() if len(runs) > RUNS_PER_PASS else (pending, [])
 
 
 def _apply_runs(
-    spark: SparkSession, tables: Tables, store: IngestStore, runs: Sequence[int]
+    spark: SparkSession, landed: Tables, store: IngestStore, pending: DataFrame, runs: Sequence[int]
 ) -> None:
-    landed = {name: tables[name].where(F.col("run_no").isin(*runs)) for name in PAYLOAD_TABLES}
-    keyed = run_together(
+    of_runs = F.col("run_no").isin(*runs)
+    landed = {name: items.where(of_runs) for name, items in landed.items()}
+    keyed, unreadable = sort_out_items(landed["post_payloads"])
+    pages = store.pages()
+    pending = pending.where(of_runs).join(pages.select(*PAGE, "last_seen_post_id"), PAGE)
+    pending = pending.withColumn("resume_from", F.coalesce("resume_from", "last_seen_post_id"))
+    increment = run_together(
         spark,
-        keyed=lambda: keyed_items(landed["post_payloads"]),
-        unreadable=lambda: store.set_aside_unreadable(tables, runs),
-    )["keyed"]
-    pages = store.pages().join(tables["page_targets"], PAGE, "left_semi")
-    increment = plan_increment(landed, keyed, pages, store.read("known_keys"))
-    _warn_of_missed_boundaries(increment.fetches)
-    for run_no in _run_numbers(increment.fetches):
-        _commit_run(store, increment, run_no)
-
-
-def _run_numbers(fetches: DataFrame) -> list[int]:
-    return sorted(run_no for (run_no,) in fetches.select("run_no").distinct().collect())
-
-
-def _commit_run(store: IngestStore, increment: Increment, run_no: int) -> None:
-    of_run = f"run_no = {run_no}"
-    stored = store.stage({name: rows.where(of_run) for name, rows in increment.raw_rows.items()})
-    fetches = _counted(increment.fetches.where(of_run), stored)
-    advanced = {
-        "completed": F.expr("completed AND run_no IS NULL"),
-        "posts_scraped": F.expr("posts_scraped + coalesce(posts, 0)"),
-        "comments_scraped": F.expr("comments_scraped + coalesce(comments, 0)"),
-        "last_seen_post_id": F.coalesce("seen_after", "last_seen_post_id"),
-        "last_scraped_at": F.coalesce(utc_text("fetched_at"), "last_scraped_at"),
-        "last_run_no": F.coalesce("run_no", "last_run_no"),
+        increment=lambda: plan_increment(landed, keyed, pending, store.read("known_keys")),
+        faults=lambda: store.set_aside_unreadable(landed | {"post_payloads": unreadable}, runs),
+    )["increment"]
+
+    missing = {
+        name: rows.join(store.read(name).where(of_runs), _ROW_KEYS[name], "left_anti")
+        for name, rows in increment.raw_rows.items()
     }
-    store.commit(
-        store.pages().join(fetches, PAGE, "left").withColumns(advanced),
-        known_keys=increment.learned_keys.where(of_run),
-        fetch_log=fetches,
+    staged = run_together(
+        spark,
+        rows=lambda: store.stage_runs(runs, known_keys=increment.learned_keys, **missing),
+        warning=lambda: _warn_of_missed_boundaries(increment.fetches),
+    )["rows"]
+    staged |= store.stage_runs(runs, fetch_log=_counted(increment.fetches, staged))
+    logged = (staged["fetch_log"].where(f"run_no <= {run_no}") for run_no in runs)
+    store.commit_runs([_advanced(pages, fetches) for fetches in logged], staged)
+
+
+def _advanced(pages: DataFrame, fetch_log: DataFrame) -> DataFrame:
+    """The state in `pages` after the newly logged fetches."""
+    gains = fetch_log.groupBy(*PAGE).agg(
+        *named(
+            posts="sum(posts)",
+            comments="sum(comments)",
+            misses="sum(misses)",
+            seen_after="max_by(seen_after, run_no)",
+            fetched_at="max_by(fetched_at, run_no) FILTER (WHERE fetched_at IS NOT NULL)",
+        )
+    )
+    joined = pages.join(gains, PAGE, "left").fillna(0, ["posts", "comments", "misses"])
+    return joined.withColumns(
+        {
+            "posts_scraped": F.expr("posts_scraped + posts"),
+            "comments_scraped": F.expr("comments_scraped + comments"),
+            "new_posts": F.expr("new_posts + posts"),
+            "new_comments": F.expr("new_comments + comments"),
+            "missed_boundaries": F.expr("missed_boundaries + misses"),
+            "last_seen_post_id": F.coalesce("seen_after", "last_seen_post_id"),
+            "last_scraped_at": F.coalesce(utc_text("fetched_at"), "last_scraped_at"),
+        }
     )
 
 
 def _counted(fetches: DataFrame, raw_rows: Tables) -> DataFrame:
-    """The fetches with the number of `posts` and `comments` that each has in `raw_rows`."""
-    return fetches.join(rows_per_fetch(raw_rows), FETCH, "left").fillna(0, ["posts", "comments"])
+    """The fetches with their `posts` and `comments` in `raw_rows`, and the change in `misses`."""
+    counted = fetches.join(rows_per_fetch(raw_rows), FETCH, "left").fillna(0, ["posts", "comments"])
+    return counted.selectExpr("*", "int(nvl(found_before, true)) - int(boundary_found) AS misses")
 
 
 def _warn_of_missed_boundaries(fetches: DataFrame) -> None:
@@ -213,42 +286,45 @@ def summarize_runs(fetch_log: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def incremental_ingest(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    first_run: int | None = None,
 ) -> DataFrame:
     """Append the new posts and comments of every landed run, and report each tracked page's state.
 
-    Runs that were applied before are skipped, so the job can be restarted or replayed at will.
+    What was applied before is skipped, so the job can be restarted or replayed at will. Posts added
+    to the sheets meanwhile are learned first, and items that landed late are picked up. `first_run`
+    spares the search for late items in the runs before it.
     """
     tables = InputTables(spark, input_dir)
     store = IngestStore.open(spark, tables, output_dir, state_dir)
-    ingest_new_runs(spark, tables, store)
-
-    gains = {
-        "new_posts": "sum(posts)",
-        "new_comments": "sum(comments)",
-        "missed_boundaries": "count_if(NOT boundary_found)",
-    }
-    history = store.read("fetch_log").groupBy(*PAGE).agg(*named(**gains))
-    report = tracked_state(store, tables["page_targets"]).join(history, PAGE, "left")
-    return report.fillna(0, list(gains)).select(
-        *PAGE, "last_seen_post_id", "known_count", "posts_scraped", "comments_scraped", *gains
-    )
+    ingest_new_runs(spark, tables, store, first_run)
+    counters = ["known_count", "posts_scraped", "comments_scraped", *INGEST_COUNTERS]
+    state = tracked_state(store, tables["page_targets"])
+    return state.select(*PAGE, "last_seen_post_id", *counters)
 
 
 def run_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Sum up what incremental ingest loads in each landed run, without loading anything."""
     tables = InputTables(spark, input_dir)
-    targets = tables["page_targets"]
 
     def seeded_state() -> tuple[DataFrame, DataFrame]:
         saved = materialize(saved_pages(tables["progress_files"]), "saved-pages")
-        pages, known = with_blank_pages(imported_state(saved), targets), saved_keys(saved)
-        seed = plan_seed(pages, known, stored_keys(tables), targets)
-        return materialize(seed.pages.where("seeded"), "pages"), known.union(seed.learned_keys)
+        known = saved_keys(saved).withColumn("run_no", F.expr("bigint(NULL)"))
+        stored = keyed_rows(tables).withColumnRenamed("sheet_row", "place")
+        chosen = sheet_digests(tables, tables["page_targets"])
+        seed = plan_seed(imported_state(saved), known, stored, chosen)
+        tracked = seed.pages.where("seeded_from IS NOT NULL").selectExpr(
+            *PAGE, "last_seen_post_id AS resume_from", "boolean(NULL) AS found_before"
+        )
+        return materialize(tracked, "pages"), known.union(seed.learned_keys)
 
-    prepared = run_together(
+    (pages, known), keyed = run_together(
         spark, state=seeded_state, keyed=lambda: keyed_items(tables["post_payloads"])
-    )
-    increment = plan_increment(tables, prepared["keyed"], *prepared["state"])
+    ).values()
+    fetches = keyed.select(*FETCH).distinct().join(pages, PAGE)
+    increment = plan_increment(tables, keyed, fetches, known)
     runs = tables["post_payloads"].select("run_no").distinct()
     return summarize_runs(_counted(increment.fetches, increment.raw_rows), runs)

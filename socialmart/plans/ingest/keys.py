@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from socialmart.functions.json_fields import first_given
 from socialmart.operators.frames import named
 from socialmart.operators.running import with_position
-from socialmart.sources.json_objects import readable_objects
+from socialmart.sources.json_objects import parse_objects, readable_objects
 from socialmart.sources.schemas import FACEBOOK, INSTAGRAM, PAYLOAD_FIELDS, PLATFORMS
 from socialmart.sources.tables import InputTables, Tables
 from socialmart.workspace import materialize
@@ -36,14 +36,25 @@ def keyed_items(items: DataFrame) -> DataFrame:
     return materialize(with_post_keys(items), "post-keys")
 
 
+def sort_out_items(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`keyed_items`, and from the same parse the unreadable items with their payloads."""
+    parsed = parse_objects(items, "payload", PAYLOAD_FIELDS["post_identity"]).select(
+        *("item_id", *FETCH, "fetched_at", "readable"),
+        *named(post_key=payload_post_key(), payload="if(readable, NULL, payload)"),
+    )
+    parsed = materialize(parsed, "post-keys")
+    keyed = parsed.where(F.col("readable") & F.col("platform").isin(*PLATFORMS))
+    return keyed.drop("readable", "payload"), parsed.where("NOT readable")
+
+
 def positioned(keyed: DataFrame) -> DataFrame:
     """Keyed items with `pos`, their place from 0 in the order that the scraper listed them."""
     placed = with_position(keyed, FETCH, "item_id", "pos")
     return placed.selectExpr("item_id", *FETCH, "int(pos) AS pos", "post_key")
 
 
-def stored_keys(posts: Tables, order: str = "sheet_row") -> DataFrame:
-    """Each page's keys in the two post tables, with their `first_row` and `row_count`."""
+def keyed_rows(posts: Tables, order: str = "sheet_row") -> DataFrame:
+    """The page, key and `order` of every row of the two post tables that has a page and a key."""
 
     def keys(name: str, platform: str, *cells: str) -> DataFrame:
         candidates = ", ".join(f"nullif({cell}, '')" for cell in cells)
@@ -53,11 +64,13 @@ def stored_keys(posts: Tables, order: str = "sheet_row") -> DataFrame:
     both = keys("fb_posts", FACEBOOK, "post_id", "post_url").unionByName(
         keys("ig_posts", INSTAGRAM, "post_id", "short_code", "post_url")
     )
-    return (
-        both.where("post_key IS NOT NULL")
-        .groupBy(*POST)
-        .agg(*named(first_row=f"min({order})", row_count="count(*)"))
-    )
+    return both.where("post_key IS NOT NULL")
+
+
+def stored_keys(sheets: Tables) -> DataFrame:
+    """Each page's keys in the two post sheets, with their `first_row` and `row_count`."""
+    keys = keyed_rows(sheets).groupBy(*POST)
+    return keys.agg(*named(first_row="min(sheet_row)", row_count="count(*)"))
 
 
 def post_keys(spark: SparkSession, input_dir: str) -> DataFrame:

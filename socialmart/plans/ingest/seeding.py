@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from socialmart.operators.frames import look_up, named
-from socialmart.plans.ingest.keys import PAGE, POST, stored_keys
-from socialmart.plans.ingest.store import IngestStore, with_blank_pages
+from socialmart.plans.ingest.keys import PAGE, POST, keyed_rows
+from socialmart.plans.ingest.store import BLANK_PAGE, IngestStore
 from socialmart.sources.schemas import POST_SHEETS
 from socialmart.sources.tables import InputTables, Tables
 from socialmart.workspace import materialize
@@ -20,41 +20,59 @@ class Seed(NamedTuple):
     learned_keys: DataFrame
 
 
+def sheet_digests(sheets: Tables, targets: DataFrame) -> DataFrame:
+    """Each targeted page with a `digest` of its post rows, which changes whenever their keys do."""
+    rows = keyed_rows(sheets).selectExpr(*PAGE, "xxhash64(post_key, sheet_row) AS digest")
+    listed = targets.selectExpr(*PAGE, "0L AS digest", "true AS listed")
+    pages = listed.unionByName(rows, allowMissingColumns=True).groupBy(*PAGE)
+    digests = pages.agg(*named(digest="bit_xor(digest)", listed="bool_or(listed)"))
+    return digests.where("listed").drop("listed")
+
+
 def plan_seed(pages: DataFrame, known: DataFrame, stored: DataFrame, chosen: DataFrame) -> Seed:
-    """Merge the `stored` keys of the `chosen` pages into their state.
+    """Merge the keys of the `stored` rows into the state of the `chosen` pages of `sheet_digests`.
 
-    A page with stored posts counts at least as many posts as it has known keys, and if it has no
-    last-seen key yet, takes that of its first stored row.
+    A page with stored posts counts at least as many posts as it has keys that no fetch brought,
+    plus those that ingest added. If it has no last-seen key yet, it takes that of its first row.
     """
-    chosen = chosen.select(*PAGE).distinct().withColumn("chosen", F.lit(True))
-    sightings = stored.selectExpr(*POST, "first_row", "false AS known").unionByName(
-        known.selectExpr(*POST, "true AS known"), allowMissingColumns=True
+    sightings = stored.selectExpr(*POST, "place", "false AS known").unionByName(
+        known.selectExpr(*POST, "run_no", "true AS known"), allowMissingColumns=True
     )
-    keys = sightings.groupBy(*POST).agg(*named(first_row="min(first_row)", known="bool_or(known)"))
-    keys = materialize(look_up(keys, chosen, PAGE, "left_semi"), "keys")
+    keys = look_up(sightings, chosen, PAGE, "left_semi").groupBy(*POST)
+    keys = keys.agg(*named(place="min(place)", known="bool_or(known)", run_no="min(run_no)"))
+    keys = materialize(keys, "keys")
     evidence = keys.groupBy(*PAGE).agg(
-        *named(key_count="count(*)", first_key="min_by(post_key, first_row)")
+        *named(key_count="count_if(run_no IS NULL)", first_key="min_by(post_key, place)")
     )
-    merged = pages.join(chosen, PAGE, "left").join(evidence, PAGE, "left")
+    merged = pages.join(chosen, PAGE, "full").fillna(BLANK_PAGE).join(evidence, PAGE, "left")
+    at_least = "nvl2(first_key, key_count + new_posts, NULL)"
     seeded = merged.withColumns(
         {
-            "completed": F.expr("completed AND chosen IS NULL"),
-            "posts_scraped": F.expr("greatest(posts_scraped, nvl2(first_key, key_count, NULL))"),
+            "completed": F.expr("completed AND digest IS NULL"),
+            "posts_scraped": F.expr(f"greatest(posts_scraped, {at_least})"),
             "last_seen_post_id": F.expr("coalesce(nullif(last_seen_post_id, ''), first_key, '')"),
-            "seeded": F.expr("seeded OR chosen IS NOT NULL"),
+            "seeded_from": F.coalesce("digest", "seeded_from"),
         }
     )
-    return Seed(seeded.select(*pages.columns), keys.where("NOT known").select(*POST))
+    return Seed(seeded.select(*pages.columns), keys.where("NOT known").select(*POST, "run_no"))
 
 
-def seed_store(store: IngestStore, sheets: Tables, chosen: DataFrame) -> None:
-    """Seed the `chosen` pages from the post sheets and the raw post tables, and save the state."""
-    loaded = stored_keys({name: store.read(name) for name in POST_SHEETS}, order="item_id")
+def seed_store(store: IngestStore, tables: Tables) -> None:
+    """Seed the tracked pages from the post sheets and the raw post tables, and save the state.
+
+    Pages whose sheet rows are unchanged since they were seeded have nothing to learn. If all are,
+    nothing is written.
+    """
+    seeded = store.pages().selectExpr(*PAGE, "seeded_from AS digest")
+    digests = sheet_digests(tables, tables["page_targets"])
+    chosen = materialize(digests.join(seeded, [*PAGE, "digest"], "left_anti"), "unseeded-pages")
+    if chosen.isEmpty():
+        return
+    loaded = keyed_rows({name: store.read(name) for name in POST_SHEETS}, order="item_id")
     # The raw tables continue the sheets, so their rows come after every sheet row.
-    stored = stored_keys(sheets).selectExpr(*POST, "struct(0, first_row) AS first_row")
-    stored = stored.union(loaded.selectExpr(*POST, "struct(1, first_row)"))
-    pages = with_blank_pages(store.pages(), chosen)
-    seed = plan_seed(pages, store.read("known_keys"), stored, chosen)
+    stored = keyed_rows(tables).selectExpr(*POST, "array(0, sheet_row) AS place")
+    stored = stored.union(loaded.selectExpr(*POST, "array(1, item_id)"))
+    seed = plan_seed(store.pages(), store.read("known_keys"), stored, chosen)
     store.commit(seed.pages, known_keys=seed.learned_keys)
 
 
@@ -74,7 +92,7 @@ def seed_progress(
     """
     tables = InputTables(spark, input_dir)
     store = IngestStore.open(spark, tables, output_dir, state_dir)
-    seed_store(store, tables, tables["page_targets"])
+    seed_store(store, tables)
     return tracked_state(store, tables["page_targets"]).select(
         *PAGE, "completed", "posts_scraped", "comments_scraped", "last_seen_post_id", "known_count"
     )

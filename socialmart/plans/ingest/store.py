@@ -6,42 +6,49 @@ writes the same partitions again. So a stop at any point neither loses nor doubl
 One output folder belongs to one state folder and has one writer at a time.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from socialmart.functions.literals import literal_table
 from socialmart.operators.frames import named, union_all
 from socialmart.plans.ingest.keys import FETCH, PAGE
 from socialmart.plans.ingest.progress import report_unreadable_files, saved_keys, saved_pages
 from socialmart.sources.folders import Folder
 from socialmart.sources.json_objects import unreadable_objects
-from socialmart.sources.schemas import PAYLOAD_TABLES, POST_SHEETS, RAW_SCHEMAS
+from socialmart.sources.schemas import INPUT_SCHEMAS, PAYLOAD_TABLES, POST_SHEETS, RAW_SCHEMAS
 from socialmart.sources.sinks import AppendTable, VersionedTable
 from socialmart.sources.tables import Tables
 from socialmart.workspace import run_together, scratch_folder
 
-# `seeded` says that the page's stored posts are among its known keys; `last_run_no` is the newest
-# scraper run that incremental ingest has applied to it.
+# `seeded_from` is a digest of the page's sheet rows when its stored posts were last made known, or
+# null if that is due. The last three columns are what incremental ingest has counted for the page.
 PAGE_STATE = """
     platform STRING, page STRING, completed BOOLEAN, posts_scraped BIGINT, comments_scraped BIGINT,
-    last_seen_post_id STRING, last_scraped_at STRING, seeded BOOLEAN, last_run_no BIGINT"""
+    last_seen_post_id STRING, last_scraped_at STRING, seeded_from BIGINT, new_posts BIGINT,
+    new_comments BIGINT, missed_boundaries BIGINT"""
 
-_BLANK_PAGE = {
+INGEST_COUNTERS = ["new_posts", "new_comments", "missed_boundaries"]
+
+BLANK_PAGE = {
     "completed": False,
     "posts_scraped": 0,
     "comments_scraped": 0,
     "last_seen_post_id": "",
-    "seeded": False,
+    **dict.fromkeys(INGEST_COUNTERS, 0),
 }
 
 # The parts of the state that only grow. They are appended to, not rewritten with every load.
+# A known key has the `run_no` that fetched it, if one did. A fetch is logged whenever it is judged,
+# with the items that had landed by then and what that added to the page's three ingest counters.
 _LEDGERS = {
-    "known_keys": "platform STRING, page STRING, post_key STRING",
+    "known_keys": "platform STRING, page STRING, post_key STRING, run_no BIGINT",
     "fetch_log": """
         run_no BIGINT, platform STRING, page STRING, fetched_at TIMESTAMP, boundary_found BOOLEAN,
-        seen_after STRING, posts BIGINT, comments BIGINT""",
+        seen_before STRING, seen_after STRING, post_items BIGINT, comment_items BIGINT,
+        posts BIGINT, comments BIGINT, misses BIGINT""",
     "backfilled_posts": "sheet_row BIGINT, run_no BIGINT",
 }
 
@@ -75,14 +82,16 @@ class IngestStore:
         state_dir: str | None,
         fresh_start: bool = False,
     ) -> "IngestStore":
-        """The store at the given place. A new one starts from the saved JSON state documents.
+        """The store at the given place. A new one starts from any saved JSON state documents.
 
         `fresh_start` empties the raw tables and the state. The request is recorded first, so if
         the job stops half way, the next one to open the store finishes it.
         """
         store = cls(spark, output_dir, state_dir)
         if store.last_load is None:
-            store._import_documents(tables["progress_files"])
+            no_files = literal_table(spark, [], INPUT_SCHEMAS["progress_files"])
+            has_files = "progress_files" in tables
+            store._import_documents(tables["progress_files"] if has_files else no_files)
         requests, request = Folder(spark, store.state_dir), f"_fresh_start_after_{store.last_load}"
         if fresh_start:
             requests.add_marker(request)
@@ -112,6 +121,27 @@ class IngestStore:
         self._staged.update(stored)
         return stored
 
+    def stage_runs(self, runs: Sequence[int], /, **rows: DataFrame) -> dict[str, DataFrame]:
+        """Write each table's `rows` at once, those of each of `runs` as one of the next loads."""
+        first_load = self._next_load()
+        load_id = F.expr(f"array_position(array({', '.join(map(str, runs))}), run_no) - 1")
+
+        def write(name: str) -> DataFrame:
+            loads = rows[name].withColumn("load_id", first_load + load_id)
+            return self._tables[name].write_from(loads, first_load)
+
+        return run_together(self._spark, **{name: partial(write, name) for name in rows})
+
+    def commit_runs(self, states: Sequence[DataFrame], staged: Collection[str]) -> None:
+        """Save the state after each run that was written to the `staged` tables, in their order."""
+        loads = range(self._next_load(), self._next_load() + len(states))
+        for name in self._tables.keys() - staged:
+            self._tables[name].empty_from(loads[0])
+        writes = {f"load {n}": partial(self._pages.prepare, it, n) for n, it in zip(loads, states)}
+        run_together(self._spark, **writes)
+        for load_id in loads:
+            self._pages.publish(load_id)
+
     def commit(self, pages: DataFrame, /, **rows: DataFrame) -> None:
         """Stage any further `rows` and save the state of all pages, which makes the load count.
 
@@ -131,13 +161,15 @@ class IngestStore:
         self._pages.publish(load_id)
         self._staged.clear()
 
-    def set_aside_unreadable(self, tables: Tables, runs: Collection[int]) -> None:
-        """Keep the payloads of `runs` that are no JSON object in the quarantine table, by run."""
+    def set_aside_unreadable(self, tables: Tables, runs: Collection[int] | None = None) -> None:
+        """Keep the payloads of `runs`, or of all, that are no JSON object in quarantine, by run."""
         landed = union_all(
             tables[name].selectExpr(f"'{name}' AS source", "item_id", "payload", "run_no")
             for name in PAYLOAD_TABLES
         )
-        unreadable = unreadable_objects(landed.where(F.col("run_no").isin(*runs)), "payload")
+        if runs is not None:
+            landed = landed.where(F.col("run_no").isin(*runs))
+        unreadable = unreadable_objects(landed, "payload")
         writer = unreadable.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("run_no").parquet(f"{self.output_dir}/quarantine/payloads")
 
@@ -159,12 +191,20 @@ class IngestStore:
 def imported_state(saved: DataFrame) -> DataFrame:
     """The pages of the JSON state documents as rows of `PAGE_STATE`."""
     pages = saved.drop("file_id", "scraped_post_ids")
-    return pages.selectExpr("*", "false AS seeded", "bigint(NULL) AS last_run_no")
+    counters = (f"0L AS {name}" for name in INGEST_COUNTERS)
+    return pages.selectExpr("*", "bigint(NULL) AS seeded_from", *counters)
 
 
 def with_blank_pages(pages: DataFrame, wanted: DataFrame) -> DataFrame:
     """The state in `pages`, plus a blank row for each page of `wanted` that has none."""
-    return pages.join(wanted.select(*PAGE).distinct(), PAGE, "full").fillna(_BLANK_PAGE)
+    return pages.join(wanted.select(*PAGE).distinct(), PAGE, "full").fillna(BLANK_PAGE)
+
+
+def with_added_comments(pages: DataFrame, comments: DataFrame) -> DataFrame:
+    """The state in `pages`, with the raw rows `comments` added to their pages' counters."""
+    added = comments.groupBy(*PAGE).agg(*named(added="count(*)"))
+    state = with_blank_pages(pages, added).join(added, PAGE, "left")
+    return state.withColumn("comments_scraped", F.expr("comments_scraped + nvl(added, 0)"))
 
 
 def rows_per_fetch(raw: Tables) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from socialmart.functions.cells import month_of
+from socialmart.functions.cells import month_of, month_of_day, utc_day
 from socialmart.operators.classify import having_label
 from socialmart.operators.frames import look_up, named
 from socialmart.operators.graph import connected_components, page_rank
@@ -20,15 +20,38 @@ from socialmart.workspace import materialize, scratch_folder
 _ACCOUNT = "concat(platform, ':', author_username)"
 
 
+def customer_comments(sheets: Tables) -> DataFrame:
+    """The newest version of each comment that has a named author and is no brand's reply."""
+    return latest_comments(sheets).where(f"customer_intent <> '{BRAND_REPLY}' AND {HAS_AUTHOR}")
+
+
 def audience_overlap(spark: SparkSession, input_dir: str, limit: int = 5) -> DataFrame:
     """Report, for each brand, the competitors that share most of its commenters."""
-    comments = latest_comments(InputTables(spark, input_dir))
-    customers = comments.where(f"customer_intent <> '{BRAND_REPLY}' AND {HAS_AUTHOR}")
+    customers = customer_comments(InputTables(spark, input_dir))
     audiences = customers.select(*named(owner="page", member=_ACCOUNT))
     rivals = closest_sets(audiences, limit)
     return rivals.toDF("page", "place", "rival", "shared_authors", "jaccard")
 
 
+def commenter_retention(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Report each brand's monthly cohorts of first-time commenters, and the share that returns."""
+    cohort = ["platform", "page", "cohort_month"]
+    # However much an author writes, there is one entry for each month.
+    months = F.collect_set(month_of_day(utc_day("commented_at")))
+    customers = customer_comments(InputTables(spark, input_dir))
+    authors = customers.groupBy("platform", "page", "author_username").agg(*named(months=months))
+    visits = authors.select("*", *named(cohort_month="array_min(months)", month="explode(months)"))
+    later = "int(12 * (month DIV 100 - cohort_month DIV 100) + month % 100 - cohort_month % 100)"
+    active = visits.groupBy(*cohort, *named(months_later=later)).count()
+    # Every member is active in the cohort's first month, so no month has more.
+    size = f"max(count) OVER (PARTITION BY {', '.join(cohort)})"
+    return active.select(
+        *cohort,
+        "months_later",
+        *named(cohort_size=size, active_authors="count", retention=f"count / {size}"),
+    )
+
+
 def audience_sketches(sheets: Tables) -> DataFrame:
     """For each page and month, the `comment_rows` and a mergeable sketch of the `commenters`."""
     comments = unite_comments(sheets).where(

@@ -14,6 +14,7 @@ from socialmart.plans.curated.current import latest_posts
 from socialmart.plans.vocabulary import CORE_CAMPAIGN
 from socialmart.sources.schemas import FACEBOOK
 from socialmart.sources.tables import InputTables
+from socialmart.workspace import materialize
 
 WAVE_GAP = timedelta(days=14)
 
@@ -55,6 +56,7 @@ def top_posts_per_brand(spark: SparkSession, input_dir: str, limit: int = 3) ->
     """Report each brand's most liked posts per platform, and their lift over its median post."""
     brand = ["platform", "page"]
     posts = latest_posts(InputTables(spark, input_dir)).where("likes IS NOT NULL")
+    posts = materialize(posts.select(*brand, "post_id", "campaign_category", "likes"), "posts")
     best = top_rows(posts, brand, "likes DESC, post_id", limit)
     return best.join(medians(posts, brand, "likes", "median_likes"), brand).selectExpr(
         *brand,

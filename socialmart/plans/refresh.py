@@ -1,5 +1,7 @@
 """The scheduled run: from landed payloads to a checked star and its reports."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from socialmart.operators.frames import named, union_all
 from socialmart.plans.ingest.incremental import ingest_new_runs
 from socialmart.plans.ingest.store import IngestStore
 from socialmart.plans.star.build import overwrite_all, publish_star
+from socialmart.plans.star.dimensions import CALENDAR_END, CALENDAR_START, date_dimension
 from socialmart.plans.star.integrity import check_star
 from socialmart.plans.star.reports import standard_reports
 from socialmart.plans.vocabulary import COMPLAINT
@@ -18,21 +21,29 @@ from socialmart.workspace import run_together, scratch_folder
 
 
 def end_to_end_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, state_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    state_dir: str | None = None,
+    first_run: int | None = None,
+    first_day: date = CALENDAR_START,
+    last_day: date = CALENDAR_END,
 ) -> DataFrame:
     """Ingest what is new, rebuild and audit the star, publish the reports and sum up each brand.
 
     The stages write to `raw`, `star` and `reports` under `output_dir`. Ingest skips the runs that
     it has committed and the later stages overwrite, so after a stop in any stage the job is
     simply run again. `new_post_rows` are those appended since the last refresh that finished.
+    Runs before `first_run` are not searched for late items. The calendar spans the two days.
     """
     output_dir = output_dir or scratch_folder(spark, "refresh")
     state_dir = state_dir or f"{output_dir}/state"
     tables = InputTables(spark, input_dir)
 
     store = IngestStore.open(spark, tables, f"{output_dir}/raw", state_dir)
-    ingest_new_runs(spark, tables, store)
-    star = publish_star(spark, enlarged_sheets(tables, store), f"{output_dir}/star")
+    ingest_new_runs(spark, tables, store, first_run)
+    sheets, calendar = enlarged_sheets(tables, store), date_dimension(spark, first_day, last_day)
+    star = publish_star(spark, sheets, calendar, f"{output_dir}/star")
     run_together(
         spark,
         audit=lambda: check_star(star, f"{output_dir}/reports"),

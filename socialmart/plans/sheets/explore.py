@@ -1,6 +1,7 @@
 """Exploration flows: one sheet at a time, typed, labelled by the wider rules and profiled.
 
-Each flow keeps every row and stores a profile of its result under `<output_dir>/<sheet>_profile`.
+Each flow keeps every row. It stores them under `<output_dir>/<sheet>_labelled`, and their profile
+under `<output_dir>/<sheet>_profile`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,5 +79,6 @@ def explore_ig_comments(
 
 def _profiled(rows: DataFrame, sheet: str, output_dir: str | None) -> DataFrame:
     output_dir = output_dir or scratch_folder(rows.sparkSession, "exploration")
-    overwrite(estimated_profile({sheet: rows}), f"{output_dir}/{sheet}_profile")
-    return rows
+    stored = overwrite(rows, f"{output_dir}/{sheet}_labelled")
+    overwrite(estimated_profile({sheet: stored}), f"{output_dir}/{sheet}_profile")
+    return stored

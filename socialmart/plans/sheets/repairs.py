@@ -1,4 +1,4 @@
-"""Damage that hand-editing does to the sheets, found so that it can be put right at the source."""
+"""Damage that hand-editing does to the sheets: finding it, and undoing what can be undone."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,9 +6,52 @@ from pyspark.sql import functions as F
 from socialmart.functions.cells import as_id
 from socialmart.operators.frames import look_up, named, union_all
 from socialmart.plans.curated.engagement import fetched_posts
-from socialmart.plans.sheets.typed import unite_posts
+from socialmart.plans.sheets.typed import typed_fb_comments, unite_posts, with_intents
+from socialmart.plans.star.facts import DIM_COMMENTS_COLUMNS, IN_STAR, star_comments
 from socialmart.sources.schemas import PLATFORMS, POST_SHEETS
+from socialmart.sources.sinks import overwrite
 from socialmart.sources.tables import InputTables
+from socialmart.workspace import scratch_folder
+
+# The cells of the Facebook comment sheet that can slip to the right, and the stray one after them.
+_SLIPPING = ["comment_author", "comment_date", "comment_text", "comment_likes", "scraped_at"]
+_STRAY = "f10"
+
+
+def unshift_comments(sheet: DataFrame) -> DataFrame:
+    """The Facebook comment sheet with slipped cells moved back, and which rows were `repaired`."""
+    slipped = F.coalesce(F.col(_STRAY) != "", F.lit(False))
+    next_cells = [*map(F.col, _SLIPPING[1:]), F.col(_STRAY), F.lit(None)]
+    moved = {
+        name: F.when(slipped, next_cell).otherwise(F.col(name))
+        for name, next_cell in zip([*_SLIPPING, _STRAY], next_cells)
+    }
+    return sheet.withColumns({**moved, "repaired": slipped})
+
+
+def shifted_comments_repaired(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Move back the cells of Facebook comment rows that slipped right, and show what the star gets.
+
+    The repaired sheet goes to `<output_dir>/repaired/fb_comments.parquet`, and the star's rows made
+    from it to `<output_dir>/repaired/dim_comments`. Both are replaced whole.
+    """
+    folder = f"{output_dir or scratch_folder(spark, 'repairs')}/repaired"
+    if folder == input_dir.rstrip("/"):
+        raise ValueError("The repaired sheet would replace its input; choose another output_dir.")
+    mended = unshift_comments(InputTables(spark, input_dir)["fb_comments"])
+    stored = overwrite(mended.drop("repaired"), f"{folder}/fb_comments.parquet")
+    star_rows = star_comments(with_intents(typed_fb_comments(stored)))
+    overwrite(star_rows.select(*DIM_COMMENTS_COLUMNS), f"{folder}/dim_comments")
+
+    with_cells = mended.withColumn("cells", F.struct("repaired", "page", *_SLIPPING))
+    return with_intents(typed_fb_comments(with_cells, "cells")).selectExpr(
+        *("sheet_row", "cells.*", "post_id", "comment_id", "date_key", "author_username"),
+        "comment_likes AS star_likes",
+        "customer_intent",
+        f"coalesce({IN_STAR}, false) AS in_star",
+    )
 
 
 def brand_name_variants(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -70,14 +70,16 @@ COMMENT_COLUMNS = [
 def unite_posts(sheets: Tables) -> DataFrame:
     """Every row of both post sheets, typed and labelled with its `campaign_category`.
 
-    Beside `POST_COLUMNS` there are `platform`, `text`, `hashtags` and `post_format`. Spark
-    computes only the columns that the caller goes on to use. The sheets may be streams.
+    Beside `POST_COLUMNS` there are `platform`, `body`, `hashtags`, `post_format` and the `text`
+    that is labelled. Spark computes only the columns that the caller goes on to use. The sheets may
+    be streams.
     """
     facebook = _typed(
         sheets,
         "fb_posts",
         POST_COLUMNS,
         platform=f"'{FACEBOOK}'",
+        body="post_text",
         text="coalesce(post_text, '')",
         hashtags="CAST(NULL AS STRING)",
         post_format=f"coalesce({POST_TYPE}, 'unknown')",
@@ -88,6 +90,7 @@ def unite_posts(sheets: Tables) -> DataFrame:
         POST_COLUMNS,
         platform=f"'{INSTAGRAM}'",
         shares="0L",
+        body="caption",
         text=CAPTION_AND_TAGS,
         hashtags="hashtags",
         post_format="coalesce(lower(nullif(media_type, '')), 'unknown')",
@@ -95,22 +98,31 @@ def unite_posts(sheets: Tables) -> DataFrame:
     return classify(facebook.unionByName(instagram), "text", campaign_category=STAR_CAMPAIGNS)
 
 
-def unite_comments(sheets: Tables) -> DataFrame:
-    """Every row of both comment sheets, typed and labelled with its `customer_intent`.
-
-    Beside `COMMENT_COLUMNS` there are `platform` and `date_cell`, the date as it was written.
-    The sheets may be streams.
-    """
-    facebook = _typed(
-        sheets,
+def typed_fb_comments(sheet: DataFrame, *carried: str) -> DataFrame:
+    """The Facebook comment sheet under the common typed schema, with any `carried` columns."""
+    return _typed(
+        {"fb_comments": sheet},
         "fb_comments",
-        COMMENT_COLUMNS,
+        [*COMMENT_COLUMNS, *carried],
         platform=f"'{FACEBOOK}'",
         comment_id=f"left(comment_id_treated, {COMMENT_ID_LENGTH})",
         author_username="lower(comment_author)",
         comment_likes="coalesce(comment_likes, 0)",
         date_cell="comment_date",
     )
+
+
+def with_intents(comments: DataFrame) -> DataFrame:
+    """Add each comment's `customer_intent` by the star's rules."""
+    return classify(comments, "comment_text", customer_intent=STAR_INTENTS)
+
+
+def unite_comments(sheets: Tables) -> DataFrame:
+    """Every row of both comment sheets, typed and labelled with its `customer_intent`.
+
+    Beside `COMMENT_COLUMNS` there are `platform` and `date_cell`, the date as it was written.
+    The sheets may be streams.
+    """
     instagram = _typed(
         sheets,
         "ig_comments",
@@ -121,7 +133,7 @@ def unite_comments(sheets: Tables) -> DataFrame:
         comment_likes="coalesce(comment_likes, 0)",
         date_cell="comment_posted_at",
     )
-    return classify(facebook.unionByName(instagram), "comment_text", customer_intent=STAR_INTENTS)
+    return with_intents(typed_fb_comments(sheets["fb_comments"]).unionByName(instagram))
 
 
 def _typed(sheets: Tables, name: str, columns: Iterable[str], **derived: str) -> DataFrame:

@@ -1,49 +1,28 @@
 """Building the five star tables from the four sheets and publishing them."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from socialmart.operators.frames import union_all
-from socialmart.plans.sheets.typed import (
-    failed_conversions,
-    unite_comments,
-    unite_posts,
-    warn_of_failures,
-)
-from socialmart.plans.star.dimensions import brand_dimension, campaign_dimension, date_dimension
-from socialmart.plans.star.facts import (
-    DIM_COMMENTS_COLUMNS,
-    FACT_POSTS_COLUMNS,
-    keyed_facts,
-    star_comments,
-)
+from socialmart.plans.sheets.typed import failed_conversions, unite_comments, warn_of_failures
+from socialmart.plans.star.dimensions import CALENDAR_END, CALENDAR_START, date_dimension
+from socialmart.plans.star.facts import DIM_COMMENTS_COLUMNS, post_tables, star_comments
 from socialmart.sources.sinks import overwrite
 from socialmart.sources.tables import InputTables, Tables
-from socialmart.workspace import materialize, run_together, scratch_folder
+from socialmart.workspace import run_together, scratch_folder
 
 STAR_TABLES = ("dim_date", "dim_brand", "dim_campaign", "fact_posts", "dim_comments")
 
 _LIKES_COLUMNS = {"fact_posts": "likes", "dim_comments": "comment_likes"}
 
 
-def plan_star(spark: SparkSession, sheets: Tables, traced: bool = False) -> dict[str, DataFrame]:
+def plan_star(sheets: Tables, calendar: DataFrame, traced: bool = False) -> dict[str, DataFrame]:
     """The five star tables by name, not yet stored. `traced` keeps each large row's `sheet_row`."""
-    posts = unite_posts(sheets)
-    brands, campaigns = run_together(
-        spark,
-        brands=lambda: brand_dimension(posts),
-        # Finding the campaigns reads every post's text, which its two users should not repeat.
-        campaigns=lambda: materialize(campaign_dimension(posts), "campaigns"),
-    ).values()
-    trace = ["sheet_row"] if traced else []
-    return {
-        "dim_date": date_dimension(spark),
-        "dim_brand": brands,
-        "dim_campaign": campaigns,
-        "fact_posts": keyed_facts(posts, brands, campaigns).select(*FACT_POSTS_COLUMNS, *trace),
-        "dim_comments": star_comments(unite_comments(sheets)).select(*DIM_COMMENTS_COLUMNS, *trace),
-    }
+    comments = star_comments(unite_comments(sheets)).select(*DIM_COMMENTS_COLUMNS, "sheet_row")
+    star = {"dim_date": calendar, **post_tables(sheets), "dim_comments": comments}
+    return star if traced else {name: table.drop("sheet_row") for name, table in star.items()}
 
 
 def overwrite_all(spark: SparkSession, tables: Tables, output_dir: str) -> dict[str, DataFrame]:
@@ -52,12 +31,16 @@ def overwrite_all(spark: SparkSession, tables: Tables, output_dir: str) -> dict[
     return run_together(spark, **writes)
 
 
-def publish_star(spark: SparkSession, sheets: Tables, output_dir: str) -> dict[str, DataFrame]:
+def publish_star(
+    spark: SparkSession, sheets: Tables, calendar: DataFrame, output_dir: str
+) -> dict[str, DataFrame]:
     """Overwrite the star tables, and beside them the counts of cells that failed conversion."""
-    tables = {**plan_star(spark, sheets), "conversion_failures": failed_conversions(sheets)}
-    stored = overwrite_all(spark, tables, output_dir)
-    warn_of_failures(stored.pop("conversion_failures"))
-    return stored
+    failures_dir = f"{output_dir}/conversion_failures"
+    return run_together(
+        spark,
+        star=lambda: overwrite_all(spark, plan_star(sheets, calendar), output_dir),
+        failures=lambda: warn_of_failures(overwrite(failed_conversions(sheets), failures_dir)),
+    )["star"]
 
 
 def read_star(spark: SparkSession, star_dir: str) -> dict[str, DataFrame]:
@@ -80,10 +63,17 @@ def measure_star(star: Tables) -> DataFrame:
     return union_all(map(measure, STAR_TABLES))
 
 
-def star_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def star_build(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    first_day: date = CALENDAR_START,
+    last_day: date = CALENDAR_END,
+) -> DataFrame:
     """Rebuild the star from the sheets and report the counts of the stored tables.
 
     Every table is replaced whole, so a build that was stopped is repaired by running it again.
     """
     output_dir = output_dir or scratch_folder(spark, "star")
-    return measure_star(publish_star(spark, InputTables(spark, input_dir), output_dir))
+    sheets, calendar = InputTables(spark, input_dir), date_dimension(spark, first_day, last_day)
+    return measure_star(publish_star(spark, sheets, calendar, output_dir))

@@ -28,6 +28,8 @@ def date_dimension(
 
     `season_of_start` gives every day the season of the first, to match older extracts that did.
     """
+    if end < start:
+        raise ValueError(f"The calendar cannot end on {end}, before its start on {start}.")
     first_day = f"DATE'{start.isoformat()}'"
     days = spark.range((end - start).days + 1, numPartitions=1)
     return days.selectExpr(f"date_add({first_day}, int(id)) AS full_date").selectExpr(

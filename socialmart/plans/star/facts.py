@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from socialmart.operators.frames import union_all
+from socialmart.operators.ranking import top_rows
 from socialmart.plans.sheets.typed import unite_comments, unite_posts
 from socialmart.plans.star.dimensions import brand_dimension, campaign_dimension
 from socialmart.sources.sinks import overwrite
-from socialmart.sources.tables import InputTables
-from socialmart.workspace import run_together, scratch_folder
+from socialmart.sources.tables import InputTables, Tables
+from socialmart.workspace import materialize, run_together, scratch_folder
 
 FACT_POSTS_COLUMNS = [
     "post_id", "brand_id", "campaign_id", "date_key", "likes", "shares", "comments_count",
@@ -26,6 +27,9 @@ DIM_COMMENTS_COLUMNS = [
 
 PREVIEW_ROWS = 5
 
+# The star keeps the comments with some text and something in the date cell.
+IN_STAR = "comment_text <> '' AND date_cell IS NOT NULL"
+
 _NO_BRAND = "CASE WHEN page IS NULL THEN 'no_brand' END"
 _NO_TEXT_OR_DATE = """
     CASE WHEN comment_text IS NULL OR comment_text = '' THEN 'no_text'
@@ -43,21 +47,28 @@ def named_facts(posts: DataFrame) -> DataFrame:
     return posts.where("page IS NOT NULL").withColumnRenamed("page", "brand_name")
 
 
-def keyed_facts(posts: DataFrame, brands: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """The posts that become facts, with the keys of their brand and campaign.
+def post_tables(sheets: Tables) -> dict[str, DataFrame]:
+    """The brand and campaign dimensions, and the facts with their keys and `sheet_row`.
 
+    The posts are typed and labelled once, into a narrow table that all three are derived from.
     Brands grow with the data, so Spark decides by their measured size whether to broadcast them.
     """
-    return (
-        named_facts(posts)
-        .join(brands, "brand_name")
-        .join(F.broadcast(campaigns), "campaign_category")
-    )
+    cells = [column for column in FACT_POSTS_COLUMNS if column not in ("brand_id", "campaign_id")]
+    narrow = unite_posts(sheets).select("sheet_row", "page", "campaign_category", *cells)
+    posts = materialize(narrow, "labelled-posts")
+    brands, campaigns = brand_dimension(posts), campaign_dimension(posts)
+    facts = named_facts(posts).join(brands, "brand_name")
+    facts = facts.join(F.broadcast(campaigns), "campaign_category")
+    return {
+        "dim_brand": brands,
+        "dim_campaign": campaigns,
+        "fact_posts": facts.select(*FACT_POSTS_COLUMNS, "sheet_row"),
+    }
 
 
 def star_comments(comments: DataFrame) -> DataFrame:
-    """The comments that the star keeps: those with some text and something in the date cell."""
-    return comments.where("comment_text <> '' AND date_cell IS NOT NULL")
+    """The comments that the star keeps."""
+    return comments.where(IN_STAR)
 
 
 def preview(table: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -67,9 +78,7 @@ def preview(table: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
 
 def fact_posts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build the post fact table, with brand, campaign and date keys and engagement counts."""
-    posts = unite_posts(InputTables(spark, input_dir))
-    facts = keyed_facts(posts, brand_dimension(posts), campaign_dimension(posts))
-    return facts.select(*FACT_POSTS_COLUMNS)
+    return post_tables(InputTables(spark, input_dir))["fact_posts"].drop("sheet_row")
 
 
 def dim_comments(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -84,8 +93,14 @@ def preview_fact(spark: SparkSession, input_dir: str, rows: int = PREVIEW_ROWS)
 
 
 def preview_comments(spark: SparkSession, input_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
-    """Show the first rows of the star's comment table, to check a load by eye."""
-    return preview(dim_comments(spark, input_dir), rows)
+    """Show a repeatable sample of the star's comments from both platforms, to check a load by eye.
+
+    Rows are drawn by a hash of their cells, as the first in any order would be the blank ones.
+    """
+    draw = F.md5(F.concat_ws("|", *DIM_COMMENTS_COLUMNS))
+    comments = dim_comments(spark, input_dir).withColumn("draw", draw)
+    by_turns = top_rows(comments, ["platform"], "draw", rows).orderBy("place", "platform")
+    return by_turns.limit(rows).select(*DIM_COMMENTS_COLUMNS)
 
 
 def star_dropped_rows(

@@ -1,6 +1,7 @@
 """The star's constraints: auditing them, listing offenders and loading only what satisfies them."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from socialmart.operators.constraints import (
 )
 from socialmart.operators.frames import look_up, named, union_all
 from socialmart.plans.star.build import overwrite_all, plan_star, read_star
+from socialmart.plans.star.dimensions import CALENDAR_END, CALENDAR_START, date_dimension
 from socialmart.sources.schemas import FACEBOOK
 from socialmart.sources.sinks import overwrite
 from socialmart.sources.tables import InputTables, Tables
@@ -76,11 +78,17 @@ def check_star(star: Tables, output_dir: str, strict: bool = False) -> DataFrame
 
 
 def star_constraints_audit(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    first_day: date = CALENDAR_START,
+    last_day: date = CALENDAR_END,
 ) -> DataFrame:
     """Count the violations of every constraint in the star that the sheets would give."""
     output_dir = output_dir or scratch_folder(spark, "audit")
-    return check_star(plan_star(spark, InputTables(spark, input_dir)), output_dir, strict)
+    star = plan_star(InputTables(spark, input_dir), date_dimension(spark, first_day, last_day))
+    return check_star(star, output_dir, strict)
 
 
 def audit_stored_star(
@@ -91,9 +99,14 @@ def audit_stored_star(
     return check_star(read_star(spark, input_dir), output_dir, strict)
 
 
-def key_violations(spark: SparkSession, input_dir: str) -> DataFrame:
+def key_violations(
+    spark: SparkSession,
+    input_dir: str,
+    first_day: date = CALENDAR_START,
+    last_day: date = CALENDAR_END,
+) -> DataFrame:
     """List the repeated and the orphaned key values of the star, so that they can be repaired."""
-    star = plan_star(spark, InputTables(spark, input_dir))
+    star = plan_star(InputTables(spark, input_dir), date_dimension(spark, first_day, last_day))
     keys = [POST_KEY, COMMENT_KEY, POST_DATE, COMMENT_DATE, COMMENT_POST]
     return offending_values(star, keys).selectExpr(
         "if(kind = 'primary_key', 'duplicate', 'orphan') AS kind",
@@ -106,7 +119,11 @@ def key_violations(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def star_enforced_load(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    first_day: date = CALENDAR_START,
+    last_day: date = CALENDAR_END,
 ) -> DataFrame:
     """Publish a star that satisfies every constraint, and tell what became of each row.
 
@@ -114,7 +131,8 @@ def star_enforced_load(
     `<output_dir>/quarantine` with that `outcome`. A comment's post must itself have been loaded.
     """
     output_dir = output_dir or scratch_folder(spark, "enforced-star")
-    star = plan_star(spark, InputTables(spark, input_dir), traced=True)
+    calendar = date_dimension(spark, first_day, last_day)
+    star = plan_star(InputTables(spark, input_dir), calendar, traced=True)
     posts = _judge(star["fact_posts"], "post_id", "date_key", star["dim_date"])
     comments = _judge(star["dim_comments"], "comment_id", "post_id", posts.where(_LOADED))
     judged = {"fact_posts": posts, "dim_comments": comments}

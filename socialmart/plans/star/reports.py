@@ -5,12 +5,14 @@ Each report is computed from *named facts*: fact rows that carry `brand_name` an
 sheets they need no join at all, as making keys only to look the names up again changes nothing.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from socialmart.operators.frames import named
 from socialmart.plans.sheets.typed import unite_posts
-from socialmart.plans.star.dimensions import date_dimension
+from socialmart.plans.star.dimensions import CALENDAR_END, CALENDAR_START, date_dimension
 from socialmart.plans.star.facts import dim_comments, named_facts
 from socialmart.plans.vocabulary import COMPLAINT, POSITIVE, RESTOCK_REQUEST, SALES_INQUIRY
 from socialmart.sources.tables import InputTables, Tables
@@ -144,14 +146,26 @@ def campaign_sentiment_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     return campaign_performance(facts, comments, per_comment=False)
 
 
-def monthly_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+def monthly_trend(
+    spark: SparkSession,
+    input_dir: str,
+    first_day: date = CALENDAR_START,
+    last_day: date = CALENDAR_END,
+) -> DataFrame:
     """Report each brand's monthly posts, likes and comments, with a rolling average of likes."""
-    return monthly_likes_trend(_sheet_facts(spark, input_dir), date_dimension(spark))
+    calendar = date_dimension(spark, first_day, last_day)
+    return monthly_likes_trend(_sheet_facts(spark, input_dir), calendar)
 
 
-def calendar_engagement_cube(spark: SparkSession, input_dir: str) -> DataFrame:
+def calendar_engagement_cube(
+    spark: SparkSession,
+    input_dir: str,
+    first_day: date = CALENDAR_START,
+    last_day: date = CALENDAR_END,
+) -> DataFrame:
     """Report engagement by platform, campaign, season and weekend, with every subtotal."""
-    return engagement_cube(_sheet_facts(spark, input_dir), date_dimension(spark))
+    calendar = date_dimension(spark, first_day, last_day)
+    return engagement_cube(_sheet_facts(spark, input_dir), calendar)
 
 
 def _sheet_facts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Collection, Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from socialmart.functions.literals import literal_table
+from socialmart.sources.folders import Folder
 from socialmart.sources.schemas import INPUT_SCHEMAS
 
 Tables = Mapping[str, DataFrame]
@@ -31,6 +32,9 @@ class InputTables(Mapping[str, DataFrame]):
             self._opened[name] = reader.parquet(f"{self._input_dir}/{name}.parquet")
         return self._opened[name]
 
+    def __contains__(self, name: object) -> bool:
+        return name in INPUT_SCHEMAS and Folder(self._spark, self._input_dir).has(f"{name}.parquet")
+
     def __iter__(self) -> Iterator[str]:
         return iter(INPUT_SCHEMAS)
 

@@ -1,6 +1,6 @@
 """The command line."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from socialmart.catalog import JOBS
@@ -20,6 +20,7 @@ def test_options_take_the_types_of_the_jobs_parameters():
     assert (backfill.pages, backfill.offset, backfill.output_dir) == (["A b", "C"], 0, None)
     assert parse(["full_refresh_ingest", "in", "--fresh-start"]).fresh_start is True
     assert parse(["full_refresh_ingest", "in"]).fresh_start is False
+    assert parse(["star_build", "in", "--first-day", "2025-10-01"]).first_day == date(2025, 10, 1)
     cutoff = parse(["likes_model", "in", "--cutoff", "2026-05-01"]).cutoff
     assert cutoff == datetime(2026, 5, 1, tzinfo=UTC)
 

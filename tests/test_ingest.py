@@ -1,18 +1,35 @@
 """The loaders' stored tables and state, above all when they are stopped and run again."""
 
 import json
+from collections import Counter, defaultdict
 from datetime import datetime
 
 import pytest
 
 from socialmart.plans.ingest.backfill import resume_comment_backfill
+from socialmart.plans.ingest.catch_up import comment_catch_up
 from socialmart.plans.ingest.full_refresh import full_refresh_ingest, platform_totals
 from socialmart.plans.ingest.incremental import incremental_ingest
-from socialmart.plans.ingest.inspection import payload_faults, payload_key_inventory
+from socialmart.plans.ingest.inspection import (
+    ig_post_inspection,
+    payload_faults,
+    payload_key_inventory,
+)
 from socialmart.plans.ingest.reload import ig_comments_reload
 from socialmart.plans.ingest.seeding import seed_progress
 from socialmart.plans.ingest.store import IngestStore
-from tests.support import Stopped, files_of, land, stop_before_commit, values
+from socialmart.plans.refresh import end_to_end_refresh
+from socialmart.sources.schemas import INPUT_SCHEMAS, PAYLOAD_TABLES, POST_SHEETS, SHEETS
+from tests.support import (
+    Stopped,
+    files_of,
+    grouped,
+    input_rows,
+    land,
+    spec_rows,
+    stop_before_commit,
+    values,
+)
 
 
 def item(item_id: int, run_no: int, payload: dict | str, **columns) -> dict:
@@ -122,6 +139,105 @@ def test_a_backlog_taken_in_several_passes_gives_the_same_state(spark, landed, m
     assert values(incremental_ingest(spark, landed)) == AFTER_BOTH_RUNS
 
 
+def sheet_post(sheet_row: int, key: str) -> dict:
+    return dict(sheet_row=sheet_row, platform="Facebook", page="Alpha", post_id=key, post_url=key)
+
+
+@pytest.mark.parametrize(("job", "raw"), [(incremental_ingest, "."), (end_to_end_refresh, "raw")])
+def test_late_items_and_grown_sheets_end_as_one_unbroken_run(spark, tmp_path, job, raw):
+    newest, *rest = facebook_fetch(1, "3", "2", "1")
+    target = {"platform": "Facebook", "page": "Alpha", "page_url": "u"}
+    portions = [
+        dict(page_targets=[target], fb_posts=[sheet_post(1, "1")], post_payloads=[newest]),
+        dict(post_payloads=rest),
+        dict(comment_payloads=[item(1, 1, {"text": "late", "date": "now"}, post_url="3")]),
+        dict(fb_posts=[sheet_post(2, "4")], post_payloads=facebook_fetch(2, "5", "4", "3")),
+    ]
+    for portion in portions:
+        in_portions = job(spark, land(tmp_path / "in", **portion), str(tmp_path / "portions"))
+    unbroken = job(spark, str(tmp_path / "in"), str(tmp_path / "unbroken"))
+    assert values(in_portions.drop("new_post_rows")) == values(unbroken.drop("new_post_rows"))
+
+    def contents(name: str) -> list:
+        store = IngestStore(spark, str(tmp_path / name / raw), str(tmp_path / name / "state"))
+        tables = [store.pages(), *map(store.read, [*SHEETS, "known_keys"])]
+        return [values(table.drop("load_id")) for table in tables]
+
+    assert contents("portions") == contents("unbroken")
+    assert stored(spark, tmp_path / "portions" / raw, "fb_posts", "post_id") == ["2", "3", "5"]
+    assert stored(spark, tmp_path / "portions" / raw, "fb_comments", "comment_text") == ["late"]
+
+
+def test_the_tails_of_all_runs_may_land_last(spark, sample_dir, tmp_path):
+    rows = {name: input_rows(sample_dir, name) for name in INPUT_SCHEMAS}
+    early, late, listed = {name: [] for name in PAYLOAD_TABLES}, defaultdict(list), Counter()
+    for name in PAYLOAD_TABLES:
+        for row in sorted(rows[name], key=lambda row: row["item_id"]):
+            listing = tuple(map(row.get, ["run_no", "platform", "page", "post_url"]))
+            listed[listing] += 1
+            (early if listed[listing] <= 2 else late)[name].append(row)
+    out = str(tmp_path / "out")
+    incremental_ingest(spark, land(tmp_path / "in", **rows | early), out)
+    with stop_before_commit(after=1), pytest.raises(Stopped):
+        incremental_ingest(spark, land(tmp_path / "in", **late), out)
+    finished = incremental_ingest(spark, str(tmp_path / "in"), out)
+    state = ["platform", "page", "last_seen_post_id", "missed_boundaries"]
+    unbroken = spec_rows(sample_dir, "incremental_ingest")
+    assert values(finished, *state) == sorted(tuple(map(page.get, state)) for page in unbroken)
+
+    # A run judged before an earlier one was complete can load a post that a pinned one would have
+    # hidden. Such a post stays, but no post is missing and none is loaded from two runs.
+    store = IngestStore(spark, out)
+    loaded = [it for name in POST_SHEETS for (it,) in values(store.read(name), "item_id")]
+    needed = {it for fetch in spec_rows(sample_dir, "applied_fetches") for it in fetch["new_items"]}
+    assert needed <= set(loaded) and len(loaded) == len(set(loaded))
+    keys = [row for row in spec_rows(sample_dir, "post_keys") if row["item_id"] in loaded]
+    runs = grouped(((it["platform"], it["page"], it["post_key"]), it["run_no"]) for it in keys)
+    assert all(len(set(its)) == 1 for its in runs.values())
+    comments = [row["post_item_id"] for row in spec_rows(sample_dir, "ingest_fb_comments")]
+    of_loaded = sorted(parent for parent in comments if parent in loaded)
+    assert stored(spark, out, "fb_comments", "post_item_id") == of_loaded
+
+
+def test_catching_up_appends_each_missing_comment_once(spark, landed, tmp_path):
+    def land_comments(*comments: tuple) -> None:
+        items = [item(n, 1, {"id": key, "text": key}, post_url=url) for n, key, url in comments]
+        land(tmp_path / "in", comment_payloads=items)
+
+    def outcomes() -> list:
+        return values(comment_catch_up(spark, landed, out), "comment_id", "outcome")
+
+    out = str(tmp_path / "out")
+    land_comments((10, "new post", "3"), (11, "old post", "1"), (12, "unknown post", "8"))
+    incremental_ingest(spark, landed, out)
+    with stop_before_commit(), pytest.raises(Stopped):
+        outcomes()
+    appended = [(key, "appended") for key in ("a", "b", "new post", "old post")]
+    assert outcomes() == outcomes() == [*appended, ("unknown post", "no_post")]
+    assert stored(spark, out, "quarantine/fb_comments", "outcome") == ["no_id"] * 4 + ["no_post"]
+
+    land(tmp_path / "in", fb_posts=[sheet_post(8, "8")])
+    land_comments((13, "old post", "1"))
+    assert outcomes() == [*appended, ("unknown post", "appended")]
+    with_ids = [key for key in stored(spark, out, "fb_comments", "comment_id") if key]
+    assert with_ids == ["new post", "old post", "unknown post"]
+    assert stored(spark, out, "ig_comments", "comment_id") == ["a", "b"]
+
+
+def test_the_first_embedded_comment_is_shown_whole_whatever_it_is(spark, tmp_path):
+    firsts = [{"id": 10**45 + 1, "a": {"b": [None, 1.0]}, "c": None}, None, '{"a": "\n', "5", 5, []]
+    lists = [*([first, {}] for first in firsts), [], None, '["text"]', {"a": 1}]
+    posts = [
+        item(n, 1, {"url": str(n), "latestComments": embedded}, platform="Instagram", page="Alpha")
+        for n, embedded in enumerate(lists)
+    ]
+    landed = land(tmp_path, post_payloads=posts)
+    shown = values(ig_post_inspection(spark, landed), "item_id", "first_comment_json")
+    assert [repr(json.loads(it)) for _, it in shown[: len(firsts)]] == list(map(repr, firsts))
+    assert [it for _, it in shown[len(firsts) :]] == [None] * 4
+    assert values(ig_post_inspection(spark, landed, ["2"]), "embedded_comments") == [(2,)]
+
+
 def test_lost_state_is_recovered_from_the_raw_tables(spark, landed, tmp_path):
     out = str(tmp_path / "out")
     full_refresh_ingest(spark, landed, out, str(tmp_path / "lost"))

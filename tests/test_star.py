@@ -6,10 +6,12 @@ from datetime import date
 import pytest
 
 from socialmart.plans.refresh import end_to_end_refresh
-from socialmart.plans.star.build import read_star, star_build
+from socialmart.plans.star.build import STAR_TABLES, read_star, star_build
+from socialmart.plans.star.calendar import calendar_extension
 from socialmart.plans.star.dimensions import date_dimension
 from socialmart.plans.star.facts import star_dropped_rows
 from socialmart.plans.star.integrity import ConstraintError, audit_stored_star, star_enforced_load
+from socialmart.plans.star.publishing import published_star_reports, stored_star_reports
 from socialmart.plans.star.reports import campaign_performance, rank_brands
 from socialmart.sources.schemas import INPUT_SCHEMAS, POST_SHEETS, SHEETS, column_names
 from tests.support import (
@@ -75,10 +77,37 @@ def test_a_rebuild_leaves_no_row_of_the_earlier_star(spark, sample_dir, awkward_
         assert_matches_spec(table, awkward_dir, name)
     failures = spark.read.parquet(str(tmp_path / "conversion_failures"))
     assert_matches_spec(failures, awkward_dir, "conversion_failures")
+    reports = stored_star_reports(spark, str(tmp_path))
+    assert_matches_spec(reports, awkward_dir, "published_star_reports")
     with pytest.raises(ConstraintError, match="primary_key on fact_posts.post_id"):
         audit_stored_star(spark, str(tmp_path), strict=True)
 
 
+def test_publishing_again_replaces_the_named_tables(spark, sample_dir, awkward_dir):
+    published_star_reports(spark, sample_dir, "mart")
+    # As after a stop, one table is missing from the catalog while its files are still there.
+    spark.sql("DROP TABLE mart.fact_posts")
+    published_star_reports(spark, awkward_dir, "mart")
+    for name in STAR_TABLES:
+        assert_matches_spec(spark.table(f"mart.{name}"), awkward_dir, name)
+    reports = stored_star_reports(spark, "mart", by_name=True)
+    assert_matches_spec(reports, awkward_dir, "published_star_reports")
+
+
+def test_a_widened_calendar_lets_old_posts_into_the_trend(spark, tmp_path):
+    post = {"sheet_row": 1, "page": "a", "post_id": "1", "posted_at": "2025-12-30", "likes": 4.0}
+    landed, out = land(tmp_path / "in", fb_posts=[post]), tmp_path / "out"
+    days = calendar_extension(spark, landed, str(out), last_day=date(2026, 1, 1))
+    assert values(days, "date_key", "added", "post_rows") == [
+        (20251230, True, 1),
+        (20251231, True, 0),
+        (20260101, False, 0),
+    ]
+    assert spark.read.parquet(str(out / "dim_date")).count() == 3
+    trend = spark.read.parquet(str(out / "monthly_trend"))
+    assert values(trend) == [("a", 2025, 12, "December", 1, 4, None, 4)]
+
+
 def test_the_enforced_star_passes_its_audit_and_loses_no_row(spark, awkward_dir, tmp_path):
     outcomes = star_enforced_load(spark, awkward_dir, str(tmp_path))
     assert len(set(values(outcomes, "table_name", "outcome"))) == 8
