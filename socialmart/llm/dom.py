@@ -38,9 +38,10 @@ _FURNITURE_ROLES = frozenset(
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright disclaimer foot footer masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies reply share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
+    "comments consent cookie cookies copyright disclaimer foot footer gdpr masthead menu modal nav "
+    "navbar navigation newsletter notice pager pagination popup promo recommended related replies "
+    "reply responses share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
+    "topbar".split()
 )
 # Class names that start with these words describe a state or a topic, as in `has-sidebar`.
 _QUALIFIERS = frozenset("category has is no tag with without".split())
@@ -59,15 +60,20 @@ class Node:
     """
 
     text = classes = ""
-    block = chars = link_chars = tags = links = 0
+    block = chars = link_chars = furniture_chars = tags = links = 0
     density = density_sum = 0.0
-    is_furniture = is_hidden = has_headline = False
+    is_furniture = is_hidden = has_headline = has_main = is_declared = False
 
     def __init__(self, tag: str, parent: "Node | None"):
         self.tag = tag
         self.parent = parent
         self.children: list[Node] = []
 
+    @property
+    def plain_chars(self) -> int:
+        """The characters that lie in neither links nor furniture."""
+        return self.chars - self.link_chars
+
 
 def parse(html: str) -> list[Node]:
     """The visible nodes of a page in document order, starting with its body."""
@@ -142,6 +148,9 @@ class _TreeBuilder(LenientParser):
     def _is_furniture(self, tag: str, values: dict[str, str]) -> bool:
         if tag in _FURNITURE_TAGS or values.get("role", "").lower() in _FURNITURE_ROLES:
             return True
+        # An article within an article is HTML's way to mark a reader's comment.
+        if tag == "article" and self._depth_of("article"):
+            return True
         if not values and tag != "header" or self._depth_of("pre", "code"):
             return False
         # The id of a heading or section is often made from its title and says nothing of its use.

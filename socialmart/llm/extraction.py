@@ -20,11 +20,13 @@ from socialmart.llm.batches import with_computed
 from socialmart.llm.corpus import whole_text
 from socialmart.llm.dom import CONTAINERS, HEADINGS, PARAGRAPHS, Node, parse
 
-# The density sum of a declared article, or of the headline's surroundings, counts so many times.
-_DECLARED_WEIGHT = 4
+# A density sum counts so many times within a declared article or the element around the headline,
+# and so many times again for that element itself.
+_DECLARED_WEIGHT = 3
 # A part that has no class to match must have this share of the article's density sum.
 _UNNAMED_PART_SHARE = 0.3
 _MENU_LINK_SHARE = 0.7
+_LINKS_IN_A_ROW = 3
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The article of one page."""
     nodes = parse(html)
-    _settle_furniture(nodes)
+    _settle_declarations(nodes)
     _measure(nodes)
     parts, threshold = _article_parts(nodes)
     chosen = set(parts)
@@ -60,14 +62,17 @@ def _extract(pages: pa.Array) -> list[list[str]]:
     return [[main_text(html) for html in pages.to_pylist()]]
 
 
-def _settle_furniture(nodes: list[Node]) -> None:
-    """Count characters, and pass furniture down, unless it is a wrapper around the whole page."""
+def _settle_declarations(nodes: list[Node]) -> None:
+    """Count characters and pass declarations down. A wrapper of the whole page is no furniture."""
     for node in reversed(nodes[1:]):
         node.chars += len(node.text.strip())
         node.parent.chars += node.chars
-        node.parent.has_headline |= node.has_headline or node.tag in ("h1", "main")
+        node.has_headline |= node.tag == "h1"
+        node.parent.has_headline |= node.has_headline
+        node.parent.has_main |= node.has_main or node.tag == "main"
     for node in nodes[1:]:
-        wraps_page = node.has_headline and 2 * node.chars > nodes[0].chars
+        node.is_declared = node.parent.is_declared or node.tag == "article" or _holds_headline(node)
+        wraps_page = node.has_main or node.has_headline and 2 * node.chars > nodes[0].chars
         is_wrapper = wraps_page and node.tag in CONTAINERS
         node.is_furniture = node.parent.is_furniture or node.is_furniture and not is_wrapper
 
@@ -78,6 +83,7 @@ def _measure(nodes: list[Node]) -> None:
         if node.tag == "a" or node.is_furniture:
             node.link_chars = node.chars
         node.parent.link_chars += node.link_chars
+        node.parent.furniture_chars += node.chars if node.is_furniture else node.furniture_chars
         node.parent.tags += node.tags + bool(node.tag)
         node.parent.links += node.links + (node.tag == "a")
     page_link_share = nodes[0].link_chars / max(nodes[0].chars, 1)
@@ -109,10 +115,12 @@ def _article_parts(nodes: list[Node]) -> tuple[list[Node], float]:
 
     parts = [core]
     for inner, outer in pairwise(path[path.index(core) :]):
-        # A title, lead or list may stand beside the element that holds the other paragraphs.
+        # A subheading or list may stand beside the element that holds the paragraphs.
         is_beside = inner is core and not enclosing and outer.tag != "body"
+        if not inner.has_headline:
+            parts += _opening(outer.children[: outer.children.index(inner)], threshold)
         for branch in outer.children:
-            if branch.tag == "h1" or is_beside and branch.tag in PARAGRAPHS:
+            if is_beside and branch.tag in PARAGRAPHS:
                 parts.append(branch)
             elif branch is not inner and branch.density >= threshold:
                 dense = _dense_nodes(branch, threshold)
@@ -121,8 +129,33 @@ def _article_parts(nodes: list[Node]) -> tuple[list[Node], float]:
 
 
 def _weighted_sum(node: Node) -> float:
-    is_declared = node.tag == "article" or any(child.tag == "h1" for child in node.children)
-    return node.density_sum * (_DECLARED_WEIGHT if is_declared and node.parent else 1)
+    holds_headline = _holds_headline(node)
+    if not holds_headline and _is_layout(node):
+        return 0
+    return node.density_sum * _DECLARED_WEIGHT ** (node.is_declared + holds_headline)
+
+
+def _holds_headline(node: Node) -> bool:
+    return node.has_headline and node.tag != "body" and any(it.tag == "h1" for it in node.children)
+
+
+def _is_layout(node: Node) -> bool:
+    """Whether a node just arranges boxes, one of which has the paragraphs and most of the text."""
+    boxes = [child for child in node.children if 2 * child.plain_chars > node.plain_chars]
+    has_blocks = any(it.tag in PARAGRAPHS | CONTAINERS for box in boxes for it in box.children)
+    return has_blocks and not any(child.tag == "p" for child in node.children)
+
+
+def _opening(earlier: list[Node], threshold: float) -> list[Node]:
+    """Of the branches before the article, the last headline and the dense lead that follows it."""
+    titled = [at for at, it in enumerate(earlier) if it.has_headline and it.plain_chars]
+    if not titled:
+        return []
+    headline, *between = earlier[titled[-1] :]
+    lead = [it for it in between if it.density >= threshold and it.parent.tag != "body"]
+    while inner := [child for child in headline.children if child.has_headline]:
+        headline = inner[-1]
+    return [headline, *lead]
 
 
 def _dense_nodes(branch: Node, threshold: float) -> Iterator[Node]:
@@ -147,4 +180,7 @@ def _continues(node: Node, core: Node, core_tags: set[str]) -> bool:
 def _is_menu(node: Node, threshold: float) -> bool:
     """Whether an undeclared list or box is too thin and too full of links to be article text."""
     is_box = node.tag in ("body", "div", "section", "ol", "ul")
-    return is_box and node.density <= threshold and node.link_chars > _MENU_LINK_SHARE * node.chars
+    is_link_row = node.tag == "p" and node.links >= _LINKS_IN_A_ROW
+    linked = node.link_chars - node.furniture_chars
+    is_linked = linked > _MENU_LINK_SHARE * (linked + node.plain_chars)
+    return (is_box or is_link_row) and is_linked and node.density <= threshold

@@ -17,6 +17,7 @@ BODY = f"<p>{FIRST}</p><p>{SECOND}</p><h2>More</h2><p>{THIRD}</p>"
 ARTICLE = "\n".join(["Title", FIRST, SECOND, "More", THIRD])
 LINKS = "<ul>" + "".join(f'<li><a href="/{it}">Page {it}</a></li>' for it in range(9)) + "</ul>"
 COMMENT = f'<div><a href="/u">reader</a><p>{prose(5, 70)}</p><a href="#">Reply</a></div>'
+SCRAPS = "<p> </p> <a> </a> <td> <li> </div> <div> <! <![ &# < x é".split()
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>
@@ -25,7 +26,8 @@ LAYOUTS = {
         <aside><p>{NOISE}</p></aside><form><p>{NOISE}</p><input></form>""",
     "named boxes": f"""<div id="header">{NOISE}</div><div class="cookieNotice"><p>{NOISE}</p></div>
         <div class="page has-sidebar"><div class="post"><h1>Title</h1><div class="text">{BODY}
-        <div class="ad-slot">{NOISE}</div></div></div><div class="comments">{COMMENT * 9}</div></div>""",
+        <div class="ad-slot">{NOISE}</div></div></div>
+        <div class="comments">{COMMENT * 9}</div></div>""",
     "unnamed boxes": f"""<div>{LINKS}</div><div>{NOISE}</div><div><div><h1>Title</h1>{BODY}
         <div>{LINKS}</div></div><div>{COMMENT * 6}</div></div><div><p>{NOISE}</p></div>""",
     "table": f"""<table><tr><td colspan=2>{NOISE}<tr><td>{LINKS}<td><h1>Title</h1>{BODY}
@@ -37,6 +39,11 @@ LAYOUTS = {
     "line breaks": f"""<div>{LINKS}</div><div><h1>Title</h1>{FIRST}<br><br>{SECOND}<h2>More</h2>
         {THIRD}</div><div>{NOISE}</div>""",
     "inside a form": f"<form><div>{LINKS}</div><div><h1>Title</h1>{BODY}</div></form>",
+    "lead in a box": f"""<div>{LINKS}</div><div><div><h1>Title</h1></div>
+        <div class="a">{FIRST}</div><div class="b"><p>{SECOND}</p><h2>More</h2><p>{THIRD}</p></div>
+        </div><div>{NOISE}</div>""",
+    "comments inside": f"<article><h1>Title</h1>{BODY}{f'<article>{COMMENT}</article>' * 20}",
+    "mostly furniture": f"<h1>Title</h1>{BODY}<footer>{NOISE * 40}</footer>",
     "bare": f"<title>Site</title><h1>Title</h1>{BODY}",
 }
 
@@ -63,13 +70,19 @@ def test_markup_is_removed_and_text_is_tidied(page, text):
     assert main_text(page) == text
 
 
+def test_a_short_untitled_article_is_told_from_unnamed_notices():
+    notice = f"<div>{prose(6, 12)}</div>"
+    page = f"<div>{LINKS}{notice}<div><div><p>{FIRST}</p></div></div>{notice}{notice}</div>"
+    assert main_text(page) == FIRST
+
+
 def test_depth_and_length_are_unlimited():
     assert main_text("<div>" * 20_000 + FIRST) == FIRST
     assert main_text(f"<p>{FIRST}" * 5_000) == "\n".join([FIRST] * 5_000)
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <a> </a> <td> <li> </div> <div> <! <![ &# < x é".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_soup_of_tags_gives_tidy_lines(parts):
     assert all(line == line.strip() != "" for line in main_text("".join(parts)).splitlines())
 
