@@ -40,7 +40,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     copies = group_near_duplicates(docs).where("NOT kept").select("doc_id")
     originals = _packed(docs).join(materialize(copies, "copies"), "doc_id", "left_anti")
-    same_row = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.col("rest").cast("string"))
+    other_cells = F.col("rest").cast("string")
+    same_row = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(other_cells)
     numbered = originals.withColumn("repeat", F.row_number().over(same_row))
     return _unpacked(numbered.where("repeat = 1"), docs)
 

@@ -39,8 +39,8 @@ def find_contamination(
     """
     windows = materialize(_windows(benchmark, window_words, shingle_words), "benchmark-windows")
     sets = windows.drop("item_id").dropDuplicates(["window"])
-    members = sets.select("window", "length", "width", F.posexplode("shingles"))
-    members = materialize(members.toDF("window", "length", "width", "offset", "shingle"), "shingles")
+    members = sets.selectExpr("window", "length", "width", "posexplode(shingles) (offset, shingle)")
+    members = materialize(members, "benchmark-shingles")
     sightings = materialize(_sightings(docs, members), "shingle-sightings")
     occurrences = materialize(_occurrences(sightings, members), "window-occurrences")
 

@@ -28,7 +28,7 @@ _FITTING_TASKS = 8
 
 @dataclass(frozen=True)
 class LanguageClassifier:
-    """The `weights` of the landmarks' hashed `ngrams`, at most 2^20, for each of the `languages`."""
+    """Each language's `weights` for the landmarks' hashed `ngrams`, which are 2^20 at most."""
 
     languages: list[str]
     ngrams: np.ndarray

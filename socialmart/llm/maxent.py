@@ -178,7 +178,8 @@ def _slots_and_counts(tokens: Words, lexicon: Lexicon) -> tuple[np.ndarray, np.n
 
 
 def _positions(tokens: Words) -> np.ndarray:
-    return np.arange(len(tokens.indices)) - np.repeat(offsets_of(tokens.lengths)[:-1], tokens.lengths)
+    text_starts = np.repeat(offsets_of(tokens.lengths)[:-1], tokens.lengths)
+    return np.arange(len(text_starts)) - text_starts
 
 
 def _softmaxes(

@@ -1,9 +1,10 @@
 """Personal data by bootstrapped contextual extraction, in plain DataFrame operations.
 
 Addresses, card numbers and phone numbers that can be told by their form are the seeds. The words
-around them are patterns. A pattern is trusted when most of its occurrences in the whole corpus stand
-next to known entities, and whatever else looks like an identifier in such a place is then known too,
-which can lift further patterns. So "reach me on" can reveal a handle that no form describes.
+around them are patterns. A pattern is trusted when most of its occurrences in the whole corpus
+stand next to known entities, and whatever else looks like an identifier in such a place is then
+known too, which can lift further patterns. So "reach me on" can reveal a handle that no form
+describes.
 """
 
 from collections.abc import Callable
@@ -92,7 +93,7 @@ def redacted_text() -> Column:
             (so_far, span) -> struct(
                 if(span.start < so_far.reached, so_far.done, concat(
                     so_far.done,
-                    substring(make_valid_utf8(text), so_far.reached + 1, span.start - so_far.reached),
+                    substr(make_valid_utf8(text), so_far.reached + 1, span.start - so_far.reached),
                     '<', upper(span.kind), '>'
                 )) AS done,
                 greatest(span.end, so_far.reached) AS reached
@@ -105,7 +106,8 @@ def redacted_text() -> Column:
 def _mentions(docs: DataFrame) -> DataFrame:
     """Every valid seed and every candidate, with its place and the words on both sides of it."""
     matches = _matches(docs)
-    matches = matches.groupBy(matches.columns).agg(*named(copies="count(*)")).repartition("document")
+    matches = matches.groupBy(matches.columns).agg(*named(copies="count(*)"))
+    matches = matches.repartition("document")
     in_order = Window.partitionBy("document", "kind").orderBy("number")
     end = F.sum(F.col("skipped") + F.length("value")).over(in_order)
     placed = matches.withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
@@ -201,7 +203,8 @@ def _pattern_graph(docs: DataFrame, candidates: DataFrame, bootstrap: Bootstrap)
         ) AS (side, phrase)""",
     ).where("phrase IS NOT NULL")
     edges = contexts.groupBy("side", "phrase", "instance").agg(*named(mentions="sum(copies)"))
-    patterns = edges.groupBy("side", "phrase").agg(*named(support="count(*)", filled="sum(mentions)"))
+    totals = named(support="count(*)", filled="sum(mentions)")
+    patterns = edges.groupBy("side", "phrase").agg(*totals)
     patterns = materialize(patterns.where(F.col("support") >= bootstrap.min_support), "patterns")
 
     texts = computed_once(docs.select("text"), words=_context_words(whole_text()))

@@ -2,9 +2,9 @@
 
 A chunk is a word with the white-space markers before it. Where no piece reaches from a word into
 the next marker, a text's ids are those of its chunks in order. Spark counts the chunks of the whole
-corpus and segments the repeated ones once, as many as fit a fixed budget. Tasks then join that table
-to their texts by position. A rarer chunk is segmented once in each batch that has it, which costs
-less than a shuffle of every word.
+corpus and segments the repeated ones once, as many as fit a fixed budget. Tasks then join that
+table to their texts by position. A rarer chunk is segmented once in each batch that has it, which
+costs less than a shuffle of every word.
 """
 
 from collections.abc import Callable, Iterator
@@ -78,7 +78,7 @@ def _require_word_pieces(model: SentencePieceProcessor) -> None:
     pieces = model.id_to_piece(list(range(model.vocab_size())))
     spans_words = any(_MARKER in piece.lstrip(_MARKER) for piece in pieces)
     if spans_words or model.normalize("a b") != f"{_MARKER}a{_MARKER}b":
-        raise ValueError("The model must mark the start of every word and keep pieces within words.")
+        raise ValueError("The model must mark every word's start and keep pieces within words.")
 
 
 def _chunk_table(

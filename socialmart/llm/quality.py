@@ -7,7 +7,7 @@ percentile, a fence drops nothing from a group that has no outliers.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from socialmart.llm.corpus import whole_text
@@ -112,12 +112,14 @@ def adaptive_thresholds(sketches: DataFrame, fence: float = 3.0, min_group: int
 def apply_thresholds(measures: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Add `failed_rules` and `kept` to measured documents. A group without thresholds has none."""
     group = F.struct("lang", "source").alias("key")
-    joined = look_up(measures.select("*", group), thresholds.select(group, *_RULES), ["key"], "left")
+    fences = thresholds.select(group, *_RULES)
+    joined = look_up(measures.select("*", group), fences, ["key"], "left")
     failures = [
         F.expr(f"if({rule.measure} NOT BETWEEN {name}.low AND {name}.high, '{name}', NULL)")
         for name, rule in _RULES.items()
     ]
-    judged = joined.select(*measures.columns, *named(failed_rules=F.array_compact(F.array(failures))))
+    failed_rules = F.array_compact(F.array(failures))
+    judged = joined.select(*measures.columns, *named(failed_rules=failed_rules))
     return judged.withColumn("kept", F.expr("NOT base_failed AND size(failed_rules) = 0"))
 
 

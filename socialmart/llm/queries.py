@@ -56,7 +56,7 @@ def benchmark_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def piece_round_trip(spark: SparkSession, input_dir: str, model: str = PIECE_MODEL) -> DataFrame:
-    """Encode every document with SentencePiece and decode it again, with digests of both results."""
+    """Encode every document with SentencePiece and decode it again, with a digest of each."""
     docs = read_table(spark, input_dir, "documents")
     return encode_pieces(docs, tokenizer_path(model), decode=True).selectExpr(
         "doc_id",

@@ -34,9 +34,9 @@ def count_tokens(
 ) -> DataFrame:
     """Add to each document the `n_bytes` and `n_tokens` of its whole `text`.
 
-    The tokenizer is a `.json` file of the tokenizers library or a SentencePiece `.model`. No special
-    tokens are added and nothing is truncated. Texts that `cache_dir` does not know yet are encoded,
-    each once, and added to it. Without `cache_dir` the cache starts empty and is not kept.
+    The tokenizer is a `.json` file of the tokenizers library or a SentencePiece `.model`. No
+    special tokens are added and nothing is truncated. Texts that `cache_dir` does not know yet are
+    encoded, each once, and added to it. Without `cache_dir` the cache starts empty and is not kept.
 
     Content is normalised only in ways that no tokenizer can notice: null is the empty text, with no
     tokens, and bytes that are not UTF-8 become U+FFFD. Every row is returned, repeated or not, and
@@ -94,18 +94,18 @@ def _json_counter(content: bytes) -> Callable[[str], int]:
 
     def count_by_word(text: str) -> int:
         words = _WORD_END.split(text)
-        return sum([remembered(it) if len(it) <= _LONGEST_REMEMBERED else count(it) for it in words])
+        return sum([(count if len(it) > _LONGEST_REMEMBERED else remembered)(it) for it in words])
 
     return count_by_word if _encodes_words_alone(json.loads(content)) else count
 
 
 def _encodes_words_alone(settings: dict) -> bool:
     """Whether a text's count is the sum of its words' counts, which can then be remembered."""
-    splitter = settings["pre_tokenizer"] or {}
+    splitter, added_tokens = settings["pre_tokenizer"] or {}, settings["added_tokens"]
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(it["rstrip"] or re.search(r"\s", it["content"]) for it in settings["added_tokens"])
+        and not any(it["rstrip"] or re.search(r"\s", it["content"]) for it in added_tokens)
     )

@@ -31,10 +31,10 @@ def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFra
     """Add to each page the `host` and `path` of its `url`, a `rule`, `verdict` and `blocked_alias`.
 
     `rules` has a `host`, a `path` and a `verdict`, allow or block. A rule fits its host and all
-    subdomains where the path starts with its own. The longest wins, and allow wins a tie. A page that
-    no rule fits is blocked if `links` (`source` and `target` URLs) connect it to a blocked address,
-    which `blocked_alias` then names. Spellings of one address count as connected: with another
-    scheme, a user, a default port, `www.`, a fragment or tracking parameters.
+    subdomains where the path starts with its own. The longest wins, and allow wins a tie. A page
+    that no rule fits is blocked if `links` (`source` and `target` URLs) connect it to a blocked
+    address, which `blocked_alias` then names. Spellings of one address count as connected: with
+    another scheme, a user, a default port, `www.`, a fragment or tracking parameters.
 
     A URL that is null or has no `://` has an empty host and path, no aliases, and is allowed. Rules
     with a null host or verdict are ignored, and a null path fits every path. Every row is returned,
@@ -51,7 +51,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFra
     urls = materialize(urls.withColumn("address", _address(F.col("url"))), "urls")
     ruled = urls.join(_best_rules(urls, rules), "url", "left")
     ruled = look_up(ruled, components, ["address"], "left")
-    ruled = materialize(ruled.withColumn("component", F.coalesce("component", "address")), "rulings")
+    ruled = ruled.withColumn("component", F.coalesce("component", "address"))
+    ruled = materialize(ruled, "rulings")
 
     blocked = ruled.where("verdict = 'block'").groupBy("component").agg(*named(alias="min(url)"))
     verdicts = look_up(ruled, blocked, ["component"], "left").select(
@@ -102,7 +103,7 @@ def _best_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     parts = urls.select("url", *named(host=_host(F.col("url")), path=_path(F.col("url"))))
     parts = parts.select("url", "path", F.explode(F.array_distinct(domains)).alias("domain"))
     fitting = look_up(sieve(parts, rules, "domain"), rules, ["domain"])
-    fitting = fitting.where("startswith(path, prefix)").withColumn("rule", F.expr("domain || prefix"))
+    fitting = fitting.where("startswith(path, prefix)").selectExpr("*", "domain || prefix AS rule")
     best = "max(struct(length(rule), verdict = 'allow', rule, verdict))"
     return fitting.groupBy("url").agg(*named(best=best)).select("url", "best.rule", "best.verdict")
 

@@ -25,8 +25,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
         (105, letter.format("jo@example.com"), None),
         CLEAN[0],
     ]
-    tables = {"documents": documents(spark, CLEAN + planted), "benchmark": frame(spark, BENCHMARK, [(1, PASSAGE)])}
-    result = run(spark, store(tmp_path, **tables))
+    docs, benchmark = documents(spark, CLEAN + planted), frame(spark, BENCHMARK, [(1, PASSAGE)])
+    result = run(spark, store(tmp_path, documents=docs, benchmark=benchmark))
     encode = SentencePieceProcessor(model_file=str(tokenizer_path(PIECE_MODEL))).encode
     assert values(result, "doc_id", "token_ids", "lang", "round_trips") == [
         (doc_id, encode(text), lang, True)
@@ -45,10 +45,11 @@ def test_every_stage_takes_odd_rows_and_keeps_extra_columns(spark, tmp_path):
     for result in results.values():
         assert result.dtypes == docs.dtypes
         assert values(result.where("doc_id < 60")) == values(docs.where("doc_id < 60"))
-    assert results["language_id"].where("coalesce(trim(text), '') = '' OR lang IS NULL").count() == 0
+    assert results["language_id"].where("coalesce(trim(text), '') = '' OR lang IS NULL").isEmpty()
     assert results["near_dedup"].count() == len(rows) - 1
     assert values(results["decontamination"]) == values(docs)
-    assert values(results["pii_redaction"].exceptAll(docs), "text", "n_chars") == [("to <EMAIL>", 10)]
+    redacted = results["pii_redaction"].exceptAll(docs)
+    assert values(redacted, "text", "n_chars") == [("to <EMAIL>", 10)]
 
 
 def test_an_empty_corpus(spark, tmp_path):

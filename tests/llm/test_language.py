@@ -12,7 +12,15 @@ from socialmart.llm.language import (
     spectrum,
 )
 from socialmart.llm.queries import document_languages
-from tests.llm.corpora import ODD_ROWS, SYLLABLES, documents, prose, sample_rows, store, with_clashes
+from tests.llm.corpora import (
+    ODD_ROWS,
+    SYLLABLES,
+    documents,
+    prose,
+    sample_rows,
+    store,
+    with_clashes,
+)
 from tests.support import records, values
 
 
@@ -50,7 +58,8 @@ def test_new_texts_are_judged_whole(spark, classifier):
         (3, "the " * 5_000 + prose(502, 400, "ru")),
         (4, "あいうえおかきくけこ"),
     ]
-    judged = values(identify_language(documents(spark, rows), classifier), "doc_id", "lang_pred", "score")
+    docs = identify_language(documents(spark, rows), classifier)
+    judged = values(docs, "doc_id", "lang_pred", "score")
     assert [lang for _, lang, score in judged if score > 0.5] == ["de", "ru", "ru"]
     assert judged[3][2] < 0.1
 
@@ -74,7 +83,8 @@ def test_nothing_is_known_without_labels(spark):
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same words", "b"), (2, "same words", "a")])
-    assert values(identify_language(docs, fit_language_classifier(docs)), "lang_pred") == [("a",)] * 2
+    judged = identify_language(docs, fit_language_classifier(docs))
+    assert values(judged, "lang_pred") == [("a",)] * 2
 
 
 def test_held_out_labels_are_not_learned(spark, tmp_path):

@@ -51,7 +51,8 @@ def model(training):
 def test_word_order_is_learned(spark, model):
     words = phrased(1000).split()
     docs = documents(spark, [(1, " ".join(words)), (2, " ".join(reversed(words)))])
-    (_, base, fluent), (_, same_base, garbled) = values(score_documents(docs, model), "doc_id", "base_score", "score")
+    scores = values(score_documents(docs, model), "doc_id", "base_score", "score")
+    (_, base, fluent), (_, same_base, garbled) = scores
     assert base == pytest.approx(same_base)
     assert garbled < base < 2 * fluent < 0
 
@@ -59,7 +60,8 @@ def test_word_order_is_learned(spark, model):
 def test_the_probabilities_of_different_texts_add_up_to_at_most_one(spark):
     words = prose(1, 12).split()
     docs = documents(spark, enumerate(words * 300))
-    scores = values(score_documents(documents(spark, enumerate({"", *words})), fit_maxent(docs)), "score")
+    every_text = documents(spark, enumerate({"", *words}))
+    scores = values(score_documents(every_text, fit_maxent(docs)), "score")
     assert 0.8 < sum(10**score for (score,) in scores) <= 1
 
 
@@ -87,7 +89,8 @@ def test_the_sample(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in sample_rows(sample_dir)]
     learned = [row for row in rows if zlib.crc32(str(row[0]).encode()) % 7 != 2]
     scored = language_model_scores(spark, sample_dir)
-    assert_same_rows(records(scored.drop("held_out", "train_tokens", "score")), unigram_rows(learned, rows))
+    counted = scored.drop("held_out", "train_tokens", "score")
+    assert_same_rows(records(counted), unigram_rows(learned, rows))
     tokens = sum(len(tokens_of(text)) for _, text in learned)
     assert values(scored.where("NOT held_out"), "doc_id", "train_tokens") == sorted(
         (doc_id, tokens) for doc_id, _ in learned

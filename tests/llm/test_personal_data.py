@@ -31,9 +31,10 @@ def is_valid(kind: str, value: str) -> bool:
 
 
 def brute_force(doc_id: int | None, text: str | None) -> dict:
+    matches = {kind: re.finditer(form, text or "") for kind, form in FORMS.items()}
     spans = {
-        kind: [f"{kind}:{it.start()}:{it.end()}" for it in re.finditer(form, text or "") if is_valid(kind, it[0])]
-        for kind, form in FORMS.items()
+        kind: [f"{kind}:{it.start()}:{it.end()}" for it in found if is_valid(kind, it[0])]
+        for kind, found in matches.items()
     }
     joined = ",".join(span for found in spans.values() for span in found)
     counts = {f"n_{kind}": len(found) for kind, found in spans.items()}
@@ -43,7 +44,8 @@ def brute_force(doc_id: int | None, text: str | None) -> dict:
 
 def discovered(docs, bootstrap: Bootstrap) -> list[str]:
     spans = find_personal_data(docs, bootstrap).selectExpr("text", "inline(spans)")
-    return sorted(text[start:end] for text, start, end, kind in values(spans) if kind == "identifier")
+    identifiers = values(spans.where("kind = 'identifier'"))
+    return sorted(text[start:end] for text, start, end, _ in identifiers)
 
 
 def test_seeds_in_odd_texts(spark, tmp_path):
@@ -57,7 +59,8 @@ def test_seeds_in_odd_texts(spark, tmp_path):
         "a@b" + ".c" * 20_000,
         "x@example.com, " * 3_000,
     ]
-    rows = [*ODD_ROWS, *enumerate(texts), (500, texts[500]), (None, texts[500]), (1, "y@example.org")]
+    reused_ids = [(500, texts[500]), (None, texts[500]), (1, "y@example.org")]
+    rows = [*ODD_ROWS, *enumerate(texts), *reused_ids]
     found = personal_data_spans(spark, store(tmp_path, documents=documents(spark, rows)))
     seeds = [{**it, "spans": re.sub(",?identifier:.*", "", it["spans"])} for it in records(found)]
     assert_same_rows(seeds, [brute_force(*row) for row in rows])
@@ -74,7 +77,7 @@ def test_patterns_spread_from_seeds_to_unseen_identifiers(spark, settings):
         *(f"on the user{it}@example.com" for it in range(5)),
         *(f"on the {it} for me" for it in ["2031-01-02", "whole", "v10.2.33"] * 20),
     ]
-    rows = [(it, f"{prose(it, 9)}. {text} {prose(-it - 1, 9)}") for it, text in enumerate(sentences)]
+    rows = [(it, f"{prose(it, 9)}. {text} {prose(~it, 9)}") for it, text in enumerate(sentences)]
     docs = documents(spark, rows)
     assert discovered(docs, Bootstrap(iterations=1)) == sorted(unseen + handles)
     assert discovered(docs, Bootstrap()) == sorted([*unseen, *handles, "@second_hop"])

@@ -35,7 +35,8 @@ def test_ids_and_decoding_are_the_librarys_at_any_table_size(spark, library, tab
 
 def test_stored_ids_decode_to_the_text(spark):
     docs = documents(spark, [(1, "  two\n\nlines 😀 "), (2, "")])
-    assert all(a == b for a, b in values(decode_pieces(encode_pieces(docs, MODEL), MODEL), "text", "decoded"))
+    decoded = decode_pieces(encode_pieces(docs, MODEL), MODEL)
+    assert values(decoded, "doc_id", "decoded") == values(docs, "doc_id", "text")
     nulls = spark.sql("SELECT explode(array(NULL, array(int(NULL)))) AS token_ids")
     assert values(decode_pieces(nulls, MODEL), "decoded") == [("",), ("",)]
 

@@ -39,7 +39,7 @@ def with_symbols(text: str) -> str:
 
 def test_counts_of_odd_rows(spark):
     twice = "a b c d e {} a b c d e"
-    repeats = ["a " * 5, "a " * 6, twice.format(prose(1, 40)), twice.format(prose(1, 39)), "a b " * 9]
+    repeats = ["a " * 5, "a " * 6, "a b " * 9, *(twice.format(prose(1, it)) for it in (39, 40))]
     rows = ODD_ROWS + list(enumerate(repeats))
     docs = with_clashes(documents(spark, rows), "words", "n_words", "kept", "key", "length")
     judged = judge_quality(docs)
