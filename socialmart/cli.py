@@ -7,13 +7,16 @@ import argparse
 import inspect
 import logging
 import types
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
+from itertools import chain
 from typing import Any, get_args, get_origin
 
-from socialmart.catalog import JOBS, SUBJECTS, Job
+from socialmart.catalog import SUBJECTS, Job
 from socialmart.session import build_session
 
+Subjects = Mapping[str, Sequence[Job]]
+
 _SHOWN_ROWS = 50
 
 # Help for the options that many jobs share. A job's own are explained in its description.
@@ -27,10 +30,10 @@ _SHARED_OPTIONS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, subjects: Subjects = SUBJECTS) -> None:
     """Run one job, then store its result or show its first rows."""
-    options = vars(build_parser().parse_args(arguments))
-    job, master, result_dir = JOBS[options.pop("job")], options.pop("master"), options.pop("result")
+    options = vars(build_parser(subjects).parse_args(arguments))
+    job, master, result_dir = options.pop("job"), options.pop("master"), options.pop("result")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("socialmart").setLevel(logging.INFO)
 
@@ -41,20 +44,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(_SHOWN_ROWS, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand for each job of the catalog."""
+def build_parser(subjects: Subjects = SUBJECTS) -> argparse.ArgumentParser:
+    """A parser with one subcommand for each job of `subjects`."""
     parser = argparse.ArgumentParser(
         prog="socialmart",
         description="Competitor analytics on brands' social-media posts and comments.",
         epilog="\n\n".join(
             f"{subject}:\n" + "\n".join(f"  {job.__name__}\n      {summary(job)}" for job in jobs)
-            for subject, jobs in SUBJECTS.items()
+            for subject, jobs in subjects.items()
         ),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    commands = parser.add_subparsers(dest="job", required=True, metavar="job", help="see below")
-    for name, job in JOBS.items():
-        command = commands.add_parser(name, description=inspect.getdoc(job))
+    commands = parser.add_subparsers(required=True, metavar="job", help="see below")
+    for job in chain.from_iterable(subjects.values()):
+        command = commands.add_parser(job.__name__, description=inspect.getdoc(job))
+        command.set_defaults(job=job)
         command.add_argument("input_dir", help="the folder to read")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
