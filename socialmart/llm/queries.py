@@ -130,3 +130,17 @@ def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
 def _span_names(kind: str) -> Column:
     own = F.filter("spans", lambda span: span["kind"] == kind)
     return F.transform(own, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+
+
+CORPUS_JOBS = [
+    page_texts,
+    document_languages,
+    benchmark_overlap,
+    piece_round_trip,
+    duplicate_groups,
+    language_model_scores,
+    quality_verdicts,
+    personal_data_spans,
+    document_token_counts,
+    url_verdicts,
+]
