@@ -15,7 +15,8 @@ from socialmart.llm.near_duplicates import group_near_duplicates
 from socialmart.llm.personal_data import find_personal_data, redacted_text
 from socialmart.llm.pieces import encode_pieces
 from socialmart.llm.queries import PIECE_MODEL
-from socialmart.workspace import materialize
+from socialmart.sources.sinks import overwrite
+from socialmart.workspace import interim_scratch, scratch_folder
 
 MIN_LANGUAGE_SCORE = 0.25
 
@@ -23,13 +24,12 @@ MIN_LANGUAGE_SCORE = 0.25
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the languages learned from the `lang` labels.
 
-    Null texts and texts without a letter go. A document without a label is judged like any other
-    and gets the predicted one. Without any label no language is known, and nothing stays.
+    Null texts and texts without a letter go. A document without a label is judged like any other.
+    Without any label no language is known, and nothing stays.
     """
     judged = identify_language(_packed(docs), fit_language_classifier(docs))
     kept = judged.where(f"lang_pred <> '{UNDETERMINED}' AND score >= {MIN_LANGUAGE_SCORE}")
-    labelled = F.col("rest").withField("lang", F.coalesce("rest.lang", "lang_pred"))
-    return _unpacked(kept.withColumn("rest", labelled), docs)
+    return _unpacked(kept, docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +38,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Of rows that repeat both id and text, one stays. Texts without words, and rows without an id,
     are nobody's near copies.
     """
-    copies = group_near_duplicates(docs).where("NOT kept").select("doc_id")
-    originals = _packed(docs).join(materialize(copies, "copies"), "doc_id", "left_anti")
+    folder = scratch_folder(spark, "copies")
+    with interim_scratch():
+        copies = overwrite(group_near_duplicates(docs).where("NOT kept").select("doc_id"), folder)
+    originals = _packed(docs).join(copies, "doc_id", "left_anti")
     other_cells = F.col("rest").cast("string")
     same_row = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(other_cells)
     numbered = originals.withColumn("repeat", F.row_number().over(same_row))
@@ -93,7 +95,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` table of the folder `sf_dir`."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = scratch_folder(spark, name)
+        with interim_scratch():
+            docs = overwrite(stage(spark, docs, sf_dir), folder)
     return docs
 
 

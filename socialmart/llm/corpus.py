@@ -11,10 +11,8 @@ _ATTACH_KEY = "_attached_by"
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """The Parquet table `name`, dealt over all cores if its files alone would leave some idle."""
-    table = spark.read.parquet(f"{input_dir}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)
+    """The Parquet table `name` of an input folder, with all its columns."""
+    return spark.read.parquet(f"{input_dir}/{name}.parquet")
 
 
 def tokenizer_path(name: str) -> Path:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from socialmart.llm.batches import BatchFunction, offsets_of, sorted_distinct, with_computed
+from socialmart.llm.bounded import sieve
 from socialmart.llm.corpus import whole_text
 from socialmart.operators.frames import look_up, named
 from socialmart.workspace import materialize
@@ -39,15 +40,15 @@ class LanguageClassifier:
 def fit_language_classifier(
     labelled: DataFrame,
     rows_per_language: int = 1000,
-    landmarks_per_language: int = 64,
+    max_landmarks: int = 256,
     longest_ngram: int = 4,
     ridge: float = 0.01,
 ) -> LanguageClassifier:
     """Learn from the `text` and `lang` of at most `rows_per_language` distinct texts per language.
 
-    The sample and the landmarks are drawn by a hash of the text, so they don't depend on the order
-    of the rows. Rows without a language or without a letter teach nothing. Only the landmarks and
-    a fixed number of landmark-by-landmark sums leave the executors.
+    The sample is drawn by a hash of the text, so it doesn't depend on the order of the rows, and
+    the landmarks from its languages by turns. Rows without a language or without a letter teach
+    nothing. Only the landmarks and a fixed number of landmark-by-landmark sums leave the executors.
     """
     sample = _sample(labelled, rows_per_language).repartition(_FITTING_TASKS)
     sample = with_computed(
@@ -57,13 +58,12 @@ def fit_language_classifier(
         lambda: lambda texts: [[spectrum(text, longest_ngram) for text in texts.to_pylist()]],
     )
     sample = materialize(sample.select("lang", "place", "spectrum"), "language-sample")
-    chosen = sample.where(F.col("place") <= landmarks_per_language).toArrow()
-    chosen = chosen.sort_by([("lang", "ascending"), ("place", "ascending")])
-    languages = chosen["lang"].unique().to_pylist()
+    languages = sorted(lang for (lang,) in sample.where("place = 1").select("lang").collect())
     if not languages:
         return LanguageClassifier([], np.zeros(0, np.int32), np.zeros((0, 0)), longest_ngram)
 
-    landmarks = [it.values.to_numpy() for it in chosen["spectrum"]]
+    by_turns = sample.orderBy("place", "lang").take(max_landmarks)
+    landmarks = [np.array(row.spectrum, np.int32) for row in by_turns]
     gram, moments = np.hsplit(_normal_equations(sample, landmarks, languages), [len(landmarks)])
     penalty = ridge * presence_kernel(landmarks, landmarks)
     dual = np.linalg.lstsq(gram + penalty, moments, rcond=1e-12)[0]
@@ -142,7 +142,8 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     place = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
     draws = usable.select("lang", "draw").distinct().select("*", *named(place=place))
     drawn = materialize(draws.where(F.col("place") <= size), "language-draws")
-    return look_up(usable, drawn, ["lang", "draw"]).dropDuplicates(["lang", "place"])
+    texts = look_up(sieve(usable, drawn, "draw"), drawn, ["lang", "draw"])
+    return texts.dropDuplicates(["lang", "place"])
 
 
 def _normal_equations(

@@ -36,7 +36,7 @@ def is_held_out(doc_id: int) -> bool:
 @pytest.fixture(scope="module")
 def classifier(spark):
     useless = [(1, None, "xx"), (2, "123", "xx"), (3, "no label", None)]
-    return fit_language_classifier(documents(spark, labelled_rows(60) + useless), 50, 10)
+    return fit_language_classifier(documents(spark, labelled_rows(60) + useless), 50, 30)
 
 
 def test_the_kernel_counts_shared_ngrams_of_every_length():
