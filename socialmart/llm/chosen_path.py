@@ -7,11 +7,13 @@ similar pairs drift apart. A small node is compared exhaustively, and independen
 until a similar pair is all but sure to meet in one.
 
 Sets already known to be connected need no comparison. So a node counts as small when few of its
-sets lie outside its largest known group, however large that group is.
+sets lie outside its largest known group, however large that group is. What branching separates
+worst is a mass of variants that just miss the threshold, so the sets of busy nodes first get an
+exact bound on their partners' sizes, and leave every node that has no set small enough.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -27,6 +29,8 @@ from socialmart.workspace import materialize
 
 # A pair is a candidate unless its signatures fall so many standard deviations short of agreeing.
 _DEVIATIONS = 4.5
+# With so few outsiders, comparing a node costs less than bounding its sets' partners.
+_QUIET_NODE = 8
 _SHINGLES_PER_SHELF = 1 << 17
 _PROBES_AT_ONCE = 32
 
@@ -55,20 +59,33 @@ class Forest:
 
 
 def candidate_pairs(
-    sets: DataFrame, groups: DataFrame, similarity: float, forest: Forest
+    sets: DataFrame,
+    groups: DataFrame,
+    similarity: float,
+    forest: Forest,
+    partner_sizes: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """The `probe` and `target` ids of sets in different groups that may reach the similarity.
 
     `sets` has `id`, `size` and `signature`. `groups` has the `root` of each `node` that is known to
-    be connected to a smaller id. A target comes with the `shelf` of its group that it lies on.
+    be connected to a smaller id. `partner_sizes` bounds the partners of some sets by their full
+    content. A target comes with the `shelf` of its group that it lies on.
     """
     places = materialize(_places(sets, groups), "set-groups")
-    leaves = _leaves(sets, places, similarity, forest)
+    signatures = sets.select("id", "signature")
+    first_level = _first_level(signatures, places, similarity, forest.trees(similarity))
+    is_quiet = F.col("outsiders") <= _QUIET_NODE
+    busy = first_level.where(~is_quiet).select("id", "root", "node")
+    bounds = materialize(partner_sizes(busy.select("id", "root").distinct()), "partner-sizes")
+    leaves = _branch(busy.join(bounds, "id"), signatures, similarity, forest)
+    leaves = leaves.unionByName(first_level.where(is_quiet), allowMissingColumns=True)
+
     sketches = sieve(sets, leaves, "id").selectExpr(
         "id", "size", "transform(signature, token -> tinyint(shiftright(token, 1) & 127)) AS sketch"
     )
-    members = _tiles(leaves, forest.node_limit).join(sketches, "id").join(places.drop("root"), "id")
-    member = F.struct("id", "root", "weight", "shelf", "size", "sketch", "is_probe", "is_target")
+    members = _tiles(leaves, forest.node_limit).join(sketches, "id").join(places, "id")
+    members = members.withColumn("reach", F.coalesce("reach", F.ceil(F.col("size") / similarity)))
+    member = F.struct(members.drop("node", "tile").columns)
     tiles = members.groupBy("node", "tile").agg(F.collect_list(member).alias("members"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,58 +105,80 @@ def _places(sets: DataFrame, groups: DataFrame) -> DataFrame:
     return look_up(rooted, weights, ["root"]).select("id", "root", "weight", *named(shelf=shelf))
 
 
-def _leaves(sets: DataFrame, places: DataFrame, similarity: float, forest: Forest) -> DataFrame:
-    """The members of every node that is not split further and holds more than one group."""
-    signatures = sets.select("id", "signature")
-    roots = f"sequence(1L, {forest.trees(similarity)}L)"
-    first_level = f"flatten(transform({roots}, node -> {_children(similarity)}))"
-    members = signatures.select("id", *named(nodes=first_level)).join(places, "id")
-    members = members.selectExpr("id", "root", "explode(nodes) AS node")
-    is_small = F.col("outsiders") <= forest.node_limit
-
-    level, leaves = _in_mixed_nodes(members), []
-    for _ in range(1, forest.max_depth):
+def _least_agreement(tokens: int, similarity: float) -> float:
+    """In how many of `tokens` positions the signatures of a similar pair all but surely agree."""
+    return tokens * similarity - _DEVIATIONS * math.sqrt(tokens * similarity * (1 - similarity))
+
+
+def _first_level(
+    signatures: DataFrame, places: DataFrame, similarity: float, trees: int
+) -> DataFrame:
+    """The roots' children, without the sets that meet strangers in too few of them to match one."""
+    roots = signatures.sparkSession.range(1, trees + 1, numPartitions=1).toDF("node")
+    [tokens] = roots.selectExpr(f"sum({_branches(similarity)})").first()
+    nodes = f"flatten(transform(sequence(1L, {trees}L), node -> {_children(similarity)}))"
+    members = signatures.select("id", *named(nodes=nodes)).join(places, "id")
+    level = _in_mixed_nodes(members.selectExpr("id", "root", "explode(nodes) AS node"))
+    sociable = level.groupBy("id").count().where(f"count >= {_least_agreement(tokens, similarity)}")
+    return materialize(level.join(sociable, "id", "left_semi"), "tree-level")
+
+
+def _branch(
+    members: DataFrame, signatures: DataFrame, similarity: float, forest: Forest
+) -> DataFrame:
+    """Split the nodes of `members` until they are small, and return the members of the leaves."""
+    is_small, leaves = F.col("outsiders") <= forest.node_limit, []
+    for depth in range(1, forest.max_depth + 1):
+        level = _in_mixed_nodes(members, smallest="size").where("reach >= smallest")
         crowded = level.where(~is_small)
-        if crowded.isEmpty():
+        if depth == forest.max_depth or crowded.count() == 0:
             break
         leaves.append(level.where(is_small))
-        members = crowded.join(sieve(signatures, crowded, "id"), "id")
-        level = _in_mixed_nodes(
-            members.selectExpr("id", "root", f"explode({_children(similarity)}) AS node")
-        )
+        signed = crowded.join(sieve(signatures, crowded, "id"), "id")
+        children = signed.withColumn("node", F.expr(f"explode({_children(similarity)})"))
+        members = children.select(members.columns)
     return union_all([*leaves, level])
 
 
+def _branches(similarity: float) -> str:
+    """SQL for the number of positions that `node` picks."""
+    return f"int({1 / similarity}D + pmod(xxhash64(node), 1024) / 1024)"
+
+
 def _children(similarity: float) -> str:
     """SQL for the children of `node` that a set with this `signature` goes on to."""
-    branches = f"int({1 / similarity}D + pmod(xxhash64(node), 1024) / 1024)"
     token = f"signature[int(pmod(xxhash64(node, branch), {SIGNATURE_LENGTH}))]"
-    return f"transform(sequence(1, {branches}), branch -> xxhash64(node, branch, {token}))"
+    child = f"xxhash64(node, branch, {token})"
+    return f"transform(sequence(1, {_branches(similarity)}), branch -> {child})"
 
 
-def _in_mixed_nodes(members: DataFrame) -> DataFrame:
-    """The members of nodes with several groups, with the node's `total`, `outsiders` and `main`."""
-    shares = members.groupBy("node", "root").count()
+def _in_mixed_nodes(members: DataFrame, **least: str) -> DataFrame:
+    """The members of nodes with several groups, with the node's `total`, `outsiders` and `main`.
+
+    Each keyword adds the node's minimum of a column.
+    """
+    shares = members.groupBy("node", "root").agg(
+        *named(count="count(*)", **{name: F.min(column) for name, column in least.items()})
+    )
     nodes = shares.groupBy("node").agg(
         *named(
             total="sum(count)",
             outsiders="sum(count) - max(count)",
             main="max(struct(count, root)).root",
+            **{name: F.min(name) for name in least},
         )
     )
     return materialize(look_up(members, nodes.where("outsiders > 0"), ["node"]), "tree-level")
 
 
 def _tiles(leaves: DataFrame, side: int) -> DataFrame:
-    """Cut each leaf's comparisons of outsiders with all its sets into tiles of about `side` squared.
+    """Cut each leaf's comparisons of outsiders with all its sets into square tiles of about `side`.
 
     A small node has one row of tiles. One that the last level left crowded has several, so that it
     is still compared in full, and no task holds more than a tile of it.
     """
     placed = leaves.selectExpr(
-        "node",
-        "id",
-        "root",
+        *("node", "id", "reach"),
         f"int(ceil(outsiders / {side})) AS height",
         f"int(ceil(total / {side})) AS width",
         "if(root = main, NULL, pmod(hash(id, 1), height)) AS y",
@@ -149,33 +188,34 @@ def _tiles(leaves: DataFrame, side: int) -> DataFrame:
     as_probe = "transform(sequence(0, width - 1), it -> bigint(y) * width + it)"
     tiles = f"if(y IS NULL, {as_target}, array_union({as_target}, {as_probe}))"
     return placed.selectExpr("*", f"explode({tiles}) AS tile").selectExpr(
-        "node", "tile", "id", "root", "tile DIV width <=> y AS is_probe", "tile % width = x AS is_target"
+        *("node", "tile", "id", "reach"),
+        "tile DIV width <=> y AS is_probe",
+        "tile % width = x AS is_target",
     )
 
 
 def _compare_tiles(tiles: pa.ListArray, similarity: float) -> Iterator[pa.RecordBatch]:
     """Compare every probe of each tile with every target, by size and by signature."""
-    spread = math.sqrt(SIGNATURE_LENGTH * similarity * (1 - similarity))
-    least_agreement = SIGNATURE_LENGTH * similarity - _DEVIATIONS * spread
+    least_agreement = _least_agreement(SIGNATURE_LENGTH, similarity)
     members = tiles.values
     sketches = members.field("sketch").flatten().to_numpy().reshape(-1, SIGNATURE_LENGTH)
-    ids, roots, weights, shelves, sizes, is_probe, is_target = (
+    ids, roots, weights, shelves, sizes, reaches, is_probe, is_target = (
         members.field(name).to_numpy(zero_copy_only=False)
-        for name in ("id", "root", "weight", "shelf", "size", "is_probe", "is_target")
+        for name in ("id", "root", "weight", "shelf", "size", "reach", "is_probe", "is_target")
     )
-    # The member of the heavier group becomes the target, the same way round in every tree.
+    # The member of the heavier group becomes the target, alike in every tree.
     precedence = np.argsort(np.lexsort((roots, weights)))
     for start, stop in pairwise(tiles.offsets.to_pylist()):
         probes = start + np.flatnonzero(is_probe[start:stop])
         targets = start + np.flatnonzero(is_target[start:stop])
         for first in range(0, len(probes), _PROBES_AT_ONCE):
             some = probes[first : first + _PROBES_AT_ONCE, None]
-            ratios = np.minimum(sizes[some], sizes[targets]) / np.maximum(sizes[some], sizes[targets])
-            rows, columns = np.nonzero((ratios >= similarity) & (roots[some] != roots[targets]))
+            sizes_fit = (sizes[some] <= reaches[targets]) & (sizes[targets] <= reaches[some])
+            rows, columns = np.nonzero(sizes_fit & (roots[some] != roots[targets]))
             one, other = some[rows, 0], targets[columns]
             agree = (sketches[one] == sketches[other]).sum(axis=1) >= least_agreement
             if agree.any():
                 ends = np.array([one[agree], other[agree]])
-                probe, target = np.where(precedence[ends[0]] < precedence[ends[1]], ends, ends[::-1])
+                probe, target = np.where(np.less(*precedence[ends]), ends, ends[::-1])
                 found = {"probe": ids[probe], "target": ids[target], "shelf": shelves[target]}
                 yield pa.record_batch(found)

@@ -6,6 +6,7 @@ comparisons. The chosen-path trees search for every link that is still missing b
 All links are confirmed on the full sets.
 """
 
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from socialmart.llm.chosen_path import Forest, candidate_pairs
 from socialmart.llm.components import smallest_reachable
 from socialmart.llm.corpus import whole_text
-from socialmart.llm.shingles import confirm_pairs, sign_texts
+from socialmart.llm.shingles import confirm_pairs, partner_sizes, sign_texts
 from socialmart.operators.frames import look_up, named
 from socialmart.workspace import materialize
 
@@ -45,9 +46,10 @@ def group_near_duplicates(
     )
     sets = materialize(sets, "distinct-sets")
 
-    groups = smallest_reachable(confirm_pairs(_pivot_pairs(sets), texts, shingle_words, min_percent))
-    candidates = candidate_pairs(sets, groups, min_percent / 100, forest)
-    links = confirm_pairs(candidates, texts, shingle_words, min_percent)
+    in_full = {"texts": texts, "width": shingle_words, "min_percent": min_percent}
+    confirm, bound = partial(confirm_pairs, **in_full), partial(partner_sizes, **in_full)
+    groups = smallest_reachable(confirm(_pivot_pairs(sets)))
+    links = confirm(candidate_pairs(sets, groups, min_percent / 100, forest, bound))
     originals = sets.where("copies > 1").selectExpr("digest", "id AS original")
     copies = look_up(linkable.select("digest", "id"), originals, ["digest"]).drop("digest")
     components = smallest_reachable(copies.union(groups).union(links))

@@ -78,6 +78,29 @@ def confirm_pairs(pairs: DataFrame, texts: DataFrame, width: int, min_percent: i
     return visits.mapInArrow(compare, "probe BIGINT, target BIGINT")
 
 
+def partner_sizes(members: DataFrame, texts: DataFrame, width: int, min_percent: int) -> DataFrame:
+    """For each `id` of `members`, its `size` and the `reach` that no partner's size can exceed.
+
+    A partner is another member with a different `root`. Only the shingles that occur under two
+    roots can be shared with one, so counting them bounds every overlap exactly, without forming a
+    pair. Members that can have no partner at all are left out.
+    """
+    wanted = sieve(texts, members, "id").join(members.select("id", "root"), "id")
+    sets = with_computed(
+        wanted,
+        F.col("text"),
+        "shingles ARRAY<BIGINT>",
+        lambda: lambda batch: [[it.view(np.int64) for it in shingle_sets(batch, width)]],
+    )
+    sets = materialize(sets.drop("text"), "contested-sets")
+    shingles = sets.selectExpr("id", "root", "size(shingles) size", "explode(shingles) shingle")
+    owners = shingles.groupBy("shingle").agg(*named(is_common="min(root) < max(root)"))
+    common = look_up(shingles, owners.where("is_common"), ["shingle"], "left_semi").groupBy("id")
+    reach = f"count(*) * {100 + min_percent} DIV {min_percent} - min(size)"
+    sizes = common.agg(*named(size="min(size)", reach=reach))
+    return sizes.where(f"100 * reach >= {min_percent} * size")
+
+
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes. A shorter text is one shingle."""
     words = hashed_words(texts)

@@ -1,5 +1,6 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
+from functools import partial
 from itertools import combinations
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from socialmart.llm.chosen_path import Forest, candidate_pairs
 from socialmart.llm.near_duplicates import group_near_duplicates
 from socialmart.llm.queries import duplicate_groups
-from socialmart.llm.shingles import sign_texts
+from socialmart.llm.shingles import partner_sizes, sign_texts
 from socialmart.workspace import materialize
 from tests.llm.corpora import ODD_ROWS, documents, edited, prose, sample_rows, with_clashes
 from tests.llm.test_components import brute_force_roots
@@ -42,9 +43,19 @@ def brute_force(docs) -> list[dict]:
     ]
 
 
+def candidates(spark, rows, groups, forest: Forest) -> set[tuple]:
+    texts = frame(spark, "id BIGINT, text STRING", rows)
+    sets = materialize(sign_texts(texts, 5), "sets")
+    bound = partial(partner_sizes, texts=texts, width=5, min_percent=75)
+    known = frame(spark, "node BIGINT, root BIGINT", groups)
+    pairs = candidate_pairs(sets, known, 0.75, forest, bound)
+    return {tuple(sorted(pair)) for pair in values(pairs, "probe", "target")}
+
+
 def test_thresholds_chains_and_odd_rows(spark):
     # Texts of 34 and of 33 words have 30 and 29 of the 40 shingles of the one with 44.
-    borderline = [(3 * it + n, prose(it, size)) for it in range(40) for n, size in enumerate((44, 34 - it % 2))]
+    borderline = [(2 * it, prose(it, 44)) for it in range(40)]
+    borderline += [(2 * it + 1, prose(it, 34 - it % 2)) for it in range(40)]
     story = prose(200, 500).split()
     chain = [(700 - it, " ".join(story[10 * it : 10 * it + 100])) for it in range(40)]
     short = [(800, "A b"), (801, "a\tB\n"), (802, "a b c"), (803, "É"), (804, "é"), (805, " ")]
@@ -61,22 +72,28 @@ def test_masses_of_copies_and_a_shared_passage(spark, settings):
         *[(it, edited(original, 1 + it % 6, it)) for it in range(400)],
         *[(it, f"{passage} {prose(it, 5 + it % 60)}") for it in range(1000, 1300)],
     ]
-    grouped = group_near_duplicates(documents(spark, rows), forest=Forest(node_limit=64, max_depth=4))
+    cramped = Forest(node_limit=64, max_depth=4)
+    grouped = group_near_duplicates(documents(spark, rows), forest=cramped)
     assert_same_rows(records(grouped), brute_force(rows))
 
 
 @pytest.mark.parametrize("max_depth", [1, 3])
 def test_the_trees_reach_their_recall_in_crowded_nodes(spark, max_depth):
     rows = [(it, edited(prose(1, 200), 2 + it % 3, it)) for it in range(150)]
-    sets = materialize(sign_texts(frame(spark, "id BIGINT, text STRING", rows), 5), "sets")
-    no_groups = frame(spark, "node BIGINT, root BIGINT", [])
-    pairs = candidate_pairs(sets, no_groups, 0.75, Forest(0.999, node_limit=16, max_depth=max_depth))
-    found = {tuple(sorted(pair)) for pair in values(pairs, "probe", "target")}
+    found = candidates(spark, rows, [], Forest(0.999, node_limit=16, max_depth=max_depth))
     wanted = similar_pairs(rows)
     assert len(wanted) > 1000
     assert len(found & wanted) >= 0.99 * len(wanted)
 
 
+def test_two_masses_that_just_miss_the_threshold_give_fewer_pairs_than_sets(spark):
+    originals = prose(1, 300), edited(prose(1, 300), 11, 1000)
+    rows = [(it, edited(originals[it % 2], 1, it)) for it in range(200)]
+    assert all(one % 2 == other % 2 for one, other in similar_pairs(rows))
+    groups = [(it, it % 2) for it in range(2, 200)]
+    assert len(candidates(spark, rows, groups, Forest())) < len(rows)
+
+
 def test_an_empty_table(spark):
     assert group_near_duplicates(documents(spark, [])).collect() == []
 
