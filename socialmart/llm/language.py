@@ -12,19 +12,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from socialmart.llm.batches import BatchFunction, offsets_of, sorted_distinct, with_computed
 from socialmart.llm.bounded import sieve
 from socialmart.llm.corpus import whole_text
-from socialmart.operators.frames import look_up, named
+from socialmart.operators.frames import look_up
+from socialmart.operators.ranking import top_rows
 from socialmart.workspace import materialize
 
 UNDETERMINED = "und"
 
 _BUCKET_BITS = 20
 _FITTING_TASKS = 8
+_SPARE_DRAWS = 30
 
 
 @dataclass(frozen=True)
@@ -138,10 +140,11 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     usable = labelled.select("lang", whole_text().alias("text"))
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.withColumn("draw", F.xxhash64("text"))
-    # Spark applies a limit on a rank in each partition too, so a large language is cut down early.
-    place = F.dense_rank().over(Window.partitionBy("lang").orderBy("draw"))
-    draws = usable.select("lang", "draw").distinct().select("*", *named(place=place))
-    drawn = materialize(draws.where(F.col("place") <= size), "language-draws")
+    draws = materialize(usable.select("lang", "draw").distinct(), "text-hashes")
+    # Hashes are spread evenly, so only the lowest few times `size` of a language need be sorted.
+    counted = look_up(draws, draws.groupBy("lang").count(), ["lang"])
+    lowest = counted.where(f"(draw / power(2, 64) + 0.5) * count <= {2 * size + _SPARE_DRAWS}")
+    drawn = materialize(top_rows(lowest, ["lang"], "draw", size), "language-draws")
     texts = look_up(sieve(usable, drawn, "draw"), drawn, ["lang", "draw"])
     return texts.dropDuplicates(["lang", "place"])
 
