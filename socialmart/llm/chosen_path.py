@@ -31,7 +31,8 @@ from socialmart.workspace import materialize
 _DEVIATIONS = 4.5
 # With so few outsiders, comparing a node costs less than bounding its sets' partners.
 _QUIET_NODE = 8
-_SHINGLES_PER_SHELF = 1 << 17
+_HAS_ROOM = "reach >= smallest"
+_ROUNDING_SLACK = 1e-6
 _PROBES_AT_ONCE = 32
 
 
@@ -65,26 +66,16 @@ def candidate_pairs(
     forest: Forest,
     partner_sizes: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """The `probe` and `target` ids of sets in different groups that may reach the similarity.
+    """The `low` and `high` ids of sets in different groups that may reach the similarity.
 
-    `sets` has `id`, `size` and `signature`. `groups` has the `root` of each `node` that is known to
-    be connected to a smaller id. `partner_sizes` bounds the partners of some sets by their full
-    content. A target comes with the `shelf` of its group that it lies on.
+    `sets` has `id`, `size`, `signature` and `parity`. `groups` has the `root` of each `node` that
+    is known to be connected to a smaller id. `partner_sizes` bounds the partners of some sets by
+    their full content.
     """
-    places = materialize(_places(sets, groups), "set-groups")
-    signatures = sets.select("id", "signature")
-    first_level = _first_level(signatures, places, similarity, forest.trees(similarity))
-    is_quiet = F.col("outsiders") <= _QUIET_NODE
-    busy = first_level.where(~is_quiet).select("id", "root", "node")
-    bounds = materialize(partner_sizes(busy.select("id", "root").distinct()), "partner-sizes")
-    leaves = _branch(busy.join(bounds, "id"), signatures, similarity, forest)
-    leaves = leaves.unionByName(first_level.where(is_quiet), allowMissingColumns=True)
-
-    sketches = sieve(sets, leaves, "id").selectExpr(
-        "id", "size", "transform(signature, token -> tinyint(shiftright(token, 1) & 127)) AS sketch"
-    )
-    members = _tiles(leaves, forest.node_limit).join(sketches, "id").join(places, "id")
-    members = members.withColumn("reach", F.coalesce("reach", F.ceil(F.col("size") / similarity)))
+    leaves = _leaves(sets, groups, similarity, forest, partner_sizes)
+    sketch = "transform(signature, token -> tinyint(shiftright(token, 1) & 127)) AS sketch"
+    sketches = sieve(sets, leaves, "id").selectExpr("id", "size", "parity", sketch)
+    members = _tiles(leaves, forest.node_limit).join(sketches, "id")
     member = F.struct(members.drop("node", "tile").columns)
     tiles = members.groupBy("node", "tile").agg(F.collect_list(member).alias("members"))
 
@@ -92,52 +83,48 @@ def candidate_pairs(
         for batch in batches:
             yield from _compare_tiles(batch["members"], similarity)
 
-    return tiles.select("members").mapInArrow(compare, "probe BIGINT, target BIGINT, shelf BIGINT")
-
-
-def _places(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each id's `root`, the `weight` of that group in shingles, and its `shelf` in the group."""
-    sizes = sets.groupBy("id").agg(*named(size="sum(size)"))
-    rooted = sizes.join(groups.toDF("id", "root"), "id", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "id"))
-    weights = rooted.groupBy("root").agg(*named(weight="sum(size)"))
-    shelf = f"xxhash64(root, pmod(xxhash64(id), ceil(weight / {_SHINGLES_PER_SHELF})))"
-    return look_up(rooted, weights, ["root"]).select("id", "root", "weight", *named(shelf=shelf))
-
-
-def _least_agreement(tokens: int, similarity: float) -> float:
-    """In how many of `tokens` positions the signatures of a similar pair all but surely agree."""
-    return tokens * similarity - _DEVIATIONS * math.sqrt(tokens * similarity * (1 - similarity))
+    return tiles.select("members").mapInArrow(compare, "low BIGINT, high BIGINT")
 
 
-def _first_level(
-    signatures: DataFrame, places: DataFrame, similarity: float, trees: int
+def _leaves(
+    sets: DataFrame,
+    groups: DataFrame,
+    similarity: float,
+    forest: Forest,
+    partner_sizes: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """The roots' children, without the sets that meet strangers in too few of them to match one."""
-    roots = signatures.sparkSession.range(1, trees + 1, numPartitions=1).toDF("node")
-    [tokens] = roots.selectExpr(f"sum({_branches(similarity)})").first()
+    """The members of the nodes that are not split further, each with its `reach` in size."""
+    trees = forest.trees(similarity)
     nodes = f"flatten(transform(sequence(1L, {trees}L), node -> {_children(similarity)}))"
-    members = signatures.select("id", *named(nodes=nodes)).join(places, "id")
-    level = _in_mixed_nodes(members.selectExpr("id", "root", "explode(nodes) AS node"))
-    sociable = level.groupBy("id").count().where(f"count >= {_least_agreement(tokens, similarity)}")
-    return materialize(level.join(sociable, "id", "left_semi"), "tree-level")
+    placed = sets.select("id", "size", *named(nodes=nodes))
+    rooted = placed.join(groups.toDF("id", "root"), "id", "left")
+    level = _in_mixed_nodes(
+        rooted.selectExpr("id", "size", "coalesce(root, id) AS root", "explode(nodes) AS node")
+    )
+    is_quiet, is_small = (F.col("outsiders") <= limit for limit in (_QUIET_NODE, forest.node_limit))
+    leaves = [level.where(is_quiet).withColumn("reach", F.ceil(F.col("size") / similarity))]
 
+    # A set that meets strangers under few of the roots' tokens matches none of them.
+    roots = sets.sparkSession.range(1, trees + 1, numPartitions=1).toDF("node")
+    [tokens] = roots.selectExpr(f"sum({_branches(similarity)})").first()
+    is_contested = F.bool_or(~is_quiet) & (F.count("*") >= _least_agreement(tokens, similarity))
+    contested = level.groupBy("id", "root").agg(*named(contested=is_contested)).where("contested")
+    level = level.where(~is_quiet).join(materialize(partner_sizes(contested), "reaches"), "id")
 
-def _branch(
-    members: DataFrame, signatures: DataFrame, similarity: float, forest: Forest
-) -> DataFrame:
-    """Split the nodes of `members` until they are small, and return the members of the leaves."""
-    is_small, leaves = F.col("outsiders") <= forest.node_limit, []
-    for depth in range(1, forest.max_depth + 1):
-        level = _in_mixed_nodes(members, smallest="size").where("reach >= smallest")
-        crowded = level.where(~is_small)
-        if depth == forest.max_depth or crowded.count() == 0:
+    for _ in range(1, forest.max_depth):
+        crowded = level.where(~is_small).where(_HAS_ROOM)
+        if crowded.count() == 0:
             break
         leaves.append(level.where(is_small))
-        signed = crowded.join(sieve(signatures, crowded, "id"), "id")
-        children = signed.withColumn("node", F.expr(f"explode({_children(similarity)})"))
-        members = children.select(members.columns)
-    return union_all([*leaves, level])
+        signed = crowded.join(sieve(sets.select("id", "signature"), crowded, "id"), "id")
+        children = f"explode({_children(similarity)}) AS node"
+        level = _in_mixed_nodes(signed.selectExpr("id", "size", "root", "reach", children))
+    return union_all([*leaves, level]).where(_HAS_ROOM)
+
+
+def _least_agreement(tokens: int, similarity: float) -> float:
+    """In how many of `tokens` positions the signatures of a similar pair all but surely agree."""
+    return tokens * similarity - _DEVIATIONS * math.sqrt(tokens * similarity * (1 - similarity))
 
 
 def _branches(similarity: float) -> str:
@@ -152,20 +139,19 @@ def _children(similarity: float) -> str:
     return f"transform(sequence(1, {_branches(similarity)}), branch -> {child})"
 
 
-def _in_mixed_nodes(members: DataFrame, **least: str) -> DataFrame:
-    """The members of nodes with several groups, with the node's `total`, `outsiders` and `main`.
+def _in_mixed_nodes(members: DataFrame) -> DataFrame:
+    """The members of nodes with several groups, beside figures of their node.
 
-    Each keyword adds the node's minimum of a column.
+    Those are its `total` of sets, its `main` group, the `outsiders` to that and the `smallest`
+    size.
     """
-    shares = members.groupBy("node", "root").agg(
-        *named(count="count(*)", **{name: F.min(column) for name, column in least.items()})
-    )
+    shares = members.groupBy("node", "root").agg(*named(count="count(*)", size="min(size)"))
     nodes = shares.groupBy("node").agg(
         *named(
             total="sum(count)",
             outsiders="sum(count) - max(count)",
             main="max(struct(count, root)).root",
-            **{name: F.min(name) for name in least},
+            smallest="min(size)",
         )
     )
     return materialize(look_up(members, nodes.where("outsiders > 0"), ["node"]), "tree-level")
@@ -178,7 +164,7 @@ def _tiles(leaves: DataFrame, side: int) -> DataFrame:
     is still compared in full, and no task holds more than a tile of it.
     """
     placed = leaves.selectExpr(
-        *("node", "id", "reach"),
+        *("node", "id", "root", "reach"),
         f"int(ceil(outsiders / {side})) AS height",
         f"int(ceil(total / {side})) AS width",
         "if(root = main, NULL, pmod(hash(id, 1), height)) AS y",
@@ -188,23 +174,24 @@ def _tiles(leaves: DataFrame, side: int) -> DataFrame:
     as_probe = "transform(sequence(0, width - 1), it -> bigint(y) * width + it)"
     tiles = f"if(y IS NULL, {as_target}, array_union({as_target}, {as_probe}))"
     return placed.selectExpr("*", f"explode({tiles}) AS tile").selectExpr(
-        *("node", "tile", "id", "reach"),
+        *("node", "tile", "id", "root", "reach"),
         "tile DIV width <=> y AS is_probe",
         "tile % width = x AS is_target",
     )
 
 
 def _compare_tiles(tiles: pa.ListArray, similarity: float) -> Iterator[pa.RecordBatch]:
-    """Compare every probe of each tile with every target, by size and by signature."""
+    """Compare every probe of each tile with every target: by size, by parity and by signature."""
     least_agreement = _least_agreement(SIGNATURE_LENGTH, similarity)
-    members = tiles.values
-    sketches = members.field("sketch").flatten().to_numpy().reshape(-1, SIGNATURE_LENGTH)
-    ids, roots, weights, shelves, sizes, reaches, is_probe, is_target = (
-        members.field(name).to_numpy(zero_copy_only=False)
-        for name in ("id", "root", "weight", "shelf", "size", "reach", "is_probe", "is_target")
+    differing_share = (1 - similarity) / (1 + similarity)
+    ids, roots, sizes, reaches, is_probe, is_target = (
+        tiles.values.field(name).to_numpy(zero_copy_only=False)
+        for name in ("id", "root", "size", "reach", "is_probe", "is_target")
+    )
+    sketches, parities = (
+        tiles.values.field(name).flatten().to_numpy().reshape(len(ids), -1)
+        for name in ("sketch", "parity")
     )
-    # The member of the heavier group becomes the target, alike in every tree.
-    precedence = np.argsort(np.lexsort((roots, weights)))
     for start, stop in pairwise(tiles.offsets.to_pylist()):
         probes = start + np.flatnonzero(is_probe[start:stop])
         targets = start + np.flatnonzero(is_target[start:stop])
@@ -213,9 +200,11 @@ def _compare_tiles(tiles: pa.ListArray, similarity: float) -> Iterator[pa.Record
             sizes_fit = (sizes[some] <= reaches[targets]) & (sizes[targets] <= reaches[some])
             rows, columns = np.nonzero(sizes_fit & (roots[some] != roots[targets]))
             one, other = some[rows, 0], targets[columns]
+            flipped = (parities[one] ^ parities[other]).view(np.uint64)
+            differing = np.bitwise_count(flipped).sum(axis=1)
+            close = differing <= differing_share * (sizes[one] + sizes[other]) + _ROUNDING_SLACK
+            one, other = one[close], other[close]
             agree = (sketches[one] == sketches[other]).sum(axis=1) >= least_agreement
             if agree.any():
-                ends = np.array([one[agree], other[agree]])
-                probe, target = np.where(np.less(*precedence[ends]), ends, ends[::-1])
-                found = {"probe": ids[probe], "target": ids[target], "shelf": shelves[target]}
-                yield pa.record_batch(found)
+                low, high = np.sort([ids[one[agree]], ids[other[agree]]], axis=0)
+                yield pa.record_batch({"low": low, "high": high})

@@ -1,18 +1,13 @@
 """Connected components that are named after their smallest node.
 
-Two steps alternate until every component is a star around its smallest node. One merges whatever
-is connected within a partition, and the other moves each edge on to a smaller neighbour of its
-target. Neither adds edges or needs all edges of a hub in one place, and the number of passes grows
-with the logarithm of the longest chain. Every pass is written to shared storage.
+Every edge points from a node to a smaller one. In each pass a node keeps only the edge to its
+smallest neighbour and hooks its other neighbours to that one, and the kept edge jumps on to where
+its target points. This ends when every component is a star around its smallest node. No pass adds
+edges or needs all edges of a hub in one place, chains shrink by a constant factor, and every pass
+is written to shared storage.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from socialmart.operators.frames import look_up, named
 from socialmart.workspace import materialize
@@ -25,36 +20,18 @@ def smallest_reachable(edges: DataFrame) -> DataFrame:
     """
     edges = edges.toDF("one", "other").where("one <> other")
     edges = edges.selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
-    while True:
-        merged = edges.hint("rebalance", "node").mapInArrow(_merge_locally, edges.schema)
-        edges = materialize(merged, "components")
-        if _are_stars(edges):
-            return edges
-        onward = edges.groupBy(*named(root="node")).agg(*named(onward="min(root)"))
-        edges = look_up(edges, onward, ["root"], "left")
-        edges = edges.selectExpr("node", "coalesce(onward, root) AS root")
+    while not _are_stars(edges := materialize(edges, "components")):
+        smallest = edges.groupBy("node").agg(*named(parent="min(root)"))
+        around = look_up(edges, smallest, ["node"])
+        around = look_up(around, smallest.toDF("root", "onward"), ["root"], "left")
+        edges = around.selectExpr(
+            "if(root = parent, node, root) AS node",
+            "if(root = parent, coalesce(onward, root), parent) AS root",
+        )
+    return edges.distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
-    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, is_leaf)")
-    degrees = ends.groupBy("node").agg(*named(degree="count(*)", is_leaf=F.bool_or("is_leaf")))
-    return degrees.where("is_leaf AND degree > 1").count() == 0
-
-
-def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace a partition's edges by one from each node to the smallest that it reaches there."""
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.chunked_array([batch[end] for end in ("node", "root") for batch in batches])
-    nodes = ends.unique().sort()
-    one, other = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-    roots = np.arange(len(nodes))
-    while (apart := one != other).any():
-        one, other = one[apart], other[apart]
-        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(onward := roots[roots], roots):
-            roots = onward
-        one, other = roots[one], roots[other]
-    leaves = np.flatnonzero(roots != np.arange(len(nodes)))
-    yield pa.record_batch({"node": nodes.take(leaves), "root": nodes.take(roots[leaves])})
+    """Whether no node has two roots, if a root counts as its own."""
+    claims = edges.selectExpr("explode(array(node, root)) AS node", "root").groupBy("node")
+    return claims.agg(*named(is_torn="min(root) < max(root)")).where("is_torn").count() == 0

@@ -41,9 +41,8 @@ def group_near_duplicates(
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), whole_text().alias("text"))
     signed = materialize(sign_texts(texts, shingle_words), "signatures")
     linkable = signed.where("size > 0 AND id IS NOT NULL")
-    sets = linkable.groupBy("digest").agg(
-        *named(id="min(id)", size="first(size)", signature="first(signature)", copies="count(*)")
-    )
+    alike = {name: F.first(name) for name in ("size", "signature", "parity")}
+    sets = linkable.groupBy("digest").agg(*named(id="min(id)", copies="count(*)", **alike))
     sets = materialize(sets, "distinct-sets")
 
     in_full = {"texts": texts, "width": shingle_words, "min_percent": min_percent}
@@ -67,6 +66,6 @@ def _pivot_pairs(sets: DataFrame) -> DataFrame:
     starts = accumulate(_PIVOT_PATH_LENGTHS, initial=1)
     paths = [F.xxhash64(F.slice("signature", *it)) for it in zip(starts, _PIVOT_PATH_LENGTHS)]
     members = sets.select("id", F.explode(F.array(paths)).alias("path"))
-    pivots = members.groupBy("path").agg(*named(probe="min(id)", members="count(*)"))
-    paired = look_up(members, pivots.where("members > 1"), ["path"]).where("probe <> id")
-    return paired.selectExpr("probe", "id AS target", "id AS shelf")
+    pivots = members.groupBy("path").agg(*named(low="min(id)", members="count(*)"))
+    paired = look_up(members, pivots.where("members > 1"), ["path"]).where("low < id")
+    return paired.selectExpr("low", "id AS high")

@@ -1,7 +1,5 @@
 """Sets of word shingles: their MinHash signatures, and exact comparison of chosen pairs."""
 
-from collections import defaultdict
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -15,7 +13,6 @@ from socialmart.llm.batches import (
     hashed_words,
     mixed,
     offsets_of,
-    small_batches,
     sorted_distinct,
     with_computed,
 )
@@ -24,12 +21,18 @@ from socialmart.operators.frames import look_up, named
 from socialmart.workspace import materialize
 
 SIGNATURE_LENGTH = 128
+PARITY_WORDS = 32
 
 _SHINGLES_AT_ONCE = 1024
+_TEXTS_OF = "collect_set(text) FILTER (WHERE id = {})"
 
 
 def sign_texts(texts: DataFrame, width: int) -> DataFrame:
-    """Replace each `text` by the `size`, the 128-bit `digest` and the `signature` of its set."""
+    """Replace each `text` by the `size`, 128-bit `digest`, `signature` and `parity` of its set.
+
+    Each shingle flips one bit of the parity, so two sets differ in at least as many shingles as
+    their parities do in bits.
+    """
 
     def prepare() -> BatchFunction:
         seeds = mixed(mixed(np.arange(1, SIGNATURE_LENGTH + 1, dtype=np.uint64)))
@@ -38,48 +41,32 @@ def sign_texts(texts: DataFrame, width: int) -> DataFrame:
         def sign(batch: pa.Array) -> list[list]:
             sets = shingle_sets(batch, width)
             digests = [xxhash.xxh3_128_digest(it.tobytes()) for it in sets]
-            return [[len(it) for it in sets], digests, [_signature(it, multipliers) for it in sets]]
+            signatures = [_signature(it, multipliers) for it in sets]
+            return [list(map(len, sets)), digests, signatures, list(map(_parity, sets))]
 
         return sign
 
-    columns = "size BIGINT, digest BINARY, signature ARRAY<INT>"
+    columns = "size BIGINT, digest BINARY, signature ARRAY<INT>, parity ARRAY<BIGINT>"
     return with_computed(texts, F.col("text"), columns, prepare).drop("text")
 
 
 def confirm_pairs(pairs: DataFrame, texts: DataFrame, width: int, min_percent: int) -> DataFrame:
-    """The pairs of `probe` and `target` ids whose full sets are at least `min_percent` similar.
+    """The pairs of a `low` and a `high` id whose full sets are at least `min_percent` similar."""
+    ends = pairs.distinct().selectExpr("*", "explode(array(low, high)) AS id")
+    both = look_up(ends, sieve(texts, ends, "id"), ["id"]).groupBy("low", "high")
+    both = both.agg(*named(**{f"{end}_texts": _TEXTS_OF.format(end) for end in ("low", "high")}))
+    both = both.selectExpr("*", "explode(low_texts) AS one", "explode(high_texts) AS other")
 
-    Each target lies on a `shelf` of bounded size. A probe's text travels once to every shelf on
-    which it has targets, so comparing it with a large group does not copy it for each member.
-    """
-    pairs = materialize(pairs.select("probe", "target", "shelf").distinct(), "candidate-pairs")
-    probes = pairs.groupBy(*named(id="probe"), "shelf").agg(*named(targets="collect_list(target)"))
-    targets = pairs.select(*named(id="target"), "shelf").distinct()
-    involved = sieve(texts, pairs.selectExpr("explode(array(probe, target)) AS id"), "id")
-    visits = look_up(probes.unionByName(targets, allowMissingColumns=True), involved, ["id"])
-    visits = visits.repartition("shelf").sortWithinPartitions("shelf", F.isnotnull("targets"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, shelved = None, defaultdict(list)
-        for batch in small_batches(batches):
-            links = []
-            columns = (batch[name].to_pylist() for name in ("id", "shelf", "targets"))
-            for doc_id, shelf, wanted, own in zip(*columns, shingle_sets(batch["text"], width)):
-                if shelf != current:
-                    current, shelved = shelf, defaultdict(list)
-                if not wanted and not any(np.array_equal(own, it) for it in shelved[doc_id]):
-                    shelved[doc_id].append(own)
-                for target in wanted or ():
-                    if any(_are_similar(own, other, min_percent) for other in shelved[target]):
-                        links.append((doc_id, target))
-            ends = np.array(links, np.int64).reshape(-1, 2).T
-            yield pa.record_batch(list(ends), ["probe", "target"])
-
-    return visits.mapInArrow(compare, "probe BIGINT, target BIGINT")
+    def compare(batch: pa.StructArray) -> list[list[bool]]:
+        sides = (shingle_sets(side, width) for side in batch.flatten())
+        return [[_are_similar(one, other, min_percent) for one, other in zip(*sides)]]
+
+    compared = with_computed(both, F.struct("one", "other"), "similar BOOLEAN", lambda: compare)
+    return compared.where("similar").select("low", "high")
 
 
 def partner_sizes(members: DataFrame, texts: DataFrame, width: int, min_percent: int) -> DataFrame:
-    """For each `id` of `members`, its `size` and the `reach` that no partner's size can exceed.
+    """For each `id` of `members`, the `reach` that no partner's size can exceed.
 
     A partner is another member with a different `root`. Only the shingles that occur under two
     roots can be shared with one, so counting them bounds every overlap exactly, without forming a
@@ -98,7 +85,7 @@ def partner_sizes(members: DataFrame, texts: DataFrame, width: int, min_percent:
     common = look_up(shingles, owners.where("is_common"), ["shingle"], "left_semi").groupBy("id")
     reach = f"count(*) * {100 + min_percent} DIV {min_percent} - min(size)"
     sizes = common.agg(*named(size="min(size)", reach=reach))
-    return sizes.where(f"100 * reach >= {min_percent} * size")
+    return sizes.where(f"100 * reach >= {min_percent} * size").drop("size")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -124,6 +111,12 @@ def _signature(shingles: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
     return least.view(np.int32)
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    bits = 64 * PARITY_WORDS
+    flips = np.bincount((shingles.view(np.int64) >> 32) % bits, minlength=bits)
+    return np.packbits(flips & 1).view(np.int64)
+
+
 def _are_similar(one: np.ndarray, other: np.ndarray, min_percent: int) -> bool:
     both = np.sort(np.concatenate([one, other]), kind="stable")
     shared = np.count_nonzero(both[1:] == both[:-1])

@@ -48,8 +48,7 @@ def candidates(spark, rows, groups, forest: Forest) -> set[tuple]:
     sets = materialize(sign_texts(texts, 5), "sets")
     bound = partial(partner_sizes, texts=texts, width=5, min_percent=75)
     known = frame(spark, "node BIGINT, root BIGINT", groups)
-    pairs = candidate_pairs(sets, known, 0.75, forest, bound)
-    return {tuple(sorted(pair)) for pair in values(pairs, "probe", "target")}
+    return set(values(candidate_pairs(sets, known, 0.75, forest, bound)))
 
 
 def test_thresholds_chains_and_odd_rows(spark):
