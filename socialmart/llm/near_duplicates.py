@@ -48,7 +48,8 @@ def group_near_duplicates(
     in_full = {"texts": texts, "width": shingle_words, "min_percent": min_percent}
     confirm, bound = partial(confirm_pairs, **in_full), partial(partner_sizes, **in_full)
     groups = smallest_reachable(confirm(_pivot_pairs(sets)))
-    links = confirm(candidate_pairs(sets, groups, min_percent / 100, forest, bound))
+    candidates = candidate_pairs(sets, groups, min_percent / 100, forest, bound)
+    links = confirm(materialize(candidates, "candidate-pairs"))
     originals = sets.where("copies > 1").selectExpr("digest", "id AS original")
     copies = look_up(linkable.select("digest", "id"), originals, ["digest"]).drop("digest")
     components = smallest_reachable(copies.union(groups).union(links))
