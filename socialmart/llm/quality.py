@@ -35,7 +35,10 @@ _RULES = {
     "length": _Rule("ln(n_words)", 1.0, too_low=True, too_high=False),
     "word_length": _Rule("try_divide(word_chars, n_words)", 0.75, too_low=True),
     "symbols": _Rule("try_divide(n_symbols, n_words)", 0.04),
-    "duplicate_lines": _Rule("try_divide(n_dup_lines, n_lines)", 0.1),
+    # The added lines keep one repeat in a short text from counting as a habit.
+    "duplicate_lines": _Rule("n_dup_lines / (n_lines + 3)", 0.1),
+    # Unlike the plain share of distinct words, this ratio hardly falls with the length.
+    "variety": _Rule("try_divide(ln(n_distinct), ln(n_words))", 0.06, too_low=True, too_high=False),
     "repetition": _Rule("try_divide(n_repeat_words, n_words)", 0.06),
 }
 
@@ -71,6 +74,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
         "lang",
         "source",
         "bigint(size(words)) AS n_words",
+        "bigint(size(array_distinct(words))) AS n_distinct",
         "bigint(length(concat_ws('', words))) AS word_chars",
         "n_symbols",
         "bigint(size(lines)) AS n_lines",

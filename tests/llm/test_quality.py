@@ -56,12 +56,14 @@ def test_what_is_an_outlier_depends_on_the_source(spark):
         (1000, with_symbols(prose(1, 60)), "en", "news"),
         (1001, with_symbols(prose(2, 60)), "en", "too small to judge by itself"),
         (1002, " ".join(word * 9 for word in prose(3, 60).split()), None, None),
+        (1003, " ".join(f"{word} " * 5 for word in prose(4, 9).split()), "en", "news"),
     ]
     judged = judge_quality(documents(spark, usual + unusual))
     assert values(judged.where("NOT kept"), "doc_id", "failed_rules") == [
         (1000, ["symbols"]),
         (1001, ["symbols"]),
         (1002, ["word_length"]),
+        (1003, ["variety"]),
     ]
 
 
