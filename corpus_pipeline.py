@@ -18,7 +18,8 @@ from socialmart.llm.queries import PIECE_MODEL
 from socialmart.sources.sinks import overwrite
 from socialmart.workspace import interim_scratch, scratch_folder
 
-MIN_LANGUAGE_SCORE = 0.25
+# One word of a known language scores about 0.3, and text in an unknown script under 0.1.
+MIN_LANGUAGE_SCORE = 0.15
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
