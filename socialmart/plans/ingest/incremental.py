@@ -222,13 +222,13 @@ def _apply_runs(
         warning=lambda: _warn_of_missed_boundaries(increment.fetches),
     )["rows"]
     staged |= store.stage_runs(runs, fetch_log=_counted(increment.fetches, staged))
-    logged = (staged["fetch_log"].where(f"run_no <= {run_no}") for run_no in runs)
-    store.commit_runs([_advanced(pages, fetches) for fetches in logged], staged)
+    store.commit_runs(runs, _advanced(pages, staged["fetch_log"], runs), staged)
 
 
-def _advanced(pages: DataFrame, fetch_log: DataFrame) -> DataFrame:
-    """The state in `pages` after the newly logged fetches."""
-    gains = fetch_log.groupBy(*PAGE).agg(
+def _advanced(pages: DataFrame, fetch_log: DataFrame, runs: Sequence[int]) -> DataFrame:
+    """The state of `pages` after each `run_no` of `runs`, from the newly logged fetches."""
+    as_of = F.explode(F.lit(list(runs))).alias("as_of")
+    gains = fetch_log.select("*", as_of).where("run_no <= as_of").groupBy(*PAGE, "as_of").agg(
         *named(
             posts="sum(posts)",
             comments="sum(comments)",
@@ -237,9 +237,10 @@ def _advanced(pages: DataFrame, fetch_log: DataFrame) -> DataFrame:
             fetched_at="max_by(fetched_at, run_no) FILTER (WHERE fetched_at IS NOT NULL)",
         )
     )
-    joined = pages.join(gains, PAGE, "left").fillna(0, ["posts", "comments", "misses"])
-    return joined.withColumns(
+    joined = pages.select("*", as_of).join(gains, [*PAGE, "as_of"], "left")
+    return joined.fillna(0, ["posts", "comments", "misses"]).withColumns(
         {
+            "run_no": F.col("as_of"),
             "posts_scraped": F.expr("posts_scraped + posts"),
             "comments_scraped": F.expr("comments_scraped + comments"),
             "new_posts": F.expr("new_posts + posts"),

@@ -9,7 +9,7 @@ One output folder belongs to one state folder and has one writer at a time.
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from socialmart.functions.literals import literal_table
@@ -124,22 +124,24 @@ class IngestStore:
     def stage_runs(self, runs: Sequence[int], /, **rows: DataFrame) -> dict[str, DataFrame]:
         """Write each table's `rows` at once, those of each of `runs` as one of the next loads."""
         first_load = self._next_load()
-        load_id = F.expr(f"array_position(array({', '.join(map(str, runs))}), run_no) - 1")
 
         def write(name: str) -> DataFrame:
-            loads = rows[name].withColumn("load_id", first_load + load_id)
+            loads = rows[name].withColumn("load_id", _load_of_run(runs, first_load))
             return self._tables[name].write_from(loads, first_load)
 
         return run_together(self._spark, **{name: partial(write, name) for name in rows})
 
-    def commit_runs(self, states: Sequence[DataFrame], staged: Collection[str]) -> None:
-        """Save the state after each run that was written to the `staged` tables, in their order."""
-        loads = range(self._next_load(), self._next_load() + len(states))
+    def commit_runs(self, runs: Sequence[int], states: DataFrame, staged: Collection[str]) -> None:
+        """Save all pages' state after each `run_no` that was written to the `staged` tables.
+
+        The runs come to count one by one, in their order.
+        """
+        first_load = self._next_load()
         for name in self._tables.keys() - staged:
-            self._tables[name].empty_from(loads[0])
-        writes = {f"load {n}": partial(self._pages.prepare, it, n) for n, it in zip(loads, states)}
-        run_together(self._spark, **writes)
-        for load_id in loads:
+            self._tables[name].empty_from(first_load)
+        versions = states.withColumn("version", _load_of_run(runs, first_load))
+        self._pages.prepare_several(versions, first_load)
+        for load_id in range(first_load, first_load + len(runs)):
             self._pages.publish(load_id)
 
     def commit(self, pages: DataFrame, /, **rows: DataFrame) -> None:
@@ -188,6 +190,10 @@ class IngestStore:
         return 1 + max((n for name in RAW_SCHEMAS for n in self._tables[name].loads()), default=0)
 
 
+def _load_of_run(runs: Sequence[int], first_load: int) -> Column:
+    return F.array_position(F.lit(list(runs)), F.col("run_no")) + first_load - 1
+
+
 def imported_state(saved: DataFrame) -> DataFrame:
     """The pages of the JSON state documents as rows of `PAGE_STATE`."""
     pages = saved.drop("file_id", "scraped_post_ids")

@@ -112,6 +112,12 @@ class VersionedTable:
         _require_unused(self._folder, version)
         overwrite(rows.to(_struct(self._schema)), f"{self._folder.path}/version={version}")
 
+    def prepare_several(self, rows: DataFrame, first_version: int) -> None:
+        """Write at once the versions from `first_version` on that the column `version` names."""
+        _require_unused(self._folder, first_version)
+        writer = rows.to(_struct(f"{self._schema}, version BIGINT")).write.partitionBy("version")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder.path, "overwrite")
+
     def publish(self, version: int) -> None:
         """Make a prepared version count, in one atomic step."""
         self._folder.add_marker(f"version={version}/{_COMMITTED}")
