@@ -142,12 +142,13 @@ def judge_items(keyed: DataFrame, fetches: DataFrame, known: DataFrame) -> DataF
     """The items that make a key known, whether each `is_new`, and whether the key `is_unsaved`.
 
     A key becomes known in the first run that lists it ahead of the boundary or at the very top.
-    If `known` already has the key, only the run that it was learned from counts, if any.
+    If `known` already has the key, only the run that it was learned from counts, if any. An item
+    that was `loaded` stays new wherever the boundary has moved, so it still gets late comments.
     """
     reached = (
         keyed.where("post_key <> ''")
         .join(fetches.select(*FETCH, "first_item", "boundary_item"), FETCH)
-        .withColumn("is_new", F.expr("boundary_item IS NULL OR item_id < boundary_item"))
+        .withColumn("is_new", F.expr("loaded OR boundary_item IS NULL OR item_id < boundary_item"))
         .where("is_new OR item_id = first_item")
     )
     # Narrowed to the fetched keys first, the known ones are scanned but not shuffled.
@@ -203,6 +204,8 @@ def _apply_runs(
     of_runs = F.col("run_no").isin(*runs)
     landed = {name: items.where(of_runs) for name, items in landed.items()}
     keyed, unreadable = sort_out_items(landed["post_payloads"])
+    loaded = store.read("fb_posts").where(of_runs).selectExpr("item_id", "true AS loaded")
+    keyed = keyed.join(loaded.distinct(), "item_id", "left")
     pages = store.pages()
     pending = pending.where(of_runs).join(pages.select(*PAGE, "last_seen_post_id"), PAGE)
     pending = pending.withColumn("resume_from", F.coalesce("resume_from", "last_seen_post_id"))
@@ -326,6 +329,6 @@ def run_summary(spark: SparkSession, input_dir: str) -> DataFrame:
         spark, state=seeded_state, keyed=lambda: keyed_items(tables["post_payloads"])
     ).values()
     fetches = keyed.select(*FETCH).distinct().join(pages, PAGE)
-    increment = plan_increment(tables, keyed, fetches, known)
+    increment = plan_increment(tables, keyed.withColumn("loaded", F.lit(False)), fetches, known)
     runs = tables["post_payloads"].select("run_no").distinct()
     return summarize_runs(_counted(increment.fetches, increment.raw_rows), runs)

@@ -185,14 +185,17 @@ def test_the_tails_of_all_runs_may_land_last(spark, sample_dir, tmp_path):
     unbroken = spec_rows(sample_dir, "incremental_ingest")
     assert values(finished, *state) == sorted(tuple(map(page.get, state)) for page in unbroken)
 
-    # A run judged before an earlier one was complete can load a post that a pinned one would have
-    # hidden. Such a post stays, but no post is missing and none is loaded from two runs.
+    # A run judged before an earlier one was complete can load a post that the earlier would have
+    # brought, or that a pinned one would have hidden. Such a row stays. But no post is missing, and
+    # none is loaded from two runs.
     store = IngestStore(spark, out)
     loaded = [it for name in POST_SHEETS for (it,) in values(store.read(name), "item_id")]
-    needed = {it for fetch in spec_rows(sample_dir, "applied_fetches") for it in fetch["new_items"]}
-    assert needed <= set(loaded) and len(loaded) == len(set(loaded))
-    keys = [row for row in spec_rows(sample_dir, "post_keys") if row["item_id"] in loaded]
-    runs = grouped(((it["platform"], it["page"], it["post_key"]), it["run_no"]) for it in keys)
+    assert len(loaded) == len(set(loaded))
+    items = {row["item_id"]: row for row in spec_rows(sample_dir, "post_keys")}
+    post_of = {n: (it["platform"], it["page"], it["post_key"]) for n, it in items.items()}
+    runs = grouped((post_of[item_id], items[item_id]["run_no"]) for item_id in loaded)
+    fetches = spec_rows(sample_dir, "applied_fetches")
+    assert {post_of[item_id] for fetch in fetches for item_id in fetch["new_items"]} <= set(runs)
     assert all(len(set(its)) == 1 for its in runs.values())
     comments = [row["post_item_id"] for row in spec_rows(sample_dir, "ingest_fb_comments")]
     of_loaded = sorted(parent for parent in comments if parent in loaded)
