@@ -48,6 +48,8 @@ _END_OF_TEXT = np.uint64(1)
 _RATE = 0.4
 _DAMPING = 8.0
 _MAX_WEIGHT = 8.0
+# Tasks get the weights in thousandths, as 16-bit integers that one of each template can't overflow.
+_WEIGHT_UNIT = np.float32(0.001)
 _TOKENS_AT_ONCE = 2048
 _GRADIENT_BLOCKS = 64
 
@@ -91,7 +93,7 @@ def fit_maxent(
     weights = np.zeros((1 << hash_bits, _WIDTH), np.float32)
     curvature = np.full_like(weights, _DAMPING)
     for step in range(steps):
-        shared = docs.sparkSession.sparkContext.broadcast((tuple(lexicon), weights))
+        shared = _share(docs, lexicon, weights)
         portion = texts.where(F.pmod("seed", F.lit(steps)) == step)
         observed, drawn = _feature_counts(portion, shared, weights.shape)
         curvature += (observed + drawn) / 2
@@ -110,7 +112,7 @@ def score_documents(docs: DataFrame, model: MaxEntModel) -> DataFrame:
     do for a model fitted on no rows. Every row is returned, whatever its `doc_id`. Other input
     columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((tuple(model.lexicon), model.weights))
+    shared = _share(docs, model.lexicon, model.weights)
 
     def prepare() -> BatchFunction:
         lexicon, weights = shared.value
@@ -133,6 +135,12 @@ def score_documents(docs: DataFrame, model: MaxEntModel) -> DataFrame:
     )
 
 
+def _share(docs: DataFrame, lexicon: Lexicon, weights: np.ndarray) -> Broadcast:
+    """Broadcast a model. Its rows are kept short, as fetching them is the tasks' main cost."""
+    compact = np.rint(weights / _WEIGHT_UNIT).astype(np.int16)
+    return docs.sparkSession.sparkContext.broadcast((tuple(lexicon), compact))
+
+
 def _tokens(texts: pa.Array) -> Words:
     words = hashed_words(texts)
     indices = np.insert(words.indices, offsets_of(words.lengths)[1:], len(words.hashes))
@@ -208,9 +216,11 @@ def _softmaxes(
         levels = (features, class_priors, classes), (within_class, slot_priors[classes], members)
         for hashed, priors, taken in levels:
             rows = hashed.view(np.int64) & last_row
-            odds = weights.take(rows[0], axis=0)
+            units = weights.take(rows[0], axis=0)
             for more in rows[1:]:
-                odds += weights.take(more, axis=0)
+                units += weights.take(more, axis=0)
+            odds = units.astype(np.float32)
+            odds *= _WEIGHT_UNIT
             np.exp(odds, out=odds)
             odds *= priors
             yield stretch, rows, odds, taken
@@ -222,7 +232,7 @@ def _score(texts: pa.Array, lexicon: Lexicon, weights: np.ndarray) -> list:
     slots, counts = _slots_and_counts(tokens, lexicon)
     chances = 1 / lexicon.mass[slots]
     for stretch, _, odds, taken in _softmaxes(tokens, slots, lexicon.mass, weights):
-        chances[stretch] *= odds[np.arange(len(taken)), taken] / odds.sum(axis=1)
+        chances[stretch] *= odds[np.arange(len(taken)), taken] / np.einsum("ij->i", odds)
     starts, is_rare = offsets_of(tokens.lengths)[:-1], counts == 0
     rare = pa.ListArray.from_arrays(
         offsets_of(np.add.reduceat(is_rare, starts, dtype=np.int64)),
