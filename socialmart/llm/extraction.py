@@ -9,7 +9,7 @@ never returned, as a long comment is just as dense as a paragraph.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise
 
 import pyarrow as pa
@@ -111,7 +111,7 @@ def _article_parts(nodes: list[Node]) -> tuple[list[Node], float]:
     threshold = min(node.density for node in path)
     enclosing = [node for node in path if node.tag == "article"]
     core = (enclosing or [node for node in path if node.tag in CONTAINERS])[0]
-    core_tags = {child.tag for child in core.children if child.density} - HEADINGS
+    continues = _continuation_test(core, nodes)
 
     parts = [core]
     for inner, outer in pairwise(path[path.index(core) :]):
@@ -123,8 +123,7 @@ def _article_parts(nodes: list[Node]) -> tuple[list[Node], float]:
             if is_beside and branch.tag in PARAGRAPHS:
                 parts.append(branch)
             elif branch is not inner and branch.density >= threshold:
-                dense = _dense_nodes(branch, threshold)
-                parts += [node for node in dense if _continues(node, core, core_tags)]
+                parts += filter(continues, _dense_nodes(branch, threshold))
     return parts, threshold
 
 
@@ -166,15 +165,23 @@ def _dense_nodes(branch: Node, threshold: float) -> Iterator[Node]:
         waiting += [child for child in node.children if child.density >= threshold]
 
 
-def _continues(node: Node, core: Node, core_tags: set[str]) -> bool:
-    """Whether a dense subtree is built like the article's, as its sections and pages are."""
-    if (node.tag, node.classes) != (core.tag, core.classes):
-        return False
-    is_named = bool(node.classes) or node.tag == "section"
-    is_large = node.density_sum >= _UNNAMED_PART_SHARE * core.density_sum
-    is_sibling = node.parent is core.parent
-    has_paragraphs = any(child.density and child.tag in core_tags for child in node.children)
-    return has_paragraphs and (is_named or is_large and is_sibling)
+def _continuation_test(core: Node, nodes: list[Node]) -> Callable[[Node], bool]:
+    """Tells whether a dense subtree is built like the article's, as its sections and pages are."""
+    paragraph_tags = {child.tag for child in core.children if child.density} - HEADINGS
+    alike = {node for node in nodes if node.tag == core.tag and node.classes == core.classes}
+    # A name that menus or the article's own frame bear as well says nothing.
+    is_generic = core.parent in alike or any(it.link_chars > it.plain_chars for it in alike)
+    is_named = (bool(core.classes) or core.tag == "section") and not is_generic
+
+    def continues(node: Node) -> bool:
+        is_large = node.density_sum >= _UNNAMED_PART_SHARE * core.density_sum
+        return (
+            node in alike
+            and (is_named or is_large and node.parent is core.parent)
+            and any(child.density and child.tag in paragraph_tags for child in node.children)
+        )
+
+    return continues
 
 
 def _is_menu(node: Node, threshold: float) -> bool:

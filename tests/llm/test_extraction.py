@@ -30,6 +30,8 @@ LAYOUTS = {
         <div class="comments">{COMMENT * 9}</div></div>""",
     "unnamed boxes": f"""<div>{LINKS}</div><div>{NOISE}</div><div><div><h1>Title</h1>{BODY}
         <div>{LINKS}</div></div><div>{COMMENT * 6}</div></div><div><p>{NOISE}</p></div>""",
+    "one name for all": f"""<div class="box">{LINKS}</div><div class="box"><p>{NOISE}</p></div>
+        <div class="box"><h1>Title</h1>{BODY}</div><div class="box"><p>{NOISE}</p></div>""",
     "table": f"""<table><tr><td colspan=2>{NOISE}<tr><td>{LINKS}<td><h1>Title</h1>{BODY}
         <tr><td>{NOISE}</table>""",
     "sections": f"""<div>{LINKS}</div><h1>Title</h1><section><p>{FIRST}<p>{SECOND}</section>
