@@ -87,6 +87,12 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row.values()) for row in records(chosen)), key=_sort_key)
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan with which `rows` were in fact computed."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """The same columns and the same rows, in any order.
 

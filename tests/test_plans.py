@@ -3,17 +3,12 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from socialmart.catalog import JOBS
 from socialmart.operators.frames import look_up
 from socialmart.operators.running import with_position
-
-
-def final_plan(rows: DataFrame) -> str:
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+from tests.support import final_plan
 
 
 def test_a_hot_key_is_split_even_between_two_aggregations_by_it(spark, settings):
