@@ -41,6 +41,7 @@ _ANY_FORM = r"[0-9@_\[(]"
 _SHORTEST_CANDIDATE = 6
 _CONTEXT_WORD = r"\p{L}+"
 _CONTEXT_CHARS = 64
+_BLOCK_CHARS = 256
 # Confidence fades by this factor with each step away from the seeds.
 _DECAY = 0.9
 
@@ -84,23 +85,31 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
 def redacted_text() -> Column:
     """The `text` with each of its `spans` replaced by its kind, as in `<EMAIL>`; null stays null.
 
-    Overlapping spans are replaced as one, under the kind of the first.
+    Overlapping spans are replaced as one, under the kind of the first. The work is linear in the
+    text's length, however many spans it has.
     """
-    return F.expr(
-        """aggregate(
-            spans,
-            struct('' AS done, 0L AS reached),
-            (so_far, span) -> struct(
-                if(span.start < so_far.reached, so_far.done, concat(
-                    so_far.done,
-                    substr(make_valid_utf8(text), so_far.reached + 1, span.start - so_far.reached),
-                    '<', upper(span.kind), '>'
-                )) AS done,
-                greatest(span.end, so_far.reached) AS reached
-            ),
-            so_far -> concat(so_far.done, substring(make_valid_utf8(text), so_far.reached + 1))
-        )"""
-    )
+    # With the ends sorted on their own, the clear stretches run from each end to the next start.
+    starts = F.array_prepend(F.sort_array("spans.end"), 0)
+
+    def assemble(blocks: Column) -> Column:
+        def stretch(start: Column, number: Column) -> Column:
+            span = F.get("spans", number)
+            stop = F.coalesce(span["start"], F.size(blocks) * _BLOCK_CHARS)
+            mask = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+            return F.when(start <= stop, F.concat_ws("", _between(blocks, start, stop), mask))
+
+        return F.array_join(F.transform(starts, stretch), "")
+
+    blocks = F.regexp_extract_all(whole_text(), F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0)
+    redacted = F.transform(F.array(blocks), assemble)[0]
+    return F.when(F.size("spans") > 0, redacted).otherwise(F.col("text"))
+
+
+def _between(blocks: Column, start: Column, stop: Column) -> Column:
+    """A stretch of a text that is cut into equal `blocks`, found without counting from its top."""
+    first, last = (F.floor(place / _BLOCK_CHARS).cast("int") for place in (start, stop))
+    around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+    return F.substr(around, start % _BLOCK_CHARS + 1, stop - start)
 
 
 def _mentions(docs: DataFrame) -> DataFrame:

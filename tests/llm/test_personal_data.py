@@ -94,6 +94,26 @@ def test_redaction_and_clashing_columns(spark):
     assert find_personal_data(docs.limit(0)).collect() == []
 
 
+def test_redaction_of_nested_touching_and_very_many_spans(spark):
+    def masked(text: str, spans: list[tuple]) -> str:
+        parts, reached = [], 0
+        for start, end, kind in spans:
+            if start >= reached:
+                parts += [text[reached:start], f"<{kind.upper()}>"]
+            reached = max(reached, end)
+        return "".join(parts) + text[reached:]
+
+    chance, rows = random.Random(2), []
+    for length, count in [(1, 1), (9, 4), (256, 30), (257, 3), (1024, 2)] * 20 + [(10**6, 40_000)]:
+        starts = chance.choices(range(length), k=count)
+        ends = [min(start + chance.randint(1, 30), length) for start in starts]
+        spans = sorted(zip(starts, ends, chance.choices(list(FORMS), k=count)))
+        rows.append(("".join(chance.choices("ab é😀\r\n", k=length)), spans))
+    schema = "text STRING, spans ARRAY<STRUCT<start BIGINT, end BIGINT, kind STRING>>"
+    redacted = spark.createDataFrame(rows, schema).select(redacted_text())
+    assert [text for (text,) in redacted.collect()] == [masked(*row) for row in rows]
+
+
 def test_the_sample(spark, sample_dir):
     expected = [brute_force(row["doc_id"], row["text"]) for row in sample_rows(sample_dir)]
     assert_same_rows(records(personal_data_spans(spark, sample_dir)), expected)
