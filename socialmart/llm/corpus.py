@@ -7,6 +7,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from socialmart.operators.frames import look_up
+
 _ATTACH_KEY = "_attached_by"
 
 
@@ -53,12 +55,12 @@ def document_key() -> Column:
 def attach(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     """Add to `rows` the `findings` whose first column equals `key`, or nulls where there are none.
 
-    Findings replace any columns of the same names.
+    Findings replace any columns of the same names. A key that many rows share is split over tasks.
     """
     found_by, *added = findings.columns
     keyed = rows.withColumn(_ATTACH_KEY, key).drop(*added)
-    joined = keyed.join(findings.withColumnRenamed(found_by, _ATTACH_KEY), _ATTACH_KEY, "left")
-    return joined.drop(_ATTACH_KEY)
+    findings = findings.withColumnRenamed(found_by, _ATTACH_KEY)
+    return look_up(keyed, findings, [_ATTACH_KEY], "left").drop(_ATTACH_KEY)
 
 
 def in_fold(fold: int, folds: int) -> Column:
