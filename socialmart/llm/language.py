@@ -64,8 +64,8 @@ def fit_language_classifier(
     if not languages:
         return LanguageClassifier([], np.zeros(0, np.int32), np.zeros((0, 0)), longest_ngram)
 
-    by_turns = sample.orderBy("place", "lang").take(max_landmarks)
-    landmarks = [np.array(row.spectrum, np.int32) for row in by_turns]
+    by_turns = sample.orderBy("place", "lang").limit(max_landmarks).toArrow()
+    landmarks = [it.values.to_numpy() for it in by_turns["spectrum"]]
     gram, moments = np.hsplit(_normal_equations(sample, landmarks, languages), [len(landmarks)])
     penalty = ridge * presence_kernel(landmarks, landmarks)
     dual = np.linalg.lstsq(gram + penalty, moments, rcond=1e-12)[0]
