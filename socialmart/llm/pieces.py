@@ -17,7 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from socialmart.llm.batches import BatchFunction, offsets_of, small_batches, with_computed
+from socialmart.llm.batches import (
+    BatchFunction,
+    offsets_of,
+    send_small_batches,
+    small_batches,
+    with_computed,
+)
 from socialmart.llm.bounded import most_frequent
 from socialmart.llm.corpus import whole_text
 from socialmart.operators.frames import named
@@ -96,6 +102,7 @@ def _chunk_table(
         model = load()
         return lambda chunks: [_segment(model, chunks)]
 
+    send_small_batches(docs.sparkSession)
     counts = docs.select(whole_text()).mapInArrow(count, "chunk STRING, occurrences BIGINT")
     counts = counts.groupBy("chunk").agg(*named(occurrences="sum(occurrences)"))
     repeated = materialize(counts.where("occurrences > 1"), "chunk-counts")
@@ -130,11 +137,13 @@ def _segment(model: SentencePieceProcessor, chunks: pa.Array) -> pa.ListArray:
 def _encode(model: SentencePieceProcessor, table: pa.Table, texts: pa.Array) -> pa.ListArray:
     chunks = _chunks(model, texts)
     distinct = chunks.flatten().dictionary_encode()
-    entries = pc.index_in(distinct.dictionary, table["chunk"]).fill_null(-1).to_numpy().copy()
+    # Only the entries that this batch needs are hashed and copied, never the whole table.
+    needed = table.filter(pc.is_in(table["chunk"], distinct.dictionary))
+    entries = pc.index_in(distinct.dictionary, needed["chunk"]).fill_null(-1).to_numpy().copy()
     rare = np.flatnonzero(entries < 0)
-    entries[rare] = len(table) + np.arange(len(rare))
+    entries[rare] = len(needed) + np.arange(len(rare))
     own = _segment(model, distinct.dictionary.take(rare))
-    known = pa.concat_arrays([*table["ids"].cast(own.type).chunks, own])
+    known = pa.concat_arrays([*needed["ids"].cast(own.type).chunks, own])
     placed = known.take(entries[distinct.indices.to_numpy()])
     return pa.ListArray.from_arrays(placed.offsets.take(chunks.offsets), placed.values)
 

@@ -3,16 +3,19 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
 from socialmart.llm.corpus import tokenizer_path
-from socialmart.llm.pieces import decode_pieces, encode_pieces
+from socialmart.llm.pieces import _encode, decode_pieces, encode_pieces
 from socialmart.llm.queries import PIECE_MODEL, piece_round_trip
 from tests.llm.corpora import ODD_ROWS, documents, sample_rows, with_clashes
 from tests.support import records, values
 
 MODEL = tokenizer_path(PIECE_MODEL)
+# A pool has to outlive every buffer that it gave out.
+COUNTING_POOL = pa.proxy_memory_pool(pa.default_memory_pool())
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +36,21 @@ def test_ids_and_decoding_are_the_librarys_at_any_table_size(spark, library, tab
         assert (row["token_ids"], row["decoded"]) == (ids, library.decode(ids))
 
 
+def test_a_batch_is_encoded_without_a_copy_of_the_table(library):
+    words = [f"w{it}" for it in range(100_000)]
+    ids = pa.array(library.encode(words), pa.list_(pa.int32()))
+    table = pa.table({"chunk": [f"▁{word}" for word in words], "ids": ids})
+    texts = ["w7 unlisted w99999 w7", ""]
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(COUNTING_POOL)
+    try:
+        encoded = _encode(library, table, pa.array(texts)).to_pylist()
+    finally:
+        pa.set_memory_pool(usual)
+    assert encoded == library.encode(texts)
+    assert COUNTING_POOL.max_memory() < table.nbytes / 10
+
+
 def test_stored_ids_decode_to_the_text(spark):
     docs = documents(spark, [(1, "  two\n\nlines 😀 "), (2, "")])
     decoded = decode_pieces(encode_pieces(docs, MODEL), MODEL)
