@@ -9,16 +9,19 @@ others, ASRU 2011).
 Training takes synchronous gradient steps, each over another portion of the documents. Tasks count
 how often each weight's feature is observed, and how often it is when the word is drawn from the
 model instead. The difference is an unbiased gradient, and as a sum of integers it does not depend
-on how the corpus is partitioned or on which tasks were retried.
+on how the corpus is partitioned or on which tasks were retried. The training texts are split only
+once, and their tokens stored by portion, so that a step reads nothing but its own.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +38,8 @@ from socialmart.llm.batches import (
 from socialmart.llm.bounded import most_frequent
 from socialmart.llm.corpus import whole_text
 from socialmart.operators.frames import look_up, named
-from socialmart.workspace import materialize
+from socialmart.sources.sinks import overwrite
+from socialmart.workspace import interim_scratch, materialize, scratch_folder
 
 # How far back the words of each feature lie: a bigram, a trigram and two skip-bigrams.
 _TEMPLATES = ((1,), (1, 2), (2,), (3,))
@@ -50,7 +54,11 @@ _DAMPING = 8.0
 _MAX_WEIGHT = 8.0
 # Tasks get the weights in thousandths, as 16-bit integers that one of each template can't overflow.
 _WEIGHT_UNIT = np.float32(0.001)
+# Few enough that the arrays in between leave room for weights in a core's cache.
 _TOKENS_AT_ONCE = 2048
+_SOFTMAXES_AT_ONCE = 512
+_HUGE_PAGE_BYTES = 2 << 20
+_BATCHES_COUNTED_AT_ONCE = 8
 _GRADIENT_BLOCKS = 64
 
 
@@ -63,6 +71,19 @@ class Lexicon(NamedTuple):
     mass: np.ndarray
 
 
+class _Choices(NamedTuple):
+    """One choice, of a class or of a slot, for each token of a `stretch`.
+
+    It has the weight `rows` of each template and token, the row of `_priors` that each token's
+    `softmax` starts from, and the alternative that the text has `taken`.
+    """
+
+    stretch: slice
+    rows: np.ndarray
+    softmax: np.ndarray
+    taken: np.ndarray
+
+
 @dataclass(frozen=True)
 class MaxEntModel:
     """A fitted model. The `vocabulary`, with every `word` and its `occurrences`, stays a table."""
@@ -81,24 +102,18 @@ def fit_maxent(
 
     Tokens are the words between ASCII white space, with A to Z in lower case and told apart by
     64-bit hashes, and one end token for each text. A null text is empty, and a repeated row counts
-    again. Tasks receive 2^`hash_bits` rows of weights and at most `lexicon_words` counts.
+    again. Tasks receive 2^`hash_bits` rows of weights and at most `lexicon_words` counts. The
+    hashes of all tokens lie in a scratch table until the model is fitted.
     """
-    texts = docs.select(whole_text().alias("text"), F.xxhash64("doc_id").alias("seed"))
-    counts = texts.select("text").mapInArrow(_count_tokens, "word BIGINT, occurrences BIGINT")
-    counts = counts.groupBy("word").agg(*named(occurrences="sum(occurrences)"))
-    vocabulary = materialize(counts, "vocabulary")
+    folder = scratch_folder(docs.sparkSession, "vocabulary")
+    with interim_scratch():
+        texts = _stored_tokens(docs, max(steps, 1))
+        counts = texts.select("tokens").mapInArrow(_count_tokens, "word BIGINT, occurrences BIGINT")
+        counts = counts.groupBy("word").agg(*named(occurrences="sum(occurrences)"))
+        vocabulary = overwrite(counts, folder)
+        lexicon = _lexicon(vocabulary, lexicon_words)
+        weights = _trained_weights(texts, _commonest(lexicon), steps, hash_bits)
     tokens, distinct = vocabulary.selectExpr("coalesce(sum(occurrences), 0)", "count(*)").first()
-    lexicon = _lexicon(vocabulary, lexicon_words)
-
-    weights = np.zeros((1 << hash_bits, _WIDTH), np.float32)
-    curvature = np.full_like(weights, _DAMPING)
-    for step in range(steps):
-        shared = _share(docs, lexicon, weights)
-        portion = texts.where(F.pmod("seed", F.lit(steps)) == step)
-        observed, drawn = _feature_counts(portion, shared, weights.shape)
-        curvature += (observed + drawn) / 2
-        weights = (weights + _RATE * (observed - drawn) / curvature).clip(-_MAX_WEIGHT, _MAX_WEIGHT)
-        shared.destroy()
     return MaxEntModel(vocabulary, tokens, distinct, lexicon, weights)
 
 
@@ -115,8 +130,8 @@ def score_documents(docs: DataFrame, model: MaxEntModel) -> DataFrame:
     shared = _share(docs, model.lexicon, model.weights)
 
     def prepare() -> BatchFunction:
-        lexicon, weights = shared.value
-        return lambda texts: _score(texts, Lexicon(*lexicon), weights)
+        lexicon, weights = _received(shared)
+        return lambda texts: _score(texts, lexicon, weights)
 
     columns = "n_tokens BIGINT, log_counts DOUBLE, log_rest DOUBLE, rare ARRAY<BIGINT>"
     scored = with_computed(docs.select("doc_id", "text"), whole_text(), columns, prepare)
@@ -135,23 +150,68 @@ def score_documents(docs: DataFrame, model: MaxEntModel) -> DataFrame:
     )
 
 
+def _trained_weights(texts: DataFrame, lexicon: Lexicon, steps: int, hash_bits: int) -> np.ndarray:
+    weights = np.zeros((1 << hash_bits, _WIDTH), np.float32)
+    curvature = np.full_like(weights, _DAMPING)
+    for step in range(steps):
+        shared = _share(texts, lexicon, weights)
+        portion = texts.where(F.col("portion") == step)
+        observed, drawn = _feature_counts(portion, shared, weights.shape)
+        curvature += (observed + drawn) / 2
+        weights = (weights + _RATE * (observed - drawn) / curvature).clip(-_MAX_WEIGHT, _MAX_WEIGHT)
+        shared.destroy()
+    return weights
+
+
 def _share(docs: DataFrame, lexicon: Lexicon, weights: np.ndarray) -> Broadcast:
     """Broadcast a model. Its rows are kept short, as fetching them is the tasks' main cost."""
     compact = np.rint(weights / _WEIGHT_UNIT).astype(np.int16)
     return docs.sparkSession.sparkContext.broadcast((tuple(lexicon), compact))
 
 
+def _received(shared: Broadcast) -> tuple[Lexicon, np.ndarray]:
+    """A broadcast model, with its weights moved to span the fewest cache lines and memory pages."""
+    lexicon, weights = shared.value
+    room = np.empty(weights.nbytes + _HUGE_PAGE_BYTES, np.uint8)
+    aligned = np.ndarray(weights.shape, weights.dtype, room, -room.ctypes.data % _HUGE_PAGE_BYTES)
+    aligned[:] = weights
+    return Lexicon(*lexicon), aligned
+
+
 def _tokens(texts: pa.Array) -> Words:
     words = hashed_words(texts)
     indices = np.insert(words.indices, offsets_of(words.lengths)[1:], len(words.hashes))
     return Words(np.append(words.hashes, _END_OF_TEXT), indices, words.lengths + 1)
 
 
+def _stored_tokens(docs: DataFrame, portions: int) -> DataFrame:
+    """A scratch table of each text's random `seed` and hashed `tokens`, in folders by `portion`."""
+    seeded = docs.select("text", F.xxhash64("doc_id").alias("seed"))
+    texts = with_computed(seeded, whole_text(), "tokens BINARY", lambda: _tokens_as_bytes)
+    texts = texts.select("seed", "tokens", F.pmod("seed", F.lit(portions)).alias("portion"))
+    folder = scratch_folder(docs.sparkSession, "tokens")
+    texts.write.mode("overwrite").partitionBy("portion").parquet(folder)
+    return docs.sparkSession.read.schema(texts.schema).parquet(folder)
+
+
+def _tokens_as_bytes(texts: pa.Array) -> list[pa.Array]:
+    tokens = _tokens(texts)
+    hashes = tokens.hashes.take(tokens.indices)
+    buffers = map(pa.py_buffer, (offsets_of(tokens.lengths) * hashes.itemsize, hashes))
+    return [pa.Array.from_buffers(pa.large_binary(), len(texts), [None, *buffers])]
+
+
+def _tokens_from_bytes(tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every token, and the number of tokens in each text."""
+    hashes = np.frombuffer(b"".join(tokens.to_numpy(zero_copy_only=False)), np.uint64)
+    return hashes, pc.binary_length(tokens).to_numpy() // hashes.itemsize
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        tokens = _tokens(batch["text"])
-        counts = np.bincount(tokens.indices)
-        yield pa.record_batch({"word": tokens.hashes.view(np.int64), "occurrences": counts})
+    hashes = (_tokens_from_bytes(batch["tokens"])[0] for batch in small_batches(batches))
+    for several in batched(hashes, _BATCHES_COUNTED_AT_ONCE):
+        words, counts = np.unique(np.concatenate(several), return_counts=True)
+        yield pa.record_batch({"word": words.view(np.int64), "occurrences": counts})
 
 
 def _lexicon(vocabulary: DataFrame, size: int) -> Lexicon:
@@ -172,37 +232,47 @@ def _lexicon(vocabulary: DataFrame, size: int) -> Lexicon:
     return Lexicon(words[order], counts[order], slots[order].astype(np.int16), mass)
 
 
-def _slots_and_counts(tokens: Words, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's slot, and its count if it is in the lexicon or else 0."""
-    words = tokens.hashes.view(np.int64)
-    slots, counts = _OWN_SLOTS + words % _SHARED_SLOTS, np.zeros_like(words)
+def _commonest(lexicon: Lexicon) -> Lexicon:
+    """Only the words with a slot of their own. That of any other word follows from its hash."""
+    own = lexicon.slots < _OWN_SLOTS
+    return Lexicon(lexicon.words[own], lexicon.counts[own], lexicon.slots[own], lexicon.mass)
+
+
+def _slots(hashes: np.ndarray, lexicon: Lexicon) -> np.ndarray:
+    words, commonest = hashes.view(np.int64), _commonest(lexicon)
+    own = pc.take(commonest.slots, pc.index_in(words, pa.array(commonest.words)))
+    return pc.coalesce(own, _OWN_SLOTS + words % _SHARED_SLOTS).to_numpy()
+
+
+def _counts(hashes: np.ndarray, lexicon: Lexicon) -> np.ndarray:
+    """Each word's count if it is in the lexicon, or else 0."""
+    words = hashes.view(np.int64)
+    counts = np.zeros_like(words)
     if len(lexicon.words):
         order = np.argsort(words)
         entries = np.searchsorted(lexicon.words, words[order]) % len(lexicon.words)
         listed = lexicon.words[entries] == words[order]
-        slots[order[listed]] = lexicon.slots[entries[listed]]
         counts[order[listed]] = lexicon.counts[entries[listed]]
-    return slots[tokens.indices], counts[tokens.indices]
+    return counts
 
 
-def _positions(tokens: Words) -> np.ndarray:
-    text_starts = np.repeat(offsets_of(tokens.lengths)[:-1], tokens.lengths)
+def _positions(lengths: np.ndarray) -> np.ndarray:
+    text_starts = np.repeat(offsets_of(lengths)[:-1], lengths)
     return np.arange(len(text_starts)) - text_starts
 
 
-def _softmaxes(
-    tokens: Words, slots: np.ndarray, mass: np.ndarray, weights: np.ndarray
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-    """The choice of a class and then of a slot, for one stretch of the tokens after another.
+def _priors(lexicon: Lexicon) -> np.ndarray:
+    """The masses of the slots in a row for each class, and those of the classes in a last row."""
+    slots = lexicon.mass.astype(np.float32).reshape(_WIDTH, _WIDTH)
+    return np.vstack([slots, slots.sum(axis=1)])
 
-    Each comes as the stretch, the weight rows of each template and token, the unnormalised
-    probabilities of the alternatives, and the alternative that the text took.
-    """
-    hashes, positions = tokens.hashes[tokens.indices], _positions(tokens)
+
+def _choices(
+    hashes: np.ndarray, positions: np.ndarray, slots: np.ndarray, last_row: int
+) -> Iterator[_Choices]:
+    """The choice of a class and then of a slot, for one stretch of the tokens after another."""
     distances = {distance for template in _TEMPLATES for distance in template}
     history = {it: np.roll(hashes, it) * (positions >= it) for it in distances}
-    slot_priors = mass.astype(np.float32).reshape(_WIDTH, _WIDTH)
-    class_priors, last_row = slot_priors.sum(axis=1), len(weights) - 1
 
     for start in range(0, len(hashes), _TOKENS_AT_ONCE):
         stretch = slice(start, start + _TOKENS_AT_ONCE)
@@ -213,30 +283,41 @@ def _softmaxes(
             for distance in template:
                 features[number] = mixed(features[number] + history[distance][stretch])
         within_class = mixed(features + classes.view(np.uint64))
-        levels = (features, class_priors, classes), (within_class, slot_priors[classes], members)
-        for hashed, priors, taken in levels:
-            rows = hashed.view(np.int64) & last_row
-            units = weights.take(rows[0], axis=0)
-            for more in rows[1:]:
-                units += weights.take(more, axis=0)
-            odds = units.astype(np.float32)
-            odds *= _WEIGHT_UNIT
-            np.exp(odds, out=odds)
-            odds *= priors
-            yield stretch, rows, odds, taken
+        among_classes = np.full_like(classes, _WIDTH)
+        yield _Choices(stretch, features.view(np.int64) & last_row, among_classes, classes)
+        yield _Choices(stretch, within_class.view(np.int64) & last_row, classes, members)
+
+
+def _odds(
+    choices: _Choices, priors: np.ndarray, weights: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """Parts of the `choices`, each with the unnormalised probabilities of its alternatives."""
+    for start in range(0, len(choices.taken), _SOFTMAXES_AT_ONCE):
+        part = slice(start, start + _SOFTMAXES_AT_ONCE)
+        units = weights.take(choices.rows[0, part], axis=0)
+        for more in choices.rows[1:, part]:
+            units += weights.take(more, axis=0)
+        odds = units.astype(np.float32)
+        odds *= _WEIGHT_UNIT
+        np.exp(odds, out=odds)
+        odds *= priors.take(choices.softmax[part], axis=0)
+        yield part, odds
 
 
 def _score(texts: pa.Array, lexicon: Lexicon, weights: np.ndarray) -> list:
     """Per text: its tokens, its listed words' log counts, all other log factors, its rare words."""
-    tokens = _tokens(texts)
-    slots, counts = _slots_and_counts(tokens, lexicon)
+    tokens, priors = _tokens(texts), _priors(lexicon)
+    by_word = tokens.hashes, _slots(tokens.hashes, lexicon), _counts(tokens.hashes, lexicon)
+    hashes, slots, counts = (it.take(tokens.indices) for it in by_word)
     chances = 1 / lexicon.mass[slots]
-    for stretch, _, odds, taken in _softmaxes(tokens, slots, lexicon.mass, weights):
-        chances[stretch] *= odds[np.arange(len(taken)), taken] / np.einsum("ij->i", odds)
+    for choices in _choices(hashes, _positions(tokens.lengths), slots, len(weights) - 1):
+        for part, odds in _odds(choices, priors, weights):
+            taken = odds.take(np.arange(0, odds.size, _WIDTH) + choices.taken[part])
+            chances[choices.stretch][part] *= taken / np.einsum("ij->i", odds)
     starts, is_rare = offsets_of(tokens.lengths)[:-1], counts == 0
     rare = pa.ListArray.from_arrays(
         offsets_of(np.add.reduceat(is_rare, starts, dtype=np.int64)),
-        tokens.hashes[tokens.indices[is_rare]].view(np.int64),
+        hashes[is_rare].view(np.int64),
     )
     log_counts, log_rest = (np.add.reduceat(np.log10(it), starts) for it in (counts + 1, chances))
     return [tokens.lengths, log_counts, log_rest, rare]
@@ -256,17 +337,13 @@ def _feature_counts(texts: DataFrame, shared: Broadcast, shape: tuple[int, int])
         return np.frombuffer(pa.decompress(payload, size, "zstd"), kind)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, weights = Lexicon(*shared.value[0]), shared.value[1]
+        lexicon, weights = _received(shared)
         totals = np.zeros((2, cells), np.uint32)
         for batch in small_batches(batches):
-            tokens = _tokens(batch["text"])
-            slots, _ = _slots_and_counts(tokens, lexicon)
-            seeds = np.repeat(batch["seed"].to_numpy(), tokens.lengths) + _positions(tokens)
-            noise = mixed(seeds.view(np.uint64))
-            for stretch, rows, odds, taken in _softmaxes(tokens, slots, lexicon.mass, weights):
-                noise[stretch] = mixed(noise[stretch])
-                for total, choice in zip(totals, (taken, _draw(odds, noise[stretch]))):
-                    np.add.at(total, (rows * _WIDTH + choice).ravel(), np.uint32(1))
+            for total, hits in zip(totals, _cells_hit(batch, lexicon, weights)):
+                # In order, they are counted in one sweep instead of a cache miss for each.
+                hits.sort()
+                np.add.at(total, hits, np.uint32(1))
         yield packed(dict(enumerate(totals.reshape(_GRADIENT_BLOCKS, -1))))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,8 +361,42 @@ def _feature_counts(texts: DataFrame, shared: Broadcast, shape: tuple[int, int])
     return counts
 
 
-def _draw(odds: np.ndarray, noise: np.ndarray) -> np.ndarray:
-    """One alternative from each row of `odds`, chosen by that row's random 64 bits."""
-    cumulative = odds.cumsum(axis=1)
+def _cells_hit(texts: pa.RecordBatch, lexicon: Lexicon, weights: np.ndarray) -> list[np.ndarray]:
+    """The flat index in `weights` of every feature that is observed, and of every drawn one."""
+    hashes, lengths = _tokens_from_bytes(texts["tokens"])
+    positions, priors, trained = _positions(lengths), _priors(lexicon), weights.any()
+    noise = mixed((np.repeat(texts["seed"].to_numpy(), lengths) + positions).view(np.uint64))
+    cumulative_priors, index = priors.cumsum(axis=1), np.min_scalar_type(weights.size)
+    hits = [], []
+    for choices in _choices(hashes, positions, _slots(hashes, lexicon), len(weights) - 1):
+        if trained:
+            cumulative = _cumulative_odds(choices, priors, weights)
+        else:
+            cumulative = cumulative_priors.take(choices.softmax, axis=0).T
+        noise[choices.stretch] = mixed(noise[choices.stretch])
+        drawn = _draw(cumulative, noise[choices.stretch])
+        row_starts = choices.rows.astype(index) * _WIDTH
+        for found, choice in zip(hits, (choices.taken, drawn)):
+            found.append((row_starts + choice.astype(index)).ravel())
+    return [np.concatenate(found) for found in hits]
+
+
+def _cumulative_odds(choices: _Choices, priors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The running sums of the odds, down a column for each choice.
+
+    Adding whole rows is several times faster than `cumsum`, which adds one number after another.
+    """
+    # Rows that lie a power of two apart would evict each other from the cache.
+    size = len(choices.taken)
+    cumulative = np.empty((_WIDTH, size + 16), np.float32)[:, :size]
+    for part, odds in _odds(choices, priors, weights):
+        cumulative[:, part] = odds.T
+    for above, row in pairwise(cumulative):
+        row += above
+    return cumulative
+
+
+def _draw(cumulative: np.ndarray, noise: np.ndarray) -> np.ndarray:
+    """One alternative from each column of `cumulative` odds, chosen by its random 64 bits."""
     uniform = (noise >> np.uint64(40)).astype(np.float32) / (1 << 24)
-    return (cumulative > (uniform * cumulative[:, -1])[:, None]).argmax(axis=1)
+    return (cumulative <= uniform * cumulative[-1]).view(np.uint8).sum(axis=0, dtype=np.uint8)

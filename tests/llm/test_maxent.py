@@ -4,9 +4,11 @@ import math
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from socialmart.llm.maxent import fit_maxent, score_documents
 from socialmart.llm.queries import language_model_scores
@@ -69,6 +71,27 @@ def test_training_does_not_depend_on_partitioning(training, model):
     assert np.array_equal(fit_maxent(training.repartition(3)).weights, model.weights)
 
 
+def test_training_reads_each_text_once(spark, training, model):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    fitted = fit_maxent(training.withColumn("text", counted("text")))
+    assert reads.value == training.count()
+    assert np.array_equal(fitted.weights, model.weights)
+
+
+def test_training_leaves_only_the_vocabulary_behind(spark, training, model):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.iterdir())
+    fitted = fit_maxent(training, steps=0)
+    assert [it.name.split("-")[0] for it in set(shared.iterdir()) - earlier] == ["vocabulary"]
+    assert values(fitted.vocabulary) == values(model.vocabulary)
+
+
 def test_counts_are_exact_for_odd_rows_and_words_outside_the_lexicon(spark):
     learned = ODD_ROWS[::2] + [(1, prose(1, 5_000))]
     model = fit_maxent(documents(spark, learned), steps=1, lexicon_words=50)
