cross_posted_content: look up prefixes without the caption

Symptom: Pairing 141,771 post rows wrote and read 110 MB of shuffle, many times the size of the two sheets.
Evidence: Every prefix lookup of an Instagram caption carried the whole caption. That join read 39 MB and had the query's highest task memory, 55 MB.
Fix: A lookup now carries only the prefix hash and the post id. Hits are joined back by id, so a caption is shuffled once, on a key that cannot be hot.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 302 -> 295 s, shuffle 1.23 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.44 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 153 -> 102 MB; at 6 GB of input CPU 678 -> 573 s, shuffle 7.49 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.46 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 285 -> 252 MB; with hot keys, at 1 GB of input CPU 328 -> 253 s, shuffle 1.20 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.44 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 153 -> 102 MB.

@@ -56,15 +56,17 @@ def _messages(posts: DataFrame) -> DataFrame:
     """Each post with a digest of every `message` of its page that it may carry.
 
     A Facebook text is indexed by its longest prefix whose length is a power of two. A caption looks
-    up its few prefixes of such lengths, and learns at which lengths a whole text could end.
+    up its few prefixes of such lengths, and learns at which lengths a whole text could end. Only
+    its id goes along on those lookups, so the caption itself is shuffled once, however long it is.
     """
     facebook = posts.where("on_facebook").withColumn("size", F.length("body"))
     anchor = "xxhash64(page, left(body, shiftleft(1, {}))) AS anchor"
     top_level = "length(bin(length(body))) - 1"
     sizes = facebook.selectExpr(anchor.format(top_level), "size").distinct()
     levels = F.expr(f"explode(sequence(0, {top_level}))")
-    probes = posts.where("NOT on_facebook").withColumn("level", levels)
-    instagram = look_up(probes.selectExpr("*", anchor.format("level")), sizes, ["anchor"])
+    captions = posts.where("NOT on_facebook")
+    probes = captions.withColumn("level", levels).selectExpr("post_id", anchor.format("level"))
+    instagram = captions.join(look_up(probes, sizes, ["anchor"]), "post_id")
     both = facebook.union(instagram.where("size <= length(body)").select(*facebook.columns))
     message = "unhex(sha2(to_json(struct(page, left(body, size))), 256)) AS message"
     return materialize(both.selectExpr(message, "second", "on_facebook", "post_id"), "messages")

@@ -1,9 +1,26 @@
-"""Cross-posted content where a few messages are posted over and over."""
+"""Cross-posted content on repeated messages and odd rows. All posts are made up for the tests."""
 
 import random
+import re
+from unittest.mock import patch
 
+from socialmart.plans.insights import cross_posts
 from socialmart.plans.insights.cross_posts import cross_posted_content
-from tests.support import assert_matches_spec, land
+from tests.support import assert_matches_spec, land, values
+
+
+def sheet(*posts: tuple) -> list[dict]:
+    """Rows for either post sheet, from each post's id, page, hour of the day and text."""
+    return [
+        {
+            "sheet_row": sheet_row,
+            "post_id": None if post_id is None else str(post_id),
+            "page": page,
+            "posted_at": None if hour is None else f"2026-01-01 {hour:02}:00:00",
+            **dict.fromkeys(["post_text", "caption"], text),
+        }
+        for sheet_row, (post_id, page, hour, text) in enumerate(posts)
+    ]
 
 
 def test_nested_prefixes_and_ties_pair_up_as_by_comparing_all(spark, tmp_path):
@@ -25,3 +42,33 @@ def test_nested_prefixes_and_ties_pair_up_as_by_comparing_all(spark, tmp_path):
     pairs = cross_posted_content(spark, input_dir)
     assert pairs.count() > 50
     assert_matches_spec(pairs, input_dir, "cross_posted_content")
+
+
+def test_blank_cells_never_pair_and_a_repeated_id_counts_once(spark, tmp_path):
+    blanks = [
+        (None, "a", 1, "No id"),
+        (2, None, 1, "No page"),
+        (3, "a", None, "No time"),
+        (4, "a", 1, None),
+        (5, "a", 1, ""),
+    ]
+    facebook = sheet(*blanks, (6, "a", 1, "Draft"), (6, "a", 1, "Final"), *[(7, "", 1, " ")] * 2)
+    instagram = sheet(*blanks, (8, "a", 1, "Draft"), (7, "a", 2, "Final!"), *[(6, "", 3, "  ")] * 2)
+    pairs = cross_posted_content(spark, land(tmp_path, fb_posts=facebook, ig_posts=instagram))
+    assert values(pairs, "fb_post_id", "ig_post_id", "lag_seconds") == [(6, 7, 3600), (7, 6, 7200)]
+
+
+def test_empty_sheets_give_no_pairs(spark, empty_dir):
+    assert values(cross_posted_content(spark, empty_dir)) == []
+
+
+def test_prefixes_are_looked_up_without_their_captions(spark, settings, awkward_dir, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with patch.object(cross_posts, "materialize", wraps=cross_posts.materialize) as materialize:
+        cross_posted_content(spark, awkward_dir)
+    for call in materialize.call_args_list:
+        call.args[0].explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    lookups = [columns for columns in shuffled if "anchor#" in columns]
+    assert lookups
+    assert not any("body#" in columns for columns in lookups)
