cross_posted_content: search in time only for repeated messages

Symptom: Pairing 141,771 post rows still wrote and read 86 MB of shuffle.
Evidence: 48 MB came from the search for each post's neighbours in time. It sent every message through eight shuffles under a 32-byte digest, even where a post had one counterpart or none.
Fix: Count each message's posts first. A message on one platform drops out, and one posted once on each offers its two posts directly. Only the rest are searched, under an 8-byte id and with merge joins, which keep hash tables out of the sorting tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 302 -> 295 s, shuffle 1.23 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.44 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 153 -> 102 MB; at 6 GB of input CPU 678 -> 573 s, shuffle 7.49 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.46 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 285 -> 252 MB; with hot keys, at 1 GB of input CPU 328 -> 253 s, shuffle 1.20 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.44 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 153 -> 102 MB.

@@ -15,6 +15,11 @@ from socialmart.sources.schemas import FACEBOOK
 from socialmart.sources.tables import InputTables
 from socialmart.workspace import materialize
 
+_FIRST_POSTS = {
+    side: f"min(if({condition}, struct(second, post_id), NULL))"
+    for side, condition in (("fb", "on_facebook"), ("ig", "NOT on_facebook"))
+}
+
 
 def cross_posted_content(
     spark: SparkSession, input_dir: str, max_seconds: int = 86400
@@ -73,21 +78,37 @@ def _messages(posts: DataFrame) -> DataFrame:
 
 
 def _nearest_counterparts(messages: DataFrame) -> DataFrame:
-    """For each post the `chosen` one of the other platform that is nearest, and its `distance`."""
-    first_posts = {
-        side: f"min(if({condition}, struct(second, post_id), NULL))"
-        for side, condition in (("fb", "on_facebook"), ("ig", "NOT on_facebook"))
-    }
+    """For each post the `chosen` one of the other platform that is nearest, and its `distance`.
+
+    A message that is on one platform only offers no counterpart, and one that is on each platform
+    once offers its two posts to each other. Just the repeated ones need a search in time.
+    """
+    summaries = messages.groupBy("message").agg(*named(posts="count(*)", **_FIRST_POSTS))
+    shared = materialize(summaries.where("fb IS NOT NULL AND ig IS NOT NULL"), "shared-messages")
+    couples = shared.where("posts = 2").selectExpr(
+        """stack(2, true, fb.post_id, fb.second, ig,
+                    false, ig.post_id, ig.second, fb) AS (on_facebook, post_id, second, other)"""
+    )
+    # A Facebook post carries a single message, so its id can stand in for the far longer digest.
+    repeated = shared.where("posts > 2").selectExpr("message", "fb.post_id AS message_id")
+    reposts = materialize(look_up(messages, repeated, ["message"]).drop("message"), "reposts")
+    # Broadcast joins would put their hash tables and all the search's sorts into the same tasks.
+    offered = couples.unionByName(_neighbours_in_time(reposts.hint("merge")))
+    nearest = "min(struct(abs(other.second - second) AS distance, other.post_id AS chosen))"
+    choices = offered.groupBy("on_facebook", "post_id").agg(*named(nearest=nearest))
+    return choices.select("on_facebook", "post_id", "nearest.*")
+
+
+def _neighbours_in_time(posts: DataFrame) -> DataFrame:
+    """Each post with the `other` platform's posts of its message just before, at and after it."""
     neighbours = {
         f"{side}_{span}": Running(aggregate, side, span)
-        for side in first_posts
+        for side in _FIRST_POSTS
         for aggregate, span in (("max", "before"), ("min", "after"))
     }
-    moments = messages.groupBy("message", "second").agg(*named(**first_posts))
-    moments = with_running(moments, ["message"], "second", **neighbours)
+    moments = posts.groupBy("message_id", "second").agg(*named(**_FIRST_POSTS))
+    moments = with_running(moments, ["message_id"], "second", **neighbours)
     options = "if(on_facebook, array(ig_before, ig, ig_after), array(fb_before, fb, fb_after))"
-    offered = look_up(messages, moments, ["message", "second"])
-    offered = offered.selectExpr("*", f"explode(array_compact({options})) AS other")
-    nearest = "min(struct(abs(other.second - second) AS distance, other.post_id AS chosen))"
-    choices = offered.groupBy("on_facebook", "post_id").agg(*named(nearest=nearest))
-    return choices.select("on_facebook", "post_id", "nearest.*")
+    return look_up(posts, moments, ["message_id", "second"]).selectExpr(
+        "on_facebook", "post_id", "second", f"explode(array_compact({options})) AS other"
+    )

@@ -6,7 +6,7 @@ from unittest.mock import patch
 
 from socialmart.plans.insights import cross_posts
 from socialmart.plans.insights.cross_posts import cross_posted_content
-from tests.support import assert_matches_spec, land, values
+from tests.support import assert_matches_spec, final_plan, land, values
 
 
 def sheet(*posts: tuple) -> list[dict]:
@@ -72,3 +72,34 @@ def test_prefixes_are_looked_up_without_their_captions(spark, settings, awkward_
     lookups = [columns for columns in shuffled if "anchor#" in columns]
     assert lookups
     assert not any("body#" in columns for columns in lookups)
+
+
+def test_a_caption_with_several_messages_pairs_only_with_its_nearest_post(spark, tmp_path):
+    facebook = sheet(
+        *[(1, "a", 1, "Sale"), (2, "a", 5, "Sale now")],
+        *[(3, "b", 1, "Sale now"), (4, "b", 5, "Sale")],
+        *[(5, "c", 5, "Sale now"), (6, "c", 3, "Sale"), (7, "c", 9, "Sale")],
+    )
+    instagram = sheet(
+        (11, "a", 4, "Sale now on"),
+        # Post 13 is all that post 3 has, but it prefers post 4, which takes the lower id.
+        *[(12, "b", 4, "Sale soon"), (13, "b", 4, "Sale now on")],
+        (14, "c", 4, "Sale now on"),
+    )
+    pairs = cross_posted_content(spark, land(tmp_path, fb_posts=facebook, ig_posts=instagram))
+    assert values(pairs, "fb_post_id", "ig_post_id") == [(2, 11), (4, 12), (5, 14)]
+
+
+def test_only_repeated_messages_of_both_platforms_are_searched_in_time(spark, tmp_path):
+    facebook = sheet(
+        *[(1, "a", 1, "Once"), (2, "a", 1, "Late")],
+        *[(3, "a", 2, "Unshared"), (4, "a", 3, "Unshared"), (5, "a", 4, "Unshared")],
+        *[(6, "a", 5, "Twice"), (7, "a", 8, "Twice")],
+    )
+    instagram = sheet((11, "a", 2, "Once"), (12, "a", 3, "Late"), (13, "a", 7, "Twice"))
+    input_dir = land(tmp_path, fb_posts=facebook, ig_posts=instagram)
+    with patch.object(cross_posts, "with_running", wraps=cross_posts.with_running) as search:
+        pairs = cross_posted_content(spark, input_dir, max_seconds=3600)
+    assert values(pairs, "fb_post_id", "ig_post_id") == [(1, 11), (7, 13)]
+    assert search.call_args.args[0].count() == 3
+    assert "BroadcastHashJoin [message_id" not in final_plan(pairs)
