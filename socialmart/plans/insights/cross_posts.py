cross_posted_content: find mutual choices in one shuffle

Symptom: After the search, 8 of the remaining 50 MB of shuffle went into settling the pairs and adding their counts.
Evidence: Choices were grouped by post, grouped again by pair, and shuffled twice more for the final joins, although a Facebook post has only one message to choose in.
Fix: Pick the nearest post within a message before the shuffle, and rank the pairs once by Instagram post. The Instagram counts are joined on that same partitioning.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 302 -> 295 s, shuffle 1.23 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.44 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 153 -> 102 MB; at 6 GB of input CPU 678 -> 573 s, shuffle 7.49 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.46 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 285 -> 252 MB; with hot keys, at 1 GB of input CPU 328 -> 253 s, shuffle 1.20 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.44 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 153 -> 102 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from socialmart.operators.frames import look_up, named
+from socialmart.operators.ranking import top_rows
 from socialmart.operators.running import Running, with_running
 from socialmart.plans.curated.current import latest_posts
 from socialmart.sources.schemas import FACEBOOK
@@ -37,16 +38,13 @@ def cross_posted_content(
     )
     posts = materialize(posts, "dated-posts")
     choices = _nearest_counterparts(_messages(posts)).where(f"distance <= {max_seconds}")
-    pairs = choices.groupBy(
-        *named(
-            fb_post_id="if(on_facebook, post_id, chosen)",
-            ig_post_id="if(on_facebook, chosen, post_id)",
-        )
-    )
-    mutual = pairs.count().where("count = 2")
+    # A Facebook post carries one message, so it has made its choice. A caption may carry several:
+    # it takes its nearest pair of all, which is mutual if the Facebook post chose that pair too.
+    preferred = top_rows(choices, ["ig_post_id"], "distance, fb_post_id, chosen_by_fb DESC", 1)
+    mutual = preferred.where("chosen_by_fb")
     facebook = posts.where("on_facebook").selectExpr("post_id AS fb_post_id", "struct(*) AS fb")
     instagram = posts.where("NOT on_facebook").selectExpr("post_id AS ig_post_id", "struct(*) ig")
-    return mutual.join(facebook, "fb_post_id").join(instagram, "ig_post_id").selectExpr(
+    return mutual.join(instagram, "ig_post_id").join(facebook, "fb_post_id").selectExpr(
         *("fb.page", "fb_post_id", "ig_post_id", "fb.campaign_category"),
         "ig.second - fb.second AS lag_seconds",
         "fb.likes AS fb_likes",
@@ -78,29 +76,28 @@ def _messages(posts: DataFrame) -> DataFrame:
 
 
 def _nearest_counterparts(messages: DataFrame) -> DataFrame:
-    """For each post the `chosen` one of the other platform that is nearest, and its `distance`.
+    """The pairs in which one post is the other's nearest within a message, and their `distance`.
 
-    A message that is on one platform only offers no counterpart, and one that is on each platform
-    once offers its two posts to each other. Just the repeated ones need a search in time.
+    A message that is on one platform only has no such pair, and one that is on each platform once
+    has exactly one. Just the repeated ones need a search in time.
     """
     summaries = messages.groupBy("message").agg(*named(posts="count(*)", **_FIRST_POSTS))
     shared = materialize(summaries.where("fb IS NOT NULL AND ig IS NOT NULL"), "shared-messages")
     couples = shared.where("posts = 2").selectExpr(
-        """stack(2, true, fb.post_id, fb.second, ig,
-                    false, ig.post_id, ig.second, fb) AS (on_facebook, post_id, second, other)"""
+        "fb.post_id AS fb_post_id",
+        "ig.post_id AS ig_post_id",
+        "abs(ig.second - fb.second) AS distance",
+        "true AS chosen_by_fb",
     )
     # A Facebook post carries a single message, so its id can stand in for the far longer digest.
     repeated = shared.where("posts > 2").selectExpr("message", "fb.post_id AS message_id")
     reposts = materialize(look_up(messages, repeated, ["message"]).drop("message"), "reposts")
     # Broadcast joins would put their hash tables and all the search's sorts into the same tasks.
-    offered = couples.unionByName(_neighbours_in_time(reposts.hint("merge")))
-    nearest = "min(struct(abs(other.second - second) AS distance, other.post_id AS chosen))"
-    choices = offered.groupBy("on_facebook", "post_id").agg(*named(nearest=nearest))
-    return choices.select("on_facebook", "post_id", "nearest.*")
+    return couples.unionByName(_neighbours_in_time(reposts.hint("merge")))
 
 
 def _neighbours_in_time(posts: DataFrame) -> DataFrame:
-    """Each post with the `other` platform's posts of its message just before, at and after it."""
+    """Each post paired with the nearest one of the other platform that has its `message_id`."""
     neighbours = {
         f"{side}_{span}": Running(aggregate, side, span)
         for side in _FIRST_POSTS
@@ -109,6 +106,12 @@ def _neighbours_in_time(posts: DataFrame) -> DataFrame:
     moments = posts.groupBy("message_id", "second").agg(*named(**_FIRST_POSTS))
     moments = with_running(moments, ["message_id"], "second", **neighbours)
     options = "if(on_facebook, array(ig_before, ig, ig_after), array(fb_before, fb, fb_after))"
-    return look_up(posts, moments, ["message_id", "second"]).selectExpr(
-        "on_facebook", "post_id", "second", f"explode(array_compact({options})) AS other"
+    nearness = "other -> struct(abs(other.second - second) AS distance, other.post_id)"
+    nearest = F.expr(f"array_min(transform(array_compact({options}), {nearness}))")
+    offered = look_up(posts, moments, ["message_id", "second"])
+    return offered.withColumn("nearest", nearest).selectExpr(
+        "if(on_facebook, post_id, nearest.post_id) AS fb_post_id",
+        "if(on_facebook, nearest.post_id, post_id) AS ig_post_id",
+        "nearest.distance",
+        "on_facebook AS chosen_by_fb",
     )

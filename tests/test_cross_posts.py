@@ -103,3 +103,11 @@ def test_only_repeated_messages_of_both_platforms_are_searched_in_time(spark, tm
     assert values(pairs, "fb_post_id", "ig_post_id") == [(1, 11), (7, 13)]
     assert search.call_args.args[0].count() == 3
     assert "BroadcastHashJoin [message_id" not in final_plan(pairs)
+
+
+def test_choices_are_shuffled_once_by_each_post_id(spark, settings, awkward_dir):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(cross_posted_content(spark, awkward_dir))
+    # The other two shuffles bring in each platform's counts.
+    keys = re.findall(r"Exchange hashpartitioning\((\w*post_id|on_facebook)#", plan)
+    assert sorted(keys) == ["fb_post_id"] * 2 + ["ig_post_id"] * 2
